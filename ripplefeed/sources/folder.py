@@ -1,0 +1,99 @@
+"""Paths on any file system that Spark can reach, through Hadoop's file system interface."""
+
+from __future__ import annotations
+
+import json
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import cached_property
+from typing import Any
+from uuid import uuid4
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Folder:
+    """A path together with the session that works on it. `folder / name` is a file or folder inside it."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
+    @property
+    def pattern(self) -> str:
+        """A glob pattern that matches this path and nothing else."""
+        parent, slash, name = re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", self.path.rstrip("/")).rpartition("/")
+        return f"{parent}{slash}{{{name}}}"
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._hadoop_path)
+
+    def names(self) -> list[str]:
+        """The sorted names of the entries; none if the folder does not exist."""
+        if not self.exists():
+            return []
+        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
+
+    def modified_at(self) -> float | None:
+        """Seconds since 1970 at the last change, or None if the path does not exist."""
+        statuses = self._file_system.globStatus(Folder(self.spark, self.pattern)._hadoop_path)
+        return statuses[0].getModificationTime() / 1000 if statuses else None
+
+    def read_json(self) -> Any:
+        stream = self._file_system.open(self._hadoop_path)
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def write_json(self, value: Any) -> None:
+        """Write `value` as one line of JSON, timestamps in ISO form."""
+        line = json.dumps(value, default=lambda moment: moment.isoformat()) + "\n"
+        stream = self._file_system.create(self._hadoop_path)
+        try:
+            stream.write(line.encode())
+        finally:
+            stream.close()
+
+    def publish_json(self, name: str, value: Any) -> None:
+        """Add a JSON file that readers see complete or not at all."""
+        with self.draft() as draft:
+            draft.write_json(value)
+            draft.publish_as(self / name)
+
+    def publish_as(self, destination: Folder) -> None:
+        """Make a finished draft visible with one rename. An existing destination is never replaced."""
+        if destination.exists():
+            raise FileExistsError(destination.path)
+        if not self._file_system.rename(self._hadoop_path, destination._hadoop_path):
+            raise OSError(f"could not rename {self.path} to {destination.path}")
+
+    @contextmanager
+    def draft(self) -> Iterator[Folder]:
+        """A fresh hidden path inside this folder. Whatever is left there at the end of the block is removed.
+
+        This is the only place where the library removes anything.
+        """
+        draft = self / f"_draft-{uuid4().hex}"
+        try:
+            yield draft
+        finally:
+            draft._file_system.delete(draft._hadoop_path, True)
+
+    @cached_property
+    def _hadoop_path(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self) -> JavaObject:
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())

@@ -1,0 +1,36 @@
+"""Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ripplefeed.sources.folder import Folder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> Folder:
+    """The folder that all executors can reach. Only a single-machine session may fall back to a temporary one."""
+    path = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not path:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ripplefeed-"))
+        path = spark.sparkContext.getCheckpointDir()
+    return Folder(spark, path)
+
+
+def work_folder(spark: SparkSession, path: str | None = None) -> Folder:
+    """The folder at `path`, where a job finds the state of its earlier runs, or else a new one."""
+    return Folder(spark, path) if path else shared_folder(spark) / f"ripplefeed-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a table in the shared folder, for a result that several steps read.
+
+    The table survives the loss of executors, and Spark plans later joins by its real size.
+    """
+    path = work_folder(rows.sparkSession).path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
