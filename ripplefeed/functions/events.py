@@ -1,8 +1,11 @@
-"""What a change event means: which events count, and which of two wins."""
+"""What a change event means: which events count, and which of two wins.
+
+Nearly every job uses these expressions many times, so each is parsed from SQL text in a single call to the JVM.
+"""
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ripplefeed.schemas import CHANGE_TYPE, VERSION
@@ -14,12 +17,10 @@ POSTIMAGE = "update_postimage"
 DELETE = "delete"
 CHANGE_TYPES = (INSERT, PREIMAGE, POSTIMAGE, DELETE)
 
-KEEPS_ROW = "keeps_row"
-
 
 def has_type(*change_types: str) -> Column:
     """Whether the event is of one of the types; null for an event without a type."""
-    return F.col(CHANGE_TYPE).isin(*change_types)
+    return F.expr(f"{CHANGE_TYPE} IN ({', '.join(map(repr, change_types))})")
 
 
 def is_delete() -> Column:
@@ -28,17 +29,17 @@ def is_delete() -> Column:
 
 def is_effective() -> Column:
     """Whether the event can decide a row's state. Preimages and events without a type cannot."""
-    return F.col(CHANGE_TYPE).isNotNull() & ~has_type(PREIMAGE)
+    return F.expr(f"{CHANGE_TYPE} IS NOT NULL AND {CHANGE_TYPE} != '{PREIMAGE}'")
 
 
 def above(version: int | None) -> Column:
     """Whether the event is newer than `version`. None stands for the time before the first commit."""
-    return F.lit(True) if version is None else F.col(VERSION) > version
+    return F.lit(True) if version is None else F.expr(f"{VERSION} > {version:d}")
 
 
 def up_to(version: int | None) -> Column:
     """Whether the event is at or below `version`: the opposite of `above`."""
-    return F.lit(False) if version is None else F.col(VERSION) <= version
+    return F.lit(False) if version is None else F.expr(f"{VERSION} <= {version:d}")
 
 
 def above_any(versions: Collection[int | None]) -> Column:
@@ -46,14 +47,13 @@ def above_any(versions: Collection[int | None]) -> Column:
     return above(None if None in versions else min(versions))
 
 
-def ranked(*values: Column | str, of: DataFrame | None = None) -> Column:
+def ranked(*values: Column | str) -> Column:
     """The event as a struct that sorts by precedence, with `values` as further fields.
 
     The higher version wins. Within a version a non-delete beats a delete, because an overwrite is recorded as a
-    delete and an insert; then the greater type wins. `of` names the side of a join that the event comes from.
+    delete and an insert; then the greater type wins.
     """
-    version, change_type = (F.col(name) if of is None else of[name] for name in (VERSION, CHANGE_TYPE))
-    return F.struct(version, (change_type != DELETE).alias(KEEPS_ROW), change_type, *values)
+    return F.struct(VERSION, F.expr(f"{CHANGE_TYPE} != '{DELETE}' AS keeps_row"), CHANGE_TYPE, *values)
 
 
 def latest(*values: Column | str, among: Column | None = None) -> Column:
@@ -67,14 +67,14 @@ def ends_live(among: Column | None = None) -> Column:
     It needs only two numbers per group, so Spark can hash-aggregate it where `latest` has to sort.
     """
     counts = _effective(among)
-    newest = F.max(F.when(counts, F.col(VERSION)))
-    newest_kept = F.max(F.when(counts & ~is_delete(), F.col(VERSION)))
+    newest = F.max(F.when(counts, F.expr(VERSION)))
+    newest_kept = F.max(F.when(counts, F.expr(f"CASE WHEN {CHANGE_TYPE} != '{DELETE}' THEN {VERSION} END")))
     return F.coalesce(newest_kept == newest, F.lit(False))
 
 
-def keeps_row(event: Column) -> Column:
-    """Whether a `ranked` event exists and leaves its row live."""
-    return F.coalesce(event[KEEPS_ROW], F.lit(False))
+def keeps_row(event: str) -> Column:
+    """Whether the `ranked` event in the column `event` exists and leaves its row live."""
+    return F.expr(f"{event}.keeps_row IS TRUE")
 
 
 def _effective(among: Column | None) -> Column:

@@ -10,11 +10,9 @@ from ripplefeed.functions.key_lists import MAX_ORDER_ID, parse_key_list
 from ripplefeed.operators.key_set import order_id_table
 from ripplefeed.operators.observation import SystemState
 from ripplefeed.operators.views import CONSUMER_VIEWS
-from ripplefeed.schemas import COMMIT_TIME
 from ripplefeed.session import side_by_side
 from ripplefeed.sources.folder import Folder
 from ripplefeed.sources.order_source import OrderSource
-from ripplefeed.sources.tables import highest
 from ripplefeed.streaming.consumer import Consumer, RunReport
 
 ACTIONS = ("a", "b", "both", "reset")
@@ -85,8 +83,7 @@ class Installation:
         if not consumer.is_new():
             return consumer.run(self.source.feed.stream(consumer.start_version()))
         version = self.source.version()
-        committed_at = highest(self.source.changes(version, version), COMMIT_TIME)
-        return consumer.start_from_snapshot(self.source.rows(as_of=version), version, committed_at)
+        return consumer.start_from_snapshot(self.source.rows(as_of=version), version, self.source.committed_at(version))
 
 
 def _require_idle(consumers: Iterable[Consumer]) -> None:

@@ -115,7 +115,7 @@ def sequence_faults(feed: DataFrame) -> DataFrame:
     )
     steps = Timeline.measured(feed).max_before(steps, F.col("event"), "prior")
 
-    was_live, prior_values = keeps_row(F.col("prior")), F.col("prior.values")
+    was_live, prior_values = keeps_row("prior"), F.col("prior.values")
     deleted, replaced, has_postimage = F.col("deleted"), F.col("replaced"), F.col("has_postimage")
     faults = {
         "unpaired_image": replaced.isNotNull() != has_postimage,
@@ -167,9 +167,9 @@ def disagreements(ledger_a: DataFrame, ledger_b: DataFrame, version: int | None)
 
     a, b = F.col("a"), F.col("b")
     finding = (
-        F.when(keeps_row(a) & keeps_row(b), F.when(a["values"] != b["values"], "values_differ"))
-        .when(keeps_row(a), "only_a")
-        .when(keeps_row(b), "only_b")
+        F.when(keeps_row("a") & keeps_row("b"), F.when(a["values"] != b["values"], "values_differ"))
+        .when(keeps_row("a"), "only_a")
+        .when(keeps_row("b"), "only_b")
     )
     return (
         state(ledger_a, "a")

@@ -1,18 +1,19 @@
 """What lies in the feed above the position of each consumer."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ripplefeed.functions.events import above, above_any, is_delete
+from ripplefeed.functions.events import above, above_any, is_delete, up_to
 from ripplefeed.functions.times import time_literal, whole_days_between
 from ripplefeed.operators.combine import one_row_each
 from ripplefeed.operators.history import commit_sizes
 from ripplefeed.operators.standing import order_standing
 from ripplefeed.operators.timeline import Timeline
 from ripplefeed.schemas import CHANGE_TYPE, COMMIT_TIME, INT, VERSION
+from ripplefeed.sources.tables import highest
 from ripplefeed.sources.workspace import materialize
 
 
@@ -66,16 +67,18 @@ class Backlog:
         self._commits = materialize(by_version.running_total(commit_sizes(events), F.col("events"), "events_so_far"))
 
     def event_count(self) -> int:
-        return self._commits.agg(F.sum("events")).first()[0] or 0
+        return highest(self._commits, "events_so_far") or 0
 
-    def next_stop(self, position: int | None, budget: int) -> int | None:
-        """The last version of the longest run of whole commits above `position` that fits `budget` events.
+    def stops(self, position: int | None, budget: int) -> Iterator[int]:
+        """The last version of each run, if each takes the most whole commits above `position` that fit `budget`.
 
-        A commit that is larger than the budget makes a run of its own. None means that nothing is left.
+        A commit with more than `budget` events makes a run of its own.
         """
-        ahead = self._commits.where(above(position))
-        events_before = F.col("events_so_far") - F.col("events")
-        done = ahead.agg(F.min(events_before)).scalar()
-        fitting = ahead.where((F.col("events_so_far") <= done + budget) | (events_before == done))
-        last = fitting.orderBy(F.desc(VERSION)).first()
-        return last and last[VERSION]
+        done = highest(self._commits.where(up_to(position)), "events_so_far") or 0
+        while True:
+            fits = f"events_so_far BETWEEN {done + 1:d} AND {done + budget:d} OR events_so_far - events = {done:d}"
+            last = self._commits.where(fits).orderBy(F.desc(VERSION)).first()
+            if last is None:
+                return
+            yield last[VERSION]
+            done = last["events_so_far"]

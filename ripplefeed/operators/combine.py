@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that it drops the joins and unions with it."""
-    return spark.range(0).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+    return spark.sql(f"SELECT inline(CAST(NULL AS array<{schema.simpleString()}>)) LIMIT 0")
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

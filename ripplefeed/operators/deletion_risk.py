@@ -1,10 +1,11 @@
 """A model of which new orders will be deleted soon."""
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +16,9 @@ from ripplefeed.schemas import COMMIT_TIME, VERSION
 from ripplefeed.sources.workspace import materialize
 
 HORIZON_SECONDS = 14 * SECONDS_PER_DAY
-# The weight of the penalty on coefficients, in orders. It keeps rare regions near the overall rate.
+# The most common regions get a weight of their own; the others share the intercept.
+MAX_REGIONS = 64
+# The strength of the penalty on the weights, in orders. It keeps rare regions near the overall rate.
 PRIOR_STRENGTH = 2.0
 TYPICAL_AMOUNT = 100
 
@@ -43,44 +46,51 @@ def labelled_births(feed: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class DeletionRiskModel:
-    """A logistic regression on an order's region and amount at birth, or a flat rate if history has only one label."""
+    """A logistic regression on an order's region and amount at birth. It scores with plain column expressions."""
 
-    base_rate: float
-    regression: LogisticRegressionModel | None
+    regions: Sequence[str]
+    weights: Sequence[float]
+    intercept: float
 
     @classmethod
     def fit(cls, history: DataFrame) -> "DeletionRiskModel":
-        """Learn from `history`. Orders with equal features become one weighted row, so it is scanned only once."""
-        features = _features()
-        cells = materialize(labelled_births(history).withColumns(features).groupBy(*features, "label").count())
-        orders, deleted = cells.agg(
-            F.zeroifnull(F.sum("count")), F.zeroifnull(F.sum(F.col("count") * F.col("label")))
-        ).first()
-        base_rate = (deleted + 1) / (orders + 2)
+        """Learn from `history`. Orders that look alike become one weighted row, so it is scanned only once.
+
+        A history that does not show both outcomes gives every order the same risk.
+        """
+        traits = _traits()
+        cells = materialize(labelled_births(history).withColumns(traits).groupBy(*traits, "label").count())
+        orders, deleted = cells.selectExpr("zeroifnull(sum(count))", "zeroifnull(sum(count * label))").first()
         if deleted in (0, orders):
-            return cls(base_rate, None)
-        learner = LogisticRegression(
-            weightCol="count", regParam=PRIOR_STRENGTH / orders, standardization=False, maxIter=30, tol=1e-4
+            return cls(regions=(), weights=(), intercept=math.log((deleted + 1) / (orders - deleted + 1)))
+
+        by_size = cells.groupBy("region_name").agg(F.sum("count").alias("orders"))
+        regions = [row.region_name for row in by_size.orderBy(F.desc("orders"), "region_name").take(MAX_REGIONS)]
+        learner = GeneralizedLinearRegression(
+            family="binomial", weightCol="count", regParam=PRIOR_STRENGTH / min(deleted, orders - deleted), tol=1e-3
         )
-        return cls(base_rate, learner.fit(_vectorized(cells)))
+        fitted = learner.fit(cells.withColumn("features", array_to_vector(F.array(*_features(regions)))))
+        return cls(regions, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
     def score(self, new_births: DataFrame) -> DataFrame:
         """Add `risk`, the probability of a delete within the horizon."""
-        if self.regression is None:
-            return new_births.withColumn("risk", F.lit(self.base_rate))
-        scored = self.regression.transform(_vectorized(new_births.withColumns(_features())))
-        return scored.select(*new_births.columns, vector_to_array("probability")[1].alias("risk"))
+        terms = (weight * feature for weight, feature in zip(self.weights, _features(self.regions), strict=False))
+        risk = 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+        return new_births.withColumns(_traits()).select(*new_births.columns, risk.alias("risk"))
 
 
-def _features() -> dict[str, Column]:
+def _traits() -> dict[str, Column]:
     amount = F.col("amount")
-    size = F.when(amount > 0, F.round(F.log10(amount.cast("double") / TYPICAL_AMOUNT), 1)).otherwise(0.0)
     return {
         "region_name": F.coalesce(F.lower(F.trim("region")), F.lit("MISSING")),
         "amount_kind": F.when(amount.isNull(), "missing").when(amount > 0, "positive").otherwise("not positive"),
-        "log_amount": size,
+        "log_amount": F.when(amount > 0, F.round(F.log10(amount / TYPICAL_AMOUNT), 1)).otherwise(0.0),
     }
 
 
-def _vectorized(rows: DataFrame) -> DataFrame:
-    return FeatureHasher(inputCols=list(_features()), outputCol="features", numFeatures=4096).transform(rows)
+def _features(regions: Sequence[str]) -> list[Column]:
+    flags = [
+        *(F.col("region_name") == region for region in regions),
+        *(F.col("amount_kind") == kind for kind in ("missing", "not positive")),
+    ]
+    return [*(flag.cast("double") for flag in flags), F.col("log_amount")]

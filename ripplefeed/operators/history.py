@@ -3,7 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ripplefeed.functions.events import ends_live, is_delete, is_effective, keeps_row, latest, up_to
+from ripplefeed.functions.events import (
+    DELETE,
+    INSERT,
+    POSTIMAGE,
+    ends_live,
+    has_type,
+    is_delete,
+    is_effective,
+    keeps_row,
+    latest,
+    up_to,
+)
 from ripplefeed.functions.money import total
 from ripplefeed.functions.times import MICROS_PER_SECOND, epoch_micros, whole_seconds_between
 from ripplefeed.operators.combine import union_all
@@ -24,6 +35,19 @@ def commit_sizes(events: DataFrame) -> DataFrame:
     return events.groupBy(VERSION).agg(F.count("*").alias("events"))
 
 
+def describe_commits(feed: DataFrame, commits: DataFrame) -> DataFrame:
+    """The commit history with the number of orders that have an insert, an update and a delete event in each commit."""
+    counted_types = {"inserted": INSERT, "updated": POSTIMAGE, "deleted": DELETE}
+    counts = (
+        feed.where(has_type(*counted_types.values()))
+        .select("order_id", VERSION, CHANGE_TYPE)
+        .distinct()
+        .groupBy(F.col(VERSION).alias("commit_version"))
+        .agg(*(F.count_if(has_type(change_type)).alias(name) for name, change_type in counted_types.items()))
+    )
+    return commits.join(counts, "commit_version", "full").fillna(0, list(counted_types))
+
+
 def net_changes(feed: DataFrame, since: int | None) -> DataFrame:
     """The fewest changes that turn the source at version `since` into today's, with old and new values."""
     ends = (
@@ -31,7 +55,7 @@ def net_changes(feed: DataFrame, since: int | None) -> DataFrame:
         .groupBy("order_id")
         .agg(latest(order_values(), among=up_to(since)).alias("old"), latest(order_values()).alias("new"))
     )
-    old, new = (F.when(keeps_row(F.col(end)), F.col(end)["values"]) for end in ("old", "new"))
+    old, new = (F.when(keeps_row(end), F.col(end)["values"]) for end in ("old", "new"))
     return ends.where(~old.eqNullSafe(new)).select(
         "order_id",
         F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update").alias("net_change"),
@@ -92,7 +116,7 @@ def states_at(feed: DataFrame, lookups: DataFrame, moment: str) -> DataFrame:
     sum of its requests and changes and not their product.
     """
     asked = lookups.withColumn("instant", epoch_micros(F.col(moment)))
-    events = KeySet(lookups).narrow(feed.where(is_effective()))
+    events = KeySet.measured(lookups).narrow(feed.where(is_effective()))
     marks = union_all(
         [
             events.withColumn("instant", epoch_micros(F.col(COMMIT_TIME))),
@@ -108,12 +132,12 @@ def states_at(feed: DataFrame, lookups: DataFrame, moment: str) -> DataFrame:
         .where("asked")
         .select("order_id", "instant", F.greatest("earlier", "event").alias("event"))
     )
-    event = F.col("event")
+    event, live = F.col("event"), keeps_row("event")
     return asked.join(answers, ["order_id", "instant"]).select(
         *lookups.columns,
-        F.when(event.isNull(), "unknown").when(keeps_row(event), "live").otherwise("deleted").alias("order_state"),
+        F.when(event.isNull(), "unknown").when(live, "live").otherwise("deleted").alias("order_state"),
         event[VERSION].alias("commit_version"),
-        *(F.when(keeps_row(event), event[name]).alias(name) for name in ("customer", "amount")),
+        *(F.when(live, event[name]).alias(name) for name in ("customer", "amount")),
     )
 
 

@@ -1,12 +1,11 @@
-"""Picking the rows of a large table by a set of keys whose size is measured first."""
+"""Picking the rows of a large table by a set of keys whose size is known."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripplefeed.operators.combine import all_of
-
 MAX_BROADCAST_KEYS = 2_000_000
 
 
@@ -16,27 +15,39 @@ def order_id_table(spark: SparkSession, order_ids: Iterable[int]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.explode(listed).alias("order_id"))
 
 
+@dataclass(frozen=True)
 class KeySet:
-    """The values that the integer columns `on` take in `rows`.
+    """The values that the integer columns `on` take in `rows`, a table of at most `size` rows.
 
-    One aggregation counts the rows and finds each column's range. A set that is proven small is broadcast, and the
-    filtered table is not shuffled; any other is joined by shuffle. Spark moves a broadcast filter ahead of an
-    aggregation by the same key and leaves a shuffled one behind it, so hot keys are reduced before they are shuffled.
+    A set that its size proves small is broadcast, and the filtered table is not shuffled; any other is joined by
+    shuffle. Spark moves a broadcast filter ahead of an aggregation by the same key and leaves a shuffled one behind
+    it, so hot keys are reduced before they are shuffled. `bounds` lets a scan skip whole row groups.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str] = ("order_id",), also_measure: Sequence[str] = ()):
-        self.on = list(on)
-        measured = list(dict.fromkeys([*on, *also_measure]))
-        size, *ranges = rows.agg(F.count("*"), *(F.array(F.min(name), F.max(name)) for name in measured)).first()
-        self.bounds = dict(zip(measured, ranges, strict=True))
-        self.is_empty = size == 0
-        self.is_small = size <= MAX_BROADCAST_KEYS
-        self._keys = F.broadcast(rows.select(*on)) if self.is_small else rows.select(*on).distinct()
+    rows: DataFrame
+    on: Sequence[str]
+    size: int
+    bounds: Mapping[str, Sequence[int | None]] = field(default_factory=dict)
+
+    @classmethod
+    def measured(cls, rows: DataFrame, on: Sequence[str] = ("order_id",), also: Sequence[str] = ()) -> "KeySet":
+        """Count `rows` and find the lowest and highest value of the columns `on` and `also`, in one aggregation."""
+        columns = list(dict.fromkeys([*on, *also]))
+        size, *ranges = rows.selectExpr("count(*)", *(f"array(min({name}), max({name}))" for name in columns)).first()
+        return cls(rows, on, size, dict(zip(columns, ranges, strict=True)))
+
+    @property
+    def is_small(self) -> bool:
+        return self.size <= MAX_BROADCAST_KEYS
 
     def filter(self, table: DataFrame) -> DataFrame:
-        """The rows of `table` whose key is in the set. The range test lets the scan skip whole row groups."""
-        in_range = all_of(F.col(name).between(*self.bounds[name]) for name in self.on)
-        return table.where(in_range).join(self._keys, self.on, "left_semi").select(*table.columns)
+        """The rows of `table` whose key is in the set. The key columns come first."""
+        if self.size == 0:
+            return table.limit(0)
+        for name in self.bounds.keys() & self.on:
+            table = table.where(F.col(name).between(*self.bounds[name]))
+        keys = self.rows.select(*self.on)
+        return table.join(F.broadcast(keys) if self.is_small else keys.distinct(), list(self.on), "left_semi")
 
     def narrow(self, table: DataFrame) -> DataFrame:
         """`filter` where that needs no shuffle, else all of `table`: for callers that drop other keys anyway."""

@@ -28,21 +28,18 @@ def restore_events(history: DataFrame, orders: DataFrame) -> DataFrame:
 
 def delete_events(history: DataFrame, order_ids: DataFrame) -> DataFrame:
     """One delete, with the old values, for each live order among `order_ids`."""
-    return as_events(KeySet(order_ids).filter(live_rows(history)), DELETE)
+    return as_events(KeySet.measured(order_ids).filter(live_rows(history)), DELETE)
 
 
 def update_events(history: DataFrame, orders: DataFrame, insert_missing: bool = False) -> DataFrame:
     """A preimage and a postimage for each of `orders` that is live; for the others an insert, or nothing."""
+    current = KeySet.measured(orders).narrow(live_rows(history))
+    return _transition_events(_paired(current, orders, "right" if insert_missing else "inner"))
 
-    def event(values: str, change_type: str) -> Column:
-        return F.col(values).withField(CHANGE_TYPE, F.lit(change_type))
 
-    new = orders.select("order_id", F.struct(*ORDER_VALUES).alias("new"))
-    old = KeySet(orders).filter(live_rows(history)).select("order_id", F.struct(*ORDER_VALUES).alias("old"))
-    paired = new.join(old, "order_id", "left" if insert_missing else "inner")
-    images = F.array(event("old", PREIMAGE), event("new", POSTIMAGE))
-    events = F.when(F.col("old").isNotNull(), images).otherwise(F.array(event("new", INSERT)))
-    return paired.select("order_id", F.inline(events))
+def difference_events(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The events that turn one table of orders into another."""
+    return _transition_events(_paired(old, new, "full").where("old IS DISTINCT FROM new"))
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
@@ -50,3 +47,20 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     candidate = F.struct("submitted_at", "update_id", *ORDER_VALUES)
     chosen = updates.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.max(candidate).alias("update"))
     return chosen.select("order_id", *(f"update.{name}" for name in ORDER_VALUES))
+
+
+def _paired(old: DataFrame, new: DataFrame, how: str) -> DataFrame:
+    values = F.struct(*ORDER_VALUES)
+    return old.select("order_id", values.alias("old")).join(new.select("order_id", values.alias("new")), "order_id", how)
+
+
+def _transition_events(paired: DataFrame) -> DataFrame:
+    def event(values: str, change_type: str) -> Column:
+        return F.col(values).withField(CHANGE_TYPE, F.lit(change_type))
+
+    events = (
+        F.when(F.isnull("old"), F.array(event("new", INSERT)))
+        .when(F.isnull("new"), F.array(event("old", DELETE)))
+        .otherwise(F.array(event("old", PREIMAGE), event("new", POSTIMAGE)))
+    )
+    return paired.select("order_id", F.inline(events))

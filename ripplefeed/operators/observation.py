@@ -50,7 +50,7 @@ class SystemState:
 def metrics(state: SystemState) -> DataFrame:
     """One row with the size of every table and the events since the baseline."""
     sized = {"source": live_order_ids(state.history), **state.targets}
-    sizes = [rows.agg(F.count("*").alias(f"{name}_rows")) for name, rows in sized.items()]
+    sizes = [rows.selectExpr(f"count(*) AS {name}_rows") for name, rows in sized.items()]
     return _into_one_row([*sizes, *_event_counts(state.feed, state.ledgers, state.baseline)]).select(*METRICS)
 
 
@@ -96,7 +96,7 @@ def presence(
         ]
     )
     found = (
-        union_all([wanted, KeySet(wanted).narrow(traces)])
+        union_all([wanted, KeySet.measured(wanted).narrow(traces)])
         .groupBy("order_id")
         .agg(
             F.bool_or("focused").alias("focused"),
@@ -107,7 +107,7 @@ def presence(
         )
         .where(F.col("focused").isNotNull())
     )
-    live = keeps_row(F.col("event"))
+    live = keeps_row("event")
     return found.select(
         "order_id",
         "focused",
@@ -198,4 +198,4 @@ def _event_counts(feed: DataFrame, ledgers: Mapping[str, DataFrame], baseline: i
 
 def _into_one_row(single_rows: Sequence[DataFrame]) -> DataFrame:
     stacked = union_all(single_rows)
-    return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
+    return stacked.selectExpr(*(f"max({name}) AS {name}" for name in stacked.columns))

@@ -15,7 +15,7 @@ from ripplefeed.operators.combine import tagged_union, union_all
 from ripplefeed.operators.fold import live_rows
 from ripplefeed.operators.timeline import Timeline
 from ripplefeed.operators.views import CONSUMER_VIEWS
-from ripplefeed.schemas import BIGINT, VERSION
+from ripplefeed.schemas import BIGINT, COMMIT_TIME, VERSION
 from ripplefeed.session import side_by_side
 from ripplefeed.sources.change_log import ChangeLog
 from ripplefeed.sources.folder import Folder
@@ -150,8 +150,22 @@ def catch_up_in_bounded_runs(
     )
 
 
+def resync_expired_consumer(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Bring B, which is further behind than the feed is kept, up to date from the source's current rows alone.
+
+    Returns the events that this added to its ledger: the net inserts, updates and deletes that it had missed.
+    """
+    tables, installation = Tables(spark, data_dir), Installation(work_folder(spark, work_dir))
+    source, consumer = installation.source, installation.consumers["b"]
+    source.create(tables.path("order_feed"))
+    consumer.take_over(tables.path("ledger_b"), tables.path("target_b"))
+    version = source.version()
+    consumer.resync(source.rows(as_of=version), version, source.committed_at(version))
+    return consumer.ledger.since(consumer.start_version()).drop(COMMIT_TIME)
+
+
 def monitor_live_consumers(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, waves: int = 3, interval_seconds: float = 0.2
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, waves: int = 2, interval_seconds: float = 0.5
 ) -> DataFrame:
     """Replay the feed to two running consumers, and return the monitor's series of sizes, backlogs and run states.
 

@@ -16,6 +16,16 @@ from ripplefeed.plans.common_sql import (
 
 _UP_TO_BASELINE = f"_commit_version <= {BASELINE}"
 
+COMMIT_HISTORY = """
+    SELECT coalesce(commit_version, _commit_version) AS commit_version, committed_at, commit_kind,
+           count(DISTINCT order_id) FILTER (_change_type = 'insert') AS inserted,
+           count(DISTINCT order_id) FILTER (_change_type = 'update_postimage') AS updated,
+           count(DISTINCT order_id) FILTER (_change_type = 'delete') AS deleted
+    FROM source_commits
+    FULL JOIN (SELECT * FROM order_feed WHERE _change_type IN ('insert', 'update_postimage', 'delete'))
+        ON commit_version = _commit_version
+    GROUP BY ALL"""
+
 CHANGES_SINCE_BASELINE = f"SELECT * FROM order_feed WHERE NOT {_UP_TO_BASELINE}"
 
 SOURCE_AT_BASELINE = f"SELECT {ORDER_COLUMNS}, _commit_version AS last_version FROM {live(where=_UP_TO_BASELINE)}"

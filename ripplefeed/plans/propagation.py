@@ -46,7 +46,7 @@ def delete_and_propagate(spark: SparkSession, data_dir: str, work_dir: str | Non
     desk = RequestDesk(installation.folder / "requests")
     deletes = desk.delete(tables.read("key_requests"), installation.source)
     requested = desk.requested_orders()
-    only_requested = KeySet(requested).narrow
+    only_requested = KeySet.measured(requested).narrow
 
     def counted_tables() -> dict[str, DataFrame]:
         return {

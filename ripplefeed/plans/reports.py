@@ -7,7 +7,7 @@ from ripplefeed.functions.key_lists import comma_separated, parse_key_list
 from ripplefeed.operators import backlog, observation
 from ripplefeed.operators.key_requests import INSPECT_REQUEST, check_requests, named_orders, of_kind
 from ripplefeed.operators.saved_reports import decode_entries
-from ripplefeed.operators.standing import status_counts
+from ripplefeed.operators.standing import status_counts, status_labels
 from ripplefeed.sources.tables import RETENTION_DAYS, Tables, highest
 
 
@@ -38,6 +38,11 @@ def record_presence(spark: SparkSession, data_dir: str, include_samples: bool =
     return observation.presence(tables.feed(), tables.targets(), focus, include_samples)
 
 
+def record_status(spark: SparkSession, data_dir: str, include_samples: bool = True) -> DataFrame:
+    """`record_presence` with a label per table, which shows at a glance where a delete has not arrived yet."""
+    return status_labels(record_presence(spark, data_dir, include_samples))
+
+
 def record_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every known order in the source and both targets, and count the orders per combination of labels."""
     tables = Tables(spark, data_dir)

@@ -56,18 +56,22 @@ CATCH_UP_SUMMARY = f"""
 
 RECORD_PRESENCE = _presence(requested("request_kind = 'inspect'"))
 
+_STATUS_LABELS = """
+    CASE WHEN source_present THEN 'Present' ELSE 'Removed' END AS source_status,
+    CASE WHEN NOT a_present THEN 'Absent' WHEN source_present THEN 'Present' ELSE 'Pending delete' END AS a_status,
+    CASE WHEN b_lines = 0 THEN 'absent' WHEN source_present THEN 'present' ELSE 'stale' END AS b_status"""
+
+RECORD_STATUS = f"SELECT *, {_STATUS_LABELS} FROM ({RECORD_PRESENCE})"
+
 STATUS_COUNTS = f"""
-    WITH orders_known AS (
-        SELECT order_id IN (SELECT order_id FROM {live()}) AS live, order_id IN (SELECT order_id FROM target_a) AS in_a,
-               (SELECT count(*) FROM target_b WHERE target_b.order_id = ids.order_id) AS lines
+    WITH presence AS (
+        SELECT order_id IN (SELECT order_id FROM {live()}) AS source_present,
+               order_id IN (SELECT order_id FROM target_a) AS a_present,
+               (SELECT count(*) FROM target_b WHERE target_b.order_id = ids.order_id) AS b_lines
         FROM (SELECT order_id FROM order_feed UNION SELECT order_id FROM target_a
               UNION SELECT order_id FROM target_b) ids
     )
-    SELECT CASE WHEN live THEN 'Present' ELSE 'Removed' END AS source_status,
-           CASE WHEN NOT in_a THEN 'Absent' WHEN live THEN 'Present' ELSE 'Pending delete' END AS a_status,
-           CASE WHEN lines = 0 THEN 'absent' WHEN live THEN 'present' ELSE 'stale' END AS b_status,
-           count(*) AS order_count, sum(lines)::BIGINT AS b_lines
-    FROM orders_known GROUP BY ALL"""
+    SELECT {_STATUS_LABELS}, count(*) AS order_count, sum(b_lines)::BIGINT AS b_lines FROM presence GROUP BY ALL"""
 
 LEDGER_ENTRIES = for_both_consumers("""
     SELECT '@' AS consumer, _commit_version AS commit_version, _change_type AS change_type, count(*) AS events,

@@ -6,7 +6,6 @@ import json
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
 from uuid import uuid4
@@ -15,15 +14,16 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-@dataclass(frozen=True)
 class Folder:
     """A path together with the session that works on it. `folder / name` is a file or folder inside it."""
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str, parent: Folder | None = None):
+        self.spark = spark
+        self.path = path
+        self._parent = parent
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}", parent=self)
 
     @property
     def name(self) -> str:
@@ -96,4 +96,6 @@ class Folder:
 
     @cached_property
     def _file_system(self) -> JavaObject:
+        if self._parent:
+            return self._parent._file_system
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())

@@ -16,30 +16,38 @@ class Journal:
     def __init__(self, folder: Folder, schema: StructType):
         self.folder = folder
         self.schema = schema
+        self._known_entries = 0
+
+    def count(self) -> int:
+        entries = self._known_entries
+        while (self.folder / _file_name(entries + 1)).exists():
+            entries += 1
+        self._known_entries = entries
+        return entries
 
     def append(self, entry: Mapping[str, Any]) -> None:
-        names = self._entry_names()
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 1
-        self.folder.publish_json(f"{number:010d}.json", {column: entry[column] for column in self.schema.names})
+        self.folder.publish_json(_file_name(self.count() + 1), {column: entry[column] for column in self.schema.names})
 
     def last(self) -> dict[str, Any] | None:
         """The newest entry, or None."""
-        names = self._entry_names()
-        return (self.folder / names[-1]).read_json() if names else None
+        return self._last_file().read_json() if self.count() else None
 
     def read(self) -> DataFrame:
         """All entries written so far."""
-        return self._read(self._entry_names())
+        return self._read(self.folder)
 
     def read_last(self) -> DataFrame:
         """The journal as a one-row table in which each entry replaces the one before."""
-        return self._read(self._entry_names()[-1:])
+        return self._read(self._last_file())
 
-    def _entry_names(self) -> list[str]:
-        return [name for name in self.folder.names() if name.endswith(".json")]
+    def _last_file(self) -> Folder:
+        return self.folder / _file_name(self.count())
 
-    def _read(self, names: list[str]) -> DataFrame:
-        if not names:
+    def _read(self, location: Folder) -> DataFrame:
+        if not self.count():
             return no_rows(self.folder.spark, self.schema)
-        paths = [(self.folder / name).path for name in names]
-        return self.folder.spark.read.json(paths, schema=self.schema, mode="FAILFAST")
+        return self.folder.spark.read.json(location.path, schema=self.schema, mode="FAILFAST")
+
+
+def _file_name(number: int) -> str:
+    return f"{number:010d}.json"

@@ -61,7 +61,7 @@ class KeyedTable:
 
     def read(self, only: RowFilter | None = None) -> DataFrame:
         """The current rows."""
-        return self.entries(only).where(~F.col(REMOVED)).drop(REMOVED)
+        return self.entries(only).where(f"NOT {REMOVED}").drop(REMOVED)
 
     def growth(self) -> DataFrame:
         """By how many rows (`growth`) each merge (`_layer`) changed the table's size, from one pass over the keys."""
@@ -71,9 +71,11 @@ class KeyedTable:
         return sizes.select(LAYER, change.alias("change")).groupBy(LAYER).agg(F.sum("change").alias("growth"))
 
     def _scan(self, layers: Sequence[Segment]) -> DataFrame:
-        # The files of an adopted table lack both bookkeeping columns.
-        filled = {REMOVED: F.coalesce(REMOVED, F.lit(False)), LAYER: F.coalesce(LAYER, F.lit(0))}
-        return self.log.read(layers).withColumns(filled)
+        rows = self.log.read(layers)
+        if any(layer.adopted_path for layer in layers):
+            # The files of an adopted table lack both bookkeeping columns.
+            return rows.fillna({REMOVED: False, LAYER: 0})
+        return rows
 
     def _overlay(self, layers: Sequence[Segment], only: RowFilter | None = None) -> DataFrame:
         """Only the newer layers are ranked. The oldest, normally by far the largest, passes through an anti join."""
@@ -94,7 +96,7 @@ class KeyedTable:
             return
         rows = self._overlay(layers)
         if layers[0] == self.layers()[0] and VERSION not in self.schema.names:
-            rows = rows.where(~F.col(REMOVED))
+            rows = rows.where(f"NOT {REMOVED}")
         self.log.append(rows, f"compaction-{self.log.next_number()}", replaces_from=layers[0].number)
 
 

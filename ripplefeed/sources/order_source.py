@@ -1,6 +1,7 @@
 """The mutable order table. It is stored as its own change feed, and every mutation is one commit."""
 
 from collections.abc import Callable
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -55,6 +56,11 @@ class OrderSource:
         """The latest version."""
         return max(self.properties()["created_at_version"], self.feed.last_version() or 0)
 
+    def committed_at(self, version: int) -> datetime | None:
+        """The time of a commit that this source made, or of the last one in the history that it continues."""
+        times = [segment.last_commit_time for segment in self.feed.segments() if segment.last_version == version]
+        return datetime.fromisoformat(times[0]) if times else None
+
     def rows(self, as_of: int | None = None) -> DataFrame:
         """The live orders now, or at version `as_of`."""
         history = self.feed.condensed() if as_of is None else self.feed.condensed_up_to(as_of)

@@ -10,6 +10,7 @@ from ripplefeed.schemas import INT, MONEY
 
 # The values that define the seed: its allowed sizes, and the cycles that its columns run through.
 SEED_SIZES = range(50, 100_001)
+DEFAULT_SEED_SIZE = 1000
 CUSTOMER_COUNT = 100
 REGIONS = ("NSW", "VIC", "QLD", "WA")
 LOWEST_CENTS = 2000

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from ripplefeed.functions.events import up_to
 from ripplefeed.operators.combine import no_rows, same_values, union_all
 from ripplefeed.operators.key_set import KeySet
-from ripplefeed.schemas import VERSION
+from ripplefeed.schemas import COMMIT_TIME, VERSION
 from ripplefeed.sources.folder import Folder
 from ripplefeed.sources.tables import stream_files
 
@@ -28,6 +28,7 @@ class Segment:
     rows: int
     first_version: int | None = None
     last_version: int | None = None
+    last_commit_time: str | None = None
     adopted_path: str | None = None
     notes: dict[str, Any] = field(default_factory=dict)
 
@@ -42,20 +43,21 @@ class SegmentLog:
     def __init__(self, folder: Folder, schema: StructType):
         self.folder = folder
         self.schema = schema
-        self._known: dict[str, Segment] = {}
+        self._known: dict[int, Segment] = {}
 
     def segments(self) -> list[Segment]:
-        names = [name for name in self.folder.names() if name.isdigit()]
-        for name in names:
-            if name not in self._known:
-                self._known[name] = Segment(**(self.folder / name / _SUMMARY_FILE).read_json())
-        return [self._known[name] for name in names]
+        """All segments, oldest first. Numbers have no gaps, so finding new ones takes no listing of the folder."""
+        number = len(self._known)
+        while (summary := self._folder_of(number) / _SUMMARY_FILE).exists():
+            self._known[number] = Segment(**summary.read_json())
+            number += 1
+        return list(self._known.values())
 
     def find(self, label: str) -> Segment | None:
         return next((segment for segment in self.segments() if segment.label == label), None)
 
     def next_number(self) -> int:
-        return max((segment.number + 1 for segment in self.segments()), default=0)
+        return len(self.segments())
 
     def row_count(self) -> int:
         return sum(segment.rows for segment in self.segments())
@@ -95,8 +97,8 @@ class SegmentLog:
     def read(self, segments: Sequence[Segment] | None = None) -> DataFrame:
         """The rows of the given segments, by default of all that exist now."""
         filled = [segment for segment in (self.segments() if segments is None else segments) if segment.rows]
-        scans = [self._scan(segment.adopted_path) for segment in filled if segment.adopted_path]
-        if own := [self._folder_of(segment).path for segment in filled if not segment.adopted_path]:
+        scans = [self._scan(segment.adopted_path).to(self.schema) for segment in filled if segment.adopted_path]
+        if own := [self._folder_of(segment.number).path for segment in filled if not segment.adopted_path]:
             scans.append(self._scan(*own))
         return union_all(scans) if scans else no_rows(self.folder.spark, self.schema)
 
@@ -112,8 +114,8 @@ class SegmentLog:
         last_version = self.last_version()
         if last_version is None:
             return self.read([])
-        late = KeySet(events.where(up_to(last_version)), on, also_measure=[VERSION])
-        if late.is_empty:
+        late = KeySet.measured(events.where(up_to(last_version)), on, also=[VERSION])
+        if late.size == 0:
             return self.read([])
         oldest, _ = late.bounds[VERSION]
         candidates = self.segments() if segments is None else segments
@@ -121,18 +123,23 @@ class SegmentLog:
         return late.filter(self.read(recent).where(F.col(VERSION) >= oldest))
 
     def _summary_columns(self) -> list[Column]:
-        versions = [F.min(VERSION).alias("first_version"), F.max(VERSION).alias("last_version")]
-        return [F.count("*").alias("rows"), *(versions if VERSION in self.schema.names else [])]
+        summary = ["count(*) AS rows"]
+        if VERSION in self.schema.names:
+            summary += [f"min({VERSION}) AS first_version", f"max({VERSION}) AS last_version"]
+        if COMMIT_TIME in self.schema.names:
+            summary += [f"string(max({COMMIT_TIME})) AS last_commit_time"]
+        return [F.expr(column) for column in summary]
 
     def _scan(self, *paths: str) -> DataFrame:
-        return self.folder.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
+        return self.folder.spark.read.schema(self.schema).parquet(*paths)
 
-    def _folder_of(self, segment: Segment) -> Folder:
-        return self.folder / f"{segment.number:010d}"
+    def _folder_of(self, number: int) -> Folder:
+        return self.folder / f"{number:010d}"
 
     def _publish(self, draft: Folder, segment: Segment) -> Segment:
         (draft / _SUMMARY_FILE).write_json(asdict(segment))
-        draft.publish_as(self._folder_of(segment))
+        draft.publish_as(self._folder_of(segment.number))
+        self._known[segment.number] = segment
         return segment
 
     def _publish_without_files(self, segment: Segment) -> Segment:

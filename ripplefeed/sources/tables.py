@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ripplefeed.operators.combine import tagged_union
 from ripplefeed.schemas import INPUT_TABLES, VERSION
 from ripplefeed.sources.folder import Folder
 
@@ -17,8 +18,9 @@ MAX_BATCH_BYTES = 2**40
 
 
 def highest(rows: DataFrame, column: str) -> Any:
-    """The greatest value of a column, or None if it has none."""
-    return rows.agg(F.max(column)).first()[0]
+    """The greatest value in a column of a control table, or None. Unlike `max`, this takes no shuffle."""
+    top = rows.select(column).orderBy(F.desc(column)).first()
+    return top[0] if top else None
 
 
 def stream_files(spark: SparkSession, pattern: str, schema: StructType, max_files: int | None = None) -> DataFrame:
@@ -59,7 +61,8 @@ class Tables:
 
     def positions(self) -> dict[str, int | None]:
         """The highest version in each consumer's ledger; None for a consumer that has read nothing."""
-        return {consumer: highest(ledger, VERSION) for consumer, ledger in self.ledgers().items()}
+        tops = {consumer: ledger.agg(F.max(VERSION)) for consumer, ledger in self.ledgers().items()}
+        return dict(tagged_union("consumer", tops).collect())
 
     def baseline_version(self) -> int | None:
         """The source version at the last reset; None if there was none."""

@@ -7,7 +7,7 @@ from ripplefeed.functions.events import CHANGE_TYPES, DELETE, INSERT, POSTIMAGE,
 from ripplefeed.functions.money import total
 from ripplefeed.operators.combine import union_all
 from ripplefeed.operators.key_set import KeySet
-from ripplefeed.schemas import BIGINT, COMMIT_TIME, DATE, MONEY, MONEY_TOTAL, SEQUENCING, TEXT, schema_of
+from ripplefeed.schemas import BIGINT, COMMIT_TIME, DATE, MONEY, MONEY_TOTAL, ORDER, SEQUENCING, TEXT, schema_of
 from ripplefeed.sources.folder import Folder
 from ripplefeed.sources.keyed_table import REMOVED, KeyedTable
 from ripplefeed.sources.segments import SegmentLog
@@ -30,7 +30,7 @@ class RegionTotals:
 
     def apply(self, events: DataFrame, label: str) -> None:
         """Subtract each changed order from the region where it was and add it to the one where it is."""
-        images = signed_images(self._orders.advance(events, label))
+        images = self._orders.advance(events, label).signed_images()
         increments = images.groupBy("region").agg(
             F.sum("sign").alias("live_orders"), total(F.col("sign") * F.col("amount")).alias("total_amount")
         )
@@ -48,7 +48,7 @@ class CustomerExtremes:
         top_order_id=BIGINT,
         last_order_date=DATE,
     )
-    _TRACKED = schema_of(order_id=BIGINT, customer=TEXT, customer_hash=BIGINT, region=TEXT, amount=MONEY, order_date=DATE)
+    _TRACKED = schema_of(*ORDER, customer_hash=BIGINT)
 
     def __init__(self, folder: Folder):
         self.folder = folder
@@ -64,8 +64,8 @@ class CustomerExtremes:
         Their orders are picked by a hash of the name, which has a fixed size however long the name is.
         """
         moved = self._orders.advance(events.withColumn("customer_hash", F.xxhash64("customer")), label)
-        touched = signed_images(moved).select("customer", "customer_hash")
-        orders = self._orders.rows(KeySet(touched, ["customer_hash"]).narrow)
+        touched = moved.signed_images().select("customer", "customer_hash")
+        orders = self._orders.rows(KeySet(touched, ["customer_hash"], 2 * moved.size).narrow)
 
         largest_first = F.when(F.col("amount").isNotNull(), F.struct((-F.col("amount")).alias("negated"), "order_id"))
         regions = (
@@ -119,12 +119,6 @@ class DailyChangeVolume:
         add_to_totals(self.table, increments, label, is_gone=F.lit(False))
 
 
-def signed_images(moved: DataFrame) -> DataFrame:
-    """The values that tracked rows had, with `sign` -1, and those that they have now, with `sign` 1."""
-    images = F.array(F.col("before").withField("sign", F.lit(-1)), F.col("after").withField("sign", F.lit(1)))
-    return moved.select(F.inline(images)).where(F.col("sign").isNotNull())
-
-
 def add_to_totals(table: KeyedTable, increments: DataFrame, label: str, is_gone: Column) -> None:
     """Add `increments` to a table of sums. Only their keys are written; those that meet `is_gone` are removed."""
     sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in table.schema[len(table.keys) :]]

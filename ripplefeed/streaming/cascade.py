@@ -41,8 +41,9 @@ class CascadingJoin:
         if self.table.has(label):
             return
         affected = materialize(self._affected_orders(changes, label))
-        customers = self._customers.rows(KeySet(affected, ["customer_id"]).narrow).withColumn("live", F.lit(True))
-        lines = KeySet(affected).narrow(self._lines).withColumn("live", F.lit(True))
+        size, live = affected.count(), F.lit(True)
+        customers = self._customers.rows(KeySet(affected, ["customer_id"], size).narrow).withColumn("live", live)
+        lines = KeySet(affected, ["order_id"], size).narrow(self._lines).withColumn("live", live)
         # An order that lacks a live parent matches no line, and is left with the one row that removes it.
         joined = affected.join(customers, "customer_id", "left").join(lines, ["order_id", "live"], "left")
         self.table.merge(joined.withColumn(REMOVED, F.col("item_rows").isNull()), label)
@@ -53,6 +54,6 @@ class CascadingJoin:
             lambda: self._customers.advance(changes.where(F.col("parent") == "customer"), label),
             lambda: self._orders.advance(changes.where(F.col("parent") == "order"), label),
         ]
-        moved_customers, moved_orders = side_by_side(changes.sparkSession, advances)
-        through_customer = self._orders.rows(KeySet(moved_customers, ["customer_id"]).filter)
-        return moved_orders.select("order_id", "after.customer_id").unionByName(through_customer).distinct()
+        customers, orders = side_by_side(changes.sparkSession, advances)
+        through_customer = self._orders.rows(KeySet(customers.rows, ["customer_id"], customers.size).filter)
+        return orders.rows.select("order_id", "after.customer_id").unionByName(through_customer).distinct()

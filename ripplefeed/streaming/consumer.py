@@ -14,7 +14,8 @@ from ripplefeed.functions.events import INSERT, above, up_to
 from ripplefeed.functions.times import utc_now
 from ripplefeed.operators.backlog import Backlog
 from ripplefeed.operators.combine import any_of
-from ripplefeed.operators.mutations import as_events, stamped
+from ripplefeed.operators.fold import live_rows
+from ripplefeed.operators.mutations import as_events, difference_events, stamped
 from ripplefeed.operators.repair import find_fixes, fix_schema
 from ripplefeed.operators.views import View
 from ripplefeed.schemas import BIGINT, INT, SEQUENCING, TEXT, UTC_TIME, schema_of
@@ -98,6 +99,7 @@ class Consumer:
     def take_over(self, ledger_path: str, target_path: str | None = None) -> None:
         """Continue from a stored ledger and target, which stay untouched. Without a target, one is rebuilt."""
         with self.lease.held():
+            # Both adopted segments get the same label, so a stored target counts as having its stored ledger.
             if target_path:
                 self.target.table.log.adopt(target_path)
             self.ledger.adopt(ledger_path)
@@ -132,16 +134,25 @@ class Consumer:
     def run_through(self, feed: DataFrame, stop: int) -> RunReport:
         """Take in the commits of a batch feed from the position up to version `stop`. Later streams skip them."""
         with self._logged_run() as report:
-            start = report.from_version
-            self.ledger.append(feed.where(above(start) & up_to(stop)), f"through-{stop}", loaded=[start, stop])
-            self.update_target()
+            self._load(feed, report.from_version, stop)
         return report
 
     def catch_up(self, backlog: Backlog, budget: int) -> None:
         """Work off `backlog` from the stored position, in runs of whole commits that fit `budget` events."""
-        while (stop := backlog.next_stop(self.position(), budget)) is not None:
+        for stop in backlog.stops(self.position(), budget):
             self.run_through(backlog.events, stop)
 
+    def resync(self, orders: DataFrame, version: int, committed_at: datetime | None) -> RunReport:
+        """Jump to `version` without the feed, for when the unread commits have expired.
+
+        `orders` are the source's rows at `version`. Only their differences from what the ledger implies are
+        recorded, deletes included, so this is no full refresh.
+        """
+        with self._logged_run() as report:
+            events = difference_events(live_rows(self.ledger.condensed()), orders)
+            self._load(stamped(events, version, committed_at), report.from_version, version)
+        return report
+
     def unapplied_segments(self) -> list[Segment]:
         """The ledger segments that the target does not have yet."""
         applied = {segment.label for segment in self.target.table.log.segments()}
@@ -173,6 +184,10 @@ class Consumer:
         self.ledger.append(batch, label)
         self.update_target()
 
+    def _load(self, events: DataFrame, start: int | None, stop: int) -> None:
+        self.ledger.append(events.where(above(start) & up_to(stop)), f"through-{stop}", loaded=[start, stop])
+        self.update_target()
+
     def _loaded_ranges(self) -> list[tuple[int | None, int | None]]:
         """The versions that reached the ledger by other ways than the stream, as (above, up to) pairs."""
         ranges: list[tuple[int | None, int | None]] = []
@@ -191,8 +206,7 @@ class Consumer:
     def _logged_run(self) -> Iterator[RunReport]:
         """Hold the lease, finish what an interrupted run left undone, and log the run however it ends."""
         with self.lease.held():
-            previous = self.run_log.last()
-            report = RunReport(self.name, previous["run_number"] + 1 if previous else 1, utc_now(), self.position())
+            report = RunReport(self.name, self.run_log.count() + 1, utc_now(), self.position())
             first_segment, clock = self.ledger.next_number(), time.monotonic()
             try:
                 self.update_target()

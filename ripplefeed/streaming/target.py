@@ -37,7 +37,8 @@ class Target:
         stored_version = self.table.log.last_version()
         if stored_version is not None and (first_version is None or first_version <= stored_version):
             stored = self.table.log.overlap(events, ["order_id"], self.table.layers())
-            outranked = (stored["order_id"] == winners["order_id"]) & (ranked(of=stored) >= ranked(of=winners))
+            stored = stored.select(F.col("order_id").alias("stored_id"), ranked().alias("stored_rank"))
+            outranked = (F.col("stored_id") == F.col("order_id")) & (F.col("stored_rank") >= ranked())
             winners = winners.join(stored, outranked, "left_anti")
         self.write(winners, label)
 

@@ -1,5 +1,7 @@
 """Turning unreliable change events into exact before and after images."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,6 +14,19 @@ from ripplefeed.sources.folder import Folder
 from ripplefeed.sources.keyed_table import REMOVED, KeyedTable, RowFilter
 
 
+@dataclass(frozen=True)
+class Moves:
+    """At most `size` changed `rows`: the key and the structs `before` and `after`, null where the row is not live."""
+
+    rows: DataFrame
+    size: int
+
+    def signed_images(self) -> DataFrame:
+        """The values that the rows had, with `sign` -1, and those that they have now, with `sign` 1."""
+        images = F.array(F.col("before").withField("sign", F.lit(-1)), F.col("after").withField("sign", F.lit(1)))
+        return self.rows.select(F.inline(images)).where(F.col("sign").isNotNull())
+
+
 class RowTracker:
     """The current version of every row of a changing table, whose key is the first column of `schema`.
 
@@ -28,15 +43,12 @@ class RowTracker:
         """The rows and columns of `events` that the tracker looks at."""
         return events.where(is_effective()).select(self.key, *self.values, *SEQUENCING.names)
 
-    def advance(self, events: DataFrame, label: str) -> DataFrame:
-        """Apply a batch and return the rows that it changed: the key and the structs `before` and `after`.
-
-        Either is null where the row is not live. Calling again with the same label returns the same rows.
-        """
+    def advance(self, events: DataFrame, label: str) -> Moves:
+        """Apply a batch and return what it changed. Calling again with the same label returns the same."""
         segment = self._table.log.find(label) or self._table.merge(self._winners(events), label)
-        after = F.when(~F.col(REMOVED), F.struct(*self.values))
-        moved = self._table.log.read([segment]).select(self.key, "before", after.alias("after"))
-        return moved.where(~F.col("before").eqNullSafe(F.col("after")))
+        after = f"CASE WHEN NOT {REMOVED} THEN struct({', '.join(self.values)}) END AS after"
+        moved = self._table.log.read([segment]).selectExpr(self.key, "before", after)
+        return Moves(moved.where("before IS DISTINCT FROM after"), segment.rows)
 
     def rows(self, only: RowFilter | None = None) -> DataFrame:
         """The live rows."""
@@ -46,12 +58,12 @@ class RowTracker:
         winners = latest_events(events, self.values, self.key).withColumn(REMOVED, is_delete())
         if not self._table.layers():
             return winners.withColumn("before", F.lit(None).cast(self._value_type))
-        known = self._table.entries(KeySet(events, [self.key]).narrow).select(
+        known = self._table.entries(KeySet.measured(events, [self.key]).narrow).select(
             self.key, ranked().alias("known_rank"), F.struct(*self.values).alias("known_values")
         )
         known_rank = F.col("known_rank")
         return (
             winners.join(known, self.key, "left")
             .where(known_rank.isNull() | (ranked() > known_rank))
-            .withColumn("before", F.when(keeps_row(known_rank), F.col("known_values")))
+            .withColumn("before", F.when(keeps_row("known_rank"), F.col("known_values")))
         )
