@@ -1,6 +1,7 @@
 """Comma-separated order ids, as people type them."""
 
 import re
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,10 +42,11 @@ def parse_key_list(text: str | None, max_id: int = MAX_ORDER_ID) -> list[int]:
         raise ValueError(f"{MISSING}: no order ids were given")
     if not re.fullmatch(_LIST, text):
         raise ValueError(f"{MALFORMED}: expected 1 to {MAX_TOKENS} whole numbers separated by commas")
-    order_ids = sorted({int(digits) for digits in re.findall("0*([0-9]+)", text)})
-    if order_ids[0] < 1 or order_ids[-1] > max_id:
+    # Unlike `int`, `Decimal` takes any number of digits.
+    numbers = {Decimal(token) for token in text.split(",")}
+    if not all(1 <= number <= max_id for number in numbers):
         raise ValueError(f"{OUT_OF_RANGE}: order ids go from 1 to {max_id}")
-    return order_ids
+    return sorted(map(int, numbers))
 
 
 def comma_separated(numbers: Column) -> Column:

@@ -4,8 +4,8 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,8 +66,8 @@ class DeletionRiskModel:
 
         by_size = cells.groupBy("region_name").agg(F.sum("count").alias("orders"))
         regions = [row.region_name for row in by_size.orderBy(F.desc("orders"), "region_name").take(MAX_REGIONS)]
-        learner = GeneralizedLinearRegression(
-            family="binomial", weightCol="count", regParam=PRIOR_STRENGTH / min(deleted, orders - deleted), tol=1e-3
+        learner = LogisticRegression(
+            weightCol="count", regParam=PRIOR_STRENGTH / orders, standardization=False, tol=1e-4
         )
         fitted = learner.fit(cells.withColumn("features", array_to_vector(F.array(*_features(regions)))))
         return cls(regions, fitted.coefficients.toArray().tolist(), fitted.intercept)

@@ -1,6 +1,6 @@
 """Picking the rows of a large table by a set of keys whose size is known."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +20,7 @@ class KeySet:
     """The values that the integer columns `on` take in `rows`, a table of at most `size` rows.
 
     A set that its size proves small is broadcast, and the filtered table is not shuffled; any other is joined by
-    shuffle. Spark moves a broadcast filter ahead of an aggregation by the same key and leaves a shuffled one behind
-    it, so hot keys are reduced before they are shuffled. `bounds` lets a scan skip whole row groups.
+    shuffle. `bounds` lets a scan skip whole row groups.
     """
 
     rows: DataFrame
@@ -52,3 +51,10 @@ class KeySet:
     def narrow(self, table: DataFrame) -> DataFrame:
         """`filter` where that needs no shuffle, else all of `table`: for callers that drop other keys anyway."""
         return self.filter(table) if self.is_small else table
+
+    def look_up(self, table: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The result of `fold`, which reduces `table` to a row per key, for the keys in the set.
+
+        A small set filters before the fold. A large one filters after it, when no key is hot any more.
+        """
+        return fold(self.filter(table)) if self.is_small else self.filter(fold(table))

@@ -28,12 +28,12 @@ def restore_events(history: DataFrame, orders: DataFrame) -> DataFrame:
 
 def delete_events(history: DataFrame, order_ids: DataFrame) -> DataFrame:
     """One delete, with the old values, for each live order among `order_ids`."""
-    return as_events(KeySet.measured(order_ids).filter(live_rows(history)), DELETE)
+    return as_events(KeySet.measured(order_ids).look_up(history, live_rows), DELETE)
 
 
 def update_events(history: DataFrame, orders: DataFrame, insert_missing: bool = False) -> DataFrame:
     """A preimage and a postimage for each of `orders` that is live; for the others an insert, or nothing."""
-    current = KeySet.measured(orders).narrow(live_rows(history))
+    current = live_rows(KeySet.measured(orders).narrow(history))
     return _transition_events(_paired(current, orders, "right" if insert_missing else "inner"))
 
 

@@ -78,7 +78,8 @@ def heavy_customers(feed: DataFrame, min_share: float) -> DataFrame:
     groups = named.groupBy("group").agg(
         F.expr(f"approx_top_k_accumulate(customer, {TRACKED_ITEMS})").alias("sketch"), F.count("*").alias("rows")
     )
-    merged = groups.agg(
+    # Grouping by a constant gives no row for an empty feed, where there would be no sketch to combine.
+    merged = groups.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {TRACKED_ITEMS})").alias("sketch"), F.sum("rows").alias("rows")
     )
     return (

@@ -16,6 +16,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Australia/Sydney",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.driver.memory": "6g",
     }
     session = build_session("local[*]", settings)
