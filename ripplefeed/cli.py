@@ -1,132 +1,206 @@
-"""Command line for one installation whose source is filled with seed orders. Results are printed as JSON lines."""
+"""Operate an installation of seed orders, or run a plan over a folder of tables. Results are printed as JSON lines."""
 
 import argparse
 import json
 import sys
 import time
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ripplefeed.drills import CheckFailed, DeleteCheck
+from ripplefeed.delete_check import CheckFailed, DeleteCheck
+from ripplefeed.folder import Folder
 from ripplefeed.functions.key_lists import parse_key_list
 from ripplefeed.installation import ACTIONS, Installation, namespace
-from ripplefeed.operators.combine import union_all
-from ripplefeed.operators.observation import DEFAULT_FOCUS, catch_up, state_report
+from ripplefeed.operators.observation import DEFAULT_FOCUS, MAX_REPORT_ROWS, catch_up, state_report
+from ripplefeed.plans.catalog import PLANS, keeps_state, purpose
 from ripplefeed.session import build_session
-from ripplefeed.sources.folder import Folder
 from ripplefeed.sources.lease import BusyError
 from ripplefeed.sources.seed import DEFAULT_SEED_SIZE, seed_orders
 from ripplefeed.streaming.monitor import LiveMonitor
 
 Records = Iterable[Mapping[str, Any]]
+Command = Callable[[argparse.Namespace], Records]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. The exit status is 1 if it was refused or a check failed."""
     options = _parser().parse_args(argv)
     try:
-        root = Folder(build_session(options.master), options.root)
-        installation = Installation(namespace(root, options.catalog, options.schema))
-        for record in options.command(installation, options):
-            print(json.dumps(record, default=str, ensure_ascii=False))
-    except (ValueError, FileNotFoundError, BusyError, CheckFailed) as refusal:
+        for record in options.command(options):
+            print(json.dumps(record, default=str, ensure_ascii=False), flush=True)
+    except (ValueError, FileNotFoundError, FileExistsError, BusyError, CheckFailed) as refusal:
         print(f"ripplefeed: {refusal}", file=sys.stderr)
         return 1
     return 0
 
 
-def init(installation: Installation, options: argparse.Namespace) -> Records:
+def init(options: argparse.Namespace) -> Records:
     """Create the source with its seed orders and start both consumers."""
+    installation = _installation(options, must_exist=False)
     seed = seed_orders(installation.folder.spark, options.rows)
     installation.source.create()
     return map(asdict, installation.run("reset", seed))
 
 
-def delete(installation: Installation, options: argparse.Namespace) -> Records:
+def delete(options: argparse.Namespace) -> Records:
     """Delete orders from the source only."""
+    installation = _installation(options)
     return _records(installation.delete(options.ids, max_id=_seed_size(installation)))
 
 
-def run(installation: Installation, options: argparse.Namespace) -> Records:
+def run(options: argparse.Namespace) -> Records:
     """Run one consumer or both, or restore the seed orders and then run both."""
+    installation = _installation(options)
     return map(asdict, installation.run(options.action, _seed(installation)))
 
 
-def state(installation: Installation, options: argparse.Namespace) -> Records:
+def state(options: argparse.Namespace) -> Records:
     """Show the counts, the focused orders and the newest ledger entries."""
+    installation = _installation(options)
     focus = parse_key_list(options.focus, max_id=_seed_size(installation))
     rows = _records(state_report(installation.state(), focus))
     return ({**row, "payload": json.loads(row["payload"])} for row in rows)
 
 
-def pending(installation: Installation, options: argparse.Namespace) -> Records:
-    """Show how many events since the last reset each consumer has yet to read."""
+def pending(options: argparse.Namespace) -> Records:
+    """Show each consumer's position, whether it is running, and how many events since the last reset it lacks."""
+    installation = _installation(options)
     tables = installation.state()
-    return _records(catch_up(tables.feed, tables.ledgers, tables.baseline))
+    for row in _records(catch_up(tables.feed, tables.ledgers, tables.baseline)):
+        consumer = installation.consumers[row["consumer"]]
+        yield {**row, "position": consumer.position(), "running": consumer.lease.is_held()}
 
 
-def runs(installation: Installation, options: argparse.Namespace) -> Records:
+def runs(options: argparse.Namespace) -> Records:
     """Show the newest entries of the run logs."""
-    logs = union_all(consumer.run_log.read() for consumer in installation.consumers.values())
-    return _records(logs.orderBy(F.desc("started_at")).limit(options.last))
+    return _records(_installation(options).run_log().orderBy(F.desc("started_at")).limit(options.last))
 
 
-def watch(installation: Installation, options: argparse.Namespace) -> Records:
-    """Keep both consumers running for a while, and show the series of their states."""
+def watch(options: argparse.Namespace) -> Records:
+    """Keep both consumers running for a while, and show their states as they are sampled."""
+    installation = _installation(options)
     installation.run("both")
     consumers = installation.consumers.values()
     monitor = LiveMonitor(installation.folder / "monitor", installation.source.feed, consumers, options.interval)
     deadline = time.monotonic() + options.seconds
     with monitor.running():
-        monitor.watch(until=lambda: time.monotonic() >= deadline)
-    return _records(monitor.series.read().orderBy("sample_number", "consumer"))
+        yield from monitor.sample()
+        while time.monotonic() < deadline:
+            time.sleep(options.interval)
+            yield from monitor.sample()
 
 
-def verify(installation: Installation, options: argparse.Namespace) -> Records:
+def sql(options: argparse.Namespace) -> Records:
+    """Query the installation's tables in Spark SQL."""
+    installation = _installation(options)
+    for name, table in installation.tables().items():
+        table.createOrReplaceTempView(name)
+    return _records(installation.folder.spark.sql(options.query))
+
+
+def audit(options: argparse.Namespace) -> Records:
+    """Compare each ledger and target with the source's history, and fail if anything differs."""
+    results = list(_records(_installation(options).audit()))
+    yield from results
+    if any(result["findings"] for result in results):
+        raise CheckFailed("the audit found damage; the repair command fixes it")
+
+
+def repair(options: argparse.Namespace) -> Records:
+    """Add the events that the ledgers lack, and fix the wrong keys of the targets."""
+    installation = _installation(options)
+    feed = installation.source.feed.read()
+    for name, consumer in installation.consumers.items():
+        yield {"consumer": name, "events": consumer.backfill(feed).count(), "keys": consumer.repair(feed).count()}
+
+
+def verify(options: argparse.Namespace) -> Records:
     """Check from end to end that a delete reaches both consumers, and reset afterwards."""
+    installation = _installation(options)
     return _records(DeleteCheck(installation, _seed(installation)).run())
 
 
-def compact(installation: Installation, options: argparse.Namespace) -> Records:
+def compact(options: argparse.Namespace) -> Records:
     """Fold the source's history and the layers of both targets."""
-    installation.compact()
+    _installation(options).compact()
+    return []
+
+
+def plans(options: argparse.Namespace) -> Records:
+    """List the plans."""
+    return ({"plan": name, "keeps_state": keeps_state(job), "purpose": purpose(job)} for name, job in PLANS.items())
+
+
+def plan(options: argparse.Namespace) -> Records:
+    """Run a plan over a folder of tables, and print its result or write it as Parquet."""
+    job, spark = PLANS[options.name], build_session(options.master)
+    if options.work and not keeps_state(job):
+        raise ValueError(f"{options.name} keeps no state, so it takes no work folder")
+    if options.output and Folder(spark, options.output).exists():
+        raise FileExistsError(f"{options.output} exists already")
+    result = job(spark, options.data, options.work) if options.work else job(spark, options.data)
+    if not options.output:
+        return _records(result)
+    result.write.parquet(options.output)
     return []
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ripplefeed", description=__doc__)
-    parser.add_argument("--root", required=True, help="shared folder that holds the installations")
+    parser.add_argument("--root", help="shared folder that holds the installations")
     parser.add_argument("--catalog", default="main")
     parser.add_argument("--schema", default="orders")
     parser.add_argument("--master", help="Spark master, if not set by spark-submit")
-    subparsers = parser.add_subparsers(required=True)
-    commands = {}
-    for command in (init, delete, run, state, pending, runs, watch, verify, compact):
-        commands[command] = subparsers.add_parser(command.__name__, help=command.__doc__)
-        commands[command].set_defaults(command=command)
-    commands[init].add_argument("--rows", type=int, default=DEFAULT_SEED_SIZE)
-    commands[delete].add_argument("ids", help="order ids, separated by commas")
-    commands[run].add_argument("action", choices=ACTIONS)
-    commands[state].add_argument("--focus", default=DEFAULT_FOCUS, help="order ids, separated by commas")
-    commands[runs].add_argument("--last", type=int, default=10)
-    commands[watch].add_argument("--seconds", type=float, default=60)
-    commands[watch].add_argument("--interval", type=float, default=10, help="seconds between samples")
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+
+    def add(command: Command) -> argparse.ArgumentParser:
+        subparser = subparsers.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        return subparser
+
+    add(init).add_argument("--rows", type=int, default=DEFAULT_SEED_SIZE)
+    add(delete).add_argument("ids", help="order ids, separated by commas")
+    add(run).add_argument("action", choices=ACTIONS)
+    add(state).add_argument("--focus", default=DEFAULT_FOCUS, help="order ids, separated by commas")
+    add(runs).add_argument("--last", type=int, default=10)
+    add(sql).add_argument("query")
+    watching = add(watch)
+    watching.add_argument("--seconds", type=float, default=60)
+    watching.add_argument("--interval", type=float, default=10, help="seconds between samples")
+    for command in (pending, audit, repair, verify, compact, plans):
+        add(command)
+    planning = add(plan)
+    planning.add_argument("name", choices=PLANS, metavar="name")
+    planning.add_argument("--data", required=True, help="folder of input tables")
+    planning.add_argument("--work", help="folder in which the plan keeps its state between runs")
+    planning.add_argument("--output", help="new folder for the result")
     return parser
 
 
-def _seed_size(installation: Installation) -> int:
-    size = installation.source.baseline()["master_rows"]
-    if size is None:
-        raise FileNotFoundError(f"there is no installation in {installation.folder.path}; run init first")
-    return size
+def _installation(options: argparse.Namespace, must_exist: bool = True) -> Installation:
+    if not options.root:
+        raise ValueError("name the folder of the installations with --root")
+    folder = namespace(Folder(build_session(options.master), options.root), options.catalog, options.schema)
+    installation = Installation(folder)
+    if must_exist and _seed_size(installation) is None:
+        raise FileNotFoundError(f"there is no installation in {folder.path}; run init first")
+    return installation
+
+
+def _seed_size(installation: Installation) -> int | None:
+    return installation.source.baseline()["master_rows"]
 
 
 def _seed(installation: Installation) -> DataFrame:
     return seed_orders(installation.folder.spark, _seed_size(installation))
 
 
-def _records(rows: DataFrame) -> Records:
-    return (row.asDict() for row in rows.collect())
+def _records(result: DataFrame) -> Records:
+    rows = result.take(MAX_REPORT_ROWS + 1)
+    if len(rows) > MAX_REPORT_ROWS:
+        raise ValueError(f"the result has more than {MAX_REPORT_ROWS} rows, too many to print")
+    return (row.asDict(recursive=True) for row in rows)

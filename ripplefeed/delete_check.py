@@ -1,17 +1,13 @@
-"""Exercises that prove, on written tables, that deletes propagate and that a consumer recovers from a crash."""
+"""An end-to-end check, on written tables, that a delete reaches each consumer when it runs and only then."""
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ripplefeed.installation import Installation
 from ripplefeed.operators.observation import METRICS, metrics
-from ripplefeed.operators.stage_rules import stage_rules
-from ripplefeed.operators.views import View
+from ripplefeed.operators.stage_rules import STAGES, stage_rules
 from ripplefeed.schemas import BIGINT, TEXT, schema_of
-from ripplefeed.sources.folder import Folder
 from ripplefeed.sources.journal import Journal
-from ripplefeed.streaming.consumer import Consumer
 
 PROBE_ORDER_ID = 42
 OBSERVATION = schema_of(stage=TEXT, **dict.fromkeys(METRICS, BIGINT))
@@ -35,11 +31,11 @@ class DeleteCheck:
     def run(self) -> DataFrame:
         """Return the observations, which are also saved as JSON. The closing reset runs even if a stage fails."""
         self.installation.run("reset", self.master)
-        self._observe("baseline")
         is_probe = F.col("order_id") == self.order_id
         removed = self.installation.source.rows().where(is_probe).count()
         restored = self.master.where(is_probe).count()
         try:
+            self._observe("baseline")
             self.installation.delete(str(self.order_id))
             self._observe("deleted", removed)
             # A runs before B so that B's tables can be seen to stand still.
@@ -49,7 +45,7 @@ class DeleteCheck:
         finally:
             self.installation.run("reset", self.master)
         self._observe("reset", removed, restored)
-        return self.observations.read()
+        return self.observations.read().orderBy(F.array_position(F.lit(list(STAGES)), F.col("stage")))
 
     def _observe(self, stage: str, removed: int = 0, restored: int = 0) -> None:
         counts = self._seen[stage] = metrics(self.installation.state()).first().asDict()
@@ -58,32 +54,3 @@ class DeleteCheck:
             expected = rule.value(lambda earlier, name: self._seen[earlier][name])
             if counts[metric] != expected:
                 raise CheckFailed(f"at stage {stage}, {metric} is {counts[metric]} instead of {expected}")
-
-
-def crash_and_restart(name: str, folder: Folder, view: View, changes: DataFrame, fatal_batch: int) -> Consumer:
-    """Run a new consumer that dies in its `fatal_batch`, counted from 1, and then run it again from what it left.
-
-    The crash comes at the worst moment: the batch is in the ledger, but neither in the target nor in the checkpoint.
-    """
-    doomed = _DoomedConsumer(name, folder, view, fatal_batch)
-    try:
-        doomed.run(changes)
-    except StreamingQueryException:
-        if not doomed.crashed:
-            raise
-    restarted = Consumer(name, folder, view)
-    restarted.run(changes)
-    return restarted
-
-
-class _DoomedConsumer(Consumer):
-    def __init__(self, name: str, folder: Folder, view: View, fatal_batch: int):
-        super().__init__(name, folder, view)
-        self.fatal_batch = fatal_batch
-        self.crashed = False
-
-    def update_target(self) -> None:
-        if self.unapplied_segments() and self.ledger.next_number() == self.fatal_batch:
-            self.crashed = True
-            raise RuntimeError("crash drill: stopping between the ledger write and the checkpoint")
-        super().update_target()

@@ -5,15 +5,17 @@ from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ripplefeed.folder import Folder
 from ripplefeed.functions.key_lists import MAX_ORDER_ID, parse_key_list
-from ripplefeed.operators.key_set import order_id_table
+from ripplefeed.operators.combine import tagged_union, union_all
 from ripplefeed.operators.observation import SystemState
 from ripplefeed.operators.views import CONSUMER_VIEWS
 from ripplefeed.session import side_by_side
-from ripplefeed.sources.folder import Folder
 from ripplefeed.sources.order_source import OrderSource
 from ripplefeed.streaming.consumer import Consumer, RunReport
+from ripplefeed.streaming.request_desk import RequestDesk
 
 ACTIONS = ("a", "b", "both", "reset")
 NAME_PATTERN = "[A-Za-z_][A-Za-z0-9_]*"
@@ -33,6 +35,7 @@ class Installation:
     def __init__(self, folder: Folder):
         self.folder = folder
         self.source = OrderSource(folder / "source")
+        self.desk = RequestDesk(folder / "delete_requests", self.source)
         self.consumers = {
             name: Consumer(name, folder / f"consumer_{name}", view) for name, view in CONSUMER_VIEWS.items()
         }
@@ -60,7 +63,7 @@ class Installation:
         """Delete the orders in a typed list from the source only. It is refused while a consumer is running."""
         order_ids = parse_key_list(id_list, max_id)
         _require_idle(self.consumers.values())
-        return self.source.delete(order_id_table(self.folder.spark, order_ids))
+        return self.source.delete_where(F.col("order_id").isin(order_ids))
 
     def compact(self) -> None:
         """Fold the source's history and the layers of both targets, to make later reads cheaper."""
@@ -74,11 +77,36 @@ class Installation:
         return SystemState(
             feed=self.source.feed.read(),
             history=self.source.feed.condensed(),
+            live_orders=self.source.feed.live_rows(values=()),
             ledgers={name: consumer.ledger.read() for name, consumer in self.consumers.items()},
             targets={name: consumer.target.rows() for name, consumer in self.consumers.items()},
             baseline=self.source.baseline()["baseline_version"],
         )
 
+    def run_log(self) -> DataFrame:
+        """The run logs of both consumers."""
+        return union_all(consumer.run_log.read() for consumer in self.consumers.values())
+
+    def tables(self) -> dict[str, DataFrame]:
+        """Every table by name, for queries of one's own."""
+        return {
+            "live_orders": self.source.rows(),
+            "order_feed": self.source.feed.read(),
+            "reset_baseline": self.source.baseline_table(),
+            **{f"ledger_{name}": consumer.ledger.read() for name, consumer in self.consumers.items()},
+            **{f"target_{name}": consumer.target.rows() for name, consumer in self.consumers.items()},
+            "run_log": self.run_log(),
+        }
+
+    def audit(self) -> DataFrame:
+        """The `findings` per table: lost events in a ledger, wrong keys in a target. Mere lag is no finding."""
+        feed, findings = self.source.feed.read(), {}
+        for name, consumer in self.consumers.items():
+            findings[f"ledger_{name}"] = consumer.lost_events(feed)
+            findings[f"target_{name}"] = consumer.wrong_keys(feed)
+        counts = {table: rows.agg(F.count("*").alias("findings")) for table, rows in findings.items()}
+        return tagged_union("table_name", counts)
+
     def _run_consumer(self, consumer: Consumer) -> RunReport:
         if not consumer.is_new():
             return consumer.run(self.source.feed.stream(consumer.start_version()))

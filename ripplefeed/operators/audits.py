@@ -23,7 +23,7 @@ from ripplefeed.operators.history import order_values
 from ripplefeed.operators.standing import order_standing
 from ripplefeed.operators.timeline import Timeline
 from ripplefeed.operators.views import ORDER_LINES, View
-from ripplefeed.schemas import CHANGE_TYPE, VERSION
+from ripplefeed.schemas import EVENT_KEY, VERSION
 
 
 def count_checks(
@@ -139,7 +139,7 @@ def ledger_completeness(feed: DataFrame, ledgers: Mapping[str, DataFrame]) -> Da
     }
     copies = (
         tagged_union("table", tables)
-        .groupBy("order_id", VERSION, CHANGE_TYPE)
+        .groupBy(*EVENT_KEY)
         .agg(*(F.count_if(F.col("table") == table).alias(table) for table in tables))
     )
 

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 
 from ripplefeed.functions.events import above, above_any, is_delete, up_to
 from ripplefeed.functions.times import time_literal, whole_days_between
-from ripplefeed.operators.combine import one_row_each
+from ripplefeed.operators.combine import highest, one_row_each
 from ripplefeed.operators.history import commit_sizes
 from ripplefeed.operators.standing import order_standing
 from ripplefeed.operators.timeline import Timeline
-from ripplefeed.schemas import CHANGE_TYPE, COMMIT_TIME, INT, VERSION
-from ripplefeed.sources.tables import highest
-from ripplefeed.sources.workspace import materialize
+from ripplefeed.schemas import CHANGE_TYPE, COMMIT_TIME, EVENT_KEY, INT, VERSION
+from ripplefeed.workspace import materialize
 
 
 def pending_effects(
@@ -42,7 +41,7 @@ def expiry_schedule(
     feed: DataFrame, positions: Mapping[str, int | None], now: datetime | None, retention_days: int
 ) -> DataFrame:
     """Each consumer's distinct unread events, by the days left until retention takes them out of the feed."""
-    unread = feed.where(above_any(positions.values())).select("order_id", CHANGE_TYPE, VERSION, COMMIT_TIME).distinct()
+    unread = feed.where(above_any(positions.values())).select(*EVENT_KEY, COMMIT_TIME).distinct()
     days_left = (retention_days - whole_days_between(F.col(COMMIT_TIME), time_literal(now))).cast(INT)
     readers = {name: {"unread": above(position)} for name, position in positions.items()}
     return (

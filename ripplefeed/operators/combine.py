@@ -1,8 +1,9 @@
-"""Small helpers for putting DataFrames together."""
+"""Small helpers for putting DataFrames and conditions together."""
 
 import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(NULL AS array<{schema.simpleString()}>)) LIMIT 0")
 
 
+def highest(rows: DataFrame, column: str) -> Any:
+    """The greatest value in a column of a control table, or None. Unlike `max`, this takes no shuffle."""
+    top = rows.select(column).orderBy(F.desc(column)).first()
+    return top[0] if top else None
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all tables, matched by column name. A column that a table lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

@@ -13,7 +13,7 @@ from ripplefeed.functions.events import DELETE, INSERT, has_type
 from ripplefeed.functions.times import SECONDS_PER_DAY, seconds_between
 from ripplefeed.operators.fold import removals
 from ripplefeed.schemas import COMMIT_TIME, VERSION
-from ripplefeed.sources.workspace import materialize
+from ripplefeed.workspace import materialize
 
 HORIZON_SECONDS = 14 * SECONDS_PER_DAY
 # The most common regions get a weight of their own; the others share the intercept.

@@ -21,8 +21,10 @@ from ripplefeed.operators.combine import union_all
 from ripplefeed.operators.fold import counted_events, removals
 from ripplefeed.operators.key_set import KeySet
 from ripplefeed.operators.timeline import Timeline
-from ripplefeed.schemas import CHANGE_TYPE, COMMIT_TIME, ORDER_VALUES, VERSION
-from ripplefeed.sources.workspace import materialize
+from ripplefeed.schemas import CHANGE_TYPE, COMMIT_TIME, EVENT_KEY, ORDER_VALUES, VERSION
+from ripplefeed.workspace import materialize
+
+UNUSUAL_FACTOR = 5
 
 
 def order_values() -> Column:
@@ -40,7 +42,7 @@ def describe_commits(feed: DataFrame, commits: DataFrame) -> DataFrame:
     counted_types = {"inserted": INSERT, "updated": POSTIMAGE, "deleted": DELETE}
     counts = (
         feed.where(has_type(*counted_types.values()))
-        .select("order_id", VERSION, CHANGE_TYPE)
+        .select(*EVENT_KEY)
         .distinct()
         .groupBy(F.col(VERSION).alias("commit_version"))
         .agg(*(F.count_if(has_type(change_type)).alias(name) for name, change_type in counted_types.items()))

@@ -6,21 +6,28 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ripplefeed.operators.bloom import BloomFilter
+from ripplefeed.workspace import materialize
+
+# Keys are integers, so this many take at most about 100 MB in an executor's memory.
 MAX_BROADCAST_KEYS = 2_000_000
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
 
 def order_id_table(spark: SparkSession, order_ids: Iterable[int]) -> DataFrame:
     """A short list of ids, such as a typed one, as a table with the column `order_id`."""
-    listed = F.lit(list(order_ids)).cast("array<bigint>")
-    return spark.range(1, numPartitions=1).select(F.explode(listed).alias("order_id"))
+    listed = ", ".join(f"{order_id:d}" for order_id in order_ids)
+    return spark.sql(f"SELECT explode(CAST(array({listed}) AS array<bigint>)) AS order_id")
 
 
 @dataclass(frozen=True)
 class KeySet:
     """The values that the integer columns `on` take in `rows`, a table of at most `size` rows.
 
-    A set that its size proves small is broadcast, and the filtered table is not shuffled; any other is joined by
-    shuffle. `bounds` lets a scan skip whole row groups.
+    The size decides how the set meets a table. A small set is broadcast. For a larger one a Bloom filter is
+    broadcast, which keeps nearly all other rows out of the shuffle. Only beyond that is the whole table shuffled.
+    `bounds` lets a scan skip whole row groups.
     """
 
     rows: DataFrame
@@ -39,22 +46,34 @@ class KeySet:
     def is_small(self) -> bool:
         return self.size <= MAX_BROADCAST_KEYS
 
-    def filter(self, table: DataFrame) -> DataFrame:
-        """The rows of `table` whose key is in the set. The key columns come first."""
+    def narrow(self, table: DataFrame) -> DataFrame:
+        """The rows of `table` whose key is in the set, and whichever others only a shuffle could remove."""
         if self.size == 0:
             return table.limit(0)
         for name in self.bounds.keys() & self.on:
             table = table.where(F.col(name).between(*self.bounds[name]))
-        keys = self.rows.select(*self.on)
-        return table.join(F.broadcast(keys) if self.is_small else keys.distinct(), list(self.on), "left_semi")
+        if self.is_small:
+            return self._join(table, "left_semi")
+        summary = BloomFilter.of(self.rows, self.on, self.size)
+        return summary.candidates(table) if summary.is_small else table
 
-    def narrow(self, table: DataFrame) -> DataFrame:
-        """`filter` where that needs no shuffle, else all of `table`: for callers that drop other keys anyway."""
-        return self.filter(table) if self.is_small else table
+    def filter(self, table: DataFrame) -> DataFrame:
+        """Exactly the rows of `table` whose key is in the set. The key columns come first."""
+        return self.look_up(table, lambda rows: rows)
+
+    def exclude(self, table: DataFrame) -> DataFrame:
+        """The rows of `table` whose key is not in the set."""
+        return self._join(table, "left_anti") if self.size else table
 
-    def look_up(self, table: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def look_up(self, table: DataFrame, fold: RowFilter) -> DataFrame:
         """The result of `fold`, which reduces `table` to a row per key, for the keys in the set.
 
-        A small set filters before the fold. A large one filters after it, when no key is hot any more.
+        A join that needs a shuffle comes after the fold, when no key is hot any more.
         """
-        return fold(self.filter(table)) if self.is_small else self.filter(fold(table))
+        folded = fold(self.narrow(table))
+        return folded if self.is_small else self._join(folded, "left_semi")
+
+    def _join(self, table: DataFrame, how: str) -> DataFrame:
+        keys = self.rows.select(*self.on)
+        # Spark splits a hot key of `table` only if the other side reaches the join straight from a shuffle.
+        return table.join(F.broadcast(keys) if self.is_small else materialize(keys.distinct()), list(self.on), how)

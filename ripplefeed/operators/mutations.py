@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ripplefeed.functions.events import DELETE, INSERT, POSTIMAGE, PREIMAGE
+from ripplefeed.functions.events import DELETE, INSERT, POSTIMAGE, PREIMAGE, ends_live, is_delete, is_effective, ranked
 from ripplefeed.functions.times import time_literal
 from ripplefeed.operators.fold import live_order_ids, live_rows
 from ripplefeed.operators.key_set import KeySet
@@ -31,6 +31,24 @@ def delete_events(history: DataFrame, order_ids: DataFrame) -> DataFrame:
     return as_events(KeySet.measured(order_ids).look_up(history, live_rows), DELETE)
 
 
+def undelete_events(history: DataFrame, commits: DataFrame) -> DataFrame:
+    """An insert for each order whose latest event is a delete in one of `commits`.
+
+    The order gets the values that it last had. Those on the delete can be wrong, and are used only if the history
+    has no others.
+    """
+    values = F.struct(*ORDER_VALUES).alias("values")
+    last_known = F.max(F.struct(~is_delete(), ranked(), values))["values"]
+    removed = (
+        history.where(is_effective())
+        .groupBy("order_id")
+        .agg(ends_live().alias("live"), F.max(VERSION).alias("commit_version"), last_known.alias("values"))
+        .where("NOT live")
+    )
+    undone = KeySet.measured(commits, ["commit_version"]).filter(removed)
+    return as_events(undone.select("order_id", "values.*"), INSERT)
+
+
 def update_events(history: DataFrame, orders: DataFrame, insert_missing: bool = False) -> DataFrame:
     """A preimage and a postimage for each of `orders` that is live; for the others an insert, or nothing."""
     current = live_rows(KeySet.measured(orders).narrow(history))
@@ -51,7 +69,8 @@ def latest_updates(updates: DataFrame) -> DataFrame:
 
 def _paired(old: DataFrame, new: DataFrame, how: str) -> DataFrame:
     values = F.struct(*ORDER_VALUES)
-    return old.select("order_id", values.alias("old")).join(new.select("order_id", values.alias("new")), "order_id", how)
+    before, after = old.select("order_id", values.alias("old")), new.select("order_id", values.alias("new"))
+    return before.join(after, "order_id", how)
 
 
 def _transition_events(paired: DataFrame) -> DataFrame:

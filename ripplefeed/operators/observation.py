@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from ripplefeed.functions.events import above, is_effective, keeps_row, latest
 from ripplefeed.functions.payloads import json_payload
 from ripplefeed.operators.combine import all_of, one_row_each, tagged_union, union_all
-from ripplefeed.operators.fold import live_order_ids
-from ripplefeed.operators.key_set import KeySet, order_id_table
+from ripplefeed.operators.key_set import KeySet, RowFilter, order_id_table
 from ripplefeed.schemas import BIGINT, CHANGE_TYPE, TEXT, VERSION
 
 SAMPLE_ORDER_IDS = range(1, 16)
@@ -36,12 +35,13 @@ SHOWN_VALUES = ("customer", "region", "amount")
 class SystemState:
     """The tables of a source and of its consumers 'a' and 'b' at one moment.
 
-    `history` is the feed, or a compacted form of it in which every order has the same latest event. The events above
-    `baseline` make up the current observation round.
+    `history` is the feed, or a compacted form of it in which every order has the same latest event, and `live_orders`
+    has a row for each order that is live by it. The `*_round_events` metrics count the events above `baseline`.
     """
 
     feed: DataFrame
     history: DataFrame
+    live_orders: DataFrame
     ledgers: Mapping[str, DataFrame]
     targets: Mapping[str, DataFrame]
     baseline: int | None
@@ -49,7 +49,7 @@ class SystemState:
 
 def metrics(state: SystemState) -> DataFrame:
     """One row with the size of every table and the events since the baseline."""
-    sized = {"source": live_order_ids(state.history), **state.targets}
+    sized = {"source": state.live_orders, **state.targets}
     sizes = [rows.selectExpr(f"count(*) AS {name}_rows") for name, rows in sized.items()]
     return _into_one_row([*sizes, *_event_counts(state.feed, state.ledgers, state.baseline)]).select(*METRICS)
 
@@ -83,39 +83,9 @@ def presence(
 
     Where the source has no value to show, what target 'a' still holds is shown. Focused orders come first.
     """
-    wanted = focus.select("order_id", F.lit(True).alias("focused"))
-    if include_samples:
-        samples = order_id_table(focus.sparkSession, SAMPLE_ORDER_IDS)
-        wanted = wanted.unionByName(samples.withColumn("focused", F.lit(False)))
-    shown = F.struct(*SHOWN_VALUES)
-    traces = union_all(
-        [
-            history.where(is_effective()).select("order_id", CHANGE_TYPE, VERSION, *SHOWN_VALUES),
-            targets["a"].select("order_id", shown.alias("a_row")),
-            targets["b"].select("order_id", F.lit(True).alias("b_line")),
-        ]
-    )
-    found = (
-        union_all([wanted, KeySet.measured(wanted).narrow(traces)])
-        .groupBy("order_id")
-        .agg(
-            F.bool_or("focused").alias("focused"),
-            latest(*SHOWN_VALUES).alias("event"),
-            *(F.min(f"a_row.{name}").alias(f"a_{name}") for name in SHOWN_VALUES),
-            (F.count("a_row") > 0).alias("a_present"),
-            F.count("b_line").alias("b_lines"),
-        )
-        .where(F.col("focused").isNotNull())
-    )
-    live = keeps_row("event")
-    return found.select(
-        "order_id",
-        "focused",
-        *(F.coalesce(F.when(live, F.col("event")[name]), f"a_{name}").alias(name) for name in SHOWN_VALUES),
-        live.alias("source_present"),
-        "a_present",
-        "b_lines",
-    ).orderBy(F.desc("focused"), "order_id")
+    wanted = _wanted_orders(focus, include_samples)
+    found = _look_up(history, targets, wanted, KeySet.measured(wanted).narrow)
+    return found.orderBy(F.desc("focused"), "order_id")
 
 
 def ledger_entries(ledgers: Mapping[str, DataFrame]) -> DataFrame:
@@ -128,7 +98,7 @@ def ledger_entries(ledgers: Mapping[str, DataFrame]) -> DataFrame:
     events = tagged_union("consumer", ledgers).select(
         "consumer", F.col(VERSION).alias("commit_version"), F.col(CHANGE_TYPE).alias("change_type"), "order_id"
     )
-    place = F.row_number().over(Window.partitionBy(*entry).orderBy("order_id"))
+    place = F.row_number().over(Window.partitionBy("commit_version", "change_type", "consumer").orderBy("order_id"))
     samples = events.withColumn("place", place).where(F.col("place") <= SAMPLE_IDS_PER_ENTRY)
     return (
         union_all([events.groupBy(*entry).count(), samples])
@@ -160,7 +130,9 @@ def state_report(state: SystemState, focus: Sequence[int], max_rows: int = MAX_R
         columns = {"part": F.lit(part), "section_name": name, "place": place.cast(BIGINT), "item": item.cast(TEXT)}
         return rows.select(*(value.alias(column) for column, value in columns.items()), payload.alias("payload"))
 
-    records = presence(state.history, state.targets, order_id_table(state.feed.sparkSession, focus)).drop("focused")
+    wanted = _wanted_orders(order_id_table(state.feed.sparkSession, focus))
+    is_listed = F.col("order_id").isin(*focus, *SAMPLE_ORDER_IDS)
+    records = _look_up(state.history, state.targets, wanted, lambda rows: rows.where(is_listed)).drop("focused")
     entries = recent_ledger_entries(state.ledgers).withColumnsRenamed(
         {"commit_version": "version", "change_type": "change"}
     )
@@ -186,6 +158,45 @@ def sorted_or_fail(rows: DataFrame, max_rows: int) -> DataFrame:
     return gathered.select(F.inline(F.when(F.size("rows") > max_rows, too_long).otherwise(F.col("rows"))))
 
 
+def _wanted_orders(focus: DataFrame, include_samples: bool = True) -> DataFrame:
+    wanted = focus.select("order_id", F.lit(True).alias("focused"))
+    if not include_samples:
+        return wanted
+    return wanted.unionByName(order_id_table(focus.sparkSession, SAMPLE_ORDER_IDS).withColumn("focused", F.lit(False)))
+
+
+def _look_up(history: DataFrame, targets: Mapping[str, DataFrame], wanted: DataFrame, narrow: RowFilter) -> DataFrame:
+    """One aggregation over the traces of the `wanted` orders in all three tables takes the place of three joins."""
+    traces = union_all(
+        [
+            history.where(is_effective()).select("order_id", CHANGE_TYPE, VERSION, *SHOWN_VALUES),
+            targets["a"].select("order_id", F.struct(*SHOWN_VALUES).alias("a_row")),
+            targets["b"].select("order_id", F.lit(True).alias("b_line")),
+        ]
+    )
+    found = (
+        union_all([wanted, narrow(traces)])
+        .groupBy("order_id")
+        .agg(
+            F.bool_or("focused").alias("focused"),
+            latest(*SHOWN_VALUES).alias("event"),
+            *(F.min(f"a_row.{name}").alias(f"a_{name}") for name in SHOWN_VALUES),
+            (F.count("a_row") > 0).alias("a_present"),
+            F.count("b_line").alias("b_lines"),
+        )
+        .where(F.col("focused").isNotNull())
+    )
+    live = keeps_row("event")
+    return found.select(
+        "order_id",
+        "focused",
+        *(F.coalesce(F.when(live, F.col("event")[name]), f"a_{name}").alias(name) for name in SHOWN_VALUES),
+        live.alias("source_present"),
+        "a_present",
+        "b_lines",
+    )
+
+
 def _event_counts(feed: DataFrame, ledgers: Mapping[str, DataFrame], baseline: int | None) -> list[DataFrame]:
     is_new = above(baseline)
     counts = [feed.where(is_new).agg(F.count("*").alias("source_round_events"))]

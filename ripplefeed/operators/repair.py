@@ -1,16 +1,24 @@
-"""Comparing a stored target with what the source's history says it should hold."""
+"""Comparing a stored ledger or target with what the source's history says it should hold."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ripplefeed.functions.events import is_delete
+from ripplefeed.operators.combine import same_values
 from ripplefeed.operators.fold import latest_events
 from ripplefeed.operators.views import View
-from ripplefeed.schemas import BIGINT, SEQUENCING, TEXT, schema_of
+from ripplefeed.schemas import BIGINT, EVENT_KEY, SEQUENCING, TEXT, schema_of
+
+
+def missing_events(feed: DataFrame, ledger: DataFrame) -> DataFrame:
+    """One copy of each event of `feed` that `ledger` lacks. Copies are merged on both sides before they are joined."""
+    delivered, recorded = feed.distinct(), ledger.select(*EVENT_KEY).distinct()
+    return delivered.join(recorded, same_values(delivered, recorded, EVENT_KEY), "left_anti")
 
 
 def fix_schema(view: View) -> StructType:
+    """The columns of `find_fixes`."""
     return schema_of(*view.schema, *SEQUENCING, fix=TEXT, stored_rows=BIGINT)
 
 

@@ -1,22 +1,26 @@
 """What the log of past consumer runs tells, together with the feed that they read."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Mapping
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ripplefeed.functions.events import above, above_any
 from ripplefeed.functions.times import (
-    MICROS_PER_SECOND,
     SECONDS_PER_DAY,
     epoch_micros,
     seconds_between,
+    time_literal,
     whole_seconds_between,
 )
-from ripplefeed.operators.combine import union_all
+from ripplefeed.operators.combine import one_row_each, union_all
 from ripplefeed.operators.fold import removals
 from ripplefeed.operators.history import commit_sizes
 from ripplefeed.operators.interval_join import join_intervals
 from ripplefeed.operators.timeline import Timeline
-from ripplefeed.schemas import COMMIT_TIME, VERSION
-from ripplefeed.sources.workspace import materialize
+from ripplefeed.schemas import BIGINT, COMMIT_TIME, VERSION
+from ripplefeed.workspace import materialize
 
 SUCCESS = "success"
 
@@ -43,6 +47,46 @@ def daily_summary(runs: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def health(
+    runs: DataFrame, feed: DataFrame, positions: Mapping[str, int | None], now: datetime | None, retention_days: int
+) -> DataFrame:
+    """Per consumer: its backlog, how its runs are going, and a verdict.
+
+    The verdict is the first that applies: 'expired' if an unread event is past retention, 'failing' if the run that
+    ended last did not succeed, 'lagging' if any event is unread, else 'caught_up'.
+    """
+    backlogs = {
+        name: {
+            "position": F.lit(position).cast(BIGINT),
+            "pending_events": F.count_if(above(position)),
+            "lag_seconds": whole_seconds_between(F.min(F.when(above(position), F.col(COMMIT_TIME))), time_literal(now)),
+        }
+        for name, position in positions.items()
+    }
+    ended = F.col("ended_at").isNotNull()
+    first_line = F.regexp_extract("message", r"^[^\r\n]*", 0).alias("message")
+    run_states = runs.groupBy("consumer").agg(
+        F.count_if(~ended).alias("active_runs"),
+        F.max(F.when(is_good_run(), F.col("ended_at"))).alias("last_success_at"),
+        F.max(F.when(ended, F.struct("ended_at", "run_id", "outcome", first_line))).alias("last_run"),
+    )
+    last_run = F.col("last_run")
+    verdict = (
+        F.when(F.col("lag_seconds") >= retention_days * SECONDS_PER_DAY, "expired")
+        .when(last_run.isNotNull() & ~last_run["outcome"].eqNullSafe(SUCCESS), "failing")
+        .when(F.col("pending_events") > 0, "lagging")
+        .otherwise("caught_up")
+    )
+    return (
+        feed.where(above_any(positions.values()))
+        .agg(one_row_each("consumer", backlogs))
+        .join(run_states, "consumer", "left")
+        .withColumns({"last_outcome": last_run["outcome"], "last_message": last_run["message"], "verdict": verdict})
+        .fillna({"active_runs": 0})
+        .drop("last_run")
+    )
+
+
 def duration_model(runs: DataFrame, feed: DataFrame) -> DataFrame:
     """Per consumer, the least-squares line of run duration on events read, and its value at today's backlog."""
     ranges = _version_ranges(runs)
@@ -65,14 +109,10 @@ def duration_model(runs: DataFrame, feed: DataFrame) -> DataFrame:
 def delete_delays(runs: DataFrame, feed: DataFrame) -> DataFrame:
     """For each consumer and each removal after its snapshot, when the first run that covers the removal ended."""
     stops = runs.where(is_good_run()).groupBy("consumer", "end_version").agg(F.min("ended_at").alias("ended_at"))
-    later_stops = (
-        Window.partitionBy("consumer").orderBy(F.desc("end_version")).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    waits = stops.select(
-        "consumer",
-        (F.col("end_version") + 1).alias("start"),
-        (F.min("end_version").over(later_stops) + 1).alias("end"),
-        F.min("ended_at").over(later_stops).alias("applied_at"),
+    by_version = Timeline.measured(runs, ["consumer"], "end_version")
+    stops = by_version.min_after(stops, F.col("end_version"), "next_stop")
+    waits = by_version.min_after(stops, F.col("ended_at"), "applied_at").select(
+        "consumer", (F.col("end_version") + 1).alias("start"), (F.col("next_stop") + 1).alias("end"), "applied_at"
     )
     return join_intervals(removals(feed, [COMMIT_TIME]), F.col(VERSION), waits).select(
         "consumer",
@@ -100,9 +140,8 @@ def busy_periods(runs: DataFrame) -> DataFrame:
         epoch_micros(F.col("started_at")).alias("start"),
         epoch_micros(F.col("ended_at")).alias("end"),
     )
-    cuts = spans.select(F.explode(F.array_compact(F.array("start", "end"))).alias("cut")).distinct()
-    by_day = Timeline((), "cut", stretch=SECONDS_PER_DAY * MICROS_PER_SECOND)
-    periods = by_day.min_after(cuts, F.col("cut"), "next_cut")
+    cuts = spans.select(F.explode(F.array_compact(F.array("start", "end"))).alias("cut"))
+    periods = Timeline.measured(cuts, (), "cut").min_after(cuts.distinct(), F.col("cut"), "next_cut")
     return materialize(
         join_intervals(periods, F.col("cut"), spans)
         .groupBy(F.col("cut").alias("start"), F.col("next_cut").alias("end"))
@@ -119,16 +158,26 @@ def _version_ranges(runs: DataFrame) -> DataFrame:
 
     A consumer's first good run took a snapshot; the later ones are `incremental`.
     """
-    reached = F.when(is_good_run(), F.col("end_version"))
-    earlier = Window.partitionBy("consumer").orderBy("started_at", "run_id").rowsBetween(Window.unboundedPreceding, -1)
-    start = F.when(is_good_run(), F.max(reached).over(earlier) + 1)
-    return runs.select(
-        "run_id", "consumer", "started_at", "ended_at", reached.alias("reached"), start.alias("start")
-    ).withColumns({"end": F.col("reached") + 1, "incremental": F.col("start").isNotNull()})
+    timed = runs.select(
+        "run_id",
+        "consumer",
+        "started_at",
+        "ended_at",
+        epoch_micros(F.col("started_at")).alias("instant"),
+        F.when(is_good_run(), F.col("end_version")).alias("reached"),
+    )
+    reached, by_start = F.col("reached"), Timeline.measured(timed, ["consumer"], "instant", ties=["run_id"])
+    start = F.when(reached.isNotNull(), F.col("reached_before") + 1)
+    return (
+        by_start.max_before(timed, reached, "reached_before")
+        .withColumns({"start": start, "end": reached + 1, "incremental": start.isNotNull()})
+        .drop("instant", "reached_before")
+    )
 
 
 def _count_events(ranges: DataFrame, feed: DataFrame) -> DataFrame:
     """Replace each distinct row's `start` and `end` by the number of feed rows (`events`) between them."""
     matched = join_intervals(commit_sizes(feed), F.col(VERSION), ranges.where(F.col("start").isNotNull()))
     described = ranges.drop("start", "end")
-    return union_all([described, matched]).groupBy(*described.columns).agg(F.zeroifnull(F.sum("events")).alias("events"))
+    events = F.zeroifnull(F.sum("events")).alias("events")
+    return union_all([described, matched]).groupBy(*described.columns).agg(events)

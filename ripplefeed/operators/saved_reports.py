@@ -54,15 +54,15 @@ def judge_checks(log: DataFrame) -> DataFrame:
         wanted = (F.col("section_name") == "metrics") & (F.col("stage") == stage)
         return F.max_by("payload", F.when(wanted, F.col("entry_id")))
 
+    numbers: dict[str, Column] = {}
+
     def observed(stage: str, metric: str) -> Column:
-        return F.col(f"{stage}_{metric}")
+        name = f"{stage}_{metric}"
+        if name not in numbers:
+            # Wide decimals keep the rules' arithmetic from overflowing on absurd counts.
+            numbers[name] = typed_field(F.col(f"{stage}.{metric}"), BIGINT).cast("decimal(20,0)")
+        return F.col(name)
 
-    # Wide decimals keep the rules' arithmetic from overflowing on absurd counts.
-    numbers = [
-        typed_field(F.col(stage)[metric], BIGINT).cast("decimal(20,0)").alias(f"{stage}_{metric}")
-        for stage in STAGES
-        for metric in METRICS
-    ]
     verdicts = {}
     for stage, rules in stage_rules().items():
         holds = [observed(stage, metric) == expected.value(observed) for metric, expected in rules.items()]
@@ -72,6 +72,6 @@ def judge_checks(log: DataFrame) -> DataFrame:
         log.groupBy("check_id")
         .agg(*(last_metrics(stage).alias(stage) for stage in STAGES))
         .select("check_id", *(json_object(F.col(stage), METRICS).alias(stage) for stage in STAGES))
-        .select("check_id", *numbers)
+        .withColumns(numbers)
         .select("check_id", one_row_each("stage", verdicts))
     )

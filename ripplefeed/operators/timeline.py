@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ripplefeed.schemas import VERSION
-from ripplefeed.sources.workspace import materialize
+from ripplefeed.workspace import materialize
 
 MAX_WINDOW_ROWS = 50_000
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows that are unique by their non-null `keys` and an integer `position`.
+    """Rows that are unique by their non-null `keys`, an integer `position` and, if that can repeat, their `ties`.
 
     With a `stretch`, the axis is cut into stretches of that many positions. One window runs inside each stretch, a
     second over one summary per stretch, and the two results are combined. No window then holds more rows than a
@@ -25,17 +25,20 @@ class Timeline:
     keys: Sequence[str]
     position: str
     stretch: int | None
+    ties: Sequence[str] = ()
 
     @classmethod
-    def measured(cls, rows: DataFrame, keys: Sequence[str] = ("order_id",), position: str = VERSION) -> "Timeline":
-        """A timeline for the range of positions that occurs in `rows`."""
-        first, last = rows.agg(F.min(position), F.max(position)).first()
-        return cls.spanning(0 if first is None else last - first + 1, keys, position)
+    def measured(
+        cls, rows: DataFrame, keys: Sequence[str] = ("order_id",), position: str = VERSION, ties: Sequence[str] = ()
+    ) -> "Timeline":
+        """A timeline for the positions that occur in `rows`, uncut also if there are only few rows."""
+        count, first, last = rows.selectExpr("count(*)", f"min({position})", f"max({position})").first()
+        return cls.spanning(last - first + 1 if count > MAX_WINDOW_ROWS else count, keys, position, ties)
 
     @classmethod
-    def spanning(cls, span: int, keys: Sequence[str], position: str) -> "Timeline":
+    def spanning(cls, span: int, keys: Sequence[str], position: str, ties: Sequence[str] = ()) -> "Timeline":
         """A timeline for `span` consecutive positions, uncut if that proves every history to be short."""
-        return cls(keys, position, None if span <= MAX_WINDOW_ROWS else max(MAX_WINDOW_ROWS, math.isqrt(span)))
+        return cls(keys, position, None if span <= MAX_WINDOW_ROWS else max(MAX_WINDOW_ROWS, math.isqrt(span)), ties)
 
     def max_before(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add `name`, the greatest `value` at the key's lower positions, or null."""
@@ -58,18 +61,19 @@ class Timeline:
         combine: Callable[[Column, Column], Column],
         direction: Callable[[str], Column],
     ) -> DataFrame:
-        def preceding(partition: Sequence[str], axis: str) -> WindowSpec:
-            return Window.partitionBy(*partition).orderBy(direction(axis)).rowsBetween(Window.unboundedPreceding, -1)
+        def preceding(partition: Sequence[str], *axes: str) -> WindowSpec:
+            in_order = Window.partitionBy(*partition).orderBy(*map(direction, axes))
+            return in_order.rowsBetween(Window.unboundedPreceding, -1)
 
         if self.stretch is None:
-            return rows.withColumn(name, aggregate(value).over(preceding(self.keys, self.position)))
+            return rows.withColumn(name, aggregate(value).over(preceding(self.keys, self.position, *self.ties)))
 
         part = [*self.keys, "_stretch"]
         stretch = F.call_function("div", F.col(self.position), F.lit(self.stretch))
         cut = materialize(rows).withColumn("_stretch", stretch)
         summaries = cut.groupBy(*part).agg(aggregate(value).alias("_summary"))
         carried = aggregate(F.col("_summary")).over(preceding(self.keys, "_stretch"))
-        within = aggregate(value).over(preceding(part, self.position))
+        within = aggregate(value).over(preceding(part, self.position, *self.ties))
         return (
             cut.join(summaries.select(*part, carried.alias("_carried")), part)
             .withColumn(name, combine(F.col("_carried"), within))

@@ -18,11 +18,11 @@ MAX_VARIABLE_LINES = 12
 
 @dataclass(frozen=True)
 class View:
-    """How a derived table follows from orders.
+    """How a derived table follows from the rows of a source. The first of its `keys` is the source's integer key.
 
-    `derive` gets `order_id`, the order columns named in `inputs` and the event's type and version, and adds the
-    table's other columns. It is applied to deletes too, so that a delete reaches every key that the order gave rise
-    to. An event replaces all stored rows that share its `keys`.
+    `derive` gets that key, the source columns named in `inputs` and the event's type and version, and adds the
+    table's other columns. It is applied to deletes too, so that a delete reaches every key that the source row gave
+    rise to. An event replaces all stored rows that share its `keys`.
     """
 
     schema: StructType
@@ -31,16 +31,21 @@ class View:
     derive: Callable[[DataFrame], DataFrame]
     rows_per_order: int | None = None
 
+    @property
+    def source_key(self) -> str:
+        return self.keys[0]
+
     @property
     def values(self) -> list[str]:
         return [name for name in self.schema.names if name not in self.keys]
 
     def changes(self, events: DataFrame) -> DataFrame:
-        """Order events, batch or stream, as events of this table."""
+        """Source events, batch or stream, as events of this table."""
         return self.derive(events.where(is_effective()))
 
 
 def add_tax(orders: DataFrame) -> DataFrame:
+    """The orders with their `amount_with_tax`."""
     return orders.withColumn("amount_with_tax", with_tax(F.col("amount")))
 
 

@@ -1,14 +1,16 @@
 """Checks of the stored feed, ledgers and targets, and the repair of what they find."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ripplefeed.installation import Installation
 from ripplefeed.operators import audits
 from ripplefeed.operators.combine import tagged_union
 from ripplefeed.operators.saved_reports import judge_checks
 from ripplefeed.operators.views import CONSUMER_VIEWS
+from ripplefeed.plans.working_copies import stored_consumer
+from ripplefeed.session import side_by_side
 from ripplefeed.sources.tables import Tables
-from ripplefeed.sources.workspace import work_folder
 
 
 def check_target_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,15 +66,24 @@ def check_consumer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_target_a(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fix the wrong orders in a working copy of A's target, and return the fixes. A second run finds none."""
-    return _repair("a", Tables(spark, data_dir), work_dir)
+    tables = Tables(spark, data_dir)
+    return stored_consumer("a", tables, work_dir).repair(tables.feed())
 
 
 def repair_target_b(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fix the lost, doubled, stray and wrong lines in a working copy of B's target, and return the fixes."""
-    return _repair("b", Tables(spark, data_dir), work_dir)
+    tables = Tables(spark, data_dir)
+    return stored_consumer("b", tables, work_dir).repair(tables.feed())
+
+
+def backfill_ledgers(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Add the events that each stored ledger has lost to a working copy of it, and return them.
+
+    The orders of those events are corrected in the working copies of the targets. The positions do not move.
+    """
+    tables = Tables(spark, data_dir)
 
+    def backfill(name: str) -> tuple[str, DataFrame]:
+        return name, stored_consumer(name, tables, work_dir).backfill(tables.feed())
 
-def _repair(name: str, tables: Tables, work_dir: str | None) -> DataFrame:
-    consumer = Installation(work_folder(tables.spark, work_dir)).consumers[name]
-    consumer.take_over(tables.path(f"ledger_{name}"), tables.path(f"target_{name}"))
-    return consumer.repair(tables.feed())
+    return tagged_union("consumer", dict(side_by_side(spark, [partial(backfill, name) for name in CONSUMER_VIEWS])))

@@ -143,3 +143,10 @@ LEDGER_DISAGREEMENTS = f"""
 FIXES_OF_TARGET_A = _fixes(enriched(live(where=f"NOT {unread('a')}")), "target_a", "order_id")
 
 FIXES_OF_TARGET_B = _fixes(lines(live(where=f"NOT {unread('b')}")), "target_b", "order_id, line_number")
+
+LOST_EVENTS = for_both_consumers("""
+    SELECT DISTINCT '@' AS consumer, f.*
+    FROM order_feed f ANTI JOIN ledger_@ l ON f.order_id = l.order_id AND f._commit_version = l._commit_version
+                                          AND f._change_type IS NOT DISTINCT FROM l._change_type
+    WHERE f._commit_version > (SELECT min(_commit_version) FROM ledger_@)
+      AND f._commit_version <= (SELECT max(_commit_version) FROM ledger_@)""")

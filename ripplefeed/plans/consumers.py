@@ -1,39 +1,30 @@
-"""Jobs that start, resume and watch consumers."""
+"""Jobs that start consumers and bring them up to date."""
 
 import math
-from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripplefeed.drills import crash_and_restart
-from ripplefeed.functions.events import above, up_to
-from ripplefeed.installation import Installation
+from ripplefeed.functions.events import up_to
 from ripplefeed.operators.backlog import Backlog
-from ripplefeed.operators.combine import tagged_union, union_all
+from ripplefeed.operators.combine import tagged_union
 from ripplefeed.operators.fold import live_rows
-from ripplefeed.operators.timeline import Timeline
-from ripplefeed.operators.views import CONSUMER_VIEWS
-from ripplefeed.schemas import BIGINT, COMMIT_TIME, VERSION
-from ripplefeed.session import side_by_side
-from ripplefeed.sources.change_log import ChangeLog
-from ripplefeed.sources.folder import Folder
-from ripplefeed.sources.keyed_table import LAYER
+from ripplefeed.plans.working_copies import new_consumer, stored_consumer, with_stored_consumers, with_stored_feed
+from ripplefeed.schemas import BIGINT, COMMIT_TIME
 from ripplefeed.sources.tables import Tables
-from ripplefeed.sources.workspace import work_folder
 from ripplefeed.streaming.consumer import Consumer
-from ripplefeed.streaming.monitor import LiveMonitor
 
 
 def run_consumer_a(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the feed into consumer A's ledger, and return its target: one taxed row per live order."""
-    return _run_from_first_event("a", Tables(spark, data_dir), work_folder(spark, work_dir))
+    tables = Tables(spark, data_dir)
+    return _run(new_consumer("a", tables, work_dir), tables)
 
 
 def run_consumer_b(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the feed into consumer B's ledger, and return its target: two lines per live order."""
-    return _run_from_first_event("b", Tables(spark, data_dir), work_folder(spark, work_dir))
+    tables = Tables(spark, data_dir)
+    return _run(new_consumer("b", tables, work_dir), tables)
 
 
 def start_consumer_from_snapshot(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -42,7 +33,7 @@ def start_consumer_from_snapshot(spark: SparkSession, data_dir: str, work_dir: s
     The ledger begins with one insert per order that was live then, and goes on with the later events unchanged.
     """
     tables = Tables(spark, data_dir)
-    consumer = Installation(work_folder(spark, work_dir)).consumers["a"]
+    consumer = new_consumer("a", tables, work_dir)
     version = tables.baseline_version()
     consumer.start_from_snapshot(live_rows(tables.feed().where(up_to(version))), version, tables.commit_time(version))
     consumer.run(tables.stream("order_feed"))
@@ -51,17 +42,19 @@ def start_consumer_from_snapshot(spark: SparkSession, data_dir: str, work_dir: s
 
 def resume_consumer_a(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge the events above A's stored ledger into its stored target, and return the merged table."""
-    return _resume("a", Tables(spark, data_dir), work_folder(spark, work_dir))
+    tables = Tables(spark, data_dir)
+    return _run(stored_consumer("a", tables, work_dir), tables)
 
 
 def resume_consumer_b(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge the events above B's stored ledger into lines 1 and 2 of its stored target, and return the merged table."""
-    return _resume("b", Tables(spark, data_dir), work_folder(spark, work_dir))
+    tables = Tables(spark, data_dir)
+    return _run(stored_consumer("b", tables, work_dir), tables)
 
 
 def run_both_consumers(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Resume both stored consumers at once, and report what each read and what its ledger and target now hold."""
-    installation = stored_installation(Tables(spark, data_dir), work_folder(spark, work_dir))
+    installation = with_stored_consumers(Tables(spark, data_dir), work_dir)
     summaries = {}
     for report in installation.run("both"):
         consumer = installation.consumers[report.consumer]
@@ -80,52 +73,6 @@ def run_both_consumers(spark: SparkSession, data_dir: str, work_dir: str | None
     return tagged_union("consumer", summaries)
 
 
-def restart_consumer_after_crash(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, batches: int = 3, fatal_batch: int = 2
-) -> DataFrame:
-    """Crash a new consumer A in the middle of the feed and restart it.
-
-    Returns each order's ledger rows and target row, which are those of an undisturbed run.
-    """
-    events, folder = Tables(spark, data_dir).feed(), work_folder(spark, work_dir)
-    feed = ChangeLog(folder / "feed")
-    feed.append(events, "history", rows_per_file=math.ceil(events.count() / batches))
-    changes = feed.stream(max_files=max(len(feed.read().inputFiles()) // batches, 1))
-    consumer = crash_and_restart("a", folder / "consumer_a", CONSUMER_VIEWS["a"], changes, fatal_batch)
-
-    stored = consumer.target.rows().select("order_id", "amount_with_tax", F.lit(True).alias("stored"))
-    return (
-        union_all([consumer.ledger.read().select("order_id", VERSION), stored])
-        .groupBy("order_id")
-        .agg(
-            F.count(VERSION).alias("ledger_rows"),
-            (F.count("stored") > 0).alias("in_target"),
-            F.max("amount_with_tax").alias("amount_with_tax"),
-        )
-    )
-
-
-def publish_run_log(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Run two new consumers three times, and return their run logs.
-
-    The first run finds the feed up to the baseline, the second finds the rest, and the third finds nothing new.
-    """
-    tables, folder = Tables(spark, data_dir), work_folder(spark, work_dir)
-    feed, consumers = ChangeLog(folder / "feed"), Installation(folder).consumers.values()
-
-    def run_all() -> None:
-        side_by_side(spark, [partial(consumer.run, feed.stream()) for consumer in consumers])
-
-    baseline = tables.baseline_version()
-    feed.append(tables.feed().where(up_to(baseline)), "up-to-baseline")
-    run_all()
-    feed.append(tables.feed().where(above(baseline)), "above-baseline")
-    run_all()
-    run_all()
-    logs = union_all(consumer.run_log.read() for consumer in consumers)
-    return logs.select("consumer", "run_number", "events_read", "end_version", "outcome", "duration_ms")
-
-
 def catch_up_in_bounded_runs(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, parts: int = 10
 ) -> DataFrame:
@@ -134,18 +81,12 @@ def catch_up_in_bounded_runs(
     The target is first rebuilt from the stored ledger. Returns what each run read and the target's size after it.
     """
     tables = Tables(spark, data_dir)
-    consumer = Installation(work_folder(spark, work_dir)).consumers["b"]
+    consumer = new_consumer("b", tables, work_dir)
     consumer.take_over(tables.path("ledger_b"))
     backlog = Backlog(tables.feed(), consumer.start_version())
     consumer.catch_up(backlog, budget=math.ceil(backlog.event_count() / parts))
-
-    runs = consumer.run_log.read().where(F.col("events_read") > 0).withColumn(LAYER, F.col("target_segments") - 1)
-    merges = union_all([consumer.target.table.growth(), runs.select(LAYER)])
-    merges = merges.groupBy(LAYER).agg(F.sum("growth").alias("growth"))
-    sizes = Timeline.spanning(consumer.target.table.log.next_number(), keys=(), position=LAYER).running_total(
-        merges, F.col("growth"), "target_rows"
-    )
-    return runs.join(sizes, LAYER).select(
+    runs = consumer.runs_with_target_sizes().where(F.col("events_read") > 0)
+    return runs.select(
         "run_number", "first_version", F.col("end_version").alias("last_version"), "events_read", "target_rows"
     )
 
@@ -155,63 +96,13 @@ def resync_expired_consumer(spark: SparkSession, data_dir: str, work_dir: str |
 
     Returns the events that this added to its ledger: the net inserts, updates and deletes that it had missed.
     """
-    tables, installation = Tables(spark, data_dir), Installation(work_folder(spark, work_dir))
-    source, consumer = installation.source, installation.consumers["b"]
-    source.create(tables.path("order_feed"))
-    consumer.take_over(tables.path("ledger_b"), tables.path("target_b"))
+    tables = Tables(spark, data_dir)
+    source, consumer = with_stored_feed(tables, work_dir).source, stored_consumer("b", tables, work_dir)
     version = source.version()
     consumer.resync(source.rows(as_of=version), version, source.committed_at(version))
     return consumer.ledger.since(consumer.start_version()).drop(COMMIT_TIME)
 
 
-def monitor_live_consumers(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, waves: int = 2, interval_seconds: float = 0.5
-) -> DataFrame:
-    """Replay the feed to two running consumers, and return the monitor's series of sizes, backlogs and run states.
-
-    The history up to the baseline is there from the start. The later commits arrive in `waves`.
-    """
-    tables, folder = Tables(spark, data_dir), work_folder(spark, work_dir)
-    events, baseline = tables.feed(), tables.baseline_version()
-    shares = [wave / waves for wave in range(1, waves + 1)]
-    wave_ends = events.where(above(baseline)).agg(F.percentile_approx(VERSION, shares)).first()[0] or []
-
-    feed = ChangeLog(folder / "feed")
-    feed.append(events.where(up_to(baseline)), "up-to-baseline")
-    monitor = LiveMonitor(folder / "monitor", feed, Installation(folder).consumers.values(), interval_seconds)
-    with monitor.running():
-        monitor.watch()
-        for start, stop in pairwise([baseline, *wave_ends]):
-            feed.append(events.where(above(start) & up_to(stop)), f"through-{stop}")
-            monitor.watch()
-    return monitor.series.read().orderBy("sample_number", "consumer")
-
-
-def stored_installation(tables: Tables, folder: Folder) -> Installation:
-    """An installation that continues the stored feed, ledgers and targets as working copies in `folder`."""
-    installation = Installation(folder)
-    consumers = installation.consumers
-    take_overs = [
-        partial(consumer.take_over, tables.path(f"ledger_{name}"), tables.path(f"target_{name}"))
-        for name, consumer in consumers.items()
-    ]
-    side_by_side(tables.spark, take_overs)
-    # A ledger can hold commits that the feed has lost, and their versions must not be given out again.
-    furthest = max(consumer.position() or 0 for consumer in consumers.values())
-    installation.source.create(tables.path("order_feed"), furthest)
-    return installation
-
-
-def _run_from_first_event(name: str, tables: Tables, folder: Folder) -> DataFrame:
-    return _run(Installation(folder).consumers[name], tables)
-
-
-def _resume(name: str, tables: Tables, folder: Folder) -> DataFrame:
-    consumer = Installation(folder).consumers[name]
-    consumer.take_over(tables.path(f"ledger_{name}"), tables.path(f"target_{name}"))
-    return _run(consumer, tables)
-
-
 def _run(consumer: Consumer, tables: Tables) -> DataFrame:
     consumer.run(tables.stream("order_feed"))
     return consumer.target.rows()

@@ -48,11 +48,6 @@ RESUMED_RUN_SUMMARIES = " UNION ALL ".join(
     for consumer in "ab"
 )
 
-UNDISTURBED_RUN = f"""
-    SELECT f.order_id, count(*) AS ledger_rows, t.order_id IS NOT NULL AS in_target, amount_with_tax
-    FROM order_feed f LEFT JOIN {enriched(live())} t ON f.order_id = t.order_id
-    GROUP BY ALL"""
-
 BOUNDED_RUNS = f"""
     WITH RECURSIVE backlog AS (
         SELECT * FROM order_feed WHERE {unread("b")}

@@ -10,7 +10,7 @@ from ripplefeed.operators.fold import deleted_order_ids
 from ripplefeed.schemas import VERSION
 from ripplefeed.sources.key_screen import KeyScreen
 from ripplefeed.sources.tables import Tables
-from ripplefeed.sources.workspace import work_folder
+from ripplefeed.workspace import work_folder
 
 LIFETIME_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 
@@ -41,7 +41,7 @@ def approx_deleted_key_screen(spark: SparkSession, data_dir: str, work_dir: str
     tables = Tables(spark, data_dir)
     screen = KeyScreen(work_folder(spark, work_dir) / "deleted_keys")
     screen.publish(deleted_order_ids(tables.feed()))
-    return screen.candidates(tables.read("target_b")).groupBy("order_id").agg(F.count("*").alias("stored_lines"))
+    return screen.flagged_orders(tables.read("target_b")).withColumnRenamed("row_count", "stored_lines")
 
 
 def predict_order_deletion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,17 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripplefeed.drills import DeleteCheck
+from ripplefeed.delete_check import DeleteCheck
 from ripplefeed.functions.events import INSERT, has_type, is_effective
-from ripplefeed.installation import Installation
 from ripplefeed.operators.combine import tagged_union
 from ripplefeed.operators.key_set import KeySet
 from ripplefeed.operators.mutations import latest_updates
 from ripplefeed.operators.standing import order_standing
-from ripplefeed.plans.consumers import stored_installation
+from ripplefeed.plans.working_copies import with_stored_consumers, with_stored_feed
 from ripplefeed.sources.tables import Tables
-from ripplefeed.sources.workspace import work_folder
-from ripplefeed.streaming.request_desk import RequestDesk
 
 
 def upsert_and_propagate(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -22,7 +19,7 @@ def upsert_and_propagate(spark: SparkSession, data_dir: str, work_dir: str | Non
     Returns A's target, with the `effect` that the commit had on each row.
     """
     tables = Tables(spark, data_dir)
-    installation = _with_new_consumers(tables, work_dir)
+    installation = with_stored_feed(tables, work_dir)
     installation.run("a")
     commit = installation.source.upsert(latest_updates(tables.read("order_updates")))
     installation.run("a")
@@ -38,15 +35,15 @@ def delete_and_propagate(spark: SparkSession, data_dir: str, work_dir: str | Non
     Returns, for each of these stages and each requested order, its rows in both targets and its new ledger events.
     """
     tables = Tables(spark, data_dir)
-    installation = _with_new_consumers(tables, work_dir)
+    installation = with_stored_feed(tables, work_dir)
     installation.run("both")
     a, b = installation.consumers["a"], installation.consumers["b"]
     version_before = installation.source.version()
 
-    desk = RequestDesk(installation.folder / "requests")
-    deletes = desk.delete(tables.read("key_requests"), installation.source)
-    requested = desk.requested_orders()
-    only_requested = KeySet.measured(requested).narrow
+    deletes = installation.desk.delete(tables.read("key_requests"))
+    accepted = installation.desk.register.accepted
+    requested = accepted.read().select("order_id")
+    only_requested = KeySet(requested, ["order_id"], accepted.row_count()).narrow
 
     def counted_tables() -> dict[str, DataFrame]:
         return {
@@ -81,7 +78,7 @@ def reset_and_catch_up(spark: SparkSession, data_dir: str, work_dir: str | None
     Returns each order that is afterwards live or in a target, with whether it was restored and its target rows.
     """
     tables = Tables(spark, data_dir)
-    installation = stored_installation(tables, work_folder(spark, work_dir))
+    installation = with_stored_consumers(tables, work_dir)
     version_before = installation.source.version()
     installation.run("reset", master=tables.read("master_orders"))
 
@@ -103,11 +100,4 @@ def reset_and_catch_up(spark: SparkSession, data_dir: str, work_dir: str | None
 def verify_delete_propagation(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the delete check on the whole source and return the counts at each stage. A wrong count raises an error."""
     tables = Tables(spark, data_dir)
-    return DeleteCheck(_with_new_consumers(tables, work_dir), tables.read("master_orders")).run()
-
-
-def _with_new_consumers(tables: Tables, work_dir: str | None) -> Installation:
-    """An installation whose source continues the stored feed and whose consumers start from a snapshot."""
-    installation = Installation(work_folder(tables.spark, work_dir))
-    installation.source.create(tables.path("order_feed"))
-    return installation
+    return DeleteCheck(with_stored_feed(tables, work_dir), tables.read("master_orders")).run()

@@ -1,13 +1,6 @@
 """What the propagation jobs return, in SQL."""
 
-from ripplefeed.plans.common_sql import (
-    CHOSEN_UPDATES,
-    DELETE_REQUESTS,
-    MISSING_MASTER_ORDERS,
-    enriched,
-    live,
-    position,
-)
+from ripplefeed.plans.common_sql import CHOSEN_UPDATES, DELETE_REQUESTS, MISSING_MASTER_ORDERS, enriched, live, position
 from ripplefeed.plans.consumers_sql import merged_target
 
 UPSERTED_TARGET = f"""

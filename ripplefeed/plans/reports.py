@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from ripplefeed.functions.key_lists import comma_separated, parse_key_list
 from ripplefeed.operators import backlog, observation
+from ripplefeed.operators.fold import live_order_ids
 from ripplefeed.operators.key_requests import INSPECT_REQUEST, check_requests, named_orders, of_kind
 from ripplefeed.operators.saved_reports import decode_entries
 from ripplefeed.operators.standing import status_counts, status_labels
-from ripplefeed.sources.tables import RETENTION_DAYS, Tables, highest
+from ripplefeed.sources.tables import RETENTION_DAYS, Tables
 
 
 def observe_full_state(spark: SparkSession, data_dir: str, focus: str = observation.DEFAULT_FOCUS) -> DataFrame:
@@ -73,13 +74,19 @@ def preview_pending_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_exposure(spark: SparkSession, data_dir: str, retention_days: int = RETENTION_DAYS) -> DataFrame:
     """The unread events that each consumer has lost or will lose to retention, by days left as of the last commit."""
     tables = Tables(spark, data_dir)
-    now = highest(tables.read("source_commits"), "committed_at")
-    return backlog.expiry_schedule(tables.feed(), tables.positions(), now, retention_days)
+    return backlog.expiry_schedule(tables.feed(), tables.positions(), tables.last_commit_time(), retention_days)
 
 
 def _stored_state(tables: Tables) -> observation.SystemState:
     feed = tables.feed()
-    return observation.SystemState(feed, feed, tables.ledgers(), tables.targets(), tables.baseline_version())
+    return observation.SystemState(
+        feed=feed,
+        history=feed,
+        live_orders=live_order_ids(feed),
+        ledgers=tables.ledgers(),
+        targets=tables.targets(),
+        baseline=tables.baseline_version(),
+    )
 
 
 def _with_ids_as_text(entries: DataFrame) -> DataFrame:

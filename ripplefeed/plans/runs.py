@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ripplefeed.operators import runs
 from ripplefeed.operators.key_requests import DELETE_REQUEST, of_kind
-from ripplefeed.sources.tables import Tables
+from ripplefeed.sources.tables import RETENTION_DAYS, Tables
+
+
+def consumer_health(spark: SparkSession, data_dir: str, retention_days: int = RETENTION_DAYS) -> DataFrame:
+    """One row per consumer to alert on: its backlog and lag as of the last commit, its latest runs, and a verdict."""
+    tables = Tables(spark, data_dir)
+    now = tables.last_commit_time()
+    return runs.health(tables.read("consumer_runs"), tables.feed(), tables.positions(), now, retention_days)
 
 
 def delete_propagation_delay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the reports on past runs return, in SQL."""
 
-from ripplefeed.plans.common_sql import REMOVALS, whole_seconds
+from ripplefeed.plans.common_sql import REMOVALS, for_both_consumers, position, unread, whole_seconds
 
 _GOOD_RUNS = """(
     SELECT *, max(end_version) OVER (PARTITION BY consumer ORDER BY started_at, run_id
@@ -12,6 +12,25 @@ _COUNTED_RUNS = f"""(
                WHERE _commit_version > from_version AND _commit_version <= end_version) AS events
     FROM {_GOOD_RUNS})"""
 
+_BACKLOGS = for_both_consumers(f"""
+    SELECT '@' AS consumer, nullif({position("@")}, -1) AS position, count(*) AS pending_events,
+           {whole_seconds("min(_commit_timestamp)", "(SELECT max(committed_at) FROM source_commits)")} AS lag_seconds
+    FROM order_feed WHERE {unread("@")}""")
+
+CONSUMER_HEALTH = rf"""
+    WITH last_runs AS (
+        SELECT * FROM consumer_runs WHERE ended_at IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY consumer ORDER BY ended_at DESC, run_id DESC) = 1
+    )
+    SELECT b.*,
+           (SELECT count(*) FROM consumer_runs r WHERE r.consumer = b.consumer AND r.ended_at IS NULL) AS active_runs,
+           (SELECT max(r.ended_at) FROM {_GOOD_RUNS} r WHERE r.consumer = b.consumer) AS last_success_at,
+           outcome AS last_outcome, regexp_extract(message, '^[^\r\n]*') AS last_message,
+           CASE WHEN lag_seconds >= 30 * 86400 THEN 'expired'
+                WHEN run_id IS NOT NULL AND outcome IS DISTINCT FROM 'success' THEN 'failing'
+                WHEN pending_events > 0 THEN 'lagging' ELSE 'caught_up' END AS verdict
+    FROM ({_BACKLOGS}) b LEFT JOIN last_runs ON b.consumer = last_runs.consumer"""
+
 DELETE_DELAYS = f"""
     WITH arrivals AS (
         SELECT consumer, order_id, _commit_version AS delete_version, _commit_timestamp,

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from ripplefeed.functions.key_lists import OK, comma_separated
 from ripplefeed.installation import Installation, namespace
 from ripplefeed.operators.combine import union_all
+from ripplefeed.operators.history import UNUSUAL_FACTOR, delete_commits
 from ripplefeed.operators.mutations import latest_updates
+from ripplefeed.plans.working_copies import with_stored_feed
 from ripplefeed.schemas import BIGINT, COMMIT_TIME, INT
-from ripplefeed.sources.folder import Folder
-from ripplefeed.sources.order_source import OrderSource
 from ripplefeed.sources.seed import SEED_SIZES, seed_orders
 from ripplefeed.sources.tables import Tables
-from ripplefeed.sources.workspace import work_folder
-from ripplefeed.streaming.request_desk import RequestDesk
+from ripplefeed.streaming.request_desk import RequestRegister
+from ripplefeed.workspace import work_folder
 
 
 def initialize_source(
@@ -35,31 +35,42 @@ def initialize_source(
 def restore_missing_orders(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Insert the master orders that are not live in one commit, move the baseline, and return the inserts."""
     tables = Tables(spark, data_dir)
-    source, master = _working_source(tables, work_folder(spark, work_dir)), tables.read("master_orders")
-    return source.restore(master).drop(COMMIT_TIME)
+    return _at_last_commit(tables, work_dir).source.restore(tables.read("master_orders")).drop(COMMIT_TIME)
+
+
+def undo_mass_deletes(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, factor: float = UNUSUAL_FACTOR
+) -> DataFrame:
+    """Bring back, in one commit, the orders that a mass delete removed and that are still gone; return the inserts.
+
+    A mass delete removes over `factor` times as many orders as the median deleting commit. Unlike a reset, this
+    restores the values that an order last had, and also orders that the master list lacks.
+    """
+    tables = Tables(spark, data_dir)
+    mass_deletes = delete_commits(tables.feed(), factor).where("unusual")
+    return _at_last_commit(tables, work_dir).source.undelete(mass_deletes).drop(COMMIT_TIME)
 
 
 def delete_orders_by_request(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Delete the live orders of all valid delete requests in one commit, and return its events with the old values.
 
-    Rejected requests are written, with the reason, to `requests/rejected` in the work folder.
+    Rejected requests are written, with the reason, to `delete_requests/rejected` in the work folder.
     """
-    tables, folder = Tables(spark, data_dir), work_folder(spark, work_dir)
-    source, desk = _working_source(tables, folder), RequestDesk(folder / "requests")
-    return desk.delete(tables.read("key_requests"), source).drop(COMMIT_TIME)
+    tables = Tables(spark, data_dir)
+    return _at_last_commit(tables, work_dir).desk.delete(tables.read("key_requests")).drop(COMMIT_TIME)
 
 
 def update_source_orders(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply each live order's latest waiting update in one commit, and return its pairs of before and after images."""
     tables = Tables(spark, data_dir)
-    source = _working_source(tables, work_folder(spark, work_dir))
+    source = _at_last_commit(tables, work_dir).source
     return source.update(latest_updates(tables.read("order_updates"))).drop(COMMIT_TIME)
 
 
 def record_baseline(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Move the baseline to the source's latest version, and return it with the old one and the events between them."""
     tables = Tables(spark, data_dir)
-    source = _working_source(tables, work_folder(spark, work_dir))
+    source = _at_last_commit(tables, work_dir).source
     source.record_baseline(tables.read("master_orders").count())
     previous_version = tables.baseline_version()
     return source.baseline_table().select(
@@ -72,11 +83,11 @@ def record_baseline(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 def validate_key_lists(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Check every typed list, write the accepted keys and the rejected requests, and return a verdict per request."""
-    desk = RequestDesk(work_folder(spark, work_dir) / "requests")
-    desk.register(Tables(spark, data_dir).read("key_requests"))
+    register = RequestRegister(work_folder(spark, work_dir) / "checked_requests")
+    register.record(Tables(spark, data_dir).read("key_requests"))
     # An accepted list has at most 100 keys, which bounds each collected array.
     accepted = (
-        desk.accepted()
+        register.accepted.read()
         .groupBy("request_id")
         .agg(
             F.lit(OK).alias("verdict"),
@@ -84,20 +95,17 @@ def validate_key_lists(spark: SparkSession, data_dir: str, work_dir: str | None
             F.count("*").cast(INT).alias("key_count"),
         )
     )
-    return union_all([accepted, desk.rejected().select("request_id", "verdict")])
+    return union_all([accepted, register.rejected.read().select("request_id", "verdict")])
 
 
 def stream_delete_requests(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Carry out delete requests as they arrive, and tell for each named order whether it was deleted or not found."""
-    tables, folder = Tables(spark, data_dir), work_folder(spark, work_dir)
-    source, desk = Installation(folder).source, RequestDesk(folder / "requests")
-    source.create(tables.path("order_feed"))
-    desk.run(tables.stream("key_requests"), source)
-    return desk.outcomes(source)
-
-
-def _working_source(tables: Tables, folder: Folder) -> OrderSource:
-    """A source in `folder` that continues the stored feed and commit history."""
-    source = Installation(folder).source
-    source.create(tables.path("order_feed"), tables.last_commit_version())
-    return source
+    tables = Tables(spark, data_dir)
+    desk = with_stored_feed(tables, work_dir).desk
+    desk.run(tables.stream("key_requests"))
+    return desk.outcomes()
+
+
+def _at_last_commit(tables: Tables, work_dir: str | None) -> Installation:
+    """An installation whose source continues the stored feed and the commit history, whose end may have no events."""
+    return with_stored_feed(tables, work_dir, tables.last_commit_version())

@@ -8,8 +8,10 @@ from ripplefeed.plans.common_sql import (
     LATEST_VERSION,
     MISSING_MASTER_ORDERS,
     ORDER_COLUMNS,
+    latest,
     live,
 )
+from ripplefeed.plans.history_sql import DELETE_COMMITS
 
 
 def _committed(orders: str, change_type: str) -> str:
@@ -27,6 +29,15 @@ SEED_EVENTS = """
 
 RESTORE_EVENTS = _committed(MISSING_MASTER_ORDERS, "insert")
 
+_MASS_DELETED = f"""(
+    SELECT * FROM {latest()} WHERE _change_type = 'delete'
+        AND _commit_version IN (SELECT commit_version FROM ({DELETE_COMMITS}) WHERE unusual))"""
+_LAST_LIVE = latest(where="_change_type <> 'delete'")
+
+UNDELETE_EVENTS = f"""
+    {_committed(f"{_LAST_LIVE} SEMI JOIN {_MASS_DELETED} USING (order_id)", "insert")}
+    UNION ALL {_committed(f"{_MASS_DELETED} ANTI JOIN {_LAST_LIVE} USING (order_id)", "insert")}"""
+
 DELETE_EVENTS = _committed(f"{live()} SEMI JOIN {DELETE_REQUESTS} USING (order_id)", "delete")
 
 UPDATE_EVENTS = f"""

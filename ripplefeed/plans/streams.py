@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ripplefeed.operators.views import ENRICHED_ORDERS, ORDER_LINES, VARIABLE_LINES
 from ripplefeed.schemas import COMMIT_TIME, SEQUENCING
 from ripplefeed.sources.tables import Tables
-from ripplefeed.sources.workspace import work_folder
 from ripplefeed.streaming.aggregates import CustomerExtremes, DailyChangeVolume, RegionTotals
 from ripplefeed.streaming.quarantine import FeedScreen
 from ripplefeed.streaming.runner import drain_to_table
 from ripplefeed.streaming.target import Target
 from ripplefeed.streaming.update_audit import UpdateAudit
+from ripplefeed.workspace import work_folder
 
 
 def enriched_change_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

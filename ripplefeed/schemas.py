@@ -24,6 +24,9 @@ CHANGE_TYPE = "_change_type"
 VERSION = "_commit_version"
 COMMIT_TIME = "_commit_timestamp"
 
+# Rows of a feed or a ledger that agree in these columns are copies of one event.
+EVENT_KEY = ("order_id", VERSION, CHANGE_TYPE)
+
 ORDER_VALUES = ("customer", "region", "amount", "order_date")
 
 

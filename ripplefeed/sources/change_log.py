@@ -1,12 +1,15 @@
 """A written log of change events: the feed of a source or the ledger of a consumer."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from ripplefeed.functions.events import above, up_to
+from ripplefeed.folder import Folder
+from ripplefeed.functions.events import above, is_delete, up_to
 from ripplefeed.operators.combine import union_all
 from ripplefeed.operators.fold import latest_events
+from ripplefeed.operators.key_set import KeySet
 from ripplefeed.schemas import CHANGE_EVENT, COMMIT_TIME, ORDER_VALUES
-from ripplefeed.sources.folder import Folder
 from ripplefeed.sources.segments import Segment, SegmentLog
 from ripplefeed.sources.tables import stream_files
 
@@ -39,6 +42,10 @@ class ChangeLog(SegmentLog):
         ]
         return union_all([*adopted, self.stream_appended(max_files)]).where(above(start_version))
 
+    def live_rows(self, values: Sequence[str] = ORDER_VALUES, as_of: int | None = None) -> DataFrame:
+        """The `order_id` and the `values` of the orders that are live now, or were at version `as_of`."""
+        return self._latest(values, as_of).where(~is_delete()).select("order_id", *values)
+
     def compact(self, version: int | None) -> None:
         """Write a base with each order's latest event up to `version`. The log itself stays as it is.
 
@@ -47,31 +54,41 @@ class ChangeLog(SegmentLog):
         if version is None or any(base.notes["version"] >= version for base in self._bases.segments()):
             return
         segment_count = self.next_number()
-        base = latest_events(self.condensed_up_to(version), [*ORDER_VALUES, COMMIT_TIME])
+        base = self._latest([*ORDER_VALUES, COMMIT_TIME], version)
         self._bases.append(base, f"through-{version}", version=version, segment_count=segment_count)
 
-    def base_and_tail(self, version: int | None = None) -> tuple[DataFrame, DataFrame]:
-        """The newest base, if given not above `version`, and the events that it does not cover.
+    def base_and_tail(self, as_of: int | None = None) -> tuple[DataFrame, DataFrame]:
+        """The newest base and the events that it does not cover, both only up to version `as_of` if that is given.
 
-        Those are the events above its version and all that were appended after it. Before the first compaction the
-        base is empty and the tail is the whole log.
+        The tail has the events above the base's version and all that were appended after it. Before the first
+        compaction the base is empty and the tail is the whole log.
         """
-        bases = [base for base in self._bases.segments() if version is None or base.notes["version"] <= version]
-        if not bases:
-            return self.read([]), self.read()
-        covered_version, segment_count = bases[-1].notes["version"], bases[-1].notes["segment_count"]
-        earlier = [segment for segment in self._reaching_above(covered_version) if segment.number < segment_count]
-        later = [segment for segment in self.segments() if segment.number >= segment_count]
-        tail = self.read(earlier).where(above(covered_version)).unionByName(self.read(later))
-        return self._bases.read(bases[-1:]), tail
-
-    def condensed(self) -> DataFrame:
+        base, tail = self._split(as_of)
+        return base, tail.rows
+
+    def condensed(self, as_of: int | None = None) -> DataFrame:
         """Base and tail together. Every order has the same latest event in them as in the whole log."""
-        return union_all(self.base_and_tail())
+        return union_all(self.base_and_tail(as_of))
+
+    def _latest(self, values: Sequence[str], as_of: int | None) -> DataFrame:
+        """Each order's latest event. While the tail is short, the base rows of other orders are not shuffled."""
+        base, tail = self._split(as_of)
+        if not tail.is_small:
+            return latest_events(union_all([base, tail.rows]), values)
+        changed = latest_events(union_all([tail.filter(base), tail.rows]), values)
+        return tail.exclude(base).select(*changed.columns).unionByName(changed)
 
-    def condensed_up_to(self, version: int) -> DataFrame:
-        """Like `condensed`, for the log as it was at `version`."""
-        return union_all(self.base_and_tail(version)).where(up_to(version))
+    def _split(self, as_of: int | None) -> tuple[DataFrame, KeySet]:
+        bases = [base for base in self._bases.segments() if as_of is None or base.notes["version"] <= as_of]
+        covered = bases[-1].notes if bases else {"version": None, "segment_count": 0}
+        earlier = [s for s in self._reaching_above(covered["version"]) if s.number < covered["segment_count"]]
+        later = self.segments()[covered["segment_count"] :]
+        tail = self.read(later)
+        if earlier:
+            tail = tail.unionByName(self.read(earlier).where(above(covered["version"])))
+        if as_of is not None:
+            tail = tail.where(up_to(as_of))
+        return self._bases.read(bases[-1:]), KeySet(tail, ["order_id"], sum(s.rows for s in (*earlier, *later)))
 
     def _reaching_above(self, version: int | None) -> list[Segment]:
         return [s for s in self.segments() if s.rows and (version is None or s.last_version > version)]

@@ -6,8 +6,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from ripplefeed.folder import Folder
 from ripplefeed.operators.combine import no_rows
-from ripplefeed.sources.folder import Folder
 
 
 class Journal:

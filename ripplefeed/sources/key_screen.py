@@ -1,52 +1,50 @@
-"""A Bloom filter over order ids, stored as a table so that it is built and probed in parallel at any size."""
+"""A published summary of a set of orders, for screening other tables without reading where the set came from."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ripplefeed.operators.combine import all_of
-from ripplefeed.schemas import BIGINT, INT, schema_of
-from ripplefeed.sources.folder import Folder
+from ripplefeed.folder import Folder
+from ripplefeed.operators.bloom import BLOCK, BloomFilter
 from ripplefeed.sources.segments import SegmentLog
-from ripplefeed.sources.workspace import materialize
+from ripplefeed.workspace import materialize
 
-# A key sets one bit in each 64-bit word of its block. That takes two bytes per key and lets about 0.1% of other
-# keys through.
-WORDS = tuple(f"word_{i}" for i in range(8))
-KEYS_PER_BLOCK = 32
+_KEY = ("order_id",)
 
 
 class KeyScreen:
-    """A published summary of a set of order ids. It never misses a member and rarely passes another id."""
+    """A written Bloom filter over order ids."""
 
     def __init__(self, folder: Folder):
-        self._editions = SegmentLog(folder, schema_of(block=BIGINT, **dict.fromkeys(WORDS, BIGINT)))
+        self.folder = folder
+        self._editions = SegmentLog(folder, BLOCK)
 
     def publish(self, order_ids: DataFrame) -> None:
         """Write a summary sized for `order_ids`. It takes the place of the one before."""
-        keys = materialize(order_ids.select("order_id"))
-        block_count = keys.count() // KEYS_PER_BLOCK + 1
-        blocks = keys.groupBy(_block(block_count).alias("block")).agg(
-            *(F.bit_or(_bit(word)).alias(word) for word in WORDS)
-        )
-        self._editions.append(blocks, f"edition-{self._editions.next_number()}", block_count=block_count)
+        with self.folder.draft() as scratch:
+            keys = materialize(order_ids.select(*_KEY), scratch / "keys")
+            summary = BloomFilter.of(keys, _KEY, keys.count())
+            label = f"edition-{self._editions.next_number()}"
+            self._editions.append(summary.blocks, label, block_count=summary.block_count)
 
     def candidates(self, rows: DataFrame) -> DataFrame:
         """The rows whose `order_id` may be in the set."""
-        newest = self._editions.segments()[-1:]
-        if not newest:
-            raise FileNotFoundError(f"no summary has been published in {self._editions.folder.path}")
-        return (
-            rows.withColumn("block", _block(newest[0].notes["block_count"]))
-            .join(self._editions.read(newest), "block")
-            .where(all_of(F.col(word).bitwiseAND(_bit(word)) != 0 for word in WORDS))
-            .select(*rows.columns)
-        )
+        return self._summary().candidates(rows)
+
+    def flagged_orders(self, rows: DataFrame) -> DataFrame:
+        """The orders among `rows` that may be in the set, each with its `row_count`.
 
+        A small summary thins the rows out before they are counted. A large one is joined to the counts, in which
+        no order is hot any more.
+        """
 
-def _block(block_count: int) -> Column:
-    return F.pmod(F.xxhash64(F.col("order_id").cast(BIGINT)), F.lit(block_count))
+        def counted(table: DataFrame) -> DataFrame:
+            return table.groupBy(*_KEY).agg(F.count("*").alias("row_count"))
 
+        summary = self._summary()
+        return counted(summary.candidates(rows)) if summary.is_small else summary.candidates(counted(rows))
 
-def _bit(word: str) -> Column:
-    place = F.pmod(F.xxhash64(F.lit(word), F.col("order_id").cast(BIGINT)), F.lit(64)).cast(INT)
-    return F.call_function("shiftleft", F.lit(1).cast(BIGINT), place)
+    def _summary(self) -> BloomFilter:
+        newest = self._editions.segments()[-1:]
+        if not newest:
+            raise FileNotFoundError(f"no summary has been published in {self.folder.path}")
+        return BloomFilter(self._editions.read(newest), newest[0].notes["block_count"], _KEY)

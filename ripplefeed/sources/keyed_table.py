@@ -1,21 +1,20 @@
 """A written table that is changed by key, at a cost that follows the size of the change."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from ripplefeed.folder import Folder
 from ripplefeed.operators.combine import same_values
+from ripplefeed.operators.key_set import RowFilter
 from ripplefeed.schemas import BIGINT, VERSION, schema_of
-from ripplefeed.sources.folder import Folder
 from ripplefeed.sources.segments import Segment, SegmentLog
 
 REMOVED = "_removed"
 LAYER = "_layer"
 
-RowFilter = Callable[[DataFrame], DataFrame]
-
 
 class KeyedTable:
     """Layers of rows in which, for each key, the newest layer that has the key hides the others.

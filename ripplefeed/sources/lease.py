@@ -5,7 +5,7 @@ import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from ripplefeed.sources.folder import Folder
+from ripplefeed.folder import Folder
 
 
 class BusyError(RuntimeError):
@@ -24,15 +24,20 @@ class Lease:
         self.holder = holder
         self.lifetime_seconds = lifetime_seconds
 
-    def require_free(self, own_ticket: str | None = None) -> None:
-        """Raise `BusyError` if a run holds the lease."""
+    def is_held(self, own_ticket: str | None = None) -> bool:
+        """Whether a run, other than that of `own_ticket`, holds the lease."""
         oldest_valid = time.time() - self.lifetime_seconds
         others = (self.folder / name for name in self.folder.names() if name != own_ticket)
-        if any((ticket.modified_at() or 0) > oldest_valid for ticket in others):
+        return any((ticket.modified_at() or 0) > oldest_valid for ticket in others)
+
+    def require_free(self, own_ticket: str | None = None) -> None:
+        """Raise `BusyError` if the lease `is_held`."""
+        if self.is_held(own_ticket):
             raise BusyError(f"{self.holder} has an active run")
 
     @contextmanager
     def held(self) -> Iterator[None]:
+        """Hold the lease for the length of the block, or raise `BusyError`."""
         with self.folder.draft() as ticket:
             ticket.write_json(self.holder)
             self.require_free(own_ticket=ticket.name)

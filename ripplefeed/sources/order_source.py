@@ -4,15 +4,16 @@ from collections.abc import Callable
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ripplefeed.folder import Folder
+from ripplefeed.functions.events import DELETE
 from ripplefeed.functions.times import utc_now
 from ripplefeed.operators import mutations
 from ripplefeed.operators.fold import live_rows
-from ripplefeed.schemas import BASELINE, ORDER, VERSION
+from ripplefeed.schemas import BASELINE, VERSION
 from ripplefeed.sources.change_log import ChangeLog
-from ripplefeed.sources.folder import Folder
 from ripplefeed.sources.journal import Journal
 from ripplefeed.sources.lease import Lease
 from ripplefeed.sources.tables import RETENTION_DAYS
@@ -63,8 +64,7 @@ class OrderSource:
 
     def rows(self, as_of: int | None = None) -> DataFrame:
         """The live orders now, or at version `as_of`."""
-        history = self.feed.condensed() if as_of is None else self.feed.condensed_up_to(as_of)
-        return live_rows(history).select(*ORDER.names)
+        return self.feed.live_rows(as_of=as_of)
 
     def changes(self, first_version: int, last_version: int | None = None) -> DataFrame:
         """The change events from `first_version` on, both ends included."""
@@ -85,6 +85,14 @@ class OrderSource:
         """Delete the live orders among `order_ids`."""
         return self._commit(lambda history: mutations.delete_events(history, order_ids), label)
 
+    def delete_where(self, condition: Column | str, label: str | None = None) -> DataFrame:
+        """Delete the live orders that meet `condition`. A condition on `order_id` is pushed down to the scan."""
+        return self._commit(lambda history: mutations.as_events(live_rows(history).where(condition), DELETE), label)
+
+    def undelete(self, commits: DataFrame, label: str | None = None) -> DataFrame:
+        """Bring back the orders that one of `commits`, given by `commit_version`, removed and that are still gone."""
+        return self._commit(lambda history: mutations.undelete_events(history, commits), label)
+
     def update(self, orders: DataFrame, label: str | None = None) -> DataFrame:
         """Replace the values of live orders by `orders`, one row per order, and skip those that are not live."""
         return self._commit(lambda history: mutations.update_events(history, orders), label)

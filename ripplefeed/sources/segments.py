@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ripplefeed.folder import Folder
 from ripplefeed.functions.events import up_to
 from ripplefeed.operators.combine import no_rows, same_values, union_all
 from ripplefeed.operators.key_set import KeySet
-from ripplefeed.schemas import COMMIT_TIME, VERSION
-from ripplefeed.sources.folder import Folder
+from ripplefeed.schemas import COMMIT_TIME, EVENT_KEY, VERSION
 from ripplefeed.sources.tables import stream_files
 
 ADOPTED = "adopted"
@@ -56,6 +56,11 @@ class SegmentLog:
     def find(self, label: str) -> Segment | None:
         return next((segment for segment in self.segments() if segment.label == label), None)
 
+    def missing_from(self, follower: "SegmentLog") -> list[Segment]:
+        """The segments with rows that a log which takes over this one's labels does not have yet."""
+        done = {segment.label for segment in follower.segments()}
+        return [segment for segment in self.segments() if segment.rows and segment.label not in done]
+
     def next_number(self) -> int:
         return len(self.segments())
 
@@ -83,7 +88,7 @@ class SegmentLog:
             return existing
         arrived = events.select(*self.schema.names).distinct()
         stored = self.overlap(events, ["order_id", VERSION])
-        return self.append(arrived.join(stored, same_values(arrived, stored, self.schema.names), "left_anti"), label)
+        return self.append(arrived.join(stored, same_values(arrived, stored, EVENT_KEY), "left_anti"), label)
 
     def adopt(self, path: str) -> Segment:
         """Start the log as a working copy of an existing table, whose files are read in place and never changed."""

@@ -2,27 +2,20 @@
 
 from dataclasses import dataclass
 from datetime import datetime
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ripplefeed.operators.combine import tagged_union
+from ripplefeed.folder import Folder
+from ripplefeed.operators.combine import highest, tagged_union
 from ripplefeed.schemas import INPUT_TABLES, VERSION
-from ripplefeed.sources.folder import Folder
 
 CONSUMER_NAMES = ("a", "b")
 RETENTION_DAYS = 30
 MAX_BATCH_BYTES = 2**40
 
 
-def highest(rows: DataFrame, column: str) -> Any:
-    """The greatest value in a column of a control table, or None. Unlike `max`, this takes no shuffle."""
-    top = rows.select(column).orderBy(F.desc(column)).first()
-    return top[0] if top else None
-
-
 def stream_files(spark: SparkSession, pattern: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """The Parquet files that match a glob pattern, as a stream.
 
@@ -46,9 +39,9 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name))
 
-    def stream(self, name: str) -> DataFrame:
+    def stream(self, name: str, max_files: int | None = None) -> DataFrame:
         # Spark streams a single file only if it is named by a pattern.
-        return stream_files(self.spark, Folder(self.spark, self.path(name)).pattern, INPUT_TABLES[name])
+        return stream_files(self.spark, Folder(self.spark, self.path(name)).pattern, INPUT_TABLES[name], max_files)
 
     def feed(self) -> DataFrame:
         return self.read("order_feed")
@@ -72,6 +65,10 @@ class Tables:
         """The highest version in the commit history, which also lists commits without events."""
         return highest(self.read("source_commits"), "commit_version")
 
+    def last_commit_time(self) -> datetime | None:
+        """The latest time in the commit history. Reports take it for the present."""
+        return highest(self.read("source_commits"), "committed_at")
+
     def commit_time(self, version: int | None) -> datetime | None:
         """When `version` was committed; None if the commit history lacks it."""
         return highest(self.read("source_commits").where(F.col("commit_version") == version), "committed_at")

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ripplefeed.folder import Folder
 from ripplefeed.functions.events import CHANGE_TYPES, DELETE, INSERT, POSTIMAGE, has_type
 from ripplefeed.functions.money import total
 from ripplefeed.operators.combine import union_all
 from ripplefeed.operators.key_set import KeySet
 from ripplefeed.schemas import BIGINT, COMMIT_TIME, DATE, MONEY, MONEY_TOTAL, ORDER, SEQUENCING, TEXT, schema_of
-from ripplefeed.sources.folder import Folder
 from ripplefeed.sources.keyed_table import REMOVED, KeyedTable
 from ripplefeed.sources.segments import SegmentLog
 from ripplefeed.streaming.runner import drain

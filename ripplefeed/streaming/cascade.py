@@ -1,14 +1,17 @@
 """A joined table that follows deletes and restores in two parent tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
+from ripplefeed.folder import Folder
 from ripplefeed.operators.key_set import KeySet
 from ripplefeed.schemas import BIGINT, INT, SEQUENCING, TEXT, schema_of
 from ripplefeed.session import side_by_side
-from ripplefeed.sources.folder import Folder
 from ripplefeed.sources.keyed_table import REMOVED, KeyedTable
-from ripplefeed.sources.workspace import materialize
+from ripplefeed.sources.segments import SegmentLog
 from ripplefeed.streaming.runner import drain
 from ripplefeed.streaming.tracker import RowTracker
 
@@ -25,35 +28,43 @@ class CascadingJoin:
     """
 
     SCHEMA = schema_of(order_id=BIGINT, line_number=INT, customer_id=BIGINT, customer=TEXT, item_rows=BIGINT)
+    _AFFECTED = schema_of(order_id=BIGINT, customer_id=BIGINT, customer=TEXT, live=BooleanType())
 
     def __init__(self, folder: Folder, items: DataFrame):
         self.folder = folder
+        self.items = items
         self.table = KeyedTable(folder / "joined", self.SCHEMA, ["order_id"])
-        self._lines = items.groupBy("order_id", "line_number").agg(F.count("*").alias("item_rows"))
         self._customers = RowTracker(folder / "customers", schema_of(customer_id=BIGINT, customer=TEXT))
         self._orders = RowTracker(folder / "orders", schema_of(order_id=BIGINT, customer_id=BIGINT))
+        self._affected = SegmentLog(folder / "affected", self._AFFECTED)
 
     def run(self, changes: DataFrame) -> None:
+        """Apply what a stream of `PARENT_CHANGE` rows has available, resuming from the checkpoint."""
         drain(changes, self.folder, self.apply)
 
     def apply(self, changes: DataFrame, label: str) -> None:
-        """Join afresh the orders that changed or whose customer did, and replace all rows of each."""
+        """Replace all rows of the orders that changed or whose customer did. A batch of deletes reads no items."""
         if self.table.has(label):
             return
-        affected = materialize(self._affected_orders(changes, label))
-        size, live = affected.count(), F.lit(True)
-        customers = self._customers.rows(KeySet(affected, ["customer_id"], size).narrow).withColumn("live", live)
-        lines = KeySet(affected, ["order_id"], size).narrow(self._lines).withColumn("live", live)
+        segment = self._affected.find(label) or self._affected.append(self._affected_orders(changes, label), label)
+        affected = self._affected.read([segment])
+        items = KeySet.measured(affected.where("live")).narrow(self.items)
+        lines = items.groupBy("order_id", "line_number").agg(F.count("*").alias("item_rows"), F.lit(True).alias("live"))
         # An order that lacks a live parent matches no line, and is left with the one row that removes it.
-        joined = affected.join(customers, "customer_id", "left").join(lines, ["order_id", "live"], "left")
+        joined = affected.join(lines, ["order_id", "live"], "left")
         self.table.merge(joined.withColumn(REMOVED, F.col("item_rows").isNull()), label)
 
     def _affected_orders(self, changes: DataFrame, label: str) -> DataFrame:
-        """Track both parents, and list each affected order with its `customer_id`, null if the order is gone."""
+        """Track both parents, and list each affected order with its customer; `live` is true if both exist."""
         advances = [
-            lambda: self._customers.advance(changes.where(F.col("parent") == "customer"), label),
-            lambda: self._orders.advance(changes.where(F.col("parent") == "order"), label),
+            partial(self._customers.advance, changes.where(F.col("parent") == "customer"), label),
+            partial(self._orders.advance, changes.where(F.col("parent") == "order"), label),
         ]
         customers, orders = side_by_side(changes.sparkSession, advances)
-        through_customer = self._orders.rows(KeySet(customers.rows, ["customer_id"], customers.size).filter)
-        return orders.rows.select("order_id", "after.customer_id").unionByName(through_customer).distinct()
+        affected = orders.rows.select("order_id", "after.customer_id")
+        owner_ids = affected.select("customer_id").union(customers.rows.select("customer_id"))
+        if customers.size and self._affected.row_count():
+            through_customer = self._orders.rows(KeySet(customers.rows, ["customer_id"], customers.size).filter)
+            affected = affected.unionByName(through_customer).distinct()
+        owners = self._customers.rows(KeySet(owner_ids, ["customer_id"], orders.size + customers.size).narrow)
+        return affected.join(owners.withColumn("live", F.lit(True)), "customer_id", "left")

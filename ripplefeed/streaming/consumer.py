@@ -10,25 +10,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ripplefeed.folder import Folder
 from ripplefeed.functions.events import INSERT, above, up_to
 from ripplefeed.functions.times import utc_now
 from ripplefeed.operators.backlog import Backlog
-from ripplefeed.operators.combine import any_of
-from ripplefeed.operators.fold import live_rows
+from ripplefeed.operators.combine import any_of, union_all
+from ripplefeed.operators.fold import latest_events
+from ripplefeed.operators.key_set import KeySet
 from ripplefeed.operators.mutations import as_events, difference_events, stamped
-from ripplefeed.operators.repair import find_fixes, fix_schema
+from ripplefeed.operators.repair import find_fixes, fix_schema, missing_events
+from ripplefeed.operators.timeline import Timeline
 from ripplefeed.operators.views import View
 from ripplefeed.schemas import BIGINT, INT, SEQUENCING, TEXT, UTC_TIME, schema_of
 from ripplefeed.sources.change_log import ChangeLog
-from ripplefeed.sources.folder import Folder
 from ripplefeed.sources.journal import Journal
-from ripplefeed.sources.keyed_table import REMOVED
+from ripplefeed.sources.keyed_table import LAYER, REMOVED
 from ripplefeed.sources.lease import Lease
-from ripplefeed.sources.segments import Segment, SegmentLog
+from ripplefeed.sources.segments import ADOPTED, Segment, SegmentLog
 from ripplefeed.streaming.runner import drain, start_batches
 from ripplefeed.streaming.target import Target
 
 SNAPSHOT = "snapshot"
+BACKFILL = "backfill"
 
 RUN_LOG = schema_of(
     consumer=TEXT,
@@ -82,6 +85,7 @@ class Consumer:
         self.lease = Lease(folder / "lease", f"consumer {name}")
 
     def is_new(self) -> bool:
+        """Whether the consumer has never recorded anything, not even an empty snapshot."""
         return not self.ledger.segments()
 
     def position(self) -> int | None:
@@ -91,10 +95,10 @@ class Consumer:
 
     def start_version(self) -> int | None:
         """The version of the snapshot or stored ledger that the consumer began with; None if it began with neither."""
-        first = self.ledger.segments()[:1]
-        if first and first[0].adopted_path:
-            return first[0].last_version
-        return first[0].notes["loaded"][1] if first and first[0].label == SNAPSHOT else None
+        if adopted := self.ledger.find(ADOPTED):
+            return adopted.last_version
+        snapshot = self.ledger.find(SNAPSHOT)
+        return snapshot.notes["up_to"] if snapshot else None
 
     def take_over(self, ledger_path: str, target_path: str | None = None) -> None:
         """Continue from a stored ledger and target, which stay untouched. Without a target, one is rebuilt."""
@@ -110,7 +114,7 @@ class Consumer:
         with self._logged_run() as report:
             if self.is_new():
                 inserts = stamped(as_events(orders, INSERT), version, committed_at)
-                self.ledger.append(inserts, SNAPSHOT, loaded=[None, version])
+                self.ledger.append(inserts, SNAPSHOT, above=None, up_to=version)
                 self.update_target()
         return report
 
@@ -149,14 +153,22 @@ class Consumer:
         recorded, deletes included, so this is no full refresh.
         """
         with self._logged_run() as report:
-            events = difference_events(live_rows(self.ledger.condensed()), orders)
+            events = difference_events(self.ledger.live_rows(), orders)
             self._load(stamped(events, version, committed_at), report.from_version, version)
         return report
 
+    def runs_with_target_sizes(self) -> DataFrame:
+        """The run log with the `target_rows` after each run, found in one pass and not by a count per run."""
+        table = self.target.table
+        runs = self.run_log.read().withColumn(LAYER, F.col("target_segments") - 1)
+        merges = union_all([table.growth(), runs.select(LAYER)]).groupBy(LAYER).agg(F.sum("growth").alias("growth"))
+        by_merge = Timeline.spanning(table.log.next_number(), keys=(), position=LAYER)
+        sizes = by_merge.running_total(merges, F.col("growth"), "target_rows")
+        return runs.join(sizes, LAYER).select(*RUN_LOG.names, "target_rows")
+
     def unapplied_segments(self) -> list[Segment]:
         """The ledger segments that the target does not have yet."""
-        applied = {segment.label for segment in self.target.table.log.segments()}
-        return [segment for segment in self.ledger.segments() if segment.rows and segment.label not in applied]
+        return self.ledger.missing_from(self.target.table.log)
 
     def update_target(self) -> None:
         """Bring the target up to the ledger."""
@@ -164,39 +176,63 @@ class Consumer:
             events = self.ledger.read([segment])
             if segment.label == SNAPSHOT:
                 self.target.write(events, segment.label)
+            elif segment.label.startswith(BACKFILL):
+                # An adopted target has no versions to rank old events against, so their orders are folded afresh.
+                orders = KeySet(events, ["order_id"], segment.rows)
+                self.target.write(orders.look_up(self.ledger.condensed(), latest_events), segment.label)
             else:
                 self.target.apply(events, segment.label, segment.first_version)
 
+    def lost_events(self, feed: DataFrame) -> DataFrame:
+        """The events of `feed` that lie between the ledger's snapshot and the position but are not in the ledger."""
+        passed = above(self._snapshot_version()) & up_to(self.position())
+        return missing_events(feed.where(passed), self.ledger.read().where(passed))
+
+    def wrong_keys(self, feed: DataFrame) -> DataFrame:
+        """The keys for which the target differs from `feed` at the consumer's position, each with its fix."""
+        return find_fixes(feed.where(up_to(self.position())), self.target.rows(), self.target.view)
+
+    def backfill(self, feed: DataFrame) -> DataFrame:
+        """Append the `lost_events` to the ledger, correct their orders in the target, and return them."""
+        with self._logged_run():
+            added = self.ledger.append(self.lost_events(feed), f"{BACKFILL}-{self.ledger.next_number()}")
+            self.update_target()
+        return self.ledger.read([added])
+
     def repair(self, feed: DataFrame) -> DataFrame:
-        """Make the target agree with `feed` at the consumer's position, and return the fixes. The ledger stays."""
-        view, table = self.target.view, self.target.table
-        repairs = SegmentLog(self.folder / "repairs", fix_schema(view))
+        """Fix the `wrong_keys` of the target and return the fixes. The ledger and the position stay as they are."""
+        repairs = SegmentLog(self.folder / "repairs", fix_schema(self.target.view))
         with self.lease.held():
             self.update_target()
-            label = f"repair-{repairs.next_number()}"
-            found = repairs.append(find_fixes(feed.where(up_to(self.position())), self.target.rows(), view), label)
+            found = repairs.append(self.wrong_keys(feed), f"repair-{repairs.next_number()}")
             fixes = repairs.read([found])
             if found.rows:
-                table.merge(fixes.withColumn(REMOVED, F.col("fix") == "delete"), label)
+                self.target.table.merge(fixes.withColumn(REMOVED, F.col("fix") == "delete"), found.label)
         return fixes.drop(*SEQUENCING.names)
 
+    def _snapshot_version(self) -> int | None:
+        """The version of the inserts that the ledger begins with. In a stored ledger that is the lowest one."""
+        adopted = self.ledger.find(ADOPTED)
+        return adopted.first_version if adopted else self.start_version()
+
     def _ingest(self, batch: DataFrame, label: str) -> None:
         self.ledger.append(batch, label)
         self.update_target()
 
     def _load(self, events: DataFrame, start: int | None, stop: int) -> None:
-        self.ledger.append(events.where(above(start) & up_to(stop)), f"through-{stop}", loaded=[start, stop])
+        self.ledger.append(events.where(above(start) & up_to(stop)), f"through-{stop}", above=start, up_to=stop)
         self.update_target()
 
     def _loaded_ranges(self) -> list[tuple[int | None, int | None]]:
         """The versions that reached the ledger by other ways than the stream, as (above, up to) pairs."""
         ranges: list[tuple[int | None, int | None]] = []
         for segment in self.ledger.segments():
-            if loaded := (None, segment.last_version) if segment.adopted_path else segment.notes.get("loaded"):
-                start, stop = loaded
-                if ranges and ranges[-1][1] == start:
-                    start, _ = ranges.pop()
-                ranges.append((start, stop))
+            if segment.adopted_path:
+                ranges.append((None, segment.last_version))
+            elif "up_to" in segment.notes:
+                start, stop = segment.notes["above"], segment.notes["up_to"]
+                continues_last = ranges and ranges[-1][1] == start
+                ranges.append((ranges.pop()[0] if continues_last else start, stop))
         return ranges
 
     def _not_loaded(self, changes: DataFrame) -> DataFrame:

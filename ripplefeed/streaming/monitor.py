@@ -1,15 +1,15 @@
 """Watching consumers that keep running while commits arrive."""
 
 import time
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql.streaming import StreamingQuery
 
+from ripplefeed.folder import Folder
 from ripplefeed.functions.times import utc_now
 from ripplefeed.schemas import BIGINT, INT, TEXT, UTC_TIME, schema_of
 from ripplefeed.sources.change_log import ChangeLog
-from ripplefeed.sources.folder import Folder
 from ripplefeed.sources.journal import Journal
 from ripplefeed.streaming.consumer import Consumer
 
@@ -55,24 +55,19 @@ class LiveMonitor:
         finally:
             self.sample()
 
-    def watch(self, until: Callable[[], bool] = lambda: True) -> None:
-        """Sample at every interval until `until` holds and no consumer is still catching up."""
-        while True:
-            may_stop = until()
-            if CATCHING_UP not in self.sample() and may_stop:
-                return
+    def watch(self) -> None:
+        """Sample at every interval until no consumer is still catching up."""
+        while any(row["run_state"] == CATCHING_UP for row in self.sample()):
             time.sleep(self.interval_seconds)
 
-    def sample(self) -> list[str]:
-        """Publish one sample and return the consumers' run states."""
+    def sample(self) -> list[dict[str, object]]:
+        """Publish one sample and return its rows."""
         previous = self.series.last()
         shared = {"sample_number": previous["sample_number"] + 1 if previous else 1, "observed_at": utc_now()}
-        states = []
-        for consumer in self.consumers:
-            row = self._observe(consumer)
-            self.series.append({**shared, **row})
-            states.append(row["run_state"])
-        return states
+        rows = [{**shared, **self._observe(consumer)} for consumer in self.consumers]
+        for row in rows:
+            self.series.append(row)
+        return rows
 
     def _observe(self, consumer: Consumer) -> dict[str, object]:
         # Read again if a batch landed in between, so that the position and the ledger size belong together.

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ripplefeed.folder import Folder
 from ripplefeed.functions.events import CHANGE_TYPES, INSERT, POSTIMAGE, has_type
 from ripplefeed.functions.money import with_tax
 from ripplefeed.operators.combine import union_all
 from ripplefeed.schemas import BIGINT, CHANGE_EVENT, CHANGE_TYPE, TEXT, VERSION, schema_of
 from ripplefeed.session import side_by_side
 from ripplefeed.sources.change_log import ChangeLog
-from ripplefeed.sources.folder import Folder
 from ripplefeed.sources.segments import SegmentLog
 from ripplefeed.streaming.runner import drain
 

@@ -1,69 +1,83 @@
 """Taking in typed requests: checking them, keeping a record of them, and carrying out deletes."""
 
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ripplefeed.folder import Folder
 from ripplefeed.functions.key_lists import OK
 from ripplefeed.operators.combine import union_all
 from ripplefeed.operators.key_requests import DELETE_REQUEST, check_requests, named_orders, of_kind
+from ripplefeed.operators.key_set import KeySet
 from ripplefeed.schemas import BIGINT, KEY_REQUEST, TEXT, UTC_TIME, VERSION, schema_of
 from ripplefeed.session import side_by_side
-from ripplefeed.sources.folder import Folder
 from ripplefeed.sources.order_source import OrderSource
 from ripplefeed.sources.segments import SegmentLog
 from ripplefeed.streaming.runner import drain
 
 
-class RequestDesk:
-    """Keeps the keys of `accepted` requests, and `rejected` requests with their raw list and the reason."""
+class RequestRegister:
+    """Keeps the keys of `accepted` requests, and `rejected` requests with their raw list and the reason.
+
+    A request is recorded once, however often and however much later it is retried.
+    """
 
     def __init__(self, folder: Folder):
-        self.folder = folder
         keys = schema_of(request_id=BIGINT, requested_at=UTC_TIME, order_id=BIGINT)
-        self._accepted = SegmentLog(folder / "accepted", keys)
-        self._rejected = SegmentLog(folder / "rejected", schema_of(*KEY_REQUEST, verdict=TEXT))
+        self.accepted = SegmentLog(folder / "accepted", keys)
+        self.rejected = SegmentLog(folder / "rejected", schema_of(*KEY_REQUEST, verdict=TEXT))
 
-    def register(self, requests: DataFrame, label: str | None = None) -> DataFrame:
-        """Check and record a batch of requests, once per label, and return its accepted keys."""
-        label = label or _fresh_label()
+    def record(self, requests: DataFrame, label: str | None = None) -> None:
+        """Check a batch of requests, and add those that are new to the two tables."""
+        label = label or f"requests-{uuid4().hex}"
         checked = check_requests(requests.distinct())
+
+        def add_new(log: SegmentLog, rows: DataFrame) -> None:
+            if log.row_count():
+                known = KeySet.measured(requests, ["request_id"]).narrow(log.read())
+                rows = rows.join(known, "request_id", "left_anti")
+            log.append(rows, label)
+
         writes = [
-            lambda: self._accepted.append(named_orders(checked), label),
-            lambda: self._rejected.append(checked.where(F.col("verdict") != OK), label),
+            partial(add_new, self.accepted, named_orders(checked)),
+            partial(add_new, self.rejected, checked.where(F.col("verdict") != OK)),
         ]
-        accepted, _ = side_by_side(requests.sparkSession, writes)
-        return self._accepted.read([accepted])
+        side_by_side(requests.sparkSession, writes)
 
-    def delete(self, requests: DataFrame, source: OrderSource, label: str | None = None) -> DataFrame:
-        """Register a batch's delete requests, then delete their orders in one commit, and return its events."""
-        label = label or _fresh_label()
-        return source.delete(self.register(of_kind(requests, DELETE_REQUEST), label), label)
 
-    def run(self, requests: DataFrame, source: OrderSource) -> None:
-        """Carry out the delete requests that a stream has available, one commit per batch."""
-        drain(requests, self.folder, lambda batch, label: self.delete(batch, source, label))
+class RequestDesk:
+    """Carries out each valid delete request once, so a late retry cannot remove an order that was restored since."""
 
-    def accepted(self) -> DataFrame:
-        """One row per accepted request and order, even if the request was retried in another batch."""
-        return self._accepted.read().distinct()
+    def __init__(self, folder: Folder, source: OrderSource):
+        self.folder = folder
+        self.source = source
+        self.register = RequestRegister(folder)
 
-    def requested_orders(self) -> DataFrame:
-        """The `order_id` of every accepted key, as often as it was recorded."""
-        return self._accepted.read().select("order_id")
+    def run(self, requests: DataFrame) -> None:
+        """Carry out the delete requests that a stream has available, one commit per batch."""
+        drain(requests, self.folder, self.delete)
 
-    def rejected(self) -> DataFrame:
-        """One row per rejected request."""
-        return self._rejected.read().distinct()
+    def delete(self, requests: DataFrame, label: str | None = None) -> DataFrame:
+        """Record a batch's delete requests, then delete their orders in one commit, and return the new events.
 
-    def outcomes(self, source: OrderSource) -> DataFrame:
+        A batch that an interrupted call recorded but did not commit is carried out first.
+        """
+        self.register.record(of_kind(requests, DELETE_REQUEST), label)
+        accepted = self.register.accepted
+        waiting = accepted.missing_from(self.source.feed)
+        for batch in waiting:
+            self.source.delete(accepted.read([batch]), batch.label)
+        return self._events_of({batch.label for batch in waiting})
+
+    def outcomes(self) -> DataFrame:
         """What became of each order that an accepted request named, by the commits that this desk made."""
-        labels = {segment.label for segment in self._accepted.segments()}
-        deletes = source.feed.read([segment for segment in source.feed.segments() if segment.label in labels])
+        accepted = self.register.accepted
+        deletes = self._events_of({batch.label for batch in accepted.segments()})
         delete_events = F.count(VERSION)
         return (
-            union_all([self.accepted(), deletes.select("order_id", VERSION)])
+            union_all([accepted.read(), deletes.select("order_id", VERSION)])
             .groupBy("order_id")
             .agg(
                 F.when(delete_events > 0, "deleted").otherwise("not_found").alias("outcome"),
@@ -73,6 +87,6 @@ class RequestDesk:
             )
         )
 
-
-def _fresh_label() -> str:
-    return f"requests-{uuid4().hex}"
+    def _events_of(self, labels: set[str]) -> DataFrame:
+        feed = self.source.feed
+        return feed.read([commit for commit in feed.segments() if commit.label in labels])

@@ -5,9 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ripplefeed.sources.folder import Folder
+from ripplefeed.folder import Folder
 
-BatchHandler = Callable[[DataFrame, str], None]
+BatchHandler = Callable[[DataFrame, str], object]
 
 
 def start_batches(

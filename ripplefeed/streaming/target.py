@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ripplefeed.folder import Folder
 from ripplefeed.functions.events import is_delete, is_effective, ranked
 from ripplefeed.operators.fold import latest_events
 from ripplefeed.operators.views import View
 from ripplefeed.schemas import SEQUENCING, VERSION, schema_of
-from ripplefeed.sources.folder import Folder
 from ripplefeed.sources.keyed_table import REMOVED, KeyedTable
 from ripplefeed.streaming.runner import drain
 
@@ -26,19 +26,20 @@ class Target:
 
     def run(self, changes: DataFrame) -> None:
         """Apply what a stream of change events has available, resuming from the target's own checkpoint."""
-        needed = changes.where(is_effective()).select("order_id", *self.view.inputs, *SEQUENCING.names)
+        needed = changes.where(is_effective()).select(self.view.source_key, *self.view.inputs, *SEQUENCING.names)
         drain(needed, self.folder, self.apply)
 
     def apply(self, events: DataFrame, label: str, first_version: int | None = None) -> None:
         """Merge a batch of events. Giving its lowest version spares a batch in order the search for late events."""
         if self.table.has(label):
             return
-        winners = latest_events(events, self.view.inputs)
+        key = self.view.source_key
+        winners = latest_events(events, self.view.inputs, key)
         stored_version = self.table.log.last_version()
         if stored_version is not None and (first_version is None or first_version <= stored_version):
-            stored = self.table.log.overlap(events, ["order_id"], self.table.layers())
-            stored = stored.select(F.col("order_id").alias("stored_id"), ranked().alias("stored_rank"))
-            outranked = (F.col("stored_id") == F.col("order_id")) & (F.col("stored_rank") >= ranked())
+            stored = self.table.log.overlap(events, [key], self.table.layers())
+            stored = stored.select(F.col(key).alias("stored_id"), ranked().alias("stored_rank"))
+            outranked = (F.col("stored_id") == F.col(key)) & (F.col("stored_rank") >= ranked())
             winners = winners.join(stored, outranked, "left_anti")
         self.write(winners, label)
 

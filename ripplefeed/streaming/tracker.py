@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ripplefeed.folder import Folder
 from ripplefeed.functions.events import is_delete, is_effective, keeps_row, ranked
 from ripplefeed.operators.fold import latest_events
-from ripplefeed.operators.key_set import KeySet
+from ripplefeed.operators.key_set import KeySet, RowFilter
 from ripplefeed.schemas import SEQUENCING, schema_of
-from ripplefeed.sources.folder import Folder
-from ripplefeed.sources.keyed_table import REMOVED, KeyedTable, RowFilter
+from ripplefeed.sources.keyed_table import REMOVED, KeyedTable
 
 
 @dataclass(frozen=True)

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ripplefeed.folder import Folder
 from ripplefeed.functions.events import POSTIMAGE, PREIMAGE, has_type
 from ripplefeed.operators.combine import one_row_each
 from ripplefeed.schemas import BIGINT, COMMIT_TIME, ORDER, ORDER_VALUES, TEXT, VERSION, schema_of
-from ripplefeed.sources.folder import Folder
 from ripplefeed.sources.segments import SegmentLog
 from ripplefeed.streaming.runner import drain
 

@@ -5,7 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ripplefeed.sources.folder import Folder
+from ripplefeed.folder import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -26,11 +26,11 @@ def work_folder(spark: SparkSession, path: str | None = None) -> Folder:
     return Folder(spark, path) if path else shared_folder(spark) / f"ripplefeed-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a table in the shared folder, for a result that several steps read.
+def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
+    """Compute `rows` once into a table, by default a new one in the shared folder, for several steps to read.
 
     The table survives the loss of executors, and Spark plans later joins by its real size.
     """
-    path = work_folder(rows.sparkSession).path
+    path = (folder or work_folder(rows.sparkSession)).path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

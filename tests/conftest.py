@@ -3,23 +3,25 @@ from pathlib import Path
 
 import pytest
 
+from ripplefeed.folder import Folder
 from ripplefeed.schemas import INPUT_TABLES
 from ripplefeed.session import build_session
-from ripplefeed.sources.folder import Folder
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # A zone with daylight saving time shows up any result that depends on the session's zone.
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Australia/Sydney",
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.driver.memory": "6g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a failed task is tried again.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -38,8 +38,23 @@ def test_walk_through_one_delete(command):
     assert [row["events_read"] for row in command("runs", "--last", "4")] == [1, 1, 0, 0]
     assert [row["target_rows"] for row in command("watch", "--seconds", "0", "--interval", "0.2")[-2:]] == [1000, 2000]
     assert "1 to 1000" in command("delete", "1001")
+    assert command("sql", "SELECT count(*) AS events FROM ledger_b WHERE order_id = 42") == [{"events": 3}]
+    assert "more than 500 rows" in command("sql", "SELECT * FROM live_orders")
+    assert [row["findings"] for row in command("audit")] == [0, 0, 0, 0]
 
 
 def test_commands_need_an_installation(command):
     assert "run init first" in command("delete", "42")
     assert "50 to 100000" in command("init", "--rows", "3")
+
+
+def test_plan_prints_or_writes_its_result_and_never_overwrites(command, spark, odd_dir, tmp_path):
+    listed = {row["plan"]: row["keeps_state"] for row in command("plans")}
+    assert (listed["compact_ledger"], listed["catch_up_summary"]) == (True, False)
+    assert [row["consumer"] for row in command("plan", "catch_up_summary", "--data", odd_dir)] == ["a", "b"]
+
+    folders = ["--data", odd_dir, "--work", str(tmp_path / "work"), "--output", str(tmp_path / "result")]
+    assert "keeps no state" in command("plan", "catch_up_summary", *folders)
+    assert command("plan", "compact_ledger", *folders) == []
+    assert spark.read.parquet(str(tmp_path / "result")).count() > 0
+    assert "exists already" in command("plan", "compact_ledger", *folders)

@@ -1,19 +1,33 @@
+from decimal import Decimal
 from itertools import islice
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ripplefeed.drills import CheckFailed, DeleteCheck
+from ripplefeed.delete_check import CheckFailed, DeleteCheck
 from ripplefeed.installation import Installation
 from ripplefeed.operators.backlog import Backlog
 from ripplefeed.operators.views import ORDER_COPY
 from ripplefeed.plans import checks, consumers, consumers_sql
+from ripplefeed.plans.working_copies import stored_consumer
 from ripplefeed.schemas import ORDER, VERSION
 from ripplefeed.sources.change_log import ChangeLog
 from ripplefeed.sources.lease import BusyError
+from ripplefeed.sources.tables import Tables
 from ripplefeed.streaming.consumer import Consumer
-from tests.odd_tables import BASELINE_VERSION, odd_tables
-from tests.support import assert_matches_sql, bag, column, commit_time, event, frame, live_orders, order
+from ripplefeed.streaming.monitor import LiveMonitor
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    column,
+    commit_time,
+    event,
+    frame,
+    live_orders,
+    made_up_fault,
+    order,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -39,10 +53,6 @@ def installation(folder, master):
     return running
 
 
-def made_up_fault(*args, **kwargs):
-    raise OSError("made-up fault")
-
-
 def test_snapshot_is_taken_once_and_hands_over_to_the_stream(spark, feed, consumer):
     feed.append(frame(spark, [event(1, "insert", 1), event(2, "insert", 2), event(1, "delete", 3)]), "history")
     assert consumer.start_from_snapshot(frame(spark, [order(1), order(2)], ORDER), 2, commit_time(2)).events_read == 2
@@ -75,16 +85,10 @@ def test_run_that_fails_anywhere_is_completed_by_the_next(spark, feed, consumer,
     assert bag(restarted.run_log.read().select("run_number", "outcome")) == bag([(1, "failed"), (2, "success")])
 
 
-def test_crash_drill_really_fails_between_batches(spark, odd_dir, folder):
-    consumers.restart_consumer_after_crash(spark, odd_dir, folder.path)
-    consumer = Installation(folder).consumers["a"]
-    assert column(consumer.run_log.read(), "outcome") == ["failed", "success"]
-    assert len(consumer.ledger.segments()) == 3
-
-
 def test_bounded_runs_continue_after_a_stop_and_the_stream_skips_what_they_read(spark, feed, consumer):
     early = [event(1, "insert", 2)]
-    backlog_events = [event(n, "insert", version) for version, size in {3: 1, 4: 1, 6: 3, 7: 1}.items() for n in range(size)]
+    commit_sizes = {3: 1, 4: 1, 6: 3, 7: 1}
+    backlog_events = [event(n, "insert", version) for version, size in commit_sizes.items() for n in range(size)]
     late = [event(8, "insert", 1), event(1, "delete", 8)]
     feed.append(frame(spark, early), "early")
     consumer.run(feed.stream())
@@ -126,27 +130,43 @@ def test_second_repair_finds_nothing(spark, odd_dir, folder, name, repair):
     assert len(Installation(folder).consumers[name].ledger.segments()) == 1
 
 
-def test_run_log_tells_what_each_run_read(spark, odd_dir):
-    versions = [e.version for e in odd_tables()["order_feed"]]
-    first = [version for version in versions if version <= BASELINE_VERSION]
-    runs = [(1, len(first), max(first)), (2, len(versions) - len(first), max(versions)), (3, 0, max(versions))]
-    log = consumers.publish_run_log(spark, odd_dir).collect()
-    assert bag(row[:5] for row in log) == bag((name, *run, "success") for name in "ab" for run in runs)
-    assert all(row.duration_ms >= 0 for row in log)
-
-
-def test_monitor_sees_the_backlog_come_and_go(spark, odd_dir):
-    events = odd_tables()["order_feed"]
-    series = consumers.monitor_live_consumers(spark, odd_dir).collect()
-    for name, rows_per_order in (("a", 1), ("b", 2)):
-        samples = [row for row in series if row.consumer == name]
-        assert {row.run_state for row in samples} == {"catching_up", "caught_up", "stopped"}
-        assert (samples[-1].run_state, samples[-1].ledger_rows) == ("stopped", len(events))
-        for row in samples:
-            delivered = [e for e in events if e.version <= row.source_version]
-            assert row.ledger_rows + row.pending_events == len(delivered)
-            if row.run_state != "catching_up":
-                assert row.target_rows == rows_per_order * len(live_orders(delivered))
+def test_backfilled_event_corrects_its_order_but_does_not_outrank_a_later_one(spark, tmp_path):
+    recorded = [event(1, "insert", 2), event(2, "insert", 2), event(2, "update_postimage", 4, "20.00")]
+    lost = [event(1, "delete", 3), event(2, "update_postimage", 3, "5.00"), event(3, None, 4)]
+    outside = [event(7, "insert", 2), event(8, "insert", 5)]
+    target = [(*order(1), Decimal("11.00")), (*order(2, "20.00"), Decimal("22.00"))]
+    tables = {"order_feed": recorded + lost * 2 + outside, "ledger_a": recorded, "target_a": target}
+    stored = Tables(spark, write_tables(tmp_path / "input", tables))
+    consumer = stored_consumer("a", stored, str(tmp_path / "work"))
+
+    assert bag(consumer.backfill(stored.feed())) == bag(lost)
+    assert (bag(consumer.target.rows()), consumer.position()) == (bag(target[1:]), 4)
+    assert consumer.lost_events(stored.feed()).isEmpty()
+
+
+def test_audit_finds_damage_but_not_lag(spark, installation):
+    installation.delete("42")
+    installation.consumers["b"].target.apply(frame(spark, [event(1, "delete", 9)]), "stray delete")
+    assert dict(installation.audit().collect()) == {"ledger_a": 0, "target_a": 0, "ledger_b": 0, "target_b": 2}
+
+
+def test_monitor_follows_a_commit_through_a_running_consumer(spark, folder, feed, consumer):
+    monitor = LiveMonitor(folder / "monitor", feed, [consumer], interval_seconds=0.2)
+    with monitor.running():
+        feed.append(frame(spark, [event(1, "insert", 1), event(2, "insert", 1), event(1, "delete", 2)]), "commits")
+        monitor.watch()
+    series = monitor.series.read().orderBy("sample_number").select("run_state", "pending_events", "target_rows")
+    first, *_, caught_up, last = series.collect()
+    assert (first.run_state, caught_up, last) == ("catching_up", ("caught_up", 0, 1), ("stopped", 0, 1))
+
+
+def test_monitor_records_a_consumer_that_dies(spark, folder, feed, consumer, monkeypatch):
+    feed.append(frame(spark, [event(1, "insert", 1)]), "commit")
+    monkeypatch.setattr(consumer.ledger, "append", made_up_fault)
+    monitor = LiveMonitor(folder / "monitor", feed, [consumer], interval_seconds=0.2)
+    with pytest.raises(StreamingQueryException), monitor.running():
+        monitor.watch()
+    assert (monitor.series.last()["run_state"], consumer.run_log.last()["outcome"]) == ("failed", "failed")
 
 
 def test_one_consumers_failure_leaves_the_others_work(installation, monkeypatch):

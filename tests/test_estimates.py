@@ -104,7 +104,8 @@ def test_risk_ranks_held_out_orders(spark, data_root):
         inserts = {e.version: e.committed_at for e in history if e.change_type == "insert"}
         if inserts and (born := min(inserts)) > baseline:
             births[order_id] = born
-            deletes = [e for e in history if e.change_type == "delete" and e.version > born and e.version not in inserts]
+            later = [e for e in history if e.version > born and e.version not in inserts]
+            deletes = [e for e in later if e.change_type == "delete"]
             if inserts[born] + HORIZON <= last_time:
                 labels[order_id] = any(e.committed_at <= inserts[born] + HORIZON for e in deletes)
 

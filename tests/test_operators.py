@@ -14,7 +14,7 @@ from ripplefeed.operators.interval_join import join_intervals
 from ripplefeed.operators.key_set import KeySet, order_id_table
 from ripplefeed.operators.observation import catch_up, sorted_or_fail
 from ripplefeed.operators.timeline import Timeline
-from ripplefeed.plans import checks, history, reports, source, streams
+from ripplefeed.plans import checks, history, reports, runs, source, streams
 from ripplefeed.session import side_by_side
 from ripplefeed.sources.tables import Tables
 from tests.expected import EXPECTED
@@ -84,6 +84,9 @@ def test_results_are_the_same_beyond_the_size_limits(spark, odd_dir, monkeypatch
         history.orders_at_request_time,
         history.source_size_by_commit,
         reports.record_presence,
+        runs.consumer_run_summary,
+        runs.delete_propagation_delay,
+        runs.deletes_during_active_runs,
         source.delete_orders_by_request,
         source.update_source_orders,
         streams.stream_customer_extremes,
@@ -91,6 +94,15 @@ def test_results_are_the_same_beyond_the_size_limits(spark, odd_dir, monkeypatch
     side_by_side(spark, [lambda p=p: assert_matches_sql(p(spark, odd_dir), EXPECTED[p], odd_dir) for p in plans])
 
 
+@pytest.mark.parametrize(("size", "narrowed"), [(30, range(10, 11)), (3 * 10**6, range(10, 15)), (10**9, [1000])])
+def test_key_set_is_exact_at_any_size(spark, size, narrowed):
+    table = spark.range(1000)
+    keys = KeySet(spark.range(30).selectExpr("int(id % 10 * 7) AS id"), ["id"], size)
+    assert column(keys.filter(table), "id") == list(range(0, 70, 7))
+    assert keys.exclude(table).count() == 990
+    assert keys.narrow(table).count() in narrowed
+
+
 def test_small_key_set_filters_the_scan_before_the_fold(spark, sample_dir):
     keys = KeySet.measured(order_id_table(spark, [42, 45]))
     plan = physical_plan(keys.look_up(Tables(spark, sample_dir).feed(), live_rows))
@@ -103,6 +115,10 @@ def test_version_filter_and_column_choice_reach_the_scan(spark, sample_dir):
     assert "customer" not in physical_plan(reports.state_metrics(spark, sample_dir))
 
 
+def test_typed_focus_reaches_the_scans_of_all_three_tables(spark, sample_dir):
+    assert physical_plan(reports.observe_full_state(spark, sample_dir)).count("In(order_id, [") == 3
+
+
 def test_sample_ids_are_cut_before_the_shuffle(spark, sample_dir):
     assert "row_number(), 10, Partial" in physical_plan(reports.ledger_commit_history(spark, sample_dir))
 

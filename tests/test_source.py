@@ -9,7 +9,7 @@ from ripplefeed.schemas import KEY_REQUEST, ORDER, VERSION
 from ripplefeed.sources.order_source import OrderSource
 from ripplefeed.sources.seed import seed_orders
 from ripplefeed.streaming.request_desk import RequestDesk
-from tests.support import bag, column, commit_time, frame, order
+from tests.support import bag, column, commit_time, frame, made_up_fault, order
 
 
 @pytest.fixture
@@ -87,7 +87,31 @@ def test_labelled_mutation_happens_once(spark, source):
 
 def test_bad_list_deletes_nothing_and_is_reported(spark, folder, source):
     requests = [(1, commit_time(1), "delete", "1,x"), (2, commit_time(1), "delete", "2,2")]
-    desk = RequestDesk(folder / "requests")
-    assert column(desk.delete(frame(spark, requests * 2, KEY_REQUEST), source), "order_id") == [2]
-    assert bag(desk.rejected()) == bag([(*requests[0], "malformed")])
-    assert bag(desk.accepted()) == bag([(2, commit_time(1), 2)])
+    desk = RequestDesk(folder / "requests", source)
+    assert column(desk.delete(frame(spark, requests * 2, KEY_REQUEST)), "order_id") == [2]
+    assert bag(desk.register.rejected.read()) == bag([(*requests[0], "malformed")])
+    assert bag(desk.register.accepted.read()) == bag([(2, commit_time(1), 2)])
+
+
+def test_late_retry_does_not_delete_a_restored_order(spark, folder, source):
+    requests = frame(spark, [(1, commit_time(1), "delete", "2"), (2, commit_time(1), "delete", "")], KEY_REQUEST)
+    desk = RequestDesk(folder / "requests", source)
+    desk.delete(requests)
+    source.insert_missing(frame(spark, [order(2)], ORDER))
+    assert desk.delete(requests).isEmpty()
+    assert (column(source.rows(), "order_id"), desk.register.rejected.row_count()) == ([1, 2], 1)
+
+
+def test_request_that_was_recorded_before_a_crash_is_still_carried_out(spark, folder, source, monkeypatch):
+    requests = frame(spark, [(1, commit_time(1), "delete", "2")], KEY_REQUEST)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up fault"):
+        patch.setattr(source.feed, "append", made_up_fault)
+        RequestDesk(folder / "requests", source).delete(requests)
+    assert column(RequestDesk(folder / "requests", source).delete(requests), "order_id") == [2]
+
+
+def test_delete_by_condition_sees_current_values_and_can_be_undone(spark, source):
+    source.update(frame(spark, [order(1, "99.00")], ORDER))
+    assert described(source.delete_where("amount < 50")) == bag([(2, "delete", 3, "10.00")])
+    source.delete_where("order_id = 1")
+    assert described(source.undelete(frame(spark, [(4,)], "commit_version long"))) == bag([(1, "insert", 5, "99.00")])

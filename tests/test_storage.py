@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from ripplefeed.operators.fold import live_order_ids
@@ -13,8 +14,8 @@ from ripplefeed.sources.journal import Journal
 from ripplefeed.sources.keyed_table import KeyedTable
 from ripplefeed.sources.lease import BusyError, Lease
 from ripplefeed.sources.segments import SegmentLog
-from ripplefeed.sources.workspace import shared_folder
-from tests.support import bag, column, event, frame, write_tables
+from ripplefeed.workspace import shared_folder
+from tests.support import bag, column, event, frame, live_orders, write_tables
 
 PAIRS = schema_of(key=TEXT, value=BIGINT)
 
@@ -40,6 +41,17 @@ def test_failed_append_leaves_no_trace(spark, folder):
     assert log.append(spark.range(4), "batch").rows == 4
 
 
+def test_task_that_dies_halfway_doubles_neither_rows_nor_counts(spark, folder):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    log = SegmentLog(folder, schema_of(id=BIGINT))
+    assert log.append(spark.range(30_000, numPartitions=2).mapInArrow(die_once, "id long"), "batch").rows == 30_000
+    assert log.read().count() == 30_000
+
+
 def test_a_read_keeps_its_rows_after_later_appends(spark, folder):
     log = SegmentLog(folder, schema_of(id=BIGINT))
     log.append(spark.range(1), "first")
@@ -69,11 +81,23 @@ def test_compacted_log_holds_off_late_events_without_losing_them(spark, folder):
     log.compact(4)
     assert log.base_and_tail()[0].inputFiles() == base_files
     assert column(live_order_ids(log.condensed()), "order_id") == [2, 3]
-    assert column(live_order_ids(log.condensed_up_to(2)), "order_id") == [1, 3]
+    assert column(live_order_ids(log.condensed(as_of=2)), "order_id") == [1, 3]
     log.compact(5)
     assert [part.count() for part in log.base_and_tail()] == [3, 0]
 
 
+def test_live_rows_come_from_the_base_and_the_tail(spark, folder):
+    early = [event(n, "insert", 1) for n in (1, 2, 3)] + [event(3, "delete", 3), event(4, "insert", 5)]
+    late = [event(1, "delete", 6), event(3, "update_postimage", 2), event(5, "insert", 2, "5.00")]
+    log = ChangeLog(folder)
+    log.append(frame(spark, early), "early")
+    log.compact(4)
+    log.append(frame(spark, late), "late")
+    for as_of in (2, 5, None):
+        expected = live_orders(e for e in early + late if as_of is None or e.version <= as_of)
+        assert bag(log.live_rows(as_of=as_of)) == bag(expected)
+
+
 def test_merge_replaces_all_rows_of_a_key(spark, folder):
     table = KeyedTable(folder, PAIRS, ["key"])
     table.merge(changes(spark, ("x", 1), ("x", 1), ("y", 2), ("y", 2), (None, 3), ("z", 4)), "first")
@@ -128,7 +152,8 @@ def test_ticket_of_a_dead_run_expires(folder):
 
 def test_cluster_must_name_a_shared_folder():
     def session(**settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=cluster)
 
     assert shared_folder(session(**{"spark.checkpoint.dir": "hdfs:///shared"})).path == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -5,9 +5,11 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from ripplefeed.operators.views import ORDER_COPY, ORDER_LINES, VARIABLE_LINES
+from ripplefeed.operators.views import ORDER_COPY, ORDER_LINES, VARIABLE_LINES, View
 from ripplefeed.plans import consumers, source, streams
+from ripplefeed.schemas import BIGINT, TEXT, schema_of
 from ripplefeed.session import side_by_side
 from ripplefeed.streaming.aggregates import CustomerExtremes, RegionTotals
 from ripplefeed.streaming.cascade import PARENT_CHANGE, CascadingJoin
@@ -134,4 +136,20 @@ def test_no_joined_row_outlives_either_parent(spark, folder):
     for number, (changes, order_ids) in enumerate(steps):
         join.apply(frame(spark, changes, PARENT_CHANGE), f"batch-{number}")
         assert column(join.table.read(), "order_id") == order_ids
-    assert bag(join.table.read()) == bag([(1, 1, 10, "Ada again", 2), (1, None, 10, "Ada again", 1), (2, 1, 20, None, 1)])
+    survivors = [(1, 1, 10, "Ada again", 2), (1, None, 10, "Ada again", 1), (2, 1, 20, None, 1)]
+    assert bag(join.table.read()) == bag(survivors)
+
+
+def test_a_view_can_follow_any_source_with_an_integer_key(spark, folder):
+    def by_tag(articles):
+        return articles.withColumn("tag", F.explode_outer(F.split("tags", " ")))
+
+    target = Target(folder, View(schema_of(article_id=BIGINT, tag=TEXT), ("article_id",), ("tags",), by_tag))
+    batches = [
+        [(1, "red round", "insert", 1), (2, None, "delete", 3)],
+        [(1, "red square", "update_postimage", 2), (2, "blue", "insert", 1)],
+    ]
+    for number, batch in enumerate(batches):
+        changes = frame(spark, batch, "article_id long, tags string, _change_type string, _commit_version long")
+        target.apply(changes, f"batch-{number}")
+    assert bag(target.rows()) == bag([(1, "red"), (1, "square")])
