@@ -1,5 +1,6 @@
 """A Bloom filter kept as a table, so that it is built and probed in parallel at any size."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,7 @@ BLOCK = schema_of(block=BIGINT, **dict.fromkeys(WORDS, BIGINT))
 
 # About 100 MB in an executor's memory.
 MAX_BROADCAST_BLOCKS = 1_000_000
+MAX_BROADCAST_MEMBERS = MAX_BROADCAST_BLOCKS * KEYS_PER_BLOCK
 
 
 @dataclass(frozen=True)
@@ -29,13 +31,14 @@ class BloomFilter:
 
     @classmethod
     def of(cls, keys: DataFrame, on: Sequence[str], size: int) -> "BloomFilter":
-        """The filter for `keys`, of which at most `size` are distinct."""
-        block_count = size // KEYS_PER_BLOCK + 1
+        """The filter for `keys`, sized for `size` distinct ones. With more, it only passes more other keys."""
+        block_count = max(math.ceil(size / KEYS_PER_BLOCK), 1)
         words = [F.bit_or(_bit(on, word)).alias(word) for word in WORDS]
         return cls(keys.groupBy(_block(on, block_count).alias("block")).agg(*words), block_count, on)
 
     @property
     def is_small(self) -> bool:
+        """Whether the filter can be broadcast."""
         return self.block_count <= MAX_BROADCAST_BLOCKS
 
     def candidates(self, rows: DataFrame) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripplefeed.operators.bloom import BloomFilter
+from ripplefeed.operators.bloom import MAX_BROADCAST_MEMBERS, BloomFilter
 from ripplefeed.workspace import materialize
 
 # Keys are integers, so this many take at most about 100 MB in an executor's memory.
@@ -15,6 +16,11 @@ MAX_BROADCAST_KEYS = 2_000_000
 RowFilter = Callable[[DataFrame], DataFrame]
 
 
+def fits_broadcast(key_count: int) -> bool:
+    """Whether that many integer keys may be sent to every executor."""
+    return key_count <= MAX_BROADCAST_KEYS
+
+
 def order_id_table(spark: SparkSession, order_ids: Iterable[int]) -> DataFrame:
     """A short list of ids, such as a typed one, as a table with the column `order_id`."""
     listed = ", ".join(f"{order_id:d}" for order_id in order_ids)
@@ -26,8 +32,8 @@ class KeySet:
     """The values that the integer columns `on` take in `rows`, a table of at most `size` rows.
 
     The size decides how the set meets a table. A small set is broadcast. For a larger one a Bloom filter is
-    broadcast, which keeps nearly all other rows out of the shuffle. Only beyond that is the whole table shuffled.
-    `bounds` lets a scan skip whole row groups.
+    broadcast, which keeps nearly all other rows out of the shuffle. Only beyond that is the whole table joined,
+    which shuffles it unless it is bucketed. `bounds` lets a scan skip whole row groups.
     """
 
     rows: DataFrame
@@ -44,7 +50,13 @@ class KeySet:
 
     @property
     def is_small(self) -> bool:
-        return self.size <= MAX_BROADCAST_KEYS
+        """Whether the keys themselves can be broadcast."""
+        return fits_broadcast(self.size)
+
+    @property
+    def can_narrow(self) -> bool:
+        """Whether at least their Bloom filter can, so that `narrow` leaves few other rows."""
+        return self.size <= MAX_BROADCAST_MEMBERS
 
     def narrow(self, table: DataFrame) -> DataFrame:
         """The rows of `table` whose key is in the set, and whichever others only a shuffle could remove."""
@@ -54,8 +66,7 @@ class KeySet:
             table = table.where(F.col(name).between(*self.bounds[name]))
         if self.is_small:
             return self._join(table, "left_semi")
-        summary = BloomFilter.of(self.rows, self.on, self.size)
-        return summary.candidates(table) if summary.is_small else table
+        return BloomFilter.of(self.rows, self.on, self.size).candidates(table) if self.can_narrow else table
 
     def filter(self, table: DataFrame) -> DataFrame:
         """Exactly the rows of `table` whose key is in the set. The key columns come first."""
@@ -74,6 +85,10 @@ class KeySet:
         return folded if self.is_small else self._join(folded, "left_semi")
 
     def _join(self, table: DataFrame, how: str) -> DataFrame:
+        return table.join(self._keys, list(self.on), how)
+
+    @cached_property
+    def _keys(self) -> DataFrame:
         keys = self.rows.select(*self.on)
-        # Spark splits a hot key of `table` only if the other side reaches the join straight from a shuffle.
-        return table.join(F.broadcast(keys) if self.is_small else materialize(keys.distinct()), list(self.on), how)
+        # Spark splits a hot key of the other table only if this one reaches the join straight from a shuffle.
+        return F.broadcast(keys) if self.is_small else materialize(keys.distinct())

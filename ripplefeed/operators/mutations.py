@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from ripplefeed.functions.events import DELETE, INSERT, POSTIMAGE, PREIMAGE, ends_live, is_delete, is_effective, ranked
 from ripplefeed.functions.times import time_literal
-from ripplefeed.operators.fold import live_order_ids, live_rows
 from ripplefeed.operators.key_set import KeySet
 from ripplefeed.schemas import BIGINT, CHANGE_TYPE, COMMIT_TIME, ORDER, ORDER_VALUES, VERSION
 
 
 def as_events(orders: DataFrame, change_type: str) -> DataFrame:
+    """One event of the type for each of `orders`, carrying its values."""
     return orders.select(*ORDER.names, F.lit(change_type).alias(CHANGE_TYPE))
 
 
@@ -21,14 +21,9 @@ def stamped(events: DataFrame, version: int | None, committed_at: datetime | Non
     return events.withColumns({VERSION: F.lit(version).cast(BIGINT), COMMIT_TIME: time_literal(committed_at)})
 
 
-def restore_events(history: DataFrame, orders: DataFrame) -> DataFrame:
-    """An insert for each of `orders` that is not live, whether it was deleted or never loaded."""
-    return as_events(orders.join(live_order_ids(history), "order_id", "left_anti"), INSERT)
-
-
-def delete_events(history: DataFrame, order_ids: DataFrame) -> DataFrame:
-    """One delete, with the old values, for each live order among `order_ids`."""
-    return as_events(KeySet.measured(order_ids).look_up(history, live_rows), DELETE)
+def restore_events(live: DataFrame, orders: DataFrame) -> DataFrame:
+    """An insert for each of `orders` that is not among the `live` ones, whether it was deleted or never loaded."""
+    return as_events(orders.join(live, "order_id", "left_anti"), INSERT)
 
 
 def undelete_events(history: DataFrame, commits: DataFrame) -> DataFrame:
@@ -49,10 +44,14 @@ def undelete_events(history: DataFrame, commits: DataFrame) -> DataFrame:
     return as_events(undone.select("order_id", "values.*"), INSERT)
 
 
-def update_events(history: DataFrame, orders: DataFrame, insert_missing: bool = False) -> DataFrame:
-    """A preimage and a postimage for each of `orders` that is live; for the others an insert, or nothing."""
-    current = live_rows(KeySet.measured(orders).narrow(history))
-    return _transition_events(_paired(current, orders, "right" if insert_missing else "inner"))
+def update_events(live: DataFrame, orders: DataFrame) -> DataFrame:
+    """A preimage and a postimage for each of `orders` that has a `live` row."""
+    return _transition_events(_paired(live, orders, "inner"))
+
+
+def upsert_events(live: DataFrame, orders: DataFrame) -> DataFrame:
+    """The `update_events`, and an insert for each of the other `orders`."""
+    return _transition_events(_paired(live, orders, "right"))
 
 
 def difference_events(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -1,0 +1,47 @@
+"""Parquet folders that are bucketed by key, so that a join on the key shuffles only its other side.
+
+Spark takes a folder's bucketing from the catalog. Each function therefore declares an external table in the current
+database for the length of the call; withdrawing that declaration does not touch the files.
+"""
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+ROWS_PER_BUCKET = 10_000_000
+# A bucket is read by one task. A table of fewer buckets is better off with a shuffle that uses the whole cluster.
+MIN_BUCKETS = 32
+# The most that Spark allows by default.
+MAX_BUCKETS = 100_000
+
+
+def bucket_count(rows: int) -> int:
+    """The number of buckets for a table of that many rows; 0 if it is too small to gain from them."""
+    count = min(rows // ROWS_PER_BUCKET, MAX_BUCKETS)
+    return count if count >= MIN_BUCKETS else 0
+
+
+def write_bucketed(rows: DataFrame, path: str, keys: Sequence[str], buckets: int) -> None:
+    """Write `rows` to a new folder. Each bucket becomes one file if they are partitioned by `keys` into `buckets`."""
+    with _table_name(rows.sparkSession) as name:
+        rows.write.bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(name, format="parquet", path=path)
+
+
+def read_bucketed(spark: SparkSession, schema: StructType, path: str, keys: Sequence[str], buckets: int) -> DataFrame:
+    """The rows that `write_bucketed` wrote with the same `keys` and `buckets`."""
+    layout = f"USING parquet CLUSTERED BY ({', '.join(keys)}) INTO {buckets:d} BUCKETS"
+    with _table_name(spark) as name:
+        spark.sql(f"CREATE EXTERNAL TABLE {name} ({schema.toDDL()}) {layout} LOCATION :path", args={"path": path})
+        return spark.table(name)
+
+
+@contextmanager
+def _table_name(spark: SparkSession) -> Iterator[str]:
+    name = f"ripplefeed_{uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

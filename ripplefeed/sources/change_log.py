@@ -8,8 +8,9 @@ from ripplefeed.folder import Folder
 from ripplefeed.functions.events import above, is_delete, up_to
 from ripplefeed.operators.combine import union_all
 from ripplefeed.operators.fold import latest_events
-from ripplefeed.operators.key_set import KeySet
+from ripplefeed.operators.key_set import KeySet, RowFilter
 from ripplefeed.schemas import CHANGE_EVENT, COMMIT_TIME, ORDER_VALUES
+from ripplefeed.sources.buckets import bucket_count
 from ripplefeed.sources.segments import Segment, SegmentLog
 from ripplefeed.sources.tables import stream_files
 
@@ -19,7 +20,7 @@ class ChangeLog(SegmentLog):
 
     def __init__(self, folder: Folder):
         super().__init__(folder, CHANGE_EVENT)
-        self._bases = SegmentLog(folder / "bases", CHANGE_EVENT)
+        self._bases = SegmentLog(folder / "bases", CHANGE_EVENT, bucket_keys=["order_id"])
 
     def since(self, version: int | None) -> DataFrame:
         """The events above `version`. Segments that end below it are not opened."""
@@ -46,6 +47,12 @@ class ChangeLog(SegmentLog):
         """The `order_id` and the `values` of the orders that are live now, or were at version `as_of`."""
         return self._latest(values, as_of).where(~is_delete()).select("order_id", *values)
 
+    def look_up(self, order_ids: DataFrame, fold: RowFilter) -> DataFrame:
+        """What `fold`, which reduces events to at most a row per order, gives for the orders in `order_ids`."""
+        orders = KeySet.measured(order_ids)
+        base, tail = self.base_and_tail()
+        return orders.look_up(union_all([base if orders.can_narrow else orders.filter(base), tail]), fold)
+
     def compact(self, version: int | None) -> None:
         """Write a base with each order's latest event up to `version`. The log itself stays as it is.
 
@@ -53,9 +60,11 @@ class ChangeLog(SegmentLog):
         """
         if version is None or any(base.notes["version"] >= version for base in self._bases.segments()):
             return
-        segment_count = self.next_number()
-        base = self._latest([*ORDER_VALUES, COMMIT_TIME], version)
-        self._bases.append(base, f"through-{version}", version=version, segment_count=segment_count)
+        covers = {"version": version, "segment_count": self.next_number()}
+        previous, tail = self._split(version)
+        buckets = bucket_count(sum(base.rows for base in previous) + tail.size)
+        events = self._latest([*ORDER_VALUES, COMMIT_TIME], version)
+        self._bases.append(events, f"through-{version}", buckets=buckets, **covers)
 
     def base_and_tail(self, as_of: int | None = None) -> tuple[DataFrame, DataFrame]:
         """The newest base and the events that it does not cover, both only up to version `as_of` if that is given.
@@ -63,22 +72,24 @@ class ChangeLog(SegmentLog):
         The tail has the events above the base's version and all that were appended after it. Before the first
         compaction the base is empty and the tail is the whole log.
         """
-        base, tail = self._split(as_of)
-        return base, tail.rows
+        bases, tail = self._split(as_of)
+        return self._bases.read(bases), tail.rows
 
     def condensed(self, as_of: int | None = None) -> DataFrame:
         """Base and tail together. Every order has the same latest event in them as in the whole log."""
         return union_all(self.base_and_tail(as_of))
 
     def _latest(self, values: Sequence[str], as_of: int | None) -> DataFrame:
-        """Each order's latest event. While the tail is short, the base rows of other orders are not shuffled."""
-        base, tail = self._split(as_of)
-        if not tail.is_small:
+        """Each order's latest event. With a short tail or a bucketed base, unchanged orders are not shuffled."""
+        bases, tail = self._split(as_of)
+        base = self._bases.read(bases)
+        if not any(tail.is_small or segment.buckets for segment in bases):
             return latest_events(union_all([base, tail.rows]), values)
         changed = latest_events(union_all([tail.filter(base), tail.rows]), values)
         return tail.exclude(base).select(*changed.columns).unionByName(changed)
 
-    def _split(self, as_of: int | None) -> tuple[DataFrame, KeySet]:
+    def _split(self, as_of: int | None) -> tuple[list[Segment], KeySet]:
+        """The newest usable base, as a list of at most one segment, and the tail."""
         bases = [base for base in self._bases.segments() if as_of is None or base.notes["version"] <= as_of]
         covered = bases[-1].notes if bases else {"version": None, "segment_count": 0}
         earlier = [s for s in self._reaching_above(covered["version"]) if s.number < covered["segment_count"]]
@@ -88,7 +99,7 @@ class ChangeLog(SegmentLog):
             tail = tail.unionByName(self.read(earlier).where(above(covered["version"])))
         if as_of is not None:
             tail = tail.where(up_to(as_of))
-        return self._bases.read(bases[-1:]), KeySet(tail, ["order_id"], sum(s.rows for s in (*earlier, *later)))
+        return bases[-1:], KeySet(tail, ["order_id"], sum(s.rows for s in (*earlier, *later)))
 
     def _reaching_above(self, version: int | None) -> list[Segment]:
         return [s for s in self.segments() if s.rows and (version is None or s.last_version > version)]

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from ripplefeed.folder import Folder
-from ripplefeed.operators.combine import same_values
-from ripplefeed.operators.key_set import RowFilter
+from ripplefeed.operators.combine import any_of, same_values
+from ripplefeed.operators.key_set import RowFilter, fits_broadcast
 from ripplefeed.schemas import BIGINT, VERSION, schema_of
+from ripplefeed.sources.buckets import bucket_count
 from ripplefeed.sources.segments import Segment, SegmentLog
 
 REMOVED = "_removed"
@@ -22,15 +23,19 @@ class KeyedTable:
     A merge writes one new layer with the changed keys only. It replaces all rows of a key, however many there were
     or will be, and a row with `_removed` set stands for a key without rows. Null is a key like any other. In a table
     with commit versions the removals outlive compaction, because they are what holds off late events.
+
+    A read joins the oldest layer, normally by far the largest, to the keys of the newer ones. While those are few
+    they are broadcast. When a large table's are not, it is compacted into buckets, and then only they are shuffled.
     """
 
     def __init__(self, folder: Folder, schema: StructType, keys: Sequence[str], max_layers: int = 16):
         self.schema = schema
         self.keys = list(keys)
         self.max_layers = max_layers
-        self.log = SegmentLog(folder, schema_of(*schema, _removed=BooleanType(), _layer=BIGINT))
+        self.log = SegmentLog(folder, schema_of(*schema, _removed=BooleanType(), _layer=BIGINT), bucket_keys=keys)
 
     def has(self, label: str) -> bool:
+        """Whether the merge with this label has happened."""
         return self.log.find(label) is not None
 
     def layers(self) -> list[Segment]:
@@ -46,7 +51,9 @@ class KeyedTable:
     def merge(self, changes: DataFrame, label: str) -> Segment:
         """Write `changes`, which have the table's columns and `_removed`, unless this label was merged before."""
         layers = self.layers()
-        if len(layers) >= self.max_layers:
+        if _needs_buckets(layers):
+            self.compact()
+        elif len(layers) >= self.max_layers:
             self._rewrite(_newest_of_similar_size(layers))
         return self.log.append(changes.withColumn(LAYER, F.lit(self.log.next_number())), label)
 
@@ -64,7 +71,7 @@ class KeyedTable:
 
     def growth(self) -> DataFrame:
         """By how many rows (`growth`) each merge (`_layer`) changed the table's size, from one pass over the keys."""
-        merges = [segment for segment in self.log.segments() if "replaces_from" not in segment.notes]
+        merges = [segment for segment in self.log.segments() if not _is_compaction(segment)]
         sizes = self._scan(merges).groupBy(*self.keys, LAYER).agg(F.count_if(~F.col(REMOVED)).alias("rows"))
         change = F.col("rows") - F.lag("rows", default=0).over(Window.partitionBy(*self.keys).orderBy(LAYER))
         return sizes.select(LAYER, change.alias("change")).groupBy(LAYER).agg(F.sum("change").alias("growth"))
@@ -77,7 +84,6 @@ class KeyedTable:
         return rows
 
     def _overlay(self, layers: Sequence[Segment], only: RowFilter | None = None) -> DataFrame:
-        """Only the newer layers are ranked. The oldest, normally by far the largest, passes through an anti join."""
         only = only or (lambda rows: rows)
         oldest = only(self._scan(layers[:1]))
         if len(layers) < 2:
@@ -87,16 +93,41 @@ class KeyedTable:
         if len(layers) > 2:
             rank = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(LAYER)))
             newer = newer.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
-        untouched = oldest.join(changed_keys, same_values(oldest, changed_keys, self.keys), "left_anti")
-        return untouched.unionByName(only(newer))
+        # A join uses buckets only with plain equality, which is enough because a bucketed layer has no null key.
+        same_key = self.keys if layers[0].buckets else same_values(oldest, changed_keys, self.keys)
+        untouched = oldest.join(changed_keys, same_key, "left_anti")
+        return untouched.select(*self.log.schema.names).unionByName(only(newer))
 
     def _rewrite(self, layers: Sequence[Segment]) -> None:
         if len(layers) < 2:
             return
-        rows = self._overlay(layers)
-        if layers[0] == self.layers()[0] and VERSION not in self.schema.names:
-            rows = rows.where(f"NOT {REMOVED}")
-        self.log.append(rows, f"compaction-{self.log.next_number()}", replaces_from=layers[0].number)
+        rows, buckets = self._overlay(layers), 0
+        if layers[0] == self.layers()[0]:
+            buckets = self._usable_buckets(layers)
+            if VERSION not in self.schema.names:
+                rows = rows.where(f"NOT {REMOVED}")
+        self.log.append(rows, f"compaction-{self.log.next_number()}", buckets=buckets, replaces_from=layers[0].number)
+
+    def _usable_buckets(self, layers: Sequence[Segment]) -> int:
+        """No buckets if a key is null or would overfill one: Spark can split a hot shuffle, but not a hot bucket."""
+        rows = sum(layer.rows for layer in layers)
+        buckets = bucket_count(rows)
+        if not buckets:
+            return 0
+        unfit = any_of(F.isnull(key) for key in self.keys) | (F.col("_rows") > rows // buckets)
+        key_sizes = self._scan(layers).groupBy(*self.keys).agg(F.count("*").alias("_rows"))
+        return buckets if key_sizes.where(unfit).isEmpty() else 0
+
+
+def _is_compaction(segment: Segment) -> bool:
+    return "replaces_from" in segment.notes
+
+
+def _needs_buckets(layers: Sequence[Segment]) -> bool:
+    """Whether every read has to shuffle a large oldest layer that no compaction has tried to bucket yet."""
+    if fits_broadcast(sum(layer.rows for layer in layers[1:])):
+        return False
+    return bucket_count(layers[0].rows) > 0 and not _is_compaction(layers[0])
 
 
 def _newest_of_similar_size(layers: Sequence[Segment]) -> Sequence[Segment]:

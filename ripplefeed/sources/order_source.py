@@ -11,11 +11,12 @@ from ripplefeed.folder import Folder
 from ripplefeed.functions.events import DELETE
 from ripplefeed.functions.times import utc_now
 from ripplefeed.operators import mutations
-from ripplefeed.operators.fold import live_rows
+from ripplefeed.operators.fold import live_order_ids, live_rows
 from ripplefeed.schemas import BASELINE, VERSION
 from ripplefeed.sources.change_log import ChangeLog
 from ripplefeed.sources.journal import Journal
 from ripplefeed.sources.lease import Lease
+from ripplefeed.sources.segments import DerivedCount
 from ripplefeed.sources.tables import RETENTION_DAYS
 
 _PROPERTIES_FILE = "properties.json"
@@ -33,8 +34,10 @@ class OrderSource:
         self.feed = ChangeLog(folder / "feed")
         self._baselines = Journal(folder / "baseline", BASELINE)
         self._lease = Lease(folder / "lease", "the source")
+        self._row_count = DerivedCount(self.feed, lambda: self.feed.live_rows(values=()))
 
     def exists(self) -> bool:
+        """Whether the source has been created."""
         return (self.folder / _PROPERTIES_FILE).exists()
 
     def create(self, history_path: str | None = None, version: int | None = None) -> None:
@@ -49,6 +52,7 @@ class OrderSource:
             self.folder.publish_json(_PROPERTIES_FILE, properties)
 
     def properties(self) -> dict[str, Any]:
+        """What was declared when the source was created: its version then and the retention of its feed."""
         if not self.exists():
             raise FileNotFoundError(f"there is no source in {self.folder.path}")
         return (self.folder / _PROPERTIES_FILE).read_json()
@@ -66,6 +70,10 @@ class OrderSource:
         """The live orders now, or at version `as_of`."""
         return self.feed.live_rows(as_of=as_of)
 
+    def row_count(self) -> int:
+        """The number of live orders."""
+        return self._row_count()
+
     def changes(self, first_version: int, last_version: int | None = None) -> DataFrame:
         """The change events from `first_version` on, both ends included."""
         events = self.feed.since(first_version - 1)
@@ -73,7 +81,7 @@ class OrderSource:
 
     def insert_missing(self, orders: DataFrame, label: str | None = None) -> DataFrame:
         """Insert those of `orders` that are not live, and leave the others as they are."""
-        return self._commit(lambda history: mutations.restore_events(history, orders), label)
+        return self._commit(lambda: mutations.restore_events(self.feed.look_up(orders, live_order_ids), orders), label)
 
     def restore(self, master: DataFrame) -> DataFrame:
         """Insert the master orders that are missing, and move the baseline past that commit."""
@@ -83,23 +91,23 @@ class OrderSource:
 
     def delete(self, order_ids: DataFrame, label: str | None = None) -> DataFrame:
         """Delete the live orders among `order_ids`."""
-        return self._commit(lambda history: mutations.delete_events(history, order_ids), label)
+        return self._commit(lambda: mutations.as_events(self.feed.look_up(order_ids, live_rows), DELETE), label)
 
     def delete_where(self, condition: Column | str, label: str | None = None) -> DataFrame:
         """Delete the live orders that meet `condition`. A condition on `order_id` is pushed down to the scan."""
-        return self._commit(lambda history: mutations.as_events(live_rows(history).where(condition), DELETE), label)
+        return self._commit(lambda: mutations.as_events(self.rows().where(condition), DELETE), label)
 
     def undelete(self, commits: DataFrame, label: str | None = None) -> DataFrame:
         """Bring back the orders that one of `commits`, given by `commit_version`, removed and that are still gone."""
-        return self._commit(lambda history: mutations.undelete_events(history, commits), label)
+        return self._commit(lambda: mutations.undelete_events(self.feed.condensed(), commits), label)
 
     def update(self, orders: DataFrame, label: str | None = None) -> DataFrame:
         """Replace the values of live orders by `orders`, one row per order, and skip those that are not live."""
-        return self._commit(lambda history: mutations.update_events(history, orders), label)
+        return self._commit(lambda: mutations.update_events(self.feed.look_up(orders, live_rows), orders), label)
 
     def upsert(self, orders: DataFrame, label: str | None = None) -> DataFrame:
         """Like `update`, but insert the orders that are not live."""
-        return self._commit(lambda history: mutations.update_events(history, orders, insert_missing=True), label)
+        return self._commit(lambda: mutations.upsert_events(self.feed.look_up(orders, live_rows), orders), label)
 
     def compact(self) -> None:
         """Fold the history so far, so that later reads and mutations start from one event per order."""
@@ -117,13 +125,15 @@ class OrderSource:
         return self._baselines.last() or dict.fromkeys(BASELINE.names)
 
     def baseline_table(self) -> DataFrame:
+        """The baseline as a table of one row, or of none before the first is recorded."""
         return self._baselines.read_last()
 
-    def _commit(self, events_from: Callable[[DataFrame], DataFrame], label: str | None) -> DataFrame:
+    def _commit(self, new_events: Callable[[], DataFrame], label: str | None) -> DataFrame:
+        """`new_events` is called under the lease, so no other commit can come between its read and the write."""
         with self._lease.held():
             label = label or f"commit-{self.feed.next_number()}"
             segment = self.feed.find(label)
             if segment is None:
-                events = mutations.stamped(events_from(self.feed.condensed()), self.version() + 1, utc_now())
+                events = mutations.stamped(new_events(), self.version() + 1, utc_now())
                 segment = self.feed.append(events, label)
         return self.feed.read([segment])

@@ -1,6 +1,6 @@
 """Append-only Parquet tables whose appends are atomic and can be retried."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -13,6 +13,7 @@ from ripplefeed.functions.events import up_to
 from ripplefeed.operators.combine import no_rows, same_values, union_all
 from ripplefeed.operators.key_set import KeySet
 from ripplefeed.schemas import COMMIT_TIME, EVENT_KEY, VERSION
+from ripplefeed.sources.buckets import read_bucketed, write_bucketed
 from ripplefeed.sources.tables import stream_files
 
 ADOPTED = "adopted"
@@ -30,6 +31,7 @@ class Segment:
     last_version: int | None = None
     last_commit_time: str | None = None
     adopted_path: str | None = None
+    buckets: int = 0
     notes: dict[str, Any] = field(default_factory=dict)
 
 
@@ -40,9 +42,10 @@ class SegmentLog:
     read from the log keeps its rows whatever is appended later. There must be one writer at a time.
     """
 
-    def __init__(self, folder: Folder, schema: StructType):
+    def __init__(self, folder: Folder, schema: StructType, bucket_keys: Sequence[str] = ()):
         self.folder = folder
         self.schema = schema
+        self.bucket_keys = bucket_keys
         self._known: dict[int, Segment] = {}
 
     def segments(self) -> list[Segment]:
@@ -54,6 +57,7 @@ class SegmentLog:
         return list(self._known.values())
 
     def find(self, label: str) -> Segment | None:
+        """The segment that was appended under `label`, or None."""
         return next((segment for segment in self.segments() if segment.label == label), None)
 
     def missing_from(self, follower: "SegmentLog") -> list[Segment]:
@@ -62,24 +66,28 @@ class SegmentLog:
         return [segment for segment in self.segments() if segment.rows and segment.label not in done]
 
     def next_number(self) -> int:
+        """The number that the next segment will get."""
         return len(self.segments())
 
     def row_count(self) -> int:
+        """The number of rows in the log, from the summaries."""
         return sum(segment.rows for segment in self.segments())
 
     def last_version(self) -> int | None:
         """The highest commit version in the log, or None."""
         return max((s.last_version for s in self.segments() if s.last_version is not None), default=None)
 
-    def append(self, rows: DataFrame, label: str, *, rows_per_file: int = 0, **notes: Any) -> Segment:
-        """Add `rows` as one segment, unless one with this label exists. `notes` are stored in its summary."""
+    def append(self, rows: DataFrame, label: str, *, buckets: int = 0, **notes: Any) -> Segment:
+        """Add `rows` as one segment, unless one with this label exists. `notes` are stored in its summary.
+
+        A segment with `buckets`, if it is read by itself, is not shuffled in a join on the log's `bucket_keys`.
+        """
         if existing := self.find(label):
             return existing
-        number, written = self.next_number(), Observation()
+        number = self.next_number()
         with self.folder.draft() as draft:
-            observed = rows.select(*self.schema.names).to(self.schema).observe(written, *self._summary_columns())
-            observed.write.option("maxRecordsPerFile", rows_per_file).parquet(draft.path)
-            segment = Segment(number, label, **written.get, notes=notes)
+            summary = self._write(rows.select(*self.schema.names).to(self.schema), draft.path, buckets)
+            segment = Segment(number, label, **summary, buckets=buckets, notes=notes)
             return self._publish(draft, segment) if segment.rows else self._publish_without_files(segment)
 
     def append_unseen(self, events: DataFrame, label: str) -> Segment:
@@ -102,6 +110,9 @@ class SegmentLog:
     def read(self, segments: Sequence[Segment] | None = None) -> DataFrame:
         """The rows of the given segments, by default of all that exist now."""
         filled = [segment for segment in (self.segments() if segments is None else segments) if segment.rows]
+        if len(filled) == 1 and filled[0].buckets:
+            path = self._folder_of(filled[0].number).path
+            return read_bucketed(self.folder.spark, self.schema, path, self.bucket_keys, filled[0].buckets)
         scans = [self._scan(segment.adopted_path).to(self.schema) for segment in filled if segment.adopted_path]
         if own := [self._folder_of(segment.number).path for segment in filled if not segment.adopted_path]:
             scans.append(self._scan(*own))
@@ -127,6 +138,16 @@ class SegmentLog:
         recent = [s for s in candidates if s.last_version is not None and s.last_version >= oldest]
         return late.filter(self.read(recent).where(F.col(VERSION) >= oldest))
 
+    def _write(self, rows: DataFrame, path: str, buckets: int) -> dict[str, Any]:
+        """Write `rows` and return their summary. It is taken in the last stage, where a retried task counts once."""
+        written = Observation()
+        if buckets:
+            arranged = rows.repartition(buckets, *self.bucket_keys)
+            write_bucketed(arranged.observe(written, *self._summary_columns()), path, self.bucket_keys, buckets)
+        else:
+            rows.observe(written, *self._summary_columns()).write.parquet(path)
+        return written.get
+
     def _summary_columns(self) -> list[Column]:
         summary = ["count(*) AS rows"]
         if VERSION in self.schema.names:
@@ -150,3 +171,19 @@ class SegmentLog:
     def _publish_without_files(self, segment: Segment) -> Segment:
         with self.folder.draft() as draft:
             return self._publish(draft, segment)
+
+
+class DerivedCount:
+    """The row count of a table that is derived from a log. It is counted again only after the log has grown."""
+
+    def __init__(self, log: SegmentLog, table: Callable[[], DataFrame]):
+        self._log = log
+        self._table = table
+        self._log_rows = 0
+        self._count = 0
+
+    def __call__(self) -> int:
+        log_rows = self._log.row_count()
+        if log_rows != self._log_rows:
+            self._count, self._log_rows = self._table().count(), log_rows
+        return self._count

@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Australia/Sydney",
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.driver.memory": "6g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     # As on a cluster, a failed task is tried again.

@@ -1,0 +1,91 @@
+"""Tables that are too large for any broadcast, played through with the size limits scaled down to a few rows."""
+
+import pytest
+
+from ripplefeed.operators import key_set
+from ripplefeed.operators.fold import live_rows
+from ripplefeed.schemas import BIGINT, schema_of
+from ripplefeed.sources import buckets
+from ripplefeed.sources.change_log import ChangeLog
+from ripplefeed.sources.keyed_table import KeyedTable
+from ripplefeed.streaming.aggregates import RegionTotals
+from tests.support import bag, event, frame, live_orders, physical_plan
+
+ROWS = [(key, key) for key in range(40)]
+
+
+@pytest.fixture(autouse=True)
+def scaled_down(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 10)
+    monkeypatch.setattr(buckets, "MIN_BUCKETS", 2)
+    monkeypatch.setattr(key_set, "MAX_BROADCAST_KEYS", 1)
+    monkeypatch.setattr(key_set, "MAX_BROADCAST_MEMBERS", 1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def open_table(folder):
+    return KeyedTable(folder / "it's 100% a name", schema_of(key=BIGINT, value=BIGINT), ["key"])
+
+
+def merge(table, pairs, label):
+    rows = [(*pair, pair[1] is None) for pair in pairs]
+    table.merge(frame(table.log.folder.spark, rows, "key long, value long, _removed boolean"), label)
+
+
+def joins_in_place(table):
+    """Whether a bucketed scan reaches its join without an exchange. Spark prints a join's left input right below it."""
+    above_scan, found, _ = physical_plan(table).partition("Bucketed: true")
+    return bool(found) and "Exchange" not in above_scan.rpartition("SortMergeJoin")[2]
+
+
+def test_large_table_is_bucketed_once_its_changes_outgrow_a_broadcast(spark, folder):
+    table = open_table(folder)
+    for label, pairs in enumerate([ROWS, [(1, None)], [(2, 20)], [(3, 30), (40, 40)], [(1, 10), (4, None)]]):
+        merge(table, pairs, str(label))
+
+    reopened = open_table(folder)
+    assert [segment.buckets for segment in reopened.log.segments()] == [0, 0, 0, 4, 0, 0]
+    assert len(reopened.log.read(reopened.layers()[:1]).inputFiles()) == 4
+    assert joins_in_place(reopened.read())
+    assert bag(reopened.read()) == bag([(0, 0), (1, 10), (2, 20), (3, 30), *ROWS[5:], (40, 40)])
+    assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
+
+
+@pytest.mark.parametrize("unfit", [[(None, 1)], [(99, 1)] * 20], ids=["null key", "hot key"])
+def test_table_with_an_unfit_key_stays_unbucketed(folder, unfit):
+    table = open_table(folder)
+    merge(table, ROWS, "load")
+    merge(table, unfit, "unfit")
+    merge(table, [(unfit[0][0], 2), (50, 2)], "replace")
+    merge(table, [(50, None)], "remove")
+    assert [segment.buckets for segment in table.log.segments()] == [0] * 5
+    assert bag(table.read()) == bag([*ROWS, (unfit[0][0], 2)])
+
+
+def test_bucketed_base_of_a_feed_is_not_shuffled_by_reads_or_lookups(spark, folder):
+    early = [*(event(n, "insert", 1) for n in range(30)), event(3, "delete", 3)]
+    late = [event(1, "delete", 4), event(2, "update_postimage", 4, "2.00"), event(3, "insert", 2), event(50, None, 4)]
+    log = ChangeLog(folder)
+    log.append(frame(spark, early), "early")
+    log.compact(3)
+    log.append(frame(spark, late), "late")
+
+    everything, asked = log.live_rows(), log.look_up(spark.range(5).toDF("order_id"), live_rows)
+    assert joins_in_place(everything) and joins_in_place(asked)
+    assert bag(everything) == bag(live_orders(early + late))
+    assert bag(asked.select(everything.columns)) == bag(row for row in live_orders(early + late) if row[0] < 5)
+
+
+def test_totals_take_back_old_values_from_bucketed_state(spark, folder):
+    totals = RegionTotals(folder)
+    batches = [
+        [event(n, "insert", 1) for n in range(30)],
+        [event(1, "delete", 3), event(2, "delete", 3)],
+        [event(3, "update_postimage", 4, "7", region="South"), event(4, "delete", 4)],
+        [event(1, "insert", 2), event(3, "update_postimage", 5, "8", region=None), event(5, "delete", 5)],
+    ]
+    for number, batch in enumerate(batches):
+        totals.apply(frame(spark, batch), f"batch-{number}")
+    assert bag(totals.table.read()) == bag([("North", 25, 250), (None, 1, 8)])
