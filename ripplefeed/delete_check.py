@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ripplefeed.installation import Installation
-from ripplefeed.operators.observation import METRICS, metrics
+from ripplefeed.operators.observation import METRICS
 from ripplefeed.operators.stage_rules import STAGES, stage_rules
 from ripplefeed.schemas import BIGINT, TEXT, schema_of
 from ripplefeed.sources.journal import Journal
@@ -48,7 +48,7 @@ class DeleteCheck:
         return self.observations.read().orderBy(F.array_position(F.lit(list(STAGES)), F.col("stage")))
 
     def _observe(self, stage: str, removed: int = 0, restored: int = 0) -> None:
-        counts = self._seen[stage] = metrics(self.installation.state()).first().asDict()
+        counts = self._seen[stage] = self.installation.metrics()
         self.observations.append({"stage": stage, **counts})
         for metric, rule in stage_rules(removed, restored)[stage].items():
             expected = rule.value(lambda earlier, name: self._seen[earlier][name])

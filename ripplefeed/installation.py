@@ -83,6 +83,17 @@ class Installation:
             baseline=self.source.baseline()["baseline_version"],
         )
 
+    def metrics(self) -> dict[str, int]:
+        """The size of every table and the events since the baseline. The logs' counts come from their summaries."""
+        baseline = self.source.baseline()["baseline_version"]
+        tables = {"source": self.source, **{name: consumer.target for name, consumer in self.consumers.items()}}
+        sizes = side_by_side(self.folder.spark, [table.row_count for table in tables.values()])
+        counts = {f"{name}_rows": size for name, size in zip(tables, sizes, strict=True)}
+        for name, consumer in self.consumers.items():
+            counts[f"{name}_total_events"] = consumer.ledger.row_count()
+            counts[f"{name}_round_events"] = consumer.ledger.count_since(baseline)
+        return {**counts, "source_round_events": self.source.feed.count_since(baseline)}
+
     def run_log(self) -> DataFrame:
         """The run logs of both consumers."""
         return union_all(consumer.run_log.read() for consumer in self.consumers.values())

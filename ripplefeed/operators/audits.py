@@ -23,7 +23,7 @@ from ripplefeed.operators.history import order_values
 from ripplefeed.operators.standing import order_standing
 from ripplefeed.operators.timeline import Timeline
 from ripplefeed.operators.views import ORDER_LINES, View
-from ripplefeed.schemas import EVENT_KEY, VERSION
+from ripplefeed.schemas import EVENT_KEY, ORDER_VALUES, VERSION
 
 
 def count_checks(
@@ -107,7 +107,7 @@ def sequence_faults(feed: DataFrame) -> DataFrame:
         return F.max(F.when(has_type(change_type), order_values()))
 
     steps = feed.groupBy("order_id", VERSION).agg(
-        latest(order_values()).alias("event"),
+        latest(*ORDER_VALUES).alias("event"),
         values_of(DELETE).alias("deleted"),
         values_of(PREIMAGE).alias("replaced"),
         (F.count_if(has_type(INSERT)) > 0).alias("has_insert"),
@@ -115,7 +115,7 @@ def sequence_faults(feed: DataFrame) -> DataFrame:
     )
     steps = Timeline.measured(feed).max_before(steps, F.col("event"), "prior")
 
-    was_live, prior_values = keeps_row("prior"), F.col("prior.values")
+    was_live, prior_values = keeps_row("prior"), F.struct(*(f"prior.{name}" for name in ORDER_VALUES))
     deleted, replaced, has_postimage = F.col("deleted"), F.col("replaced"), F.col("has_postimage")
     faults = {
         "unpaired_image": replaced.isNotNull() != has_postimage,
@@ -124,7 +124,8 @@ def sequence_faults(feed: DataFrame) -> DataFrame:
         "old_values_differ": was_live & ((deleted != prior_values) | (replaced != prior_values)),
     }
     found = F.array_compact(F.array(*(F.when(applies, fault) for fault, applies in faults.items())))
-    return steps.select("order_id", F.col(VERSION).alias("commit_version"), F.explode(found).alias("fault"))
+    faulty = steps.where(any_of(faults.values()))
+    return faulty.select("order_id", F.col(VERSION).alias("commit_version"), F.explode(found).alias("fault"))
 
 
 def ledger_completeness(feed: DataFrame, ledgers: Mapping[str, DataFrame]) -> DataFrame:

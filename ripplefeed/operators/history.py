@@ -17,11 +17,11 @@ from ripplefeed.functions.events import (
 )
 from ripplefeed.functions.money import total
 from ripplefeed.functions.times import MICROS_PER_SECOND, epoch_micros, whole_seconds_between
-from ripplefeed.operators.combine import union_all
+from ripplefeed.operators.combine import tagged_union, union_all
 from ripplefeed.operators.fold import counted_events, removals
 from ripplefeed.operators.key_set import KeySet
 from ripplefeed.operators.timeline import Timeline
-from ripplefeed.schemas import CHANGE_TYPE, COMMIT_TIME, EVENT_KEY, ORDER_VALUES, VERSION
+from ripplefeed.schemas import COMMIT_TIME, EVENT_KEY, ORDER_VALUES, VERSION
 from ripplefeed.workspace import materialize
 
 UNUSUAL_FACTOR = 5
@@ -68,14 +68,20 @@ def net_changes(feed: DataFrame, since: int | None) -> DataFrame:
 
 def validity_intervals(feed: DataFrame) -> DataFrame:
     """Each set of values that an order had, valid from one version up to, but not including, another."""
-    step = F.struct(VERSION, is_delete().alias("is_delete"))
-    steps = Timeline.measured(feed).min_after(counted_events(feed), step, "next")
-    return steps.where(~is_delete()).select(
-        "order_id",
-        F.col(VERSION).alias("from_version"),
-        F.col("next")[VERSION].alias("to_version"),
-        F.coalesce("next.is_delete", F.lit(False)).alias("ended_by_delete"),
-        *ORDER_VALUES,
+    return as_intervals(link_steps(counted_events(feed), Timeline.measured(feed)))
+
+
+def link_steps(steps: DataFrame, timeline: Timeline) -> DataFrame:
+    """Add to each step of an order the version of its next one (`to_version`), and whether that is a delete."""
+    linked = timeline.min_after(steps, F.struct(VERSION, is_delete().alias("is_delete")), "next")
+    ends = {"to_version": F.col("next")[VERSION], "ended_by_delete": F.expr("next.is_delete IS TRUE")}
+    return linked.withColumns(ends).drop("next")
+
+
+def as_intervals(linked_steps: DataFrame) -> DataFrame:
+    """The steps of `link_steps` that leave their order live, as intervals of versions."""
+    return linked_steps.where(~is_delete()).select(
+        "order_id", F.col(VERSION).alias("from_version"), "to_version", "ended_by_delete", *ORDER_VALUES
     )
 
 
@@ -158,20 +164,18 @@ def delete_commits(feed: DataFrame, unusual_factor: float) -> DataFrame:
 
 def residue_by_customer(feed: DataFrame, feed_name: str, copies: dict[str, DataFrame]) -> DataFrame:
     """Per customer, the rows of deleted orders that the feed and each of the named `copies` still hold."""
-    names = [feed_name, *copies]
-    owner = F.when(is_delete(), F.col("customer")).alias("customer")
-    rows = union_all(
-        [
-            feed.select("order_id", CHANGE_TYPE, VERSION, owner, F.lit(feed_name).alias("table_name")),
-            *(table.select("order_id", F.lit(name).alias("table_name")) for name, table in copies.items()),
-        ]
-    )
-    orders = rows.groupBy("order_id").agg(
-        latest("customer").alias("event"), *(F.count_if(F.col("table_name") == name).alias(name) for name in names)
+    counted = {name: table.select("order_id") for name, table in copies.items()}
+    tables = {feed_name: feed.select(*EVENT_KEY), **counted}
+    orders = (
+        tagged_union("table_name", tables)
+        .groupBy("order_id")
+        .agg(ends_live().alias("live"), *(F.count_if(F.col("table_name") == name).alias(name) for name in tables))
     )
-    deleted = orders.select("event.*", *names).where(is_delete())
+    # Only the deletes carry a name through the shuffle; all other rows are reduced to counters.
+    owners = feed.where(is_delete()).groupBy("order_id").agg(F.max_by("customer", VERSION).alias("customer"))
     return (
-        deleted.unpivot("customer", names, "table_name", "rows")
+        owners.join(orders.where("NOT live"), "order_id")
+        .unpivot("customer", list(tables), "table_name", "rows")
         .where(F.col("rows") > 0)
         .groupBy("customer", "table_name")
         .agg(F.count("*").alias("order_count"), F.sum("rows").alias("row_count"))

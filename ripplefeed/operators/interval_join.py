@@ -1,9 +1,13 @@
-"""Joining points to the intervals that contain them, as an equi-join."""
+"""Matching points with the intervals that contain them, as equi-joins."""
+
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BUCKETS = 65_536
+# Beyond every position in use: timestamps in microseconds stay below 2^58.
+AXIS_BITS = 60
 
 
 def join_intervals(points: DataFrame, point: Column, intervals: DataFrame) -> DataFrame:
@@ -31,3 +35,33 @@ def join_intervals(points: DataFrame, point: Column, intervals: DataFrame) -> Da
         .where((start <= F.col("_point")) & (end.isNull() | (F.col("_point") < end)))
         .drop("_bucket", "_point", "start", "end")
     )
+
+
+def aggregate_covering(
+    points: DataFrame, point: str, intervals: DataFrame, measures: Mapping[str, Callable[[str], Column]]
+) -> DataFrame:
+    """For each distinct row of `points` that lies in any interval, aggregates over the intervals that contain it.
+
+    `measures` names columns of `intervals`, each with an aggregate that can be applied in stages, such as `sum` or
+    `min`. No point is ever paired with an interval, so it does not matter how many overlap: each interval is cut
+    into aligned blocks whose widths are powers of two, and a point combines the totals of one block per width.
+    """
+    aggregates = [aggregate(name).alias(name) for name, aggregate in measures.items()]
+    levels = F.explode(F.sequence(F.lit(0), F.lit(AXIS_BITS))).alias("_level")
+    # Of the blocks that fit into the interval, only an odd one at either edge is not part of a wider one that fits.
+    first, stop = F.expr("-shiftright(-start, _level)"), F.expr(f"shiftright(ifnull(end, {2**AXIS_BITS}), _level)")
+    edges = F.array(F.when(first % 2 != 0, first), F.when(stop % 2 != 0, stop - 1))
+    blocks = (
+        intervals.select("*", levels)
+        .where(first < stop)
+        .withColumn("_block", F.explode(edges))
+        .groupBy("_level", "_block")
+        .agg(*aggregates)
+    )
+    return (
+        points.select("*", levels)
+        .withColumn("_block", F.expr(f"shiftright({point}, _level)"))
+        .join(blocks, ["_level", "_block"])
+        .groupBy(*points.columns)
+        .agg(*aggregates)
+    )

@@ -17,7 +17,7 @@ from ripplefeed.functions.times import (
 from ripplefeed.operators.combine import one_row_each, union_all
 from ripplefeed.operators.fold import removals
 from ripplefeed.operators.history import commit_sizes
-from ripplefeed.operators.interval_join import join_intervals
+from ripplefeed.operators.interval_join import aggregate_covering, join_intervals
 from ripplefeed.operators.timeline import Timeline
 from ripplefeed.schemas import BIGINT, COMMIT_TIME, VERSION
 from ripplefeed.workspace import materialize
@@ -135,20 +135,23 @@ def busy_periods(runs: DataFrame) -> DataFrame:
     A request falls into at most one period, however many runs overlap there.
     """
     spans = runs.select(
-        "run_id",
-        "ended_at",
         epoch_micros(F.col("started_at")).alias("start"),
         epoch_micros(F.col("ended_at")).alias("end"),
+        F.lit(1).alias("active_runs"),
+        F.col("run_id").alias("first_run_id"),
+        F.col("ended_at").alias("last_end"),
+        F.isnull("ended_at").alias("is_open"),
     )
+    measures = {"active_runs": F.sum, "first_run_id": F.min, "last_end": F.max, "is_open": F.bool_or}
     cuts = spans.select(F.explode(F.array_compact(F.array("start", "end"))).alias("cut"))
     periods = Timeline.measured(cuts, (), "cut").min_after(cuts.distinct(), F.col("cut"), "next_cut")
     return materialize(
-        join_intervals(periods, F.col("cut"), spans)
-        .groupBy(F.col("cut").alias("start"), F.col("next_cut").alias("end"))
-        .agg(
-            F.count("*").alias("active_runs"),
-            F.min("run_id").alias("first_run_id"),
-            F.when(F.count("ended_at") == F.count("*"), F.max("ended_at")).alias("blocked_until"),
+        aggregate_covering(periods, "cut", spans, measures).select(
+            F.col("cut").alias("start"),
+            F.col("next_cut").alias("end"),
+            "active_runs",
+            "first_run_id",
+            F.when(~F.col("is_open"), F.col("last_end")).alias("blocked_until"),
         )
     )
 

@@ -6,6 +6,7 @@ from ripplefeed.operators.views import ENRICHED_ORDERS, ORDER_LINES, VARIABLE_LI
 from ripplefeed.schemas import COMMIT_TIME, SEQUENCING
 from ripplefeed.sources.tables import Tables
 from ripplefeed.streaming.aggregates import CustomerExtremes, DailyChangeVolume, RegionTotals
+from ripplefeed.streaming.order_history import OrderHistory
 from ripplefeed.streaming.quarantine import FeedScreen
 from ripplefeed.streaming.runner import drain_to_table
 from ripplefeed.streaming.target import Target
@@ -66,3 +67,13 @@ def stream_daily_change_volume(spark: SparkSession, data_dir: str, work_dir: str
     volume = DailyChangeVolume(work_folder(spark, work_dir) / "daily_volume")
     volume.run(Tables(spark, data_dir).stream("order_feed"))
     return volume.table.read()
+
+
+def stream_order_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Keep a history table of every order's values current, for consumers that must not lose overwritten values.
+
+    It has the rows of `order_history_intervals`, but a run writes only the intervals that its events open or close.
+    """
+    history = OrderHistory(work_folder(spark, work_dir) / "order_history")
+    history.run(Tables(spark, data_dir).stream("order_feed"))
+    return history.intervals()

@@ -11,22 +11,22 @@ from ripplefeed.operators.key_set import KeySet
 from ripplefeed.schemas import BIGINT, COMMIT_TIME, DATE, MONEY, MONEY_TOTAL, ORDER, SEQUENCING, TEXT, schema_of
 from ripplefeed.sources.keyed_table import REMOVED, KeyedTable
 from ripplefeed.sources.segments import SegmentLog
-from ripplefeed.streaming.runner import drain
+from ripplefeed.streaming.runner import StreamJob
 from ripplefeed.streaming.tracker import RowTracker
 
 
-class RegionTotals:
+class RegionTotals(StreamJob):
     """The number and the total amount of the live orders in each region."""
 
     SCHEMA = schema_of(region=TEXT, live_orders=BIGINT, total_amount=MONEY_TOTAL)
 
     def __init__(self, folder: Folder):
-        self.folder = folder
+        super().__init__(folder)
         self.table = KeyedTable(folder / "totals", self.SCHEMA, ["region"])
         self._orders = RowTracker(folder / "orders", schema_of(order_id=BIGINT, region=TEXT, amount=MONEY))
 
-    def run(self, changes: DataFrame) -> None:
-        drain(self._orders.relevant(changes), self.folder, self.apply)
+    def needed(self, stream: DataFrame) -> DataFrame:
+        return self._orders.relevant(stream)
 
     def apply(self, events: DataFrame, label: str) -> None:
         """Subtract each changed order from the region where it was and add it to the one where it is."""
@@ -37,7 +37,7 @@ class RegionTotals:
         add_to_totals(self.table, increments, label, is_gone=F.col("live_orders") == 0)
 
 
-class CustomerExtremes:
+class CustomerExtremes(StreamJob):
     """Each customer's live orders, summed up by their number, regions, largest amount and newest date."""
 
     SCHEMA = schema_of(
@@ -51,12 +51,12 @@ class CustomerExtremes:
     _TRACKED = schema_of(*ORDER, customer_hash=BIGINT)
 
     def __init__(self, folder: Folder):
-        self.folder = folder
+        super().__init__(folder)
         self.table = KeyedTable(folder / "summary", self.SCHEMA, ["customer"])
         self._orders = RowTracker(folder / "orders", self._TRACKED)
 
-    def run(self, changes: DataFrame) -> None:
-        drain(changes.drop(COMMIT_TIME), self.folder, self.apply)
+    def needed(self, stream: DataFrame) -> DataFrame:
+        return stream.drop(COMMIT_TIME)
 
     def apply(self, events: DataFrame, label: str) -> None:
         """A maximum cannot be taken back, so the customers that the batch touched are summed up afresh.
@@ -65,7 +65,7 @@ class CustomerExtremes:
         """
         moved = self._orders.advance(events.withColumn("customer_hash", F.xxhash64("customer")), label)
         touched = moved.signed_images().select("customer", "customer_hash")
-        orders = self._orders.rows(KeySet(touched, ["customer_hash"], 2 * moved.size).narrow)
+        orders = self._orders.rows_covering(KeySet(touched, ["customer_hash"], 2 * moved.size))
 
         largest_first = F.when(F.col("amount").isNotNull(), F.struct((-F.col("amount")).alias("negated"), "order_id"))
         regions = (
@@ -89,7 +89,7 @@ class CustomerExtremes:
         self.table.merge(customers.where("touched").withColumn(REMOVED, F.col("live_orders") == 0), label)
 
 
-class DailyChangeVolume:
+class DailyChangeVolume(StreamJob):
     """Distinct inserts, updates and deletes per commit date and region, and the net amount that they moved."""
 
     SCHEMA = schema_of(
@@ -98,12 +98,12 @@ class DailyChangeVolume:
     _COUNTED = schema_of(*SEQUENCING, order_id=BIGINT, commit_date=DATE, region=TEXT, amount=MONEY)
 
     def __init__(self, folder: Folder):
-        self.folder = folder
+        super().__init__(folder)
         self.table = KeyedTable(folder / "days", self.SCHEMA, ["commit_date", "region"])
         self._counted = SegmentLog(folder / "counted", self._COUNTED)
 
-    def run(self, changes: DataFrame) -> None:
-        drain(changes.drop("customer", "order_date"), self.folder, self.apply)
+    def needed(self, stream: DataFrame) -> DataFrame:
+        return stream.drop("customer", "order_date")
 
     def apply(self, events: DataFrame, label: str) -> None:
         """Add the events that were not counted before. There is no watermark, so no late event is dropped."""

@@ -12,7 +12,7 @@ from ripplefeed.schemas import BIGINT, INT, SEQUENCING, TEXT, schema_of
 from ripplefeed.session import side_by_side
 from ripplefeed.sources.keyed_table import REMOVED, KeyedTable
 from ripplefeed.sources.segments import SegmentLog
-from ripplefeed.streaming.runner import drain
+from ripplefeed.streaming.runner import StreamJob
 from ripplefeed.streaming.tracker import RowTracker
 
 # A change of either parent. `parent` is 'customer', with `customer_id` and `customer` filled, or 'order', with
@@ -20,7 +20,7 @@ from ripplefeed.streaming.tracker import RowTracker
 PARENT_CHANGE = schema_of(*SEQUENCING, parent=TEXT, order_id=BIGINT, customer_id=BIGINT, customer=TEXT)
 
 
-class CascadingJoin:
+class CascadingJoin(StreamJob):
     """Customers joined to their orders and to the orders' items, one row per order and line number.
 
     A row exists only while its order and its customer are both live. `items` has the columns `order_id` and
@@ -31,24 +31,21 @@ class CascadingJoin:
     _AFFECTED = schema_of(order_id=BIGINT, customer_id=BIGINT, customer=TEXT, live=BooleanType())
 
     def __init__(self, folder: Folder, items: DataFrame):
-        self.folder = folder
+        super().__init__(folder)
         self.items = items
         self.table = KeyedTable(folder / "joined", self.SCHEMA, ["order_id"])
         self._customers = RowTracker(folder / "customers", schema_of(customer_id=BIGINT, customer=TEXT))
         self._orders = RowTracker(folder / "orders", schema_of(order_id=BIGINT, customer_id=BIGINT))
         self._affected = SegmentLog(folder / "affected", self._AFFECTED)
 
-    def run(self, changes: DataFrame) -> None:
-        """Apply what a stream of `PARENT_CHANGE` rows has available, resuming from the checkpoint."""
-        drain(changes, self.folder, self.apply)
-
     def apply(self, changes: DataFrame, label: str) -> None:
         """Replace all rows of the orders that changed or whose customer did. A batch of deletes reads no items."""
         if self.table.has(label):
             return
         segment = self._affected.find(label) or self._affected.append(self._affected_orders(changes, label), label)
         affected = self._affected.read([segment])
-        items = KeySet.measured(affected.where("live")).narrow(self.items)
+        is_first_load = not self.table.layers()
+        items = self.items if is_first_load else KeySet.measured(affected.where("live")).narrow(self.items)
         lines = items.groupBy("order_id", "line_number").agg(F.count("*").alias("item_rows"), F.lit(True).alias("live"))
         # An order that lacks a live parent matches no line, and is left with the one row that removes it.
         joined = affected.join(lines, ["order_id", "live"], "left")
@@ -66,5 +63,5 @@ class CascadingJoin:
         if customers.size and self._affected.row_count():
             through_customer = self._orders.rows(KeySet(customers.rows, ["customer_id"], customers.size).filter)
             affected = affected.unionByName(through_customer).distinct()
-        owners = self._customers.rows(KeySet(owner_ids, ["customer_id"], orders.size + customers.size).narrow)
+        owners = self._customers.rows_covering(KeySet(owner_ids, ["customer_id"], orders.size + customers.size))
         return affected.join(owners.withColumn("live", F.lit(True)), "customer_id", "left")

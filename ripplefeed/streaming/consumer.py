@@ -27,7 +27,7 @@ from ripplefeed.sources.journal import Journal
 from ripplefeed.sources.keyed_table import LAYER, REMOVED
 from ripplefeed.sources.lease import Lease
 from ripplefeed.sources.segments import ADOPTED, Segment, SegmentLog
-from ripplefeed.streaming.runner import drain, start_batches
+from ripplefeed.streaming.runner import drain, follow
 from ripplefeed.streaming.target import Target
 
 SNAPSHOT = "snapshot"
@@ -127,13 +127,8 @@ class Consumer:
     @contextmanager
     def following(self, changes: DataFrame, interval: str) -> Iterator[StreamingQuery]:
         """Keep taking in the stream for the length of the block, as one run."""
-        with self._logged_run():
-            query = start_batches(self._not_loaded(changes), self.folder, self._ingest, interval)
-            try:
-                yield query
-                query.processAllAvailable()
-            finally:
-                query.stop()
+        with self._logged_run(), follow(self._not_loaded(changes), self.folder, self._ingest, interval) as query:
+            yield query
 
     def run_through(self, feed: DataFrame, stop: int) -> RunReport:
         """Take in the commits of a batch feed from the position up to version `stop`. Later streams skip them."""
@@ -166,6 +161,19 @@ class Consumer:
         sizes = by_merge.running_total(merges, F.col("growth"), "target_rows")
         return runs.join(sizes, LAYER).select(*RUN_LOG.names, "target_rows")
 
+    def trace_orders(self, *values: str) -> DataFrame:
+        """Per order: its `ledger_rows`, whether it is `in_target`, and the greatest of each of its `values` there."""
+        stored = self.target.rows().select("order_id", *values, F.lit(True).alias("stored"))
+        return (
+            union_all([self.ledger.read().select("order_id", F.lit(False).alias("stored")), stored])
+            .groupBy("order_id")
+            .agg(
+                F.count_if(~F.col("stored")).alias("ledger_rows"),
+                F.bool_or("stored").alias("in_target"),
+                *(F.max(name).alias(name) for name in values),
+            )
+        )
+
     def unapplied_segments(self) -> list[Segment]:
         """The ledger segments that the target does not have yet."""
         return self.ledger.missing_from(self.target.table.log)

@@ -40,7 +40,6 @@ class LiveMonitor:
         self.interval_seconds = interval_seconds
         self.series = Journal(folder, SERIES)
         self._queries: dict[str, StreamingQuery] = {}
-        self._target_sizes: dict[str, tuple[int, int]] = {}
 
     @contextmanager
     def running(self) -> Iterator[None]:
@@ -82,7 +81,7 @@ class LiveMonitor:
             "position": position,
             "pending_events": pending_events,
             "ledger_rows": ledger_rows,
-            "target_rows": self._target_rows(consumer),
+            "target_rows": consumer.target.row_count(),
         }
 
     def _run_state(self, consumer: Consumer, pending_events: int) -> str:
@@ -90,12 +89,3 @@ class LiveMonitor:
         if query is None or not query.isActive:
             return FAILED if query and query.exception() else STOPPED
         return CATCHING_UP if pending_events or consumer.unapplied_segments() else CAUGHT_UP
-
-    def _target_rows(self, consumer: Consumer) -> int:
-        """The target is counted again only after it has changed."""
-        edition = consumer.target.table.log.next_number()
-        counted_edition, rows = self._target_sizes.get(consumer.name, (0, 0))
-        if edition != counted_edition:
-            rows = consumer.target.rows().count()
-            self._target_sizes[consumer.name] = (edition, rows)
-        return rows

@@ -11,7 +11,7 @@ from ripplefeed.schemas import BIGINT, CHANGE_EVENT, CHANGE_TYPE, TEXT, VERSION,
 from ripplefeed.session import side_by_side
 from ripplefeed.sources.change_log import ChangeLog
 from ripplefeed.sources.segments import SegmentLog
-from ripplefeed.streaming.runner import drain
+from ripplefeed.streaming.runner import StreamJob
 
 ACCEPTED = "accepted"
 
@@ -26,19 +26,17 @@ def event_verdict() -> Column:
     )
 
 
-class FeedScreen:
+class FeedScreen(StreamJob):
     """Writes each distinct event once: to the `clean` feed, which consumers can stream, or to the `quarantine`."""
 
     def __init__(self, folder: Folder):
-        self.folder = folder
+        super().__init__(folder)
         self.clean = ChangeLog(folder / "clean")
         self.quarantine = SegmentLog(folder / "quarantine", schema_of(*CHANGE_EVENT, verdict=TEXT))
         self._arrivals = SegmentLog(folder / "arrivals", schema_of(_commit_version=BIGINT, verdict=TEXT, count=BIGINT))
 
-    def run(self, changes: DataFrame) -> None:
-        drain(changes, self.folder, self.apply)
-
     def apply(self, events: DataFrame, label: str) -> None:
+        """Route the events that have not been seen before, and count all that arrived."""
         judged = events.withColumn("verdict", event_verdict())
         accepted = F.col("verdict") == ACCEPTED
         writes = [

@@ -15,7 +15,7 @@ from ripplefeed.schemas import BIGINT, KEY_REQUEST, TEXT, UTC_TIME, VERSION, sch
 from ripplefeed.session import side_by_side
 from ripplefeed.sources.order_source import OrderSource
 from ripplefeed.sources.segments import SegmentLog
-from ripplefeed.streaming.runner import drain
+from ripplefeed.streaming.runner import StreamJob
 
 
 class RequestRegister:
@@ -47,17 +47,17 @@ class RequestRegister:
         side_by_side(requests.sparkSession, writes)
 
 
-class RequestDesk:
+class RequestDesk(StreamJob):
     """Carries out each valid delete request once, so a late retry cannot remove an order that was restored since."""
 
     def __init__(self, folder: Folder, source: OrderSource):
-        self.folder = folder
+        super().__init__(folder)
         self.source = source
         self.register = RequestRegister(folder)
 
-    def run(self, requests: DataFrame) -> None:
-        """Carry out the delete requests that a stream has available, one commit per batch."""
-        drain(requests, self.folder, self.delete)
+    def apply(self, requests: DataFrame, label: str) -> None:
+        """Each batch of a stream of requests becomes one commit."""
+        self.delete(requests, label)
 
     def delete(self, requests: DataFrame, label: str | None = None) -> DataFrame:
         """Record a batch's delete requests, then delete their orders in one commit, and return the new events.

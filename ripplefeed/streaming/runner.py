@@ -1,49 +1,79 @@
-"""Running a function over the batches of a stream."""
+"""Running a function over the batches of a stream.
 
-from collections.abc import Callable
+A handler is called as `handle(batch, label)`. A batch that is repeated after a failure has the same rows and the same
+label, and no other batch of any stream has that label. Handlers write under it, which makes each batch count once.
+"""
+
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ripplefeed.folder import Folder
 
 BatchHandler = Callable[[DataFrame, str], object]
 
 
-def start_batches(
-    stream: DataFrame, folder: Folder, handle: BatchHandler, interval: str | None = None
-) -> StreamingQuery:
-    """Call `handle(batch, label)` for each batch, with the checkpoint kept in `folder`.
+class StreamJob(ABC):
+    """A job that keeps written tables current from a stream. They and its checkpoint lie in `folder`."""
 
-    A batch that is repeated after a failure has the same rows and the same label, and no other batch of any stream
-    has that label. Handlers write under it, which makes each batch count exactly once. Without `interval` the query
-    ends when it has handled what was available at its start.
-    """
-    checkpoint = folder / "checkpoint"
+    def __init__(self, folder: Folder):
+        self.folder = folder
 
-    def handle_labelled(batch: DataFrame, batch_id: int) -> None:
-        query_id = (checkpoint / "metadata").read_json()["id"]
-        handle(batch, f"{query_id}-batch-{batch_id}")
+    @abstractmethod
+    def apply(self, batch: DataFrame, label: str, /) -> None:
+        """Bring the tables up to date with one batch. Applying a label again must change nothing."""
+
+    def needed(self, stream: DataFrame) -> DataFrame:
+        """The rows and columns that `apply` looks at. Only a choice made here reaches the scan."""
+        return stream
 
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return stream.writeStream.foreachBatch(handle_labelled).trigger(**trigger).start(checkpointLocation=checkpoint.path)
+    def run(self, stream: DataFrame) -> None:
+        """Apply what the stream has available beyond the checkpoint, and stop."""
+        drain(self.needed(stream), self.folder, self.apply)
+
+    def following(self, stream: DataFrame, interval: str) -> AbstractContextManager[StreamingQuery]:
+        """Keep applying the stream, with a batch every `interval`, for the length of the block."""
+        return follow(self.needed(stream), self.folder, self.apply, interval)
 
 
 def drain(stream: DataFrame, folder: Folder, handle: BatchHandler) -> None:
-    """Handle all batches that are available now, and return."""
-    _finish(start_batches(stream, folder, handle))
+    """Handle all batches that are available now, with the checkpoint kept in `folder`, and return."""
+    with _started(_labelled(stream, folder, handle).trigger(availableNow=True), folder) as query:
+        query.awaitTermination()
+
+
+@contextmanager
+def follow(stream: DataFrame, folder: Folder, handle: BatchHandler, interval: str) -> Iterator[StreamingQuery]:
+    """Handle a batch every `interval` for the length of the block, and at its end all that has arrived by then."""
+    with _started(_labelled(stream, folder, handle).trigger(processingTime=interval), folder) as query:
+        yield query
+        query.processAllAvailable()
 
 
 def drain_to_table(stream: DataFrame, folder: Folder) -> DataFrame:
     """Append what is available now to a Parquet table in `folder`, exactly once, and return that table."""
     table = (folder / "rows").path
-    writer = stream.writeStream.format("parquet").trigger(availableNow=True)
-    _finish(writer.start(table, checkpointLocation=(folder / "checkpoint").path))
+    writer = stream.writeStream.format("parquet").option("path", table).trigger(availableNow=True)
+    with _started(writer, folder) as query:
+        query.awaitTermination()
     return folder.spark.read.schema(stream.schema).parquet(table)
 
 
-def _finish(query: StreamingQuery) -> None:
+def _labelled(stream: DataFrame, folder: Folder, handle: BatchHandler) -> DataStreamWriter:
+    def handle_labelled(batch: DataFrame, batch_id: int) -> None:
+        query_id = (folder / "checkpoint" / "metadata").read_json()["id"]
+        handle(batch, f"{query_id}-batch-{batch_id}")
+
+    return stream.writeStream.foreachBatch(handle_labelled)
+
+
+@contextmanager
+def _started(writer: DataStreamWriter, folder: Folder) -> Iterator[StreamingQuery]:
+    query = writer.start(checkpointLocation=(folder / "checkpoint").path)
     try:
-        query.awaitTermination()
+        yield query
     finally:
         query.stop()

@@ -9,10 +9,11 @@ from ripplefeed.operators.fold import latest_events
 from ripplefeed.operators.views import View
 from ripplefeed.schemas import SEQUENCING, VERSION, schema_of
 from ripplefeed.sources.keyed_table import REMOVED, KeyedTable
-from ripplefeed.streaming.runner import drain
+from ripplefeed.sources.segments import DerivedCount
+from ripplefeed.streaming.runner import StreamJob
 
 
-class Target:
+class Target(StreamJob):
     """The written form of a `View`.
 
     Each key is stored with the type and version of the event that decided it, deleted keys too. An event is applied
@@ -20,14 +21,13 @@ class Target:
     """
 
     def __init__(self, folder: Folder, view: View):
-        self.folder = folder
+        super().__init__(folder)
         self.view = view
         self.table = KeyedTable(folder, schema_of(*view.schema, *SEQUENCING), view.keys)
+        self._row_count = DerivedCount(self.table.log, self.rows)
 
-    def run(self, changes: DataFrame) -> None:
-        """Apply what a stream of change events has available, resuming from the target's own checkpoint."""
-        needed = changes.where(is_effective()).select(self.view.source_key, *self.view.inputs, *SEQUENCING.names)
-        drain(needed, self.folder, self.apply)
+    def needed(self, stream: DataFrame) -> DataFrame:
+        return stream.where(is_effective()).select(self.view.source_key, *self.view.inputs, *SEQUENCING.names)
 
     def apply(self, events: DataFrame, label: str, first_version: int | None = None) -> None:
         """Merge a batch of events. Giving its lowest version spares a batch in order the search for late events."""
@@ -51,6 +51,10 @@ class Target:
         """The table as it stands now."""
         return self.table.read().select(*self.view.schema.names)
 
+    def row_count(self) -> int:
+        """The number of `rows`."""
+        return self._row_count()
+
     def keyed_state(self) -> DataFrame:
         """Every key seen so far with its `last_version`. A key that `is_deleted` has no values."""
         return self.table.entries().select(

@@ -54,11 +54,16 @@ class RowTracker:
         """The live rows."""
         return self._table.read(only).select(self.key, *self.values)
 
+    def rows_covering(self, keys: KeySet) -> DataFrame:
+        """The live rows that match `keys`, and maybe others. A set as large as the table is not worth applying."""
+        return self.rows(keys.narrow if keys.size < self._table.log.row_count() else None)
+
     def _winners(self, events: DataFrame) -> DataFrame:
         winners = latest_events(events, self.values, self.key).withColumn(REMOVED, is_delete())
         if not self._table.layers():
             return winners.withColumn("before", F.lit(None).cast(self._value_type))
-        known = self._table.entries(KeySet.measured(events, [self.key]).narrow).select(
+        keys = KeySet.measured(events, [self.key])
+        known = self._table.entries(keys.narrow if keys.can_narrow else keys.filter).select(
             self.key, ranked().alias("known_rank"), F.struct(*self.values).alias("known_values")
         )
         known_rank = F.col("known_rank")

@@ -8,26 +8,27 @@ from ripplefeed.functions.events import POSTIMAGE, PREIMAGE, has_type
 from ripplefeed.operators.combine import one_row_each
 from ripplefeed.schemas import BIGINT, COMMIT_TIME, ORDER, ORDER_VALUES, TEXT, VERSION, schema_of
 from ripplefeed.sources.segments import SegmentLog
-from ripplefeed.streaming.runner import drain
+from ripplefeed.streaming.runner import StreamJob
 
 _UPDATE_KEY = ("order_id", VERSION)
 
 
-class UpdateAudit:
+class UpdateAudit(StreamJob):
     """Pairs the two images of each update, however far apart they arrive, and records the columns that differ."""
 
     SCHEMA = schema_of(order_id=BIGINT, commit_version=BIGINT, column_name=TEXT, old_value=TEXT, new_value=TEXT)
     _IMAGES = schema_of(order_id=BIGINT, _commit_version=BIGINT, before=ORDER[1:], after=ORDER[1:])
 
     def __init__(self, folder: Folder):
-        self.folder = folder
+        super().__init__(folder)
         self.table = SegmentLog(folder / "differences", self.SCHEMA)
         self._images = SegmentLog(folder / "images", self._IMAGES)
 
-    def run(self, changes: DataFrame) -> None:
-        drain(changes.drop(COMMIT_TIME), self.folder, self.apply)
+    def needed(self, stream: DataFrame) -> DataFrame:
+        return stream.drop(COMMIT_TIME)
 
     def apply(self, events: DataFrame, label: str) -> None:
+        """Store the batch's images beside their partners, then record the differences of the pairs that are new."""
         segment = self._images.find(label) or self._images.append(self._open_updates(events), label)
         self.table.append(column_differences(self._images.read([segment]).where(_is_paired())), label)
 

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from ripplefeed.delete_check import CheckFailed, DeleteCheck
 from ripplefeed.installation import Installation
 from ripplefeed.operators.backlog import Backlog
+from ripplefeed.operators.observation import metrics
 from ripplefeed.operators.views import ORDER_COPY
 from ripplefeed.plans import checks, consumers, consumers_sql
 from ripplefeed.plans.working_copies import stored_consumer
@@ -150,6 +151,13 @@ def test_audit_finds_damage_but_not_lag(spark, installation):
     assert dict(installation.audit().collect()) == {"ledger_a": 0, "target_a": 0, "ledger_b": 0, "target_b": 2}
 
 
+def test_metrics_from_summaries_equal_those_counted_in_the_tables(installation):
+    assert installation.metrics()["b_rows"] == 4
+    installation.delete("42")
+    installation.run("b")
+    assert installation.metrics() == metrics(installation.state()).first().asDict()
+
+
 def test_monitor_follows_a_commit_through_a_running_consumer(spark, folder, feed, consumer):
     monitor = LiveMonitor(folder / "monitor", feed, [consumer], interval_seconds=0.2)
     with monitor.running():

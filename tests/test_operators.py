@@ -9,8 +9,8 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from ripplefeed.operators import key_set, timeline
-from ripplefeed.operators.fold import deleted_order_ids, latest_events, live_order_ids, live_rows
-from ripplefeed.operators.interval_join import join_intervals
+from ripplefeed.operators.fold import deleted_order_ids, latest_events, live_order_ids, live_rows, removals
+from ripplefeed.operators.interval_join import aggregate_covering, join_intervals
 from ripplefeed.operators.key_set import KeySet, order_id_table
 from ripplefeed.operators.observation import catch_up, sorted_or_fail
 from ripplefeed.operators.timeline import Timeline
@@ -74,6 +74,25 @@ def test_interval_join_agrees_with_nested_loops(spark):
     )
 
 
+def test_covering_aggregates_agree_with_nested_loops(spark):
+    rng = random.Random(3)
+    starts = [-(2**57), *(rng.randint(-50, 50) for _ in range(40))]
+    intervals = [(1, n, s, rng.choice([None, s - 2, s, s + 1, s + 3, s + 60])) for n, s in enumerate(starts)]
+    points = [-(2**57) - 1, -(2**57), *range(-70, 150), 2**57]
+    table = frame(spark, intervals, "count int, n int, start long, end long")
+    found = aggregate_covering(frame(spark, zip(points), "at long"), "at", table, {"count": F.sum, "n": F.max})
+    covering = {at: [n for _, n, start, end in intervals if start <= at and (end is None or at < end)] for at in points}
+    assert bag(found) == bag((at, len(numbers), max(numbers)) for at, numbers in covering.items() if numbers)
+
+
+def test_removals_are_exact_however_full_the_commit_filter_is(spark, monkeypatch):
+    monkeypatch.setattr("ripplefeed.operators.fold.EXPECTED_DELETING_COMMITS", 1)
+    deletes = [event(1, "delete", version) for version in range(0, 900, 2)]
+    inserts = [event(1, "insert", version) for version in range(0, 900, 3)]
+    found = removals(frame(spark, deletes * 2 + inserts), [])
+    assert column(found, "_commit_version") == [version for version in range(0, 900, 2) if version % 3]
+
+
 def test_results_are_the_same_beyond_the_size_limits(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(key_set, "MAX_BROADCAST_KEYS", 1)
     monkeypatch.setattr(timeline, "MAX_WINDOW_ROWS", 4)

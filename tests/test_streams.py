@@ -11,8 +11,10 @@ from ripplefeed.operators.views import ORDER_COPY, ORDER_LINES, VARIABLE_LINES,
 from ripplefeed.plans import consumers, source, streams
 from ripplefeed.schemas import BIGINT, TEXT, schema_of
 from ripplefeed.session import side_by_side
+from ripplefeed.sources.change_log import ChangeLog
 from ripplefeed.streaming.aggregates import CustomerExtremes, RegionTotals
 from ripplefeed.streaming.cascade import PARENT_CHANGE, CascadingJoin
+from ripplefeed.streaming.order_history import OrderHistory
 from ripplefeed.streaming.quarantine import FeedScreen
 from ripplefeed.streaming.target import Target
 from tests.expected import EXPECTED
@@ -26,6 +28,7 @@ STREAMED_TABLES = {
         streams.quarantine_bad_events,
         streams.stream_customer_extremes,
         streams.stream_daily_change_volume,
+        streams.stream_order_history,
         streams.stream_region_totals,
         streams.stream_update_diffs,
         streams.stream_variable_lines,
@@ -107,6 +110,27 @@ def test_extremes_fall_back_and_only_touched_customers_are_written(spark, folder
     assert extremes.table.log.find("deletes").rows == 2
 
 
+def test_late_event_splits_one_interval_and_a_repeat_writes_nothing(spark, folder):
+    history = OrderHistory(folder)
+    on_time = [event(1, "insert", 1, "1"), event(1, "update_postimage", 2, "2"), event(1, "delete", 6)]
+    late = [event(1, "update_postimage", 4, "4")]
+    for label, batch in {"on time": on_time, "late": late, "repeat": on_time + late}.items():
+        history.apply(frame(spark, batch), label)
+    intervals = history.intervals().select("from_version", "to_version", "ended_by_delete", "amount")
+    assert bag(intervals) == bag([(1, 2, False, 1), (2, 4, False, 2), (4, 6, True, 4)])
+    assert [segment.rows for segment in history.table.log.segments()] == [3, 2, 0]
+
+
+def test_job_that_follows_the_feed_hands_its_checkpoint_to_a_later_run(spark, folder):
+    feed, totals = ChangeLog(folder / "feed"), RegionTotals(folder / "totals")
+    with totals.following(feed.stream(), "50 milliseconds"):
+        feed.append(frame(spark, [event(1, "insert", 1), event(2, "insert", 1)]), "load")
+    assert bag(totals.table.read()) == bag([("North", 2, 20)])
+    feed.append(frame(spark, [event(1, "delete", 2)]), "delete")
+    totals.run(feed.stream())
+    assert (bag(totals.table.read()), totals.table.log.next_number()) == (bag([("North", 1, 10)]), 2)
+
+
 def test_screen_writes_each_event_once(spark, folder):
     good = [event(1, "insert", 1, None), event(2, "delete", 1, "9999999999.99")]
     untyped, huge = event(3, None, 1), event(4, "insert", 1, "9999999999.99")
