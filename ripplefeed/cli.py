@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripplefeed.delete_check import CheckFailed, DeleteCheck
@@ -17,6 +17,7 @@ from ripplefeed.functions.key_lists import parse_key_list
 from ripplefeed.installation import ACTIONS, Installation, namespace
 from ripplefeed.operators.observation import DEFAULT_FOCUS, MAX_REPORT_ROWS, catch_up, state_report
 from ripplefeed.plans.catalog import PLANS, keeps_state, purpose
+from ripplefeed.schemas import CHANGE_TYPE, VERSION
 from ripplefeed.session import build_session
 from ripplefeed.sources.lease import BusyError
 from ripplefeed.sources.seed import DEFAULT_SEED_SIZE, seed_orders
@@ -52,6 +53,11 @@ def delete(options: argparse.Namespace) -> Records:
     return _records(installation.delete(options.ids, max_id=_seed_size(installation)))
 
 
+def rollback(options: argparse.Namespace) -> Records:
+    """Take the source back to an earlier version by a new commit, and count that commit's events."""
+    return _records(_installation(options).roll_back(options.version).groupBy(VERSION, CHANGE_TYPE).count())
+
+
 def run(options: argparse.Namespace) -> Records:
     """Run one consumer or both, or restore the seed orders and then run both."""
     installation = _installation(options)
@@ -95,11 +101,12 @@ def watch(options: argparse.Namespace) -> Records:
 
 
 def sql(options: argparse.Namespace) -> Records:
-    """Query the installation's tables in Spark SQL."""
+    """Query the installation's tables in Spark SQL, and print the result or write it as plain Parquet."""
     installation = _installation(options)
+    spark = installation.folder.spark
     for name, table in installation.tables().items():
         table.createOrReplaceTempView(name)
-    return _records(installation.folder.spark.sql(options.query))
+    return _print_or_write(spark, lambda: spark.sql(options.query), options.output)
 
 
 def audit(options: argparse.Namespace) -> Records:
@@ -125,9 +132,8 @@ def verify(options: argparse.Namespace) -> Records:
 
 
 def compact(options: argparse.Namespace) -> Records:
-    """Fold the source's history and the layers of both targets."""
-    _installation(options).compact()
-    return []
+    """Fold the source's history and the layers of both targets, and list the files that they no longer need."""
+    return [{"replaced_files": pattern} for pattern in _installation(options).compact()]
 
 
 def plans(options: argparse.Namespace) -> Records:
@@ -140,13 +146,8 @@ def plan(options: argparse.Namespace) -> Records:
     job, spark = PLANS[options.name], build_session(options.master)
     if options.work and not keeps_state(job):
         raise ValueError(f"{options.name} keeps no state, so it takes no work folder")
-    if options.output and Folder(spark, options.output).exists():
-        raise FileExistsError(f"{options.output} exists already")
-    result = job(spark, options.data, options.work) if options.work else job(spark, options.data)
-    if not options.output:
-        return _records(result)
-    result.write.parquet(options.output)
-    return []
+    folders = [options.data, options.work] if options.work else [options.data]
+    return _print_or_write(spark, lambda: job(spark, *folders), options.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -164,10 +165,13 @@ def _parser() -> argparse.ArgumentParser:
 
     add(init).add_argument("--rows", type=int, default=DEFAULT_SEED_SIZE)
     add(delete).add_argument("ids", help="order ids, separated by commas")
+    add(rollback).add_argument("version", type=int)
     add(run).add_argument("action", choices=ACTIONS)
     add(state).add_argument("--focus", default=DEFAULT_FOCUS, help="order ids, separated by commas")
     add(runs).add_argument("--last", type=int, default=10)
-    add(sql).add_argument("query")
+    querying = add(sql)
+    querying.add_argument("query")
+    querying.add_argument("--output", help="new folder for the result")
     watching = add(watch)
     watching.add_argument("--seconds", type=float, default=60)
     watching.add_argument("--interval", type=float, default=10, help="seconds between samples")
@@ -199,6 +203,16 @@ def _seed(installation: Installation) -> DataFrame:
     return seed_orders(installation.folder.spark, _seed_size(installation))
 
 
+def _print_or_write(spark: SparkSession, compute: Callable[[], DataFrame], output: str | None) -> Records:
+    """An `output` that exists is refused before anything is computed."""
+    if not output:
+        return _records(compute())
+    if Folder(spark, output).exists():
+        raise FileExistsError(f"{output} exists already")
+    compute().write.parquet(output)
+    return []
+
+
 def _records(result: DataFrame) -> Records:
     rows = result.take(MAX_REPORT_ROWS + 1)
     if len(rows) > MAX_REPORT_ROWS:

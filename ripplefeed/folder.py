@@ -27,6 +27,7 @@ class Folder:
 
     @property
     def name(self) -> str:
+        """The last part of the path."""
         return self.path.rstrip("/").rpartition("/")[2]
 
     @property
@@ -36,6 +37,7 @@ class Folder:
         return f"{parent}{slash}{{{name}}}"
 
     def exists(self) -> bool:
+        """Whether there is a file or folder at the path."""
         return self._file_system.exists(self._hadoop_path)
 
     def names(self) -> list[str]:
@@ -50,6 +52,7 @@ class Folder:
         return statuses[0].getModificationTime() / 1000 if statuses else None
 
     def read_json(self) -> Any:
+        """The value that `write_json` wrote."""
         stream = self._file_system.open(self._hadoop_path)
         try:
             return json.loads(stream.readAllBytes())

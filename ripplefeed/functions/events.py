@@ -24,6 +24,7 @@ def has_type(*change_types: str) -> Column:
 
 
 def is_delete() -> Column:
+    """Whether the event is a delete; null for an event without a type."""
     return has_type(DELETE)
 
 

@@ -41,11 +41,11 @@ def json_object(text: Column, field_names: Iterable[str]) -> Column:
 
 def typed_field(value: Column, data_type: DataType) -> Column:
     """A field of `json_object` as `data_type`; null if it has another JSON type or does not fit."""
-    found = F.lower(F.schema_of_variant(value))
+    found, wanted = F.schema_of_variant(value), data_type.simpleString().upper()
     if isinstance(data_type, DecimalType):
-        suitable = found.rlike("^(bigint|decimal|double)")
+        suitable = found.rlike("^(BIGINT|DECIMAL|DOUBLE)")
     elif isinstance(data_type, ArrayType):
-        suitable = found.isin(data_type.simpleString(), "array<void>")
+        suitable = found.isin(wanted, "ARRAY<VOID>")
     else:
-        suitable = found == data_type.simpleString()
+        suitable = found == wanted
     return F.when(suitable, value.try_cast(data_type))

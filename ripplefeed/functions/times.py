@@ -12,6 +12,7 @@ SECONDS_PER_DAY = 86_400
 
 
 def utc_now() -> datetime:
+    """The current time in UTC, without a zone."""
     return datetime.now(UTC).replace(tzinfo=None)
 
 

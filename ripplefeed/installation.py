@@ -65,12 +65,25 @@ class Installation:
         _require_idle(self.consumers.values())
         return self.source.delete_where(F.col("order_id").isin(order_ids))
 
-    def compact(self) -> None:
-        """Fold the source's history and the layers of both targets, to make later reads cheaper."""
+    def roll_back(self, version: int) -> DataFrame:
+        """Take the source, and only it, back to an earlier version. It is refused while a consumer is running."""
+        if not 0 <= version <= self.source.version():
+            raise ValueError(f"the source has versions 0 to {self.source.version()}, not {version}")
+        _require_idle(self.consumers.values())
+        return self.source.roll_back(version)
+
+    def compact(self) -> list[str]:
+        """Fold the source's history and the layers of both targets, to make later reads cheaper.
+
+        Nothing is removed. Returns glob patterns for the target files that can be, once running reads have ended.
+        """
         self.source.compact()
+        replaced = []
         for consumer in self.consumers.values():
             with consumer.lease.held():
                 consumer.target.table.compact()
+                replaced += consumer.target.table.replaced_files()
+        return replaced
 
     def state(self) -> SystemState:
         """All tables as they are now. Later commits and runs do not change what is returned."""

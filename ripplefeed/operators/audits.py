@@ -18,6 +18,7 @@ from ripplefeed.functions.events import (
     latest,
     up_to,
 )
+from ripplefeed.functions.money import with_tax
 from ripplefeed.operators.combine import any_of, one_row_each, tagged_union
 from ripplefeed.operators.history import order_values
 from ripplefeed.operators.standing import order_standing
@@ -100,6 +101,12 @@ def unsound_orders(lines: DataFrame) -> DataFrame:
     )
 
 
+def wrong_taxes(enriched: DataFrame) -> DataFrame:
+    """The rows whose `amount_with_tax` is not the `expected` one for their own amount."""
+    recomputed = enriched.select("order_id", "amount", "amount_with_tax", with_tax(F.col("amount")).alias("expected"))
+    return recomputed.where("amount_with_tax IS DISTINCT FROM expected")
+
+
 def sequence_faults(feed: DataFrame) -> DataFrame:
     """The changes that do not follow from what the feed said about the order before."""
 

@@ -66,6 +66,7 @@ class Backlog:
         self._commits = materialize(by_version.running_total(commit_sizes(events), F.col("events"), "events_so_far"))
 
     def event_count(self) -> int:
+        """The size of the whole backlog."""
         return highest(self._commits, "events_so_far") or 0
 
     def stops(self, position: int | None, budget: int) -> Iterator[int]:

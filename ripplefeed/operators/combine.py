@@ -44,10 +44,12 @@ def one_row_each(tag: str, cases: Mapping[str, Mapping[str, Column]]) -> Column:
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """Whether every condition holds; true if there is none."""
     return reduce(operator.and_, conditions, F.lit(True))
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one condition holds; false if there is none."""
     return reduce(operator.or_, conditions, F.lit(False))
 
 

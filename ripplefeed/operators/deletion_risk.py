@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -82,7 +83,7 @@ class DeletionRiskModel:
 def _traits() -> dict[str, Column]:
     amount = F.col("amount")
     return {
-        "region_name": F.coalesce(F.lower(F.trim("region")), F.lit("MISSING")),
+        "region_name": F.coalesce(F.translate(F.trim("region"), ascii_uppercase, ascii_lowercase), F.lit("MISSING")),
         "amount_kind": F.when(amount.isNull(), "missing").when(amount > 0, "positive").otherwise("not positive"),
         "log_amount": F.when(amount > 0, F.round(F.log10(amount / TYPICAL_AMOUNT), 1)).otherwise(0.0),
     }

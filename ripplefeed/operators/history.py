@@ -18,7 +18,7 @@ from ripplefeed.functions.events import (
 from ripplefeed.functions.money import total
 from ripplefeed.functions.times import MICROS_PER_SECOND, epoch_micros, whole_seconds_between
 from ripplefeed.operators.combine import tagged_union, union_all
-from ripplefeed.operators.fold import counted_events, removals
+from ripplefeed.operators.fold import counted_events, deleted_order_ids, removals
 from ripplefeed.operators.key_set import KeySet
 from ripplefeed.operators.timeline import Timeline
 from ripplefeed.schemas import COMMIT_TIME, EVENT_KEY, ORDER_VALUES, VERSION
@@ -50,15 +50,21 @@ def describe_commits(feed: DataFrame, commits: DataFrame) -> DataFrame:
     return commits.join(counts, "commit_version", "full").fillna(0, list(counted_types))
 
 
-def net_changes(feed: DataFrame, since: int | None) -> DataFrame:
-    """The fewest changes that turn the source at version `since` into today's, with old and new values."""
+def changed_orders(feed: DataFrame, since: int | None) -> DataFrame:
+    """The orders whose `old` values at version `since` differ from their `new` ones; null stands for not live."""
     ends = (
         feed.where(is_effective())
         .groupBy("order_id")
         .agg(latest(order_values(), among=up_to(since)).alias("old"), latest(order_values()).alias("new"))
     )
-    old, new = (F.when(keeps_row(end), F.col(end)["values"]) for end in ("old", "new"))
-    return ends.where(~old.eqNullSafe(new)).select(
+    values = {end: F.when(keeps_row(end), F.col(end)["values"]) for end in ("old", "new")}
+    return ends.withColumns(values).where("old IS DISTINCT FROM new")
+
+
+def net_changes(feed: DataFrame, since: int | None) -> DataFrame:
+    """The fewest changes that turn the source at version `since` into today's, with old and new values."""
+    old, new = F.col("old"), F.col("new")
+    return changed_orders(feed, since).select(
         "order_id",
         F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update").alias("net_change"),
         *(old[name].alias(f"old_{name}") for name in ORDER_VALUES),
@@ -180,3 +186,9 @@ def residue_by_customer(feed: DataFrame, feed_name: str, copies: dict[str, DataF
         .groupBy("customer", "table_name")
         .agg(F.count("*").alias("order_count"), F.sum("rows").alias("row_count"))
     )
+
+
+def redact_deleted(events: DataFrame) -> DataFrame:
+    """All of `events`, but with no values on those of orders whose latest event is a delete."""
+    deleted = KeySet.measured(materialize(deleted_order_ids(events)))
+    return union_all([deleted.exclude(events), deleted.filter(events.drop(*ORDER_VALUES))])

@@ -10,6 +10,7 @@ INSPECT_REQUEST = "inspect"
 
 
 def of_kind(requests: DataFrame, kind: str) -> DataFrame:
+    """The requests of exactly that kind."""
     return requests.where(F.col("request_kind") == kind)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ripplefeed.functions.events import DELETE, INSERT, POSTIMAGE, PREIMAGE, ends_live, is_delete, is_effective, ranked
 from ripplefeed.functions.times import time_literal
+from ripplefeed.operators.history import changed_orders
 from ripplefeed.operators.key_set import KeySet
 from ripplefeed.schemas import BIGINT, CHANGE_TYPE, COMMIT_TIME, ORDER, ORDER_VALUES, VERSION
 
@@ -59,6 +60,11 @@ def difference_events(old: DataFrame, new: DataFrame) -> DataFrame:
     return _transition_events(_paired(old, new, "full").where("old IS DISTINCT FROM new"))
 
 
+def rollback_events(history: DataFrame, version: int) -> DataFrame:
+    """The fewest events that take the orders back to how they stood at `version`."""
+    return _transition_events(changed_orders(history, version).selectExpr("order_id", "new AS old", "old AS new"))
+
+
 def latest_updates(updates: DataFrame) -> DataFrame:
     """The one waiting update that counts for each order: the last submitted, then the one with the highest id."""
     candidate = F.struct("submitted_at", "update_id", *ORDER_VALUES)

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ripplefeed.functions.events import above, above_any
+from ripplefeed.functions.events import above, above_any, is_delete
 from ripplefeed.functions.times import (
     SECONDS_PER_DAY,
     epoch_micros,
@@ -64,11 +64,10 @@ def health(
         for name, position in positions.items()
     }
     ended = F.col("ended_at").isNotNull()
-    first_line = F.regexp_extract("message", r"^[^\r\n]*", 0).alias("message")
     run_states = runs.groupBy("consumer").agg(
         F.count_if(~ended).alias("active_runs"),
         F.max(F.when(is_good_run(), F.col("ended_at"))).alias("last_success_at"),
-        F.max(F.when(ended, F.struct("ended_at", "run_id", "outcome", first_line))).alias("last_run"),
+        F.max(F.when(ended, F.struct("ended_at", "run_id", "outcome", _cause().alias("message")))).alias("last_run"),
     )
     last_run = F.col("last_run")
     verdict = (
@@ -87,6 +86,36 @@ def health(
     )
 
 
+def outages(runs: DataFrame, feed: DataFrame) -> DataFrame:
+    """Each unbroken series of a consumer's unsuccessful runs, with the feed rows that were committed while it lasted.
+
+    An outage lasts from the start of its first run to the end of the next good one, or is still open.
+    """
+    timed = runs.where(F.col("ended_at").isNotNull()).withColumn("instant", epoch_micros(F.col("started_at")))
+    by_start = Timeline.measured(timed, ["consumer"], "instant", ties=["run_id"])
+    recovery = F.when(is_good_run(), F.struct("instant", "run_id", "ended_at"))
+    series = materialize(
+        by_start.min_after(timed, recovery, "recovery")
+        .where(~F.col("outcome").eqNullSafe(SUCCESS))
+        .groupBy("consumer", "recovery")
+        .agg(
+            F.min_by("run_id", F.struct("instant", "run_id")).alias("first_run_id"),
+            F.min("started_at").alias("started_at"),
+            F.col("recovery.ended_at").alias("recovered_at"),
+            F.count("*").alias("failed_runs"),
+            F.min_by(_cause(), F.struct("instant", "run_id")).alias("first_cause"),
+        )
+        .drop("recovery")
+    )
+    spans = series.withColumns({"start": epoch_micros(F.col("started_at")), "end": epoch_micros(F.col("recovered_at"))})
+    commits = feed.groupBy(COMMIT_TIME).agg(F.count("*").alias("events"), F.count_if(is_delete()).alias("deletes"))
+    return (
+        union_all([series, join_intervals(commits, epoch_micros(F.col(COMMIT_TIME)), spans)])
+        .groupBy(*series.columns)
+        .agg(*(F.zeroifnull(F.sum(name)).alias(f"held_up_{name}") for name in ("events", "deletes")))
+    )
+
+
 def duration_model(runs: DataFrame, feed: DataFrame) -> DataFrame:
     """Per consumer, the least-squares line of run duration on events read, and its value at today's backlog."""
     ranges = _version_ranges(runs)
@@ -156,6 +185,11 @@ def busy_periods(runs: DataFrame) -> DataFrame:
     )
 
 
+def _cause() -> Column:
+    """The first line of a run's error text."""
+    return F.regexp_extract("message", r"^[^\r\n]*", 0)
+
+
 def _version_ranges(runs: DataFrame) -> DataFrame:
     """Each run with the version that it `reached`, if it is good, and the versions [`start`, `end`) that it read.
 

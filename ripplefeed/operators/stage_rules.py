@@ -25,6 +25,7 @@ class Expected:
     offset: int = 0
 
     def value(self, observed: Callable[[str, str], Number]) -> Number | int:
+        """The expected number, given a function from a stage and a metric to what was observed there."""
         return self.offset if self.stage is None else self.factor * observed(self.stage, self.metric) + self.offset
 
 

@@ -33,10 +33,12 @@ class View:
 
     @property
     def source_key(self) -> str:
+        """The column that ties each derived row to its source row."""
         return self.keys[0]
 
     @property
     def values(self) -> list[str]:
+        """The columns that are not keys."""
         return [name for name in self.schema.names if name not in self.keys]
 
     def changes(self, events: DataFrame) -> DataFrame:

@@ -41,6 +41,11 @@ def check_lines_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unsound_orders(Tables(spark, data_dir).read("target_b"))
 
 
+def check_taxed_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of A's target whose taxed amount does not follow from their amount. It takes one scan and no feed."""
+    return audits.wrong_taxes(Tables(spark, data_dir).read("target_a"))
+
+
 def check_logged_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every stage of every saved delete check by the rules for catch-up, isolation, idle runs and reset."""
     return judge_checks(Tables(spark, data_dir).read("observation_log"))

@@ -4,6 +4,7 @@ from ripplefeed.operators.observation import METRICS
 from ripplefeed.plans.common_sql import (
     EFFECTIVE,
     STEPS,
+    TAXED_AMOUNT,
     VALUES,
     enriched,
     for_both_consumers,
@@ -150,3 +151,7 @@ LOST_EVENTS = for_both_consumers("""
                                           AND f._change_type IS NOT DISTINCT FROM l._change_type
     WHERE f._commit_version > (SELECT min(_commit_version) FROM ledger_@)
       AND f._commit_version <= (SELECT max(_commit_version) FROM ledger_@)""")
+
+WRONG_TAXES = f"""
+    SELECT order_id, amount, amount_with_tax, {TAXED_AMOUNT} AS expected FROM target_a
+    WHERE amount_with_tax IS DISTINCT FROM expected"""

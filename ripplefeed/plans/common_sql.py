@@ -47,15 +47,29 @@ def live(events: str = "order_feed", where: str = "true") -> str:
 
 
 def enriched(orders: str) -> str:
+    """A subquery with target A's row for each of `orders`."""
     return f"(SELECT {ORDER_COLUMNS}, {TAXED_AMOUNT} AS amount_with_tax FROM {orders})"
 
 
 def lines(orders: str) -> str:
+    """A subquery with target B's two rows for each of `orders`."""
     return f"""(
         SELECT order_id, unnest([1, 2]) AS line_number, customer, region, {HALF_AMOUNT} AS line_amount FROM {orders})"""
 
 
+def differences(old: str, new: str) -> str:
+    """A subquery with the events that turn one table of orders into another."""
+    return f"""(
+        WITH old AS (SELECT {ORDER_COLUMNS} FROM {old}), new AS (SELECT {ORDER_COLUMNS} FROM {new})
+        SELECT *, if(order_id IN (SELECT order_id FROM new), 'update_preimage', 'delete') AS _change_type
+        FROM (SELECT * FROM old EXCEPT SELECT * FROM new)
+        UNION ALL
+        SELECT *, if(order_id IN (SELECT order_id FROM old), 'update_postimage', 'insert')
+        FROM (SELECT * FROM new EXCEPT SELECT * FROM old))"""
+
+
 def position(consumer: str) -> str:
+    """The highest version in the consumer's stored ledger."""
     return f"(SELECT coalesce(max(_commit_version), -1) FROM ledger_{consumer})"
 
 
@@ -72,6 +86,7 @@ def requested(where: str = "true") -> str:
 
 
 def whole_seconds(start: str, end: str) -> str:
+    """The seconds between two timestamps, rounded down."""
     return f"floor((epoch_us({end}) - epoch_us({start})) / 1000000)::BIGINT"
 
 

@@ -5,6 +5,7 @@ from ripplefeed.plans.common_sql import (
     EFFECTIVE,
     ORDER_COLUMNS,
     WINNER_FIRST,
+    differences,
     enriched,
     latest,
     lines,
@@ -74,13 +75,7 @@ BOUNDED_RUNS = f"""
     FROM runs LEFT JOIN states USING (run_number) GROUP BY ALL"""
 
 RESYNC_EVENTS = f"""
-    WITH old AS (SELECT {ORDER_COLUMNS} FROM {live("ledger_b")}), new AS (SELECT {ORDER_COLUMNS} FROM {live()}),
-    events AS (
-        SELECT *, if(order_id IN (SELECT order_id FROM new), 'update_preimage', 'delete') AS _change_type
-        FROM (SELECT * FROM old EXCEPT SELECT * FROM new)
-        UNION ALL
-        SELECT *, if(order_id IN (SELECT order_id FROM old), 'update_postimage', 'insert')
-        FROM (SELECT * FROM new EXCEPT SELECT * FROM old)
-    )
-    SELECT * FROM (SELECT *, (SELECT max(_commit_version) FROM order_feed) AS _commit_version FROM events)
+    SELECT * FROM (
+        SELECT *, (SELECT max(_commit_version) FROM order_feed) AS _commit_version
+        FROM {differences(live("ledger_b"), live())})
     WHERE {unread("b")}"""

@@ -96,3 +96,9 @@ DELETE_COMMITS = f"""
            coalesce(sum(amount), 0)::DECIMAL(22, 2) AS removed_amount,
            count(*) / median(count(*)) OVER () AS times_median, count(*) > 5 * median(count(*)) OVER () AS unusual
     FROM {REMOVALS} GROUP BY _commit_version"""
+
+REDACTED_LEDGER = f"""
+    WITH deleted AS (SELECT order_id FROM {latest("ledger_a")} WHERE _change_type = 'delete')
+    SELECT * FROM ledger_a ANTI JOIN deleted USING (order_id)
+    UNION ALL BY NAME
+    SELECT * EXCLUDE {VALUES} FROM ledger_a SEMI JOIN deleted USING (order_id)"""

@@ -14,6 +14,12 @@ def consumer_health(spark: SparkSession, data_dir: str, retention_days: int = RE
     return runs.health(tables.read("consumer_runs"), tables.feed(), tables.positions(), now, retention_days)
 
 
+def consumer_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stretch in which a consumer's runs failed: its cause, its end, and the events and deletes it held up."""
+    tables = Tables(spark, data_dir)
+    return runs.outages(tables.read("consumer_runs"), tables.feed())
+
+
 def delete_propagation_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each removal of an order took to reach each consumer; null where it has not arrived."""
     tables = Tables(spark, data_dir)

@@ -31,6 +31,26 @@ CONSUMER_HEALTH = rf"""
                 WHEN pending_events > 0 THEN 'lagging' ELSE 'caught_up' END AS verdict
     FROM ({_BACKLOGS}) b LEFT JOIN last_runs ON b.consumer = last_runs.consumer"""
 
+OUTAGES = rf"""
+    WITH failures AS (
+        SELECT *, (SELECT count(*) FROM {_GOOD_RUNS} good WHERE good.consumer = run.consumer
+                   AND (good.started_at, good.run_id) < (run.started_at, run.run_id)) AS good_runs_before
+        FROM consumer_runs run WHERE ended_at IS NOT NULL AND outcome IS DISTINCT FROM 'success'
+    ), outages AS (
+        SELECT consumer, run_id AS first_run_id, started_at,
+               (SELECT first(good.ended_at ORDER BY good.started_at, good.run_id) FROM {_GOOD_RUNS} good
+                WHERE good.consumer = run.consumer
+                AND (good.started_at, good.run_id) > (run.started_at, run.run_id)) AS recovered_at,
+               count(*) OVER (PARTITION BY consumer, good_runs_before) AS failed_runs,
+               regexp_extract(message, '^[^\r\n]*') AS first_cause
+        FROM failures run
+        QUALIFY row_number() OVER (PARTITION BY consumer, good_runs_before ORDER BY started_at, run_id) = 1
+    )
+    SELECT outages.*, count(order_id) AS held_up_events, count(*) FILTER (_change_type = 'delete') AS held_up_deletes
+    FROM outages LEFT JOIN order_feed
+        ON started_at <= _commit_timestamp AND _commit_timestamp < coalesce(recovered_at, 'infinity')
+    GROUP BY ALL"""
+
 DELETE_DELAYS = f"""
     WITH arrivals AS (
         SELECT consumer, order_id, _commit_version AS delete_version, _commit_timestamp,

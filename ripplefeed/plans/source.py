@@ -51,6 +51,21 @@ def undo_mass_deletes(
     return _at_last_commit(tables, work_dir).source.undelete(mass_deletes).drop(COMMIT_TIME)
 
 
+def roll_back_source(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, version: int | None = None
+) -> DataFrame:
+    """Take the source back to `version`, by default the baseline, in one new commit, and return its events.
+
+    A reset only puts missing orders back. This also reverts updates and removes later orders. History is kept, so the
+    consumers need no full refresh. With neither a version nor a baseline, nothing changes.
+    """
+    tables = Tables(spark, data_dir)
+    source = _at_last_commit(tables, work_dir).source
+    if version is None:
+        version = tables.baseline_version()
+    return source.roll_back(source.version() if version is None else version).drop(COMMIT_TIME)
+
+
 def delete_orders_by_request(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Delete the live orders of all valid delete requests in one commit, and return its events with the old values.
 

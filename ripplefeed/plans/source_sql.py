@@ -8,6 +8,7 @@ from ripplefeed.plans.common_sql import (
     LATEST_VERSION,
     MISSING_MASTER_ORDERS,
     ORDER_COLUMNS,
+    differences,
     latest,
     live,
 )
@@ -60,3 +61,9 @@ DELETE_OUTCOMES = f"""
            count(DISTINCT s.order_id) AS delete_events
     FROM {DELETE_REQUESTS} r LEFT JOIN {live()} s ON r.order_id = s.order_id
     GROUP BY ALL"""
+
+_NOT_ABOVE_BASELINE = "(_commit_version > (SELECT max(baseline_version) FROM reset_baseline)) IS NOT TRUE"
+
+ROLLBACK_EVENTS = f"""
+    SELECT *, {LATEST_VERSION} + 1 AS _commit_version
+    FROM {differences(live(), live(where=_NOT_ABOVE_BASELINE))}"""

@@ -1,5 +1,6 @@
 """Small control tables, such as run logs and baselines, kept as JSON lines."""
 
+from bisect import bisect_left
 from collections.abc import Mapping
 from typing import Any
 
@@ -19,13 +20,15 @@ class Journal:
         self._known_entries = 0
 
     def count(self) -> int:
-        entries = self._known_entries
-        while (self.folder / _file_name(entries + 1)).exists():
-            entries += 1
-        self._known_entries = entries
-        return entries
+        """The number of entries. They are numbered without gaps, so a binary search finds the last."""
+        known, reach = self._known_entries, 1
+        while not self._lacks(known + reach):
+            reach *= 2
+        self._known_entries = known + bisect_left(range(known + 1, known + reach), True, key=self._lacks)
+        return self._known_entries
 
     def append(self, entry: Mapping[str, Any]) -> None:
+        """Add an entry with a value for each column."""
         self.folder.publish_json(_file_name(self.count() + 1), {column: entry[column] for column in self.schema.names})
 
     def last(self) -> dict[str, Any] | None:
@@ -40,6 +43,9 @@ class Journal:
         """The journal as a one-row table in which each entry replaces the one before."""
         return self._read(self._last_file())
 
+    def _lacks(self, number: int) -> bool:
+        return not (self.folder / _file_name(number)).exists()
+
     def _last_file(self) -> Folder:
         return self.folder / _file_name(self.count())
 

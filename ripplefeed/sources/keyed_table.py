@@ -61,6 +61,10 @@ class KeyedTable:
         """Rewrite the table as a single layer, so that reading it needs no join."""
         self._rewrite(self.layers())
 
+    def replaced_files(self) -> list[str]:
+        """Glob patterns for the files that compactions have replaced. Only `growth` and earlier reads use them."""
+        return self.log.files_outside(self.layers())
+
     def entries(self, only: RowFilter | None = None) -> DataFrame:
         """The current rows and the removals. `only` filters them, and is applied before any join."""
         return self._overlay(self.layers(), only).drop(LAYER)

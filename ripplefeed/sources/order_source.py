@@ -12,6 +12,7 @@ from ripplefeed.functions.events import DELETE
 from ripplefeed.functions.times import utc_now
 from ripplefeed.operators import mutations
 from ripplefeed.operators.fold import live_order_ids, live_rows
+from ripplefeed.operators.key_set import KeySet
 from ripplefeed.schemas import BASELINE, VERSION
 from ripplefeed.sources.change_log import ChangeLog
 from ripplefeed.sources.journal import Journal
@@ -109,6 +110,15 @@ class OrderSource:
         """Like `update`, but insert the orders that are not live."""
         return self._commit(lambda: mutations.upsert_events(self.feed.look_up(orders, live_rows), orders), label)
 
+    def roll_back(self, version: int, label: str | None = None) -> DataFrame:
+        """Go back to the rows of `version` by a new commit, which consumers follow like any other."""
+
+        def new_events() -> DataFrame:
+            touched = KeySet(self.feed.since(version), ["order_id"], self.feed.count_since(version))
+            return mutations.rollback_events(touched.narrow(self.feed.read()), version)
+
+        return self._commit(new_events, label)
+
     def compact(self) -> None:
         """Fold the history so far, so that later reads and mutations start from one event per order."""
         with self._lease.held():

@@ -18,6 +18,9 @@ from ripplefeed.sources.tables import stream_files
 
 ADOPTED = "adopted"
 _SUMMARY_FILE = "_segment.json"
+# The last segment of each group of this many repeats the group's summaries, so a long log opens with few reads.
+SEGMENTS_PER_GROUP = 100
+_GROUP_FILE = "_group.json"
 
 
 @dataclass(frozen=True)
@@ -50,6 +53,8 @@ class SegmentLog:
 
     def segments(self) -> list[Segment]:
         """All segments, oldest first. Numbers have no gaps, so finding new ones takes no listing of the folder."""
+        if not self._known:
+            self._known.update({segment.number: segment for segment in self._complete_groups()})
         number = len(self._known)
         while (summary := self._folder_of(number) / _SUMMARY_FILE).exists():
             self._known[number] = Segment(**summary.read_json())
@@ -118,6 +123,12 @@ class SegmentLog:
             scans.append(self._scan(*own))
         return union_all(scans) if scans else no_rows(self.folder.spark, self.schema)
 
+    def files_outside(self, needed: Sequence[Segment]) -> list[str]:
+        """Glob patterns for the log's own data files in all segments but the `needed` ones."""
+        kept = {segment.number for segment in needed}
+        others = (s for s in self.segments() if s.rows and not s.adopted_path and s.number not in kept)
+        return [f"{self._folder_of(segment.number).path}/*.parquet" for segment in others]
+
     def stream_appended(self, max_files: int | None = None) -> DataFrame:
         """The rows of all past and future appends as a stream."""
         return stream_files(self.folder.spark, f"{self.folder.pattern}/[0-9]*", self.schema, max_files)
@@ -138,6 +149,12 @@ class SegmentLog:
         recent = [s for s in candidates if s.last_version is not None and s.last_version >= oldest]
         return late.filter(self.read(recent).where(F.col(VERSION) >= oldest))
 
+    def _complete_groups(self) -> list[Segment]:
+        segments: list[Segment] = []
+        while (group := self._folder_of(len(segments) + SEGMENTS_PER_GROUP - 1) / _GROUP_FILE).exists():
+            segments += (Segment(**summary) for summary in group.read_json())
+        return segments
+
     def _write(self, rows: DataFrame, path: str, buckets: int) -> dict[str, Any]:
         """Write `rows` and return their summary. It is taken in the last stage, where a retried task counts once."""
         written = Observation()
@@ -164,6 +181,9 @@ class SegmentLog:
 
     def _publish(self, draft: Folder, segment: Segment) -> Segment:
         (draft / _SUMMARY_FILE).write_json(asdict(segment))
+        if (segment.number + 1) % SEGMENTS_PER_GROUP == 0:
+            group = [*self.segments(), segment][-SEGMENTS_PER_GROUP:]
+            (draft / _GROUP_FILE).write_json([asdict(member) for member in group])
         draft.publish_as(self._folder_of(segment.number))
         self._known[segment.number] = segment
         return segment

@@ -34,22 +34,28 @@ class Tables:
     data_dir: str
 
     def path(self, name: str) -> str:
+        """Where the named table lies."""
         return f"{self.data_dir.rstrip('/')}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
+        """The named table as it is now."""
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name))
 
     def stream(self, name: str, max_files: int | None = None) -> DataFrame:
+        """The named table as a stream of its files."""
         # Spark streams a single file only if it is named by a pattern.
         return stream_files(self.spark, Folder(self.spark, self.path(name)).pattern, INPUT_TABLES[name], max_files)
 
     def feed(self) -> DataFrame:
+        """The source's change events, as they were delivered."""
         return self.read("order_feed")
 
     def ledgers(self) -> dict[str, DataFrame]:
+        """The stored ledger of each consumer."""
         return {consumer: self.read(f"ledger_{consumer}") for consumer in CONSUMER_NAMES}
 
     def targets(self) -> dict[str, DataFrame]:
+        """The stored target of each consumer."""
         return {consumer: self.read(f"target_{consumer}") for consumer in CONSUMER_NAMES}
 
     def positions(self) -> dict[str, int | None]:

@@ -43,6 +43,16 @@ def test_walk_through_one_delete(command):
     assert [row["findings"] for row in command("audit")] == [0, 0, 0, 0]
 
 
+def test_rollback_reaches_an_exported_target(command, spark, tmp_path):
+    command("init", "--rows", "50")
+    command("delete", "7,8")
+    assert "versions 0 to 2" in command("rollback", "3")
+    assert command("rollback", "1") == [{"_commit_version": 3, "_change_type": "insert", "count": 2}]
+    assert [report["events_read"] for report in command("run", "b")] == [4]
+    command("sql", "SELECT * FROM target_b", "--output", str(tmp_path / "export"))
+    assert spark.read.parquet(str(tmp_path / "export")).count() == 100
+
+
 def test_commands_need_an_installation(command):
     assert "run init first" in command("delete", "42")
     assert "50 to 100000" in command("init", "--rows", "3")

@@ -93,6 +93,12 @@ def test_removals_are_exact_however_full_the_commit_filter_is(spark, monkeypatch
     assert column(found, "_commit_version") == [version for version in range(0, 900, 2) if version % 3]
 
 
+def test_redacted_ledger_gives_the_same_live_rows(spark, odd_dir):
+    ledger, redacted = Tables(spark, odd_dir).read("ledger_b"), history.redact_ledger(spark, odd_dir, consumer="b")
+    assert bag(redacted) != bag(ledger)
+    assert (redacted.count(), bag(live_rows(redacted))) == (ledger.count(), bag(live_rows(ledger)))
+
+
 def test_results_are_the_same_beyond_the_size_limits(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(key_set, "MAX_BROADCAST_KEYS", 1)
     monkeypatch.setattr(timeline, "MAX_WINDOW_ROWS", 4)
@@ -101,14 +107,19 @@ def test_results_are_the_same_beyond_the_size_limits(spark, odd_dir, monkeypatch
         history.delete_restore_gaps,
         history.order_history_intervals,
         history.orders_at_request_time,
+        history.redact_ledger,
         history.source_size_by_commit,
         reports.record_presence,
+        runs.consumer_outages,
         runs.consumer_run_summary,
         runs.delete_propagation_delay,
         runs.deletes_during_active_runs,
         source.delete_orders_by_request,
+        source.restore_missing_orders,
+        source.roll_back_source,
         source.update_source_orders,
         streams.stream_customer_extremes,
+        streams.stream_order_history,
     ]
     side_by_side(spark, [lambda p=p: assert_matches_sql(p(spark, odd_dir), EXPECTED[p], odd_dir) for p in plans])
 

@@ -73,6 +73,15 @@ def test_each_mutation_is_one_commit_and_history_is_kept(spark, source):
     assert source.baseline()["baseline_version"] == 4
 
 
+def test_rollback_reverts_inserts_updates_and_deletes_in_one_commit(spark, source):
+    source.upsert(frame(spark, [order(2, None), order(3), order(4)], ORDER))
+    source.delete_where("order_id IN (1, 4)")
+    images = [(2, "update_preimage", 4, None), (2, "update_postimage", 4, "10.00")]
+    assert described(source.roll_back(1)) == bag([(1, "insert", 4, "10.00"), *images, (3, "delete", 4, "10.00")])
+    assert bag(source.rows()) == bag(source.rows(as_of=1))
+    assert source.roll_back(1).isEmpty()
+
+
 def test_mutation_without_effect_takes_no_version(spark, source):
     assert source.update(frame(spark, [order(9)], ORDER)).isEmpty()
     assert source.insert_missing(frame(spark, [order(1, "99.00")], ORDER)).isEmpty()

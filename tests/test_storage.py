@@ -1,12 +1,15 @@
 import time
 from datetime import datetime
+from glob import glob
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from ripplefeed.folder import Folder
 from ripplefeed.operators.fold import live_order_ids
 from ripplefeed.schemas import BIGINT, TEXT, UTC_TIME, schema_of
 from ripplefeed.sources.change_log import ChangeLog
@@ -32,6 +35,15 @@ def test_repeated_append_adds_nothing(spark, folder):
     assert column(log.read(), "id") == [0, 1, 2]
 
 
+def test_long_log_opens_from_its_group_files(spark, folder, monkeypatch):
+    monkeypatch.setattr("ripplefeed.sources.segments.SEGMENTS_PER_GROUP", 3)
+    log = SegmentLog(folder, schema_of(id=BIGINT))
+    appended = [log.append(spark.range(size, numPartitions=1), f"batch-{size}") for size in range(7)]
+    with patch.object(Folder, "read_json", autospec=True, side_effect=Folder.read_json) as read_json:
+        assert SegmentLog(folder, log.schema).segments() == appended
+    assert read_json.call_count == 3
+
+
 def test_failed_append_leaves_no_trace(spark, folder):
     log = SegmentLog(folder, schema_of(id=BIGINT))
     poisoned = spark.range(4, numPartitions=1).selectExpr("if(id < 3, id, raise_error('made-up fault')) AS id")
@@ -123,6 +135,32 @@ def test_layers_are_compacted_without_rewriting_a_large_base(spark, folder):
     assert table.growth().agg(F.sum("growth")).first()[0] == len(rows)
 
 
+def test_table_works_without_the_files_that_a_compaction_replaced(spark, folder):
+    table = KeyedTable(folder, PAIRS, ["key"])
+    table.merge(changes(spark, ("x", 1), ("y", 2)), "first")
+    table.merge(changes(spark, ("x", None)), "second")
+    assert table.replaced_files() == []
+    table.compact()
+    first, second = table.replaced_files()
+    for file in glob(first) + glob(second):
+        Path(file).unlink()
+
+    reopened = KeyedTable(folder, PAIRS, ["key"])
+    reopened.merge(changes(spark, ("x", 1), ("y", 2)), "first")
+    reopened.merge(changes(spark, ("z", 3)), "third")
+    assert bag(reopened.read()) == bag([("y", 2), ("z", 3)])
+
+
+def test_journal_finds_its_length_from_any_starting_point(folder):
+    schema = schema_of(n=BIGINT)
+    writer, reader = Journal(folder, schema), Journal(folder, schema)
+    for n in range(1, 19):
+        writer.append({"n": n})
+        assert Journal(folder, schema).count() == n
+        if n % 6 == 0:
+            assert reader.last() == {"n": n}
+
+
 def test_journal_keeps_entries_across_openings(folder):
     schema, moment = schema_of(n=BIGINT, at=UTC_TIME), datetime(2025, 10, 5, 2, 30, 0, 123_456)
     assert Journal(folder, schema).last() is None
