@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import logging
 import sys
 import time
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -16,7 +17,7 @@ from ripplefeed.folder import Folder
 from ripplefeed.functions.key_lists import parse_key_list
 from ripplefeed.installation import ACTIONS, Installation, namespace
 from ripplefeed.operators.observation import DEFAULT_FOCUS, MAX_REPORT_ROWS, catch_up, state_report
-from ripplefeed.plans.catalog import PLANS, keeps_state, purpose
+from ripplefeed.plans.catalog import PLANS, description, keeps_state, purpose
 from ripplefeed.schemas import CHANGE_TYPE, VERSION
 from ripplefeed.session import build_session
 from ripplefeed.sources.lease import BusyError
@@ -30,6 +31,9 @@ Command = Callable[[argparse.Namespace], Records]
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if it was refused or a check failed."""
     options = _parser().parse_args(argv)
+    if options.verbose:
+        logging.basicConfig(format="%(asctime)s %(message)s")
+        logging.getLogger("ripplefeed").setLevel(logging.INFO)
     try:
         for record in options.command(options):
             print(json.dumps(record, default=str, ensure_ascii=False), flush=True)
@@ -137,7 +141,9 @@ def compact(options: argparse.Namespace) -> Records:
 
 
 def plans(options: argparse.Namespace) -> Records:
-    """List the plans."""
+    """List the plans, or describe one in full."""
+    if options.name:
+        return [{"plan": options.name, "description": description(PLANS[options.name])}]
     return ({"plan": name, "keeps_state": keeps_state(job), "purpose": purpose(job)} for name, job in PLANS.items())
 
 
@@ -153,9 +159,10 @@ def plan(options: argparse.Namespace) -> Records:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ripplefeed", description=__doc__)
     parser.add_argument("--root", help="shared folder that holds the installations")
-    parser.add_argument("--catalog", default="main")
-    parser.add_argument("--schema", default="orders")
+    parser.add_argument("--catalog", default="main", help="first part of the installation's name")
+    parser.add_argument("--schema", default="orders", help="second part of the installation's name")
     parser.add_argument("--master", help="Spark master, if not set by spark-submit")
+    parser.add_argument("--verbose", action="store_true", help="log every write and run")
     subparsers = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Command) -> argparse.ArgumentParser:
@@ -163,7 +170,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    add(init).add_argument("--rows", type=int, default=DEFAULT_SEED_SIZE)
+    add(init).add_argument("--rows", type=int, default=DEFAULT_SEED_SIZE, help="number of seed orders")
     add(delete).add_argument("ids", help="order ids, separated by commas")
     add(rollback).add_argument("version", type=int)
     add(run).add_argument("action", choices=ACTIONS)
@@ -175,8 +182,9 @@ def _parser() -> argparse.ArgumentParser:
     watching = add(watch)
     watching.add_argument("--seconds", type=float, default=60)
     watching.add_argument("--interval", type=float, default=10, help="seconds between samples")
-    for command in (pending, audit, repair, verify, compact, plans):
+    for command in (pending, audit, repair, verify, compact):
         add(command)
+    add(plans).add_argument("name", nargs="?", choices=PLANS, metavar="name")
     planning = add(plan)
     planning.add_argument("name", choices=PLANS, metavar="name")
     planning.add_argument("--data", required=True, help="folder of input tables")

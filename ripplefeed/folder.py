@@ -80,6 +80,9 @@ class Folder:
             raise FileExistsError(destination.path)
         if not self._file_system.rename(self._hadoop_path, destination._hadoop_path):
             raise OSError(f"could not rename {self.path} to {destination.path}")
+        # If another writer's folder got there in between, the draft has moved into it, where it stays hidden.
+        if (destination / self.name).exists():
+            raise FileExistsError(destination.path)
 
     @contextmanager
     def draft(self) -> Iterator[Folder]:

@@ -16,6 +16,11 @@ MAX_BROADCAST_KEYS = 2_000_000
 RowFilter = Callable[[DataFrame], DataFrame]
 
 
+def all_rows(rows: DataFrame) -> DataFrame:
+    """The `RowFilter` that keeps everything."""
+    return rows
+
+
 def fits_broadcast(key_count: int) -> bool:
     """Whether that many integer keys may be sent to every executor."""
     return key_count <= MAX_BROADCAST_KEYS
@@ -70,7 +75,7 @@ class KeySet:
 
     def filter(self, table: DataFrame) -> DataFrame:
         """Exactly the rows of `table` whose key is in the set. The key columns come first."""
-        return self.look_up(table, lambda rows: rows)
+        return self.look_up(table, all_rows)
 
     def exclude(self, table: DataFrame) -> DataFrame:
         """The rows of `table` whose key is not in the set."""

@@ -22,6 +22,11 @@ def purpose(plan: Plan) -> str:
     return inspect.getdoc(plan).splitlines()[0]
 
 
+def description(plan: Plan) -> str:
+    """The plan's whole description, as one line."""
+    return " ".join(inspect.getdoc(plan).split())
+
+
 def keeps_state(plan: Plan) -> bool:
     """Whether the plan writes working tables from which a later run can continue."""
     return "work_dir" in inspect.signature(plan).parameters

@@ -14,19 +14,30 @@ from ripplefeed.sources.tables import Tables
 
 
 def check_target_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether A has one row and B two per live order, both today and at the version that each has reached."""
+    """Whether A has one row and B two per live order, both today and at the version that each has reached.
+
+    A consumer that fails 'caught_up' may only be behind. One that fails 'at_position' is damaged.
+    """
     tables = Tables(spark, data_dir)
     return audits.count_checks(tables.feed(), tables.targets(), tables.positions(), CONSUMER_VIEWS)
 
 
 def check_target_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Target rows without a live order and live orders without target rows, marked where lag may explain them."""
+    """Target rows without a live order and live orders without target rows, marked where lag may explain them.
+
+    An 'orphan' or 'missing' order with `has_pending` has an unread event, which the next run will apply. The others
+    need a repair.
+    """
     tables = Tables(spark, data_dir)
     return audits.lineage_findings(tables.feed(), tables.targets(), tables.positions())
 
 
 def check_target_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that a target holds more than once, and whether their rows differ. A's keys get line number 0."""
+    """The keys that a target holds more than once, and whether their rows differ. A's keys get line number 0.
+
+    Repeated keys double whatever is summed downstream. With one variant they are plain copies; with more, the rows
+    contradict each other.
+    """
     targets = Tables(spark, data_dir).targets()
     repeated = {name: audits.repeated_keys(target, CONSUMER_VIEWS[name]) for name, target in targets.items()}
     return (
@@ -37,7 +48,10 @@ def check_target_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_lines_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders whose stored lines are not exactly one line 1 and one line 2 with the same values."""
+    """The orders whose stored lines are not exactly one line 1 and one line 2 with the same values.
+
+    It finds lost, doubled and stray lines, and updates that reached only one line, from B's target alone.
+    """
     return audits.unsound_orders(Tables(spark, data_dir).read("target_b"))
 
 
@@ -47,36 +61,59 @@ def check_taxed_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_logged_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every stage of every saved delete check by the rules for catch-up, isolation, idle runs and reset."""
+    """Judge every stage of every saved delete check by the rules for catch-up, isolation, idle runs and reset.
+
+    There are six rows per check. A stage is 'unknown' if a number that its rule needs was not logged or is
+    unreadable.
+    """
     return judge_checks(Tables(spark, data_dir).read("observation_log"))
 
 
 def check_feed_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signs of lost events: unpaired images, inserts of live orders, changes of absent ones and wrong old values."""
+    """Signs of lost events: unpaired images, inserts of live orders, changes of absent ones and wrong old values.
+
+    Every consumer inherits what the feed has lost, so this is the first check to run when the targets look wrong.
+    There is one row per order, version and fault, and none for a sound feed.
+    """
     return audits.sequence_faults(Tables(spark, data_dir).feed())
 
 
 def check_ledger_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Commit by commit, whether each consumer recorded every event of the feed exactly once."""
+    """Commit by commit, whether each consumer recorded every event of the feed exactly once.
+
+    It covers the commits between a ledger's snapshot and its position, and counts the events that are missing,
+    unexpected or repeated. `backfill_ledgers` adds the missing ones.
+    """
     tables = Tables(spark, data_dir)
     return audits.ledger_completeness(tables.feed(), tables.ledgers())
 
 
 def check_consumer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders on which the two ledgers disagree at the last version that both have read. The feed is not needed."""
+    """The orders on which the two ledgers disagree at the last version that both have read. The feed is not needed.
+
+    The consumers began at different versions but must imply the same state. The check still works when the feed of
+    that time has expired.
+    """
     tables = Tables(spark, data_dir)
     common_version = min((version for version in tables.positions().values() if version is not None), default=None)
     return audits.disagreements(tables.read("ledger_a"), tables.read("ledger_b"), common_version)
 
 
 def repair_target_a(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Fix the wrong orders in a working copy of A's target, and return the fixes. A second run finds none."""
+    """Fix the wrong orders in a working copy of A's target, and return the fixes. A second run finds none.
+
+    The target is compared with the feed up to the consumer's position, so lag is not taken for damage. Only the wrong
+    orders are written; the ledger and the position stay as they are.
+    """
     tables = Tables(spark, data_dir)
     return stored_consumer("a", tables, work_dir).repair(tables.feed())
 
 
 def repair_target_b(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Fix the lost, doubled, stray and wrong lines in a working copy of B's target, and return the fixes."""
+    """Fix the lost, doubled, stray and wrong lines in a working copy of B's target, and return the fixes.
+
+    Like `repair_target_a`, with one fix per order and line number.
+    """
     tables = Tables(spark, data_dir)
     return stored_consumer("b", tables, work_dir).repair(tables.feed())
 

@@ -16,13 +16,21 @@ from ripplefeed.streaming.consumer import Consumer
 
 
 def run_consumer_a(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Stream the feed into consumer A's ledger, and return its target: one taxed row per live order."""
+    """Stream the feed into consumer A's ledger, and return its target: one taxed row per live order.
+
+    This is the job to schedule. The ledger gets every event, as evidence of what was read, and the target is brought
+    up to date from the ledger. A later run continues from the checkpoint and adds nothing if nothing is new.
+    """
     tables = Tables(spark, data_dir)
     return _run(new_consumer("a", tables, work_dir), tables)
 
 
 def run_consumer_b(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Stream the feed into consumer B's ledger, and return its target: two lines per live order."""
+    """Stream the feed into consumer B's ledger, and return its target: two lines per live order.
+
+    Deletes are expanded into lines like all other events, so one delete removes both lines. Each line carries half
+    the amount, rounded to cents. B shares no checkpoint, ledger or target with A.
+    """
     tables = Tables(spark, data_dir)
     return _run(new_consumer("b", tables, work_dir), tables)
 
@@ -41,19 +49,29 @@ def start_consumer_from_snapshot(spark: SparkSession, data_dir: str, work_dir: s
 
 
 def resume_consumer_a(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Merge the events above A's stored ledger into its stored target, and return the merged table."""
+    """Merge the events above A's stored ledger into its stored target, and return the merged table.
+
+    It takes over a consumer that ran elsewhere, without a full refresh. An order with a new event gets one row or
+    none; every other stored row stays as it is, even if it is wrong or repeated. `repair_target_a` deals with those.
+    """
     tables = Tables(spark, data_dir)
     return _run(stored_consumer("a", tables, work_dir), tables)
 
 
 def resume_consumer_b(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Merge the events above B's stored ledger into lines 1 and 2 of its stored target, and return the merged table."""
+    """Merge the events above B's stored ledger into lines 1 and 2 of its stored target, and return the merged table.
+
+    Like `resume_consumer_a`, but by order and line number, so stray line numbers stay as they are.
+    """
     tables = Tables(spark, data_dir)
     return _run(stored_consumer("b", tables, work_dir), tables)
 
 
 def run_both_consumers(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Resume both stored consumers at once, and report what each read and what its ledger and target now hold."""
+    """Resume both stored consumers at once, and report what each read and what its ledger and target now hold.
+
+    Each starts from its own position and neither waits for the other. If one fails, the other's work stands.
+    """
     installation = with_stored_consumers(Tables(spark, data_dir), work_dir)
     summaries = {}
     for report in installation.run("both"):

@@ -19,17 +19,26 @@ HEAVY_SHARE = 0.0045
 
 
 def approx_changed_keys_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different orders and customers change on each day, and orders in the week up to it."""
+    """About how many different orders and customers change on each day, and orders in the week up to it.
+
+    A merge writes one row per changed key, so this sizes daily against weekly runs. The standard error is under 1%.
+    """
     return sketches.changed_keys_per_day(Tables(spark, data_dir).feed())
 
 
 def approx_order_lifetime_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per region, the estimated median, 90th and 99th percentile of the time until an order is first removed."""
+    """Per region, the estimated median, 90th and 99th percentile of the time until an order is first removed.
+
+    It guides retention and catch-up policy. Orders that were never removed are left out.
+    """
     return sketches.lifetime_quantiles(Tables(spark, data_dir).feed(), LIFETIME_QUANTILES)
 
 
 def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers behind about half a percent or more of the change events, with estimated counts."""
+    """The customers behind about half a percent or more of the change events, with estimated counts.
+
+    They are the hot keys of any table that is derived per customer. A count is off by less than 0.1% of all events.
+    """
     return sketches.heavy_customers(Tables(spark, data_dir).feed(), HEAVY_SHARE)
 
 
@@ -45,7 +54,11 @@ def approx_deleted_key_screen(spark: SparkSession, data_dir: str, work_dir: str
 
 
 def predict_order_deletion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each order born since the baseline, the risk of a delete within 14 days, learned from the time before."""
+    """For each order born since the baseline, the risk of a delete within 14 days, learned from the time before.
+
+    It tells how many of the new rows the consumers will soon have to take back. The risk depends only on the region
+    and amount of the order's first insert.
+    """
     tables = Tables(spark, data_dir)
     feed, baseline = tables.feed(), tables.baseline_version()
     model = DeletionRiskModel.fit(feed.where(up_to(baseline)))

@@ -98,6 +98,11 @@ def reset_and_catch_up(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def verify_delete_propagation(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Run the delete check on the whole source and return the counts at each stage. A wrong count raises an error."""
+    """Run the delete check on the whole source and return the counts at each stage. A wrong count raises an error.
+
+    The stages are: a reset, the delete of one order, a run of A, a run of B, an idle run of both, and a second reset,
+    which happens even after a failure. Together they show that a delete costs each ledger one event and that the
+    consumers are independent. The counts are also saved as JSON under `checks` in the work folder.
+    """
     tables = Tables(spark, data_dir)
     return DeleteCheck(with_stored_feed(tables, work_dir), tables.read("master_orders")).run()

@@ -22,18 +22,30 @@ def observe_full_state(spark: SparkSession, data_dir: str, focus: str = observat
 
 
 def state_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row with the sizes of the source, both targets and both ledgers, and the events since the baseline."""
+    """One row with the sizes of the source, both targets and both ledgers, and the events since the baseline.
+
+    When both consumers have caught up, A has as many rows as the source and B twice as many. Except for the source's
+    live orders, rows are counted as stored, repeats included.
+    """
     return observation.metrics(_stored_state(Tables(spark, data_dir)))
 
 
 def catch_up_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of the events since the baseline each consumer has yet to read, and whether both have caught up."""
+    """How many of the events since the baseline each consumer has yet to read, and whether both have caught up.
+
+    `pending_events` is a difference of two counts, which makes it cheap enough to poll. `check_ledger_completeness`
+    matches the events themselves.
+    """
     tables = Tables(spark, data_dir)
     return observation.catch_up(tables.feed(), tables.ledgers(), tables.baseline_version())
 
 
 def record_presence(spark: SparkSession, data_dir: str, include_samples: bool = True) -> DataFrame:
-    """Whether the source and each target have the orders that people asked to inspect, and the sample orders."""
+    """Whether the source and each target have the orders that people asked to inspect, and the sample orders.
+
+    It answers "has my delete arrived?" with one row per order, known or not. For an order that has left the source,
+    the values shown are those that A still holds. The sample orders are ids 1 to 15, and come last.
+    """
     tables = Tables(spark, data_dir)
     focus = named_orders(check_requests(of_kind(tables.read("key_requests"), INSPECT_REQUEST)))
     return observation.presence(tables.feed(), tables.targets(), focus, include_samples)
@@ -45,13 +57,19 @@ def record_status(spark: SparkSession, data_dir: str, include_samples: bool = Tr
 
 
 def record_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every known order in the source and both targets, and count the orders per combination of labels."""
+    """Label every known order in the source and both targets, and count the orders per combination of labels.
+
+    The orders that are 'Pending delete' in A or 'stale' in B are those that a target holds and the source does not.
+    """
     tables = Tables(spark, data_dir)
     return status_counts(tables.feed(), tables.targets())
 
 
 def ledger_commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All that each consumer has read, per commit and change type, with its ten smallest order ids."""
+    """All that each consumer has read, per commit and change type, with its ten smallest order ids.
+
+    It is the evidence that consumers read incrementally: one large entry for the snapshot, then only changes.
+    """
     return _with_ids_as_text(observation.ledger_entries(Tables(spark, data_dir).ledgers()))
 
 
@@ -61,18 +79,28 @@ def ledger_recent_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_state_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved JSON state reports as typed columns, with the unreadable ones marked."""
+    """The saved JSON state reports as typed columns, with the unreadable ones marked.
+
+    Each section fills its own columns. Nothing is coerced: a field of the wrong JSON type is null, and a payload that
+    is not exactly one JSON object is not `readable`.
+    """
     return decode_entries(Tables(spark, data_dir).read("observation_log"))
 
 
 def preview_pending_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many orders the next run of each consumer will add, replace, remove or leave alone."""
+    """How many orders the next run of each consumer will add, replace, remove or leave alone.
+
+    It writes nothing, and lets an operator see a mass delete before it reaches a target.
+    """
     tables = Tables(spark, data_dir)
     return backlog.pending_effects(tables.feed(), tables.targets(), tables.positions())
 
 
 def retention_exposure(spark: SparkSession, data_dir: str, retention_days: int = RETENTION_DAYS) -> DataFrame:
-    """The unread events that each consumer has lost or will lose to retention, by days left as of the last commit."""
+    """The unread events that each consumer has lost or will lose to retention, by days left as of the last commit.
+
+    It tells how soon each consumer has to run. One with expired events needs `resync_expired_consumer`.
+    """
     tables = Tables(spark, data_dir)
     return backlog.expiry_schedule(tables.feed(), tables.positions(), tables.last_commit_time(), retention_days)
 

@@ -8,7 +8,10 @@ from ripplefeed.sources.tables import RETENTION_DAYS, Tables
 
 
 def consumer_health(spark: SparkSession, data_dir: str, retention_days: int = RETENTION_DAYS) -> DataFrame:
-    """One row per consumer to alert on: its backlog and lag as of the last commit, its latest runs, and a verdict."""
+    """One row per consumer to alert on: its backlog and lag as of the last commit, its latest runs, and a verdict.
+
+    The verdict is 'expired', 'failing', 'lagging' or 'caught_up', whichever applies first.
+    """
     tables = Tables(spark, data_dir)
     now = tables.last_commit_time()
     return runs.health(tables.read("consumer_runs"), tables.feed(), tables.positions(), now, retention_days)
@@ -21,24 +24,38 @@ def consumer_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delete_propagation_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each removal of an order took to reach each consumer; null where it has not arrived."""
+    """How long each removal of an order took to reach each consumer; null where it has not arrived.
+
+    This is the measure for a promise such as "deleted everywhere within a day". A removal has arrived when the first
+    successful run that covers its version has ended.
+    """
     tables = Tables(spark, data_dir)
     return runs.delete_delays(tables.read("consumer_runs"), tables.feed())
 
 
 def consumer_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per consumer and day: how many runs were active, good or idle, and how many events they read."""
+    """Per consumer and day: how many runs were active, good or idle, and how many events they read.
+
+    Many idle runs mean that a consumer is scheduled too often. Its first good run took a snapshot, and counts as
+    reading nothing.
+    """
     tables = Tables(spark, data_dir)
     return runs.daily_summary(tables.read("consumer_runs"), tables.feed())
 
 
 def deletes_during_active_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delete requests that had to be refused because a consumer was running, and until when that lasted."""
+    """The delete requests that had to be refused because a consumer was running, and until when that lasted.
+
+    It tells which requests have to be made again. `blocked_until` is null while a blocking run is still active.
+    """
     tables = Tables(spark, data_dir)
     return runs.blocked_requests(tables.read("consumer_runs"), of_kind(tables.read("key_requests"), DELETE_REQUEST))
 
 
 def fit_run_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each consumer's start-up time and cost per event, fitted to its past runs, and the time its backlog will take."""
+    """Each consumer's start-up time and cost per event, fitted to its past runs, and the time its backlog will take.
+
+    The fit is a least-squares line, and null if all runs read equally many events.
+    """
     tables = Tables(spark, data_dir)
     return runs.duration_model(tables.read("consumer_runs"), tables.feed())

@@ -33,7 +33,11 @@ def initialize_source(
 
 
 def restore_missing_orders(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Insert the master orders that are not live in one commit, move the baseline, and return the inserts."""
+    """Insert the master orders that are not live in one commit, move the baseline, and return the inserts.
+
+    This is the source's half of a reset. Live orders keep their values and the history stays, so the consumers see
+    nothing but ordinary inserts. A second run inserts nothing.
+    """
     tables = Tables(spark, data_dir)
     return _at_last_commit(tables, work_dir).source.restore(tables.read("master_orders")).drop(COMMIT_TIME)
 
@@ -76,14 +80,21 @@ def delete_orders_by_request(spark: SparkSession, data_dir: str, work_dir: str |
 
 
 def update_source_orders(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Apply each live order's latest waiting update in one commit, and return its pairs of before and after images."""
+    """Apply each live order's latest waiting update in one commit, and return its pairs of before and after images.
+
+    An update is a whole new row, so its nulls replace old values. Updates of orders that are not live are skipped.
+    """
     tables = Tables(spark, data_dir)
     source = _at_last_commit(tables, work_dir).source
     return source.update(latest_updates(tables.read("order_updates"))).drop(COMMIT_TIME)
 
 
 def record_baseline(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Move the baseline to the source's latest version, and return it with the old one and the events between them."""
+    """Move the baseline to the source's latest version, and return it with the old one and the events between them.
+
+    The reports count new events from the baseline, so this sets their counters back to zero without touching any
+    data.
+    """
     tables = Tables(spark, data_dir)
     source = _at_last_commit(tables, work_dir).source
     source.record_baseline(tables.read("master_orders").count())
@@ -97,7 +108,11 @@ def record_baseline(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 
 def validate_key_lists(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Check every typed list, write the accepted keys and the rejected requests, and return a verdict per request."""
+    """Check every typed list, write the accepted keys and the rejected requests, and return a verdict per request.
+
+    A list is 'ok' if it has 1 to 100 comma-separated whole numbers from 1 to 10^12; otherwise it is 'missing',
+    'malformed' or 'out_of_range'. One bad token rejects the whole list, so that a typing slip deletes nothing.
+    """
     register = RequestRegister(work_folder(spark, work_dir) / "checked_requests")
     register.record(Tables(spark, data_dir).read("key_requests"))
     # An accepted list has at most 100 keys, which bounds each collected array.
@@ -114,7 +129,11 @@ def validate_key_lists(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def stream_delete_requests(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Carry out delete requests as they arrive, and tell for each named order whether it was deleted or not found."""
+    """Carry out delete requests as they arrive, and tell for each named order whether it was deleted or not found.
+
+    Each batch becomes one commit. A request counts once however often it is retried, and rejected requests are kept
+    with their reason.
+    """
     tables = Tables(spark, data_dir)
     desk = with_stored_feed(tables, work_dir).desk
     desk.run(tables.stream("key_requests"))

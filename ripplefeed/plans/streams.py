@@ -15,55 +15,82 @@ from ripplefeed.workspace import work_folder
 
 
 def enriched_change_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """A's ledger as taxed change events, deletes included, that another keyed table can apply."""
+    """A's ledger as taxed change events, deletes included, that another keyed table can apply.
+
+    A downstream table can thereby follow A without access to the source. Preimages and events without a type are left
+    out.
+    """
     changes = ENRICHED_ORDERS.changes(Tables(spark, data_dir).stream("ledger_a"))
     return drain_to_table(changes, work_folder(spark, work_dir) / "enriched_changes")
 
 
 def line_change_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """B's ledger as change events of lines. Deletes are expanded too, so that each line gets its own."""
+    """B's ledger as change events of lines. Deletes are expanded too, so that each line gets its own.
+
+    A downstream table that is keyed by order and line number can apply them as they are.
+    """
     changes = ORDER_LINES.changes(Tables(spark, data_dir).stream("ledger_b"))
     changes = changes.select(*ORDER_LINES.schema.names, *SEQUENCING.names, COMMIT_TIME)
     return drain_to_table(changes, work_folder(spark, work_dir) / "line_changes")
 
 
 def quarantine_bad_events(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Split the feed into a clean feed and a quarantine, without repeats, and count both per commit."""
+    """Split the feed into a clean feed and a quarantine, without repeats, and count both per commit.
+
+    An event is held back for a 'bad_type', or for a 'tax_overflow' if its taxed amount would not fit. A delete always
+    passes, since holding it back would keep a deleted order alive.
+    """
     screen = FeedScreen(work_folder(spark, work_dir) / "screen")
     screen.run(Tables(spark, data_dir).stream("order_feed"))
     return screen.tally()
 
 
 def stream_region_totals(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Keep the number and amount of live orders per region, taking back deleted, changed and moved orders."""
+    """Keep the number and amount of live orders per region, taking back deleted, changed and moved orders.
+
+    What is taken back comes from the job's own record of each order, so lost preimages and wrong old values in the
+    feed cannot make the totals drift.
+    """
     totals = RegionTotals(work_folder(spark, work_dir) / "region_totals")
     totals.run(Tables(spark, data_dir).stream("order_feed"))
     return totals.table.read()
 
 
 def stream_customer_extremes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Keep each customer's largest and newest live order, falling back to the next when that one goes."""
+    """Keep each customer's largest and newest live order, falling back to the next when that one goes.
+
+    Deleted and replaced values leave no trace, and a customer without live orders has no row.
+    """
     extremes = CustomerExtremes(work_folder(spark, work_dir) / "customer_extremes")
     extremes.run(Tables(spark, data_dir).stream("order_feed"))
     return extremes.table.read()
 
 
 def stream_variable_lines(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Keep a table with one line per 100 of an order's amount, withdrawing the lines that a change leaves behind."""
+    """Keep a table with one line per 100 of an order's amount, withdrawing the lines that a change leaves behind.
+
+    An order has 1 to 12 lines. They are replaced as a set, so the job needs neither preimages nor the old amount.
+    """
     lines = Target(work_folder(spark, work_dir) / "variable_lines", VARIABLE_LINES)
     lines.run(Tables(spark, data_dir).stream("order_feed"))
     return lines.rows()
 
 
 def stream_update_diffs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Keep an audit table with the old and new value of every column that an update changed."""
+    """Keep an audit table with the old and new value of every column that an update changed.
+
+    The two images of an update may arrive in any order and in different runs; an image waits until its partner comes.
+    """
     audit = UpdateAudit(work_folder(spark, work_dir) / "update_audit")
     audit.run(Tables(spark, data_dir).stream("order_feed"))
     return audit.table.read()
 
 
 def stream_daily_change_volume(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Keep daily counts of inserts, updates and deletes per region, with the net amount that they moved."""
+    """Keep daily counts of inserts, updates and deletes per region, with the net amount that they moved.
+
+    A repeated event counts once, and a late one counts on the day of its commit.
+    """
     volume = DailyChangeVolume(work_folder(spark, work_dir) / "daily_volume")
     volume.run(Tables(spark, data_dir).stream("order_feed"))
     return volume.table.read()

@@ -8,7 +8,7 @@ from pyspark.sql.types import BooleanType, StructType
 
 from ripplefeed.folder import Folder
 from ripplefeed.operators.combine import any_of, same_values
-from ripplefeed.operators.key_set import RowFilter, fits_broadcast
+from ripplefeed.operators.key_set import KeySet, RowFilter, all_rows, fits_broadcast
 from ripplefeed.schemas import BIGINT, VERSION, schema_of
 from ripplefeed.sources.buckets import bucket_count
 from ripplefeed.sources.segments import Segment, SegmentLog
@@ -65,13 +65,17 @@ class KeyedTable:
         """Glob patterns for the files that compactions have replaced. Only `growth` and earlier reads use them."""
         return self.log.files_outside(self.layers())
 
-    def entries(self, only: RowFilter | None = None) -> DataFrame:
-        """The current rows and the removals. `only` filters them, and is applied before any join."""
-        return self._overlay(self.layers(), only).drop(LAYER)
+    def entries(self) -> DataFrame:
+        """The current rows and the removals."""
+        return self._overlay(self.layers()).drop(LAYER)
 
-    def read(self, only: RowFilter | None = None) -> DataFrame:
-        """The current rows."""
-        return self.entries(only).where(f"NOT {REMOVED}").drop(REMOVED)
+    def entries_covering(self, keys: KeySet) -> DataFrame:
+        """The `entries` of `keys`, and maybe a few others. Every layer is cut down before it is ranked or joined."""
+        return self._overlay(self.layers(), by_key=keys.narrow if keys.can_narrow else keys.filter).drop(LAYER)
+
+    def read(self, only: RowFilter = all_rows) -> DataFrame:
+        """The current rows. `only` filters them, and is applied before any join."""
+        return self._overlay(self.layers(), only).where(f"NOT {REMOVED}").drop(REMOVED, LAYER)
 
     def growth(self) -> DataFrame:
         """By how many rows (`growth`) each merge (`_layer`) changed the table's size, from one pass over the keys."""
@@ -87,12 +91,14 @@ class KeyedTable:
             return rows.fillna({REMOVED: False, LAYER: 0})
         return rows
 
-    def _overlay(self, layers: Sequence[Segment], only: RowFilter | None = None) -> DataFrame:
-        only = only or (lambda rows: rows)
-        oldest = only(self._scan(layers[:1]))
+    def _overlay(
+        self, layers: Sequence[Segment], only: RowFilter = all_rows, by_key: RowFilter = all_rows
+    ) -> DataFrame:
+        """`by_key` keeps or drops whole keys. `only` may look at values, so what it drops still hides older rows."""
+        oldest = only(by_key(self._scan(layers[:1])))
         if len(layers) < 2:
             return oldest
-        newer = self._scan(layers[1:])
+        newer = by_key(self._scan(layers[1:]))
         changed_keys = newer.select(*self.keys)
         if len(layers) > 2:
             rank = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(LAYER)))

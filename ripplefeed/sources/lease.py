@@ -1,12 +1,17 @@
 """Keeping two runs of one job from overlapping, even if they start in different Spark applications."""
 
+import logging
 import threading
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
+
 from ripplefeed.folder import Folder
 
+logger = logging.getLogger(__name__)
+
 
 class BusyError(RuntimeError):
     """The action was refused because a run is active."""
@@ -52,4 +57,7 @@ class Lease:
 
     def _renew(self, ticket: Folder, released: threading.Event) -> None:
         while not released.wait(self.lifetime_seconds / 5):
-            ticket.write_json(self.holder)
+            try:
+                ticket.write_json(self.holder)
+            except Py4JJavaError:
+                logger.warning("could not renew the lease of %s; trying again", self.holder, exc_info=True)

@@ -1,5 +1,6 @@
 """Append-only Parquet tables whose appends are atomic and can be retried."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -22,6 +23,8 @@ _SUMMARY_FILE = "_segment.json"
 SEGMENTS_PER_GROUP = 100
 _GROUP_FILE = "_group.json"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Segment:
@@ -186,6 +189,7 @@ class SegmentLog:
             (draft / _GROUP_FILE).write_json([asdict(member) for member in group])
         draft.publish_as(self._folder_of(segment.number))
         self._known[segment.number] = segment
+        logger.info("added %d rows to %s as %s", segment.rows, self.folder.path, segment.label)
         return segment
 
     def _publish_without_files(self, segment: Segment) -> Segment:

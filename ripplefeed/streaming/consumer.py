@@ -1,9 +1,10 @@
 """A consumer of the change feed: its ledger, its target and the log of its runs."""
 
+import logging
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -21,52 +22,20 @@ from ripplefeed.operators.mutations import as_events, difference_events, stamped
 from ripplefeed.operators.repair import find_fixes, fix_schema, missing_events
 from ripplefeed.operators.timeline import Timeline
 from ripplefeed.operators.views import View
-from ripplefeed.schemas import BIGINT, INT, SEQUENCING, TEXT, UTC_TIME, schema_of
+from ripplefeed.schemas import SEQUENCING
 from ripplefeed.sources.change_log import ChangeLog
 from ripplefeed.sources.journal import Journal
 from ripplefeed.sources.keyed_table import LAYER, REMOVED
 from ripplefeed.sources.lease import Lease
 from ripplefeed.sources.segments import ADOPTED, Segment, SegmentLog
+from ripplefeed.streaming.run_log import RUN_LOG, RunReport
 from ripplefeed.streaming.runner import drain, follow
 from ripplefeed.streaming.target import Target
 
 SNAPSHOT = "snapshot"
 BACKFILL = "backfill"
 
-RUN_LOG = schema_of(
-    consumer=TEXT,
-    run_number=INT,
-    started_at=UTC_TIME,
-    from_version=BIGINT,
-    end_version=BIGINT,
-    first_version=BIGINT,
-    events_read=BIGINT,
-    target_segments=BIGINT,
-    outcome=TEXT,
-    duration_ms=BIGINT,
-    message=TEXT,
-)
-
-
-@dataclass
-class RunReport:
-    """One entry of the run log.
-
-    `from_version` and `end_version` are the position before and after the run, and `first_version` is the lowest
-    version that it read. `target_segments` is the number of segments that the target had afterwards.
-    """
-
-    consumer: str
-    run_number: int
-    started_at: datetime
-    from_version: int | None
-    end_version: int | None = None
-    first_version: int | None = None
-    events_read: int = 0
-    target_segments: int = 0
-    outcome: str = "canceled"
-    duration_ms: int = 0
-    message: str | None = None
+logger = logging.getLogger(__name__)
 
 
 class Consumer:
@@ -267,3 +236,4 @@ class Consumer:
                 report.target_segments = self.target.table.log.next_number()
                 report.duration_ms = int((time.monotonic() - clock) * 1000)
                 self.run_log.append(asdict(report))
+                logger.info("consumer %s read %d events: %s", self.name, report.events_read, report.outcome)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from ripplefeed.folder import Folder
 from ripplefeed.functions.events import is_delete, is_effective, keeps_row, ranked
 from ripplefeed.operators.fold import latest_events
-from ripplefeed.operators.key_set import KeySet, RowFilter
+from ripplefeed.operators.key_set import KeySet, RowFilter, all_rows
 from ripplefeed.schemas import SEQUENCING, schema_of
 from ripplefeed.sources.keyed_table import REMOVED, KeyedTable
 
@@ -50,20 +50,19 @@ class RowTracker:
         moved = self._table.log.read([segment]).selectExpr(self.key, "before", after)
         return Moves(moved.where("before IS DISTINCT FROM after"), segment.rows)
 
-    def rows(self, only: RowFilter | None = None) -> DataFrame:
+    def rows(self, only: RowFilter = all_rows) -> DataFrame:
         """The live rows."""
         return self._table.read(only).select(self.key, *self.values)
 
     def rows_covering(self, keys: KeySet) -> DataFrame:
         """The live rows that match `keys`, and maybe others. A set as large as the table is not worth applying."""
-        return self.rows(keys.narrow if keys.size < self._table.log.row_count() else None)
+        return self.rows(keys.narrow if keys.size < self._table.log.row_count() else all_rows)
 
     def _winners(self, events: DataFrame) -> DataFrame:
         winners = latest_events(events, self.values, self.key).withColumn(REMOVED, is_delete())
         if not self._table.layers():
             return winners.withColumn("before", F.lit(None).cast(self._value_type))
-        keys = KeySet.measured(events, [self.key])
-        known = self._table.entries(keys.narrow if keys.can_narrow else keys.filter).select(
+        known = self._table.entries_covering(KeySet.measured(events, [self.key])).select(
             self.key, ranked().alias("known_rank"), F.struct(*self.values).alias("known_values")
         )
         known_rank = F.col("known_rank")

@@ -61,6 +61,7 @@ def test_commands_need_an_installation(command):
 def test_plan_prints_or_writes_its_result_and_never_overwrites(command, spark, odd_dir, tmp_path):
     listed = {row["plan"]: row["keeps_state"] for row in command("plans")}
     assert (listed["compact_ledger"], listed["catch_up_summary"]) == (True, False)
+    assert "pending_events" in command("plans", "catch_up_summary")[0]["description"]
     assert [row["consumer"] for row in command("plan", "catch_up_summary", "--data", odd_dir)] == ["a", "b"]
 
     folders = ["--data", odd_dir, "--work", str(tmp_path / "work"), "--output", str(tmp_path / "result")]

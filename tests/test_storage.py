@@ -53,6 +53,17 @@ def test_failed_append_leaves_no_trace(spark, folder):
     assert log.append(spark.range(4), "batch").rows == 4
 
 
+def test_writer_that_loses_a_race_fails_and_stays_invisible(spark, folder, monkeypatch):
+    log = SegmentLog(folder, schema_of(id=BIGINT))
+    log.append(spark.range(1), "winner")
+    taken = folder / folder.names()[0]
+    monkeypatch.setattr(taken, "exists", lambda: False)
+    with folder.draft() as draft, pytest.raises(FileExistsError):
+        spark.range(5).write.parquet(draft.path)
+        draft.publish_as(taken)
+    assert column(log.read(), "id") == [0]
+
+
 def test_task_that_dies_halfway_doubles_neither_rows_nor_counts(spark, folder):
     def die_once(batches):
         yield from batches
@@ -180,6 +191,15 @@ def test_lease_admits_one_holder_for_as_long_as_it_runs(folder):
         pass
 
 
+def test_lease_outlasts_a_failed_renewal(folder):
+    lease = Lease(folder, "job", lifetime_seconds=1.5)
+    with lease.held():
+        with patch.object(Folder, "write_json", side_effect=lambda value: (folder / "absent").read_json()) as renewal:
+            time.sleep(0.7)
+        time.sleep(1.3)
+        assert renewal.called and lease.is_held()
+
+
 def test_ticket_of_a_dead_run_expires(folder):
     (folder / "left-behind").write_json("job")
     with pytest.raises(BusyError):
