@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from ripplefeed.delete_check import DeleteCheck
 from ripplefeed.functions.events import INSERT, has_type, is_effective
-from ripplefeed.operators.combine import tagged_union
 from ripplefeed.operators.key_set import KeySet
 from ripplefeed.operators.mutations import latest_updates
 from ripplefeed.operators.standing import order_standing
+from ripplefeed.order_trace import OrderTrace
 from ripplefeed.plans.working_copies import with_stored_consumers, with_stored_feed
 from ripplefeed.sources.tables import Tables
 
@@ -37,38 +37,24 @@ def delete_and_propagate(spark: SparkSession, data_dir: str, work_dir: str | Non
     tables = Tables(spark, data_dir)
     installation = with_stored_feed(tables, work_dir)
     installation.run("both")
-    a, b = installation.consumers["a"], installation.consumers["b"]
     version_before = installation.source.version()
+    installation.desk.delete(tables.read("key_requests"))
 
-    deletes = installation.desk.delete(tables.read("key_requests"))
     accepted = installation.desk.register.accepted
-    requested = accepted.read().select("order_id")
-    only_requested = KeySet(requested, ["order_id"], accepted.row_count()).narrow
-
-    def counted_tables() -> dict[str, DataFrame]:
-        return {
-            "a_rows": a.target.rows(),
-            "b_lines": b.target.rows(),
-            "a_new_events": a.ledger.since(version_before),
-            "b_new_events": b.ledger.since(version_before),
-        }
-
-    def traces() -> DataFrame:
-        counted = {name: only_requested(rows.select("order_id")) for name, rows in counted_tables().items()}
-        return tagged_union("table", {"requested": requested, "deletes": deletes.select("order_id"), **counted})
-
-    stages = {"deleted": traces()}
-    for action in ("a", "b"):
-        installation.run(action)
-        stages[f"{action}_run"] = traces()
-
-    rows_in = {name: F.count_if(F.col("table") == name) for name in ("requested", "deletes", *counted_tables())}
-    return (
-        tagged_union("stage", stages)
-        .groupBy("stage", "order_id")
-        .agg(*(count.alias(name) for name, count in rows_in.items()))
-        .where(F.col("requested") > 0)
-        .select("stage", "order_id", (F.col("deletes") > 0).alias("was_live"), *counted_tables())
+    requested = KeySet(accepted.read(), ["order_id"], accepted.row_count())
+    trace = OrderTrace(installation.source.feed, installation.consumers.values(), requested, since=version_before)
+    trace.observe("deleted")
+    for name in ("a", "b"):
+        installation.run(name)
+        trace.observe(f"{name}_run")
+    return trace.counts().select(
+        "stage",
+        "order_id",
+        (F.col("source_new_events") > 0).alias("was_live"),
+        "a_rows",
+        F.col("b_rows").alias("b_lines"),
+        "a_new_events",
+        "b_new_events",
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ripplefeed.folder import Folder
 from ripplefeed.functions.events import is_delete, is_effective, ranked
 from ripplefeed.operators.fold import latest_events
+from ripplefeed.operators.key_set import RowFilter, all_rows
 from ripplefeed.operators.views import View
 from ripplefeed.schemas import SEQUENCING, VERSION, schema_of
 from ripplefeed.sources.keyed_table import REMOVED, KeyedTable
@@ -47,9 +48,9 @@ class Target(StreamJob):
         """Merge events that are known to decide their orders, one per order. This needs no shuffle."""
         self.table.merge(self.view.derive(winners).withColumn(REMOVED, is_delete()), label)
 
-    def rows(self) -> DataFrame:
-        """The table as it stands now."""
-        return self.table.read().select(*self.view.schema.names)
+    def rows(self, only: RowFilter = all_rows) -> DataFrame:
+        """The table as it stands now. `only` filters it, and is applied before any join."""
+        return self.table.read(only).select(*self.view.schema.names)
 
     def row_count(self) -> int:
         """The number of `rows`."""
