@@ -47,12 +47,12 @@ def undelete_events(history: DataFrame, commits: DataFrame) -> DataFrame:
 
 def update_events(live: DataFrame, orders: DataFrame) -> DataFrame:
     """A preimage and a postimage for each of `orders` that has a `live` row."""
-    return _transition_events(_paired(live, orders, "inner"))
+    return _transition_events(_paired(live, _one_row_per_order(orders), "inner"))
 
 
 def upsert_events(live: DataFrame, orders: DataFrame) -> DataFrame:
     """The `update_events`, and an insert for each of the other `orders`."""
-    return _transition_events(_paired(live, orders, "right"))
+    return _transition_events(_paired(live, _one_row_per_order(orders), "right"))
 
 
 def difference_events(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -72,6 +72,14 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return chosen.select("order_id", *(f"update.{name}" for name in ORDER_VALUES))
 
 
+def _one_row_per_order(orders: DataFrame) -> DataFrame:
+    """`orders` without copies. A null id or contradicting rows, which no consumer could apply, raise an error."""
+    values = F.struct(*ORDER_VALUES)
+    fault = F.raise_error(F.format_string("order %s has no id or contradicting rows", "order_id"))
+    sole = F.when(F.isnotnull("order_id") & (F.min(values) == F.max(values)), F.max(values)).otherwise(fault)
+    return orders.groupBy("order_id").agg(sole.alias("values")).select("order_id", "values.*")
+
+
 def _paired(old: DataFrame, new: DataFrame, how: str) -> DataFrame:
     values = F.struct(*ORDER_VALUES)
     before, after = old.select("order_id", values.alias("old")), new.select("order_id", values.alias("new"))

@@ -96,14 +96,21 @@ class OrderSource:
 
     def delete_where(self, condition: Column | str, label: str | None = None) -> DataFrame:
         """Delete the live orders that meet `condition`. A condition on `order_id` is pushed down to the scan."""
-        return self._commit(lambda: mutations.as_events(self.rows().where(condition), DELETE), label)
+
+        def new_events() -> DataFrame:
+            return mutations.as_events(live_rows(self.feed.condensed()).where(condition), DELETE)
+
+        return self._commit(new_events, label)
 
     def undelete(self, commits: DataFrame, label: str | None = None) -> DataFrame:
         """Bring back the orders that one of `commits`, given by `commit_version`, removed and that are still gone."""
         return self._commit(lambda: mutations.undelete_events(self.feed.condensed(), commits), label)
 
     def update(self, orders: DataFrame, label: str | None = None) -> DataFrame:
-        """Replace the values of live orders by `orders`, one row per order, and skip those that are not live."""
+        """Replace the values of live orders by `orders`, and skip those that are not live.
+
+        Nothing is committed if the commit would hold a row without an id, or two different rows for one order.
+        """
         return self._commit(lambda: mutations.update_events(self.feed.look_up(orders, live_rows), orders), label)
 
     def upsert(self, orders: DataFrame, label: str | None = None) -> DataFrame:

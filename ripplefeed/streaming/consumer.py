@@ -219,8 +219,12 @@ class Consumer:
     def _logged_run(self) -> Iterator[RunReport]:
         """Hold the lease, finish what an interrupted run left undone, and log the run however it ends."""
         with self.lease.held():
+            if self._unlogged_segments():
+                last = self.run_log.last()
+                from_version = last["end_version"] if last else None
+                self._log(RunReport(self.name, self.run_log.count() + 1, utc_now(), from_version, outcome="killed"))
             report = RunReport(self.name, self.run_log.count() + 1, utc_now(), self.position())
-            first_segment, clock = self.ledger.next_number(), time.monotonic()
+            clock = time.monotonic()
             try:
                 self.update_target()
                 yield report
@@ -229,11 +233,21 @@ class Consumer:
                 report.outcome, report.message = "failed", str(error)
                 raise
             finally:
-                added = [s for s in self.ledger.segments() if s.number >= first_segment and s.rows]
-                report.events_read = sum(segment.rows for segment in added)
-                report.first_version = min((segment.first_version for segment in added), default=None)
-                report.end_version = self.position()
-                report.target_segments = self.target.table.log.next_number()
                 report.duration_ms = int((time.monotonic() - clock) * 1000)
-                self.run_log.append(asdict(report))
-                logger.info("consumer %s read %d events: %s", self.name, report.events_read, report.outcome)
+                self._log(report)
+
+    def _unlogged_segments(self) -> list[Segment]:
+        """What the ledger has gained since the last entry of the run log."""
+        last = self.run_log.last()
+        gained = self.ledger.segments()[last["ledger_segments"] if last else 0 :]
+        return [segment for segment in gained if segment.rows and not segment.adopted_path]
+
+    def _log(self, report: RunReport) -> None:
+        added = self._unlogged_segments()
+        report.events_read = sum(segment.rows for segment in added)
+        report.first_version = min((segment.first_version for segment in added), default=None)
+        report.end_version = self.position()
+        report.ledger_segments = self.ledger.next_number()
+        report.target_segments = self.target.table.log.next_number()
+        self.run_log.append(asdict(report))
+        logger.info("consumer %s read %d events: %s", self.name, report.events_read, report.outcome)

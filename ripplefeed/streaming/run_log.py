@@ -13,6 +13,7 @@ RUN_LOG = schema_of(
     end_version=BIGINT,
     first_version=BIGINT,
     events_read=BIGINT,
+    ledger_segments=BIGINT,
     target_segments=BIGINT,
     outcome=TEXT,
     duration_ms=BIGINT,
@@ -25,8 +26,11 @@ class RunReport:
     """What one run did.
 
     `from_version` and `end_version` are the position before and after the run, and `first_version` is the lowest
-    version that it read. `target_segments` is the number of segments that the target had afterwards. `outcome` is
-    'success', 'failed' with the error in `message`, or 'canceled' if the run was interrupted.
+    version that it read. `ledger_segments` and `target_segments` count the segments of both tables afterwards.
+
+    `outcome` is 'success', 'failed' with the error in `message`, 'canceled' if the run was interrupted, or 'killed'.
+    A killed run cannot log itself. If it had added events, the next run writes its entry, with the time of that
+    discovery for a start and without a duration.
     """
 
     consumer: str
@@ -36,7 +40,8 @@ class RunReport:
     end_version: int | None = None
     first_version: int | None = None
     events_read: int = 0
+    ledger_segments: int = 0
     target_segments: int = 0
     outcome: str = "canceled"
-    duration_ms: int = 0
+    duration_ms: int | None = None
     message: str | None = None

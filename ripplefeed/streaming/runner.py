@@ -6,21 +6,26 @@ label, and no other batch of any stream has that label. Handlers write under it,
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ripplefeed.folder import Folder
+from ripplefeed.sources.lease import Lease
 
 BatchHandler = Callable[[DataFrame, str], object]
 
 
 class StreamJob(ABC):
-    """A job that keeps written tables current from a stream. They and its checkpoint lie in `folder`."""
+    """A job that keeps written tables current from a stream. They and its checkpoint lie in `folder`.
+
+    A run that starts while another is active on the same folder is refused with `BusyError`.
+    """
 
     def __init__(self, folder: Folder):
         self.folder = folder
+        self._lease = Lease(folder / "lease", f"the job in {folder.path}")
 
     @abstractmethod
     def apply(self, batch: DataFrame, label: str, /) -> None:
@@ -32,11 +37,14 @@ class StreamJob(ABC):
 
     def run(self, stream: DataFrame) -> None:
         """Apply what the stream has available beyond the checkpoint, and stop."""
-        drain(self.needed(stream), self.folder, self.apply)
+        with self._lease.held():
+            drain(self.needed(stream), self.folder, self.apply)
 
-    def following(self, stream: DataFrame, interval: str) -> AbstractContextManager[StreamingQuery]:
+    @contextmanager
+    def following(self, stream: DataFrame, interval: str) -> Iterator[StreamingQuery]:
         """Keep applying the stream, with a batch every `interval`, for the length of the block."""
-        return follow(self.needed(stream), self.folder, self.apply, interval)
+        with self._lease.held(), follow(self.needed(stream), self.folder, self.apply, interval) as query:
+            yield query
 
 
 def drain(stream: DataFrame, folder: Folder, handle: BatchHandler) -> None:

@@ -86,6 +86,19 @@ def test_run_that_fails_anywhere_is_completed_by_the_next(spark, feed, consumer,
     assert bag(restarted.run_log.read().select("run_number", "outcome")) == bag([(1, "failed"), (2, "success")])
 
 
+def test_events_of_a_killed_run_are_logged_by_the_next(spark, feed, consumer, monkeypatch):
+    feed.append(frame(spark, [event(1, "insert", 1)]), "first")
+    consumer.run(feed.stream())
+    feed.append(frame(spark, [event(2, "insert", 2), event(3, "insert", 3)]), "second")
+    monkeypatch.setattr(consumer.run_log, "append", lambda entry: None)
+    consumer.run(feed.stream())
+
+    restarted = Consumer("copy", consumer.folder, ORDER_COPY)
+    restarted.run(feed.stream())
+    log = restarted.run_log.read().orderBy("run_number").select("outcome", "from_version", "events_read")
+    assert log.collect() == [("success", None, 1), ("killed", 1, 2), ("success", 3, 0)]
+
+
 def test_bounded_runs_continue_after_a_stop_and_the_stream_skips_what_they_read(spark, feed, consumer):
     early = [event(1, "insert", 2)]
     commit_sizes = {3: 1, 4: 1, 6: 3, 7: 1}

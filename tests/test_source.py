@@ -88,6 +88,14 @@ def test_mutation_without_effect_takes_no_version(spark, source):
     assert source.version() == 1
 
 
+@pytest.mark.parametrize("bad_row", [order(1, "6.00"), order(None)], ids=["contradiction", "null id"])
+def test_upsert_takes_copies_but_nothing_that_consumers_could_not_apply(spark, source, bad_row):
+    copies = [order(1, "5.00")] * 2
+    with pytest.raises(Exception, match="no id or contradicting rows"):
+        source.upsert(frame(spark, [*copies, bad_row], ORDER))
+    assert column(source.upsert(frame(spark, copies, ORDER)), VERSION) == [2, 2]
+
+
 def test_labelled_mutation_happens_once(spark, source):
     for _ in range(2):
         assert source.update(frame(spark, [order(1, "5.00")], ORDER), label="price change").count() == 2

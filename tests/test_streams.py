@@ -12,6 +12,7 @@ from ripplefeed.plans import consumers, source, streams
 from ripplefeed.schemas import BIGINT, TEXT, schema_of
 from ripplefeed.session import side_by_side
 from ripplefeed.sources.change_log import ChangeLog
+from ripplefeed.sources.lease import BusyError
 from ripplefeed.streaming.aggregates import CustomerExtremes, RegionTotals
 from ripplefeed.streaming.cascade import PARENT_CHANGE, CascadingJoin
 from ripplefeed.streaming.order_history import OrderHistory
@@ -121,10 +122,12 @@ def test_late_event_splits_one_interval_and_a_repeat_writes_nothing(spark, folde
     assert [segment.rows for segment in history.table.log.segments()] == [3, 2, 0]
 
 
-def test_job_that_follows_the_feed_hands_its_checkpoint_to_a_later_run(spark, folder):
+def test_job_that_follows_the_feed_runs_alone_and_hands_its_checkpoint_to_a_later_run(spark, folder):
     feed, totals = ChangeLog(folder / "feed"), RegionTotals(folder / "totals")
     with totals.following(feed.stream(), "50 milliseconds"):
         feed.append(frame(spark, [event(1, "insert", 1), event(2, "insert", 1)]), "load")
+        with pytest.raises(BusyError):
+            RegionTotals(totals.folder).run(feed.stream())
     assert bag(totals.table.read()) == bag([("North", 2, 20)])
     feed.append(frame(spark, [event(1, "delete", 2)]), "delete")
     totals.run(feed.stream())
