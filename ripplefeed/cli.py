@@ -68,6 +68,11 @@ def run(options: argparse.Namespace) -> Records:
     return map(asdict, installation.run(options.action, _seed(installation)))
 
 
+def counts(options: argparse.Namespace) -> Records:
+    """Show the size of every table and the number of events since the last reset."""
+    return [_installation(options).metrics()]
+
+
 def state(options: argparse.Namespace) -> Records:
     """Show the counts, the focused orders and the newest ledger entries."""
     installation = _installation(options)
@@ -182,7 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     watching = add(watch)
     watching.add_argument("--seconds", type=float, default=60)
     watching.add_argument("--interval", type=float, default=10, help="seconds between samples")
-    for command in (pending, audit, repair, verify, compact):
+    for command in (counts, pending, audit, repair, verify, compact):
         add(command)
     add(plans).add_argument("name", nargs="?", choices=PLANS, metavar="name")
     planning = add(plan)

@@ -120,7 +120,7 @@ def sequence_faults(feed: DataFrame) -> DataFrame:
         (F.count_if(has_type(INSERT)) > 0).alias("has_insert"),
         (F.count_if(has_type(POSTIMAGE)) > 0).alias("has_postimage"),
     )
-    steps = Timeline.measured(feed).max_before(steps, F.col("event"), "prior")
+    steps = Timeline.per_order(feed).max_before(steps, F.col("event"), "prior")
 
     was_live, prior_values = keeps_row("prior"), F.struct(*(f"prior.{name}" for name in ORDER_VALUES))
     deleted, replaced, has_postimage = F.col("deleted"), F.col("replaced"), F.col("has_postimage")

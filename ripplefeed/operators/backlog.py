@@ -62,7 +62,7 @@ class Backlog:
 
     def __init__(self, feed: DataFrame, position: int | None):
         events = self.events = feed.where(above(position))
-        by_version = Timeline.measured(events, keys=())
+        by_version = Timeline.measured(events, keys=(), position=VERSION)
         self._commits = materialize(by_version.running_total(commit_sizes(events), F.col("events"), "events_so_far"))
 
     def event_count(self) -> int:

@@ -74,7 +74,7 @@ def net_changes(feed: DataFrame, since: int | None) -> DataFrame:
 
 def validity_intervals(feed: DataFrame) -> DataFrame:
     """Each set of values that an order had, valid from one version up to, but not including, another."""
-    return as_intervals(link_steps(counted_events(feed), Timeline.measured(feed)))
+    return as_intervals(link_steps(counted_events(feed), Timeline.per_order(feed)))
 
 
 def link_steps(steps: DataFrame, timeline: Timeline) -> DataFrame:
@@ -95,7 +95,7 @@ def removal_gaps(feed: DataFrame) -> DataFrame:
     """Each removal of an order with the event that brought it back, if any."""
     steps = counted_events(feed, [*ORDER_VALUES, COMMIT_TIME])
     comeback = F.when(~is_delete(), F.struct(VERSION, COMMIT_TIME, order_values()))
-    deletes = Timeline.measured(feed).min_after(steps, comeback, "restore").where(is_delete())
+    deletes = Timeline.per_order(feed).min_after(steps, comeback, "restore").where(is_delete())
     restore = F.col("restore")
     return deletes.select(
         "order_id",
@@ -109,7 +109,8 @@ def removal_gaps(feed: DataFrame) -> DataFrame:
 def size_by_commit(feed: DataFrame, commits: DataFrame) -> DataFrame:
     """How many orders each commit added and removed, and how many were live after it."""
     listed_versions = commits.select(F.col("commit_version").alias(VERSION))
-    per_order = Timeline.measured(feed.select(VERSION).union(listed_versions))
+    versions = feed.select(VERSION).union(listed_versions)
+    per_order = Timeline.measured(versions, ["order_id"], VERSION).cut_only_where_long(feed)
     steps = feed.where(is_effective()).groupBy("order_id", VERSION).agg(ends_live().alias("live"))
     steps = per_order.max_before(steps, F.struct(VERSION, "live"), "prior")
 

@@ -2,11 +2,12 @@
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ripplefeed.operators.key_set import KeySet
 from ripplefeed.schemas import VERSION
 from ripplefeed.workspace import materialize
 
@@ -19,18 +20,22 @@ class Timeline:
 
     With a `stretch`, the axis is cut into stretches of that many positions. One window runs inside each stretch, a
     second over one summary per stretch, and the two results are combined. No window then holds more rows than a
-    stretch has positions, or than there are stretches.
+    stretch has positions, or than there are stretches. If the `long_keys` are known, only their rows are cut.
     """
 
     keys: Sequence[str]
     position: str
     stretch: int | None
     ties: Sequence[str] = ()
+    long_keys: KeySet | None = None
 
     @classmethod
-    def measured(
-        cls, rows: DataFrame, keys: Sequence[str] = ("order_id",), position: str = VERSION, ties: Sequence[str] = ()
-    ) -> "Timeline":
+    def per_order(cls, events: DataFrame) -> "Timeline":
+        """A timeline for the versions of each order in `events`."""
+        return cls.measured(events, ["order_id"], VERSION).cut_only_where_long(events)
+
+    @classmethod
+    def measured(cls, rows: DataFrame, keys: Sequence[str], position: str, ties: Sequence[str] = ()) -> "Timeline":
         """A timeline for the positions that occur in `rows`, uncut also if there are only few rows."""
         count, first, last = rows.selectExpr("count(*)", f"min({position})", f"max({position})").first()
         return cls.spanning(last - first + 1 if count > MAX_WINDOW_ROWS else count, keys, position, ties)
@@ -40,6 +45,13 @@ class Timeline:
         """A timeline for `span` consecutive positions, uncut if that proves every history to be short."""
         return cls(keys, position, None if span <= MAX_WINDOW_ROWS else max(MAX_WINDOW_ROWS, math.isqrt(span)), ties)
 
+    def cut_only_where_long(self, rows: DataFrame) -> "Timeline":
+        """Spare those keys the cost of cutting that have few enough `rows` for one window. Keys must be integers."""
+        if self.stretch is None:
+            return self
+        long_keys = rows.groupBy(*self.keys).count().where(F.col("count") > MAX_WINDOW_ROWS)
+        return replace(self, long_keys=KeySet.measured(materialize(long_keys), self.keys))
+
     def max_before(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add `name`, the greatest `value` at the key's lower positions, or null."""
         return self._scan(rows, value, name, F.max, F.greatest, F.asc)
@@ -65,20 +77,27 @@ class Timeline:
             in_order = Window.partitionBy(*partition).orderBy(*map(direction, axes))
             return in_order.rowsBetween(Window.unboundedPreceding, -1)
 
-        if self.stretch is None:
-            return rows.withColumn(name, aggregate(value).over(preceding(self.keys, self.position, *self.ties)))
-
-        part = [*self.keys, "_stretch"]
-        stretch = F.call_function("div", F.col(self.position), F.lit(self.stretch))
-        cut = materialize(rows).withColumn("_stretch", stretch)
-        summaries = cut.groupBy(*part).agg(aggregate(value).alias("_summary"))
-        carried = aggregate(F.col("_summary")).over(preceding(self.keys, "_stretch"))
-        within = aggregate(value).over(preceding(part, self.position, *self.ties))
-        return (
-            cut.join(summaries.select(*part, carried.alias("_carried")), part)
-            .withColumn(name, combine(F.col("_carried"), within))
-            .select(*rows.columns, name)
-        )
+        def whole(histories: DataFrame) -> DataFrame:
+            return histories.withColumn(name, aggregate(value).over(preceding(self.keys, self.position, *self.ties)))
+
+        def in_stretches(histories: DataFrame) -> DataFrame:
+            part = [*self.keys, "_stretch"]
+            stretch = F.call_function("div", F.col(self.position), F.lit(self.stretch))
+            cut = materialize(histories).withColumn("_stretch", stretch)
+            summaries = cut.groupBy(*part).agg(aggregate(value).alias("_summary"))
+            carried = aggregate(F.col("_summary")).over(preceding(self.keys, "_stretch"))
+            within = aggregate(value).over(preceding(part, self.position, *self.ties))
+            return (
+                cut.join(summaries.select(*part, carried.alias("_carried")), part)
+                .withColumn(name, combine(F.col("_carried"), within))
+                .select(*rows.columns, name)
+            )
+
+        if self.stretch is None or (self.long_keys and self.long_keys.size == 0):
+            return whole(rows)
+        if self.long_keys is None:
+            return in_stretches(rows)
+        return in_stretches(self.long_keys.filter(rows)).unionByName(whole(self.long_keys.exclude(rows)))
 
 
 def _plus(left: Column, right: Column) -> Column:

@@ -43,7 +43,7 @@ class OrderHistory(StreamJob):
             .agg(F.max(ranked(*ORDER_VALUES)).alias("event"), F.max(stored_link).alias("stored_link"))
             .select("order_id", "event.*", "stored_link")
         )
-        changed = link_steps(steps, Timeline.measured(candidates)).where(~link.eqNullSafe(F.col("stored_link")))
+        changed = link_steps(steps, Timeline.per_order(candidates)).where(~link.eqNullSafe(F.col("stored_link")))
         self.table.merge(changed.withColumn(REMOVED, F.lit(False)), label)
 
     def intervals(self) -> DataFrame:

@@ -74,6 +74,8 @@ def test_bucketed_base_of_a_feed_is_not_shuffled_by_reads_or_lookups(spark, fold
 
     everything, asked = log.live_rows(), log.look_up(spark.range(5).toDF("order_id"), live_rows)
     assert joins_in_place(everything) and joins_in_place(asked)
+    one_order = live_rows(log.condensed()).where("order_id = 7")
+    assert "SelectedBucketsCount: 1 out of 3" in physical_plan(one_order) and one_order.count() == 1
     assert bag(everything) == bag(live_orders(early + late))
     assert bag(asked.select(everything.columns)) == bag(row for row in live_orders(early + late) if row[0] < 5)
 

@@ -46,6 +46,7 @@ def test_walk_through_one_delete(command):
 def test_rollback_reaches_an_exported_target(command, spark, tmp_path):
     command("init", "--rows", "50")
     command("delete", "7,8")
+    assert command("counts")[0].items() >= {"source_rows": 48, "a_rows": 50, "source_round_events": 2}.items()
     assert "versions 0 to 2" in command("rollback", "3")
     assert command("rollback", "1") == [{"_commit_version": 3, "_change_type": "insert", "count": 2}]
     assert [report["events_read"] for report in command("run", "b")] == [4]

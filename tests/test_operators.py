@@ -64,6 +64,16 @@ def test_only_a_long_axis_is_cut():
     assert Timeline.spanning(10**12, ["order_id"], "version").stretch == 10**6
 
 
+def test_only_long_histories_are_cut(spark, monkeypatch):
+    monkeypatch.setattr(timeline, "MAX_WINDOW_ROWS", 4)
+    versions = {1: range(0, 30, 10), 2: range(30), 3: range(4)}
+    events = frame(spark, [event(n, "insert", version) for n in versions for version in versions[n]])
+    line = Timeline.per_order(events)
+    assert column(line.long_keys.rows, "order_id") == [2]
+    found = line.running_total(events, F.lit(1), "place").select("order_id", "place", "_commit_version")
+    assert bag(found) == bag((n, *step) for n in versions for step in enumerate(versions[n], start=1))
+
+
 def test_interval_join_agrees_with_nested_loops(spark):
     rng = random.Random(2)
     starts = [rng.randint(-50, 50) for _ in range(40)]
