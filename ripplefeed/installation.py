@@ -40,19 +40,23 @@ class Installation:
             name: Consumer(name, folder / f"consumer_{name}", view) for name, view in CONSUMER_VIEWS.items()
         }
 
-    def run(self, action: str, master: DataFrame | None = None) -> list[RunReport]:
+    def run(self, action: str, master: DataFrame | None = None, changes: DataFrame | None = None) -> list[RunReport]:
         """Run consumer 'a', 'b' or 'both', or 'reset': restore the `master` orders and then run both.
 
         A new consumer starts from a snapshot; no action is a full refresh. Consumers that run together do not wait
         for each other, and one's failure leaves the other's work in place. A consumer that is already running is
-        refused with `BusyError`.
+        refused with `BusyError`. For a source that is kept elsewhere, give its stream of `changes` in every run.
         """
         if action not in ACTIONS:
             raise ValueError(f"the action must be one of {', '.join(ACTIONS)}, not {action!r}")
         if action == "reset" and master is None:
             raise ValueError("a reset needs the master orders")
+        if action == "reset" and changes is not None:
+            raise ValueError("a source that is kept elsewhere cannot be reset")
         chosen = [self.consumers[action]] if action in self.consumers else list(self.consumers.values())
         _require_idle(chosen)
+        if changes is not None:
+            return side_by_side(self.folder.spark, [partial(consumer.run, changes) for consumer in chosen])
         if action == "reset":
             self.source.restore(master)
         if any(consumer.is_new() for consumer in chosen):

@@ -72,9 +72,10 @@ def run_both_consumers(spark: SparkSession, data_dir: str, work_dir: str | None
 
     Each starts from its own position and neither waits for the other. If one fails, the other's work stands.
     """
-    installation = with_stored_consumers(Tables(spark, data_dir), work_dir)
+    tables = Tables(spark, data_dir)
+    installation = with_stored_consumers(tables, work_dir)
     summaries = {}
-    for report in installation.run("both"):
+    for report in installation.run("both", changes=tables.stream("order_feed")):
         consumer = installation.consumers[report.consumer]
         progress = {
             "from_version": report.from_version,

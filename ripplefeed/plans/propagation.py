@@ -9,7 +9,7 @@ from ripplefeed.operators.key_set import KeySet
 from ripplefeed.operators.mutations import latest_updates
 from ripplefeed.operators.standing import order_standing
 from ripplefeed.order_trace import OrderTrace
-from ripplefeed.plans.working_copies import with_stored_consumers, with_stored_feed
+from ripplefeed.plans.working_copies import with_all_stored_tables, with_stored_feed
 from ripplefeed.sources.tables import Tables
 
 
@@ -64,7 +64,7 @@ def reset_and_catch_up(spark: SparkSession, data_dir: str, work_dir: str | None
     Returns each order that is afterwards live or in a target, with whether it was restored and its target rows.
     """
     tables = Tables(spark, data_dir)
-    installation = with_stored_consumers(tables, work_dir)
+    installation = with_all_stored_tables(tables, work_dir)
     version_before = installation.source.version()
     installation.run("reset", master=tables.read("master_orders"))
 

@@ -27,13 +27,18 @@ def with_stored_feed(tables: Tables, work_dir: str | None, version: int | None =
 
 
 def with_stored_consumers(tables: Tables, work_dir: str | None) -> Installation:
-    """An installation that continues the stored feed, ledgers and targets."""
+    """An installation whose consumers continue the stored ledgers and targets. It has no source of its own."""
     installation = Installation(work_folder(tables.spark, work_dir))
-    source, consumers = installation.source, installation.consumers.values()
-    take_overs = [partial(_take_over, consumer, tables) for consumer in consumers]
-    side_by_side(tables.spark, [partial(source.feed.adopt, tables.path("order_feed")), *take_overs])
+    side_by_side(tables.spark, [partial(_take_over, consumer, tables) for consumer in installation.consumers.values()])
+    return installation
+
+
+def with_all_stored_tables(tables: Tables, work_dir: str | None) -> Installation:
+    """An installation that continues the stored feed, ledgers and targets."""
+    installation = with_stored_consumers(tables, work_dir)
     # A ledger can hold commits that the feed has lost, and their versions must not be given out again.
-    source.create(version=max(consumer.position() or 0 for consumer in consumers))
+    highest_read = max(consumer.position() or 0 for consumer in installation.consumers.values())
+    installation.source.create(tables.path("order_feed"), highest_read)
     return installation
 
 

@@ -107,10 +107,15 @@ class SegmentLog:
         return self.append(arrived.join(stored, same_values(arrived, stored, EVENT_KEY), "left_anti"), label)
 
     def adopt(self, path: str) -> Segment:
-        """Start the log as a working copy of an existing table, whose files are read in place and never changed."""
+        """Start the log as a working copy of an existing table, whose files are read in place and never changed.
+
+        The table must stay as it is from then on. Adopting it again checks that it has kept its size.
+        """
         if segments := self.segments():
             if segments[0].adopted_path != path:
                 raise ValueError(f"{self.folder.path} was not started from {path}")
+            if self._scan(path).count() != segments[0].rows:
+                raise ValueError(f"{path} has changed since {self.folder.path} was started from it")
             return segments[0]
         summary = self._scan(path).agg(*self._summary_columns()).first().asDict()
         return self._publish_without_files(Segment(0, ADOPTED, **summary, adopted_path=path))

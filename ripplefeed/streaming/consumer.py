@@ -197,6 +197,8 @@ class Consumer:
         self.update_target()
 
     def _load(self, events: DataFrame, start: int | None, stop: int) -> None:
+        if start is not None and stop <= start:
+            return
         self.ledger.append(events.where(above(start) & up_to(stop)), f"through-{stop}", above=start, up_to=stop)
         self.update_target()
 

@@ -122,6 +122,12 @@ def test_bounded_runs_continue_after_a_stop_and_the_stream_skips_what_they_read(
     assert bag(resumed.target.rows()) == bag(live_orders(early + backlog_events + late))
 
 
+def test_run_through_a_version_already_passed_does_not_reopen_it(spark, feed, consumer):
+    feed.append(frame(spark, [event(1, "insert", 1), event(2, "insert", 2)]), "history")
+    assert [consumer.run_through(feed.read(), stop).events_read for stop in (2, 1)] == [2, 0]
+    assert consumer.run(feed.stream()).events_read == 0
+
+
 def test_resync_records_only_the_differences(spark, consumer):
     consumer.start_from_snapshot(frame(spark, [order(1), order(2), order(3)], ORDER), 1, commit_time(1))
     today = [order(1), order(2, None), order(4)]
@@ -137,6 +143,14 @@ def test_second_resume_changes_nothing(spark, odd_dir, folder):
     assert Installation(folder).consumers["b"].run_log.last()["events_read"] == 0
 
 
+def test_consumers_that_were_caught_up_see_the_feed_grow(spark, tmp_path):
+    loaded = dict.fromkeys(["order_feed", "ledger_a", "ledger_b"], [event(1, "insert", 1)])
+    data_dir = write_tables(tmp_path / "input", {**loaded, "target_a": [], "target_b": []})
+    assert column(consumers.run_both_consumers(spark, data_dir, str(tmp_path / "work")), "events_read") == [0, 0]
+    write_tables(data_dir, {"order_feed": [event(2, "insert", 2)]})
+    assert column(consumers.run_both_consumers(spark, data_dir, str(tmp_path / "work")), "events_read") == [1, 1]
+
+
 @pytest.mark.parametrize(("name", "repair"), [("a", checks.repair_target_a), ("b", checks.repair_target_b)])
 def test_second_repair_finds_nothing(spark, odd_dir, folder, name, repair):
     assert set(column(repair(spark, odd_dir, folder.path), "fix")) == {"insert", "delete", "replace"}

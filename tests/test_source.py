@@ -9,7 +9,7 @@ from ripplefeed.schemas import KEY_REQUEST, ORDER, VERSION
 from ripplefeed.sources.order_source import OrderSource
 from ripplefeed.sources.seed import seed_orders
 from ripplefeed.streaming.request_desk import RequestDesk
-from tests.support import bag, column, commit_time, frame, made_up_fault, order
+from tests.support import bag, column, commit_time, event, frame, made_up_fault, order, write_tables
 
 
 @pytest.fixture
@@ -57,6 +57,15 @@ def test_initializing_twice_adds_no_event(spark, odd_dir, folder):
     assert bag(source.baseline_table().drop("reset_at")) == bag([(1, 40)])
 
 
+def test_working_copy_of_a_feed_that_has_moved_on_is_refused(spark, tmp_path):
+    tables = {"order_feed": [event(1, "insert", 1)], "master_orders": [order(2)], "source_commits": []}
+    data_dir = write_tables(tmp_path / "input", tables)
+    source_plans.restore_missing_orders(spark, data_dir, str(tmp_path / "work"))
+    write_tables(data_dir, {"order_feed": [event(2, "delete", 2)]})
+    with pytest.raises(ValueError, match="has changed"):
+        source_plans.restore_missing_orders(spark, data_dir, str(tmp_path / "work"))
+
+
 def test_each_mutation_is_one_commit_and_history_is_kept(spark, source):
     upserted = source.upsert(frame(spark, [order(2, None), order(3, "3.00")], ORDER))
     assert described(upserted) == bag(
