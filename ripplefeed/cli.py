@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         for record in options.command(options):
             print(json.dumps(record, default=str, ensure_ascii=False), flush=True)
-    except (ValueError, FileNotFoundError, FileExistsError, BusyError, CheckFailed) as refusal:
+    except (ValueError, FileNotFoundError, FileExistsError, AnalysisException, BusyError, CheckFailed) as refusal:
         print(f"ripplefeed: {refusal}", file=sys.stderr)
         return 1
     return 0
@@ -115,7 +116,9 @@ def sql(options: argparse.Namespace) -> Records:
     spark = installation.folder.spark
     for name, table in installation.tables().items():
         table.createOrReplaceTempView(name)
-    return _print_or_write(spark, lambda: spark.sql(options.query), options.output)
+    # Only a query can be a subquery, so no statement can write to the tables behind the consumers' backs.
+    query = f"SELECT * FROM (\n{options.query.rstrip('; ')}\n)"
+    return _print_or_write(spark, lambda: spark.sql(query), options.output)
 
 
 def audit(options: argparse.Namespace) -> Records:

@@ -50,6 +50,9 @@ def test_rollback_reaches_an_exported_target(command, spark, tmp_path):
     assert "versions 0 to 2" in command("rollback", "3")
     assert command("rollback", "1") == [{"_commit_version": 3, "_change_type": "insert", "count": 2}]
     assert [report["events_read"] for report in command("run", "b")] == [4]
+    assert "PARSE_SYNTAX_ERROR" in command("sql", "INSERT OVERWRITE ledger_a SELECT * FROM ledger_b")
+    newest = command("sql", "WITH ids AS (SELECT order_id FROM ledger_a) SELECT * FROM ids ORDER BY 1 DESC;")
+    assert [row["order_id"] for row in newest] == list(range(50, 0, -1))
     command("sql", "SELECT * FROM target_b", "--output", str(tmp_path / "export"))
     assert spark.read.parquet(str(tmp_path / "export")).count() == 100
 
