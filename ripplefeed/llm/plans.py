@@ -4,16 +4,30 @@ The folder holds `documents.parquet` (doc_id, text, source), `labels.parquet` (d
 (vec_id, embedding). Bulky results are given as SHA-256 digests, by which two runs can be compared.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripplefeed.llm import byte_bpe, line_dedup, neighbours, packing, quality, simhash, token_counts
+from ripplefeed.llm import (
+    byte_bpe,
+    licenses,
+    line_dedup,
+    neighbours,
+    packing,
+    pii,
+    quality,
+    simhash,
+    token_counts,
+    toxicity,
+)
+from ripplefeed.llm.pii_patterns import PATTERNS
 from ripplefeed.llm.vocabularies import vocabulary_path
 from ripplefeed.sources.tables import Tables
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 PIECE_FILE = "piece_bpe_32k.model"
 QUERY_ID_STEP = 50
+FOLDS, HELD_OUT_FOLD = 4, 2
+TOXIC_FROM = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,6 +62,20 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's base spans, counted by kind and as a digest, and all its spans as kind:start:end."""
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("base_spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    found = pii.find_personal_data(read_table(spark, data_dir, "documents"))
+    digest = F.sha2(listed("base_spans"), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count_of, PATTERNS), digest, listed("spans").alias("spans"))
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of lines, how many go as repeated, and a digest of what stays."""
     docs = read_table(spark, data_dir, "documents")
@@ -66,6 +94,22 @@ def pack_documents(docs: DataFrame) -> DataFrame:
     return packing.pack(byte_bpe.lengths(clustered, vocabulary_path(RANK_FILE), keep=["doc_id", "source", "cluster"]))
 
 
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each license or notice in each document, with its coverage and spans. A document without any has a null row."""
+    scanned = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+    spans = F.transform("spans", lambda span: F.concat_ws(":", span["start"], span["end"]))
+    return scanned.select("doc_id", F.inline_outer("matches")).withColumn("spans", F.array_join(spans, ","))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict. The labels of a quarter, `held_out`, are kept for evaluation."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == HELD_OUT_FOLD, F.lit(False))
+    model = toxicity.ToxicityModel.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, in hexadecimal digits, and its group of near duplicates."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
