@@ -59,7 +59,8 @@ def span_features(line: str, tokens: Sequence[re.Match], start: int, end: int) -
     before, earlier = (_word_class(tokens[start - gap][0]) if start >= gap else "" for gap in (1, 2))
     opening = line[tokens[start - 1].end() if start else 0 : tokens[start].start()].replace(" ", "")[:1]
     closing = line[tokens[end - 1].end() : tokens[end].end() if end < len(tokens) else len(line)]
-    outline, validity, length = _outline(value), _validity(value), end - start
+    validity, length = _validity(value), end - start
+    outline = validity if validity and length == 1 else _outline(value)
     mix = "".join(sorted(set(re.sub("[^Aa9 ]", "#", outline))))
     cue = before if before.startswith("<") else f"{earlier} {before}" if earlier.startswith("<") else ""
     form = f"{validity} {_entropy_band(value)} {mix}" if length == 1 else validity
