@@ -8,8 +8,6 @@ A null or empty text has no ids, and null or empty ids decode to no bytes. Texts
 input row gives one result row, whether its `doc_id` is null, repeated or unique; other columns are ignored.
 """
 
-from __future__ import annotations
-
 import base64
 import re
 from collections.abc import Iterator, Sequence
@@ -110,9 +108,9 @@ def decode(encoded: DataFrame, rank_path: str | Path) -> DataFrame:
     """The rows with `decoded`, the raw bytes of their `ids`. A column of that name is replaced."""
     rank_file = Path(rank_path).read_bytes()
 
-    def decode_batches(batches):
+    def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = ByteBpe(rank_file)
         for batch in batches:
             yield pa.array([codec.decode(ids.as_py() or b"") for ids in batch], pa.binary())
 
-    return encoded.withColumn("decoded", F.arrow_udf(decode_batches, "binary", F.ArrowUDFType.SCALAR_ITER)("ids"))
+    return encoded.withColumn("decoded", F.arrow_udf(decode_batches, "binary")("ids"))

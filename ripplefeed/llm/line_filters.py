@@ -52,15 +52,13 @@ def update_filters(filters: DataFrame, changes: DataFrame, members: DataFrame, s
     return updated.where("filter IS NOT NULL").union(rebuilt)
 
 
-def probe_filters(
-    lines: DataFrame, filters: DataFrame, shards: int, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
-) -> DataFrame:
+def probe_filters(lines: DataFrame, filters: DataFrame, shards: int) -> DataFrame:
     """The `lines` whose digest may be in its shard's filter. `lines` may be read twice.
 
     Small filters are broadcast. Otherwise each goes to a few tasks, among which the lines of its shard are spread by
     the hash of the whole row, so that a line which is in every document does not end up in one of them.
     """
-    if (filters.agg(F.sum(F.octet_length("filter"))).first()[0] or 0) <= max_broadcast_bytes:
+    if (filters.agg(F.sum(F.octet_length("filter"))).first()[0] or 0) <= MAX_BROADCAST_BYTES:
         return _probe_in_place(_sharded(lines, shards), dict(filters.collect())).drop("shard")
 
     def probe(asking: pa.Table, stored: pa.Table) -> pa.Table:
