@@ -1,6 +1,6 @@
 """Writing JSON objects, and reading them back strictly: nothing is coerced from one JSON type to another."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,7 +12,11 @@ _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
+    "maxNumLen": str(2**31 - 1),
+    "maxNestingDepth": str(2**31 - 1),
 }
+# Two digits short of Spark's widest decimal, which leaves room for doubling and adding.
+_WIDE_DIGITS = 36
 
 
 def json_payload(*fields: Column | str) -> Column:
@@ -20,32 +24,70 @@ def json_payload(*fields: Column | str) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "true"})
 
 
-def json_object(text: Column, field_names: Iterable[str]) -> Column:
+def json_object(text: Column, field_names: Sequence[str]) -> Column:
     """The named fields of `text` as a struct of variants; null unless `text` is exactly one JSON object.
 
+    A variant cannot hold an object with a repeated name, and one such field fails the whole parse. The fields of such
+    a text are parsed one by one, so that only this one becomes null.
+    """
+    apart = (F.from_json(text, f"`{name}` variant", _STRICT_JSON)[name].alias(name) for name in field_names)
+    together = _sole_object(text, field_names, VariantType())
+    is_object = _sole_object(text, [], TEXT).isNotNull()
+    return F.coalesce(together, F.when(is_object, F.struct(*apart, F.xxhash64(text).alias("_end_mark"))))
+
+
+def json_integers(text: Column, field_names: Sequence[str]) -> Column:
+    """Like `json_object`, but with each field as a wide decimal if it is a JSON integer, and otherwise null.
+
+    An integer of more than 36 digits becomes the largest that has 36.
+    """
+    wide = DecimalType(_WIDE_DIGITS, 0)
+
+    def integers(parsed: Column) -> Column:
+        def integer(name: str) -> Column:
+            digits = parsed["written"][name]
+            is_integer = _is_number(parsed["typed"][name]) & digits.rlike("^-?[0-9]+$")
+            return F.when(is_integer, F.coalesce(digits.try_cast(wide), F.lit("9" * _WIDE_DIGITS).cast(wide)))
+
+        return F.struct(*(integer(name).alias(name) for name in field_names))
+
+    typed, written = json_object(text, field_names), _sole_object(text, field_names, TEXT)
+    return F.transform(F.array(F.struct(typed.alias("typed"), written.alias("written"))), integers)[0]
+
+
+def typed_field(value: Column, data_type: DataType) -> Column:
+    """A field of `json_object` as `data_type`; null if it has another JSON type or does not fit.
+
+    A list with a null among its items is not a list of numbers, and so is null as a whole.
+    """
+    found, wanted, converted = F.schema_of_variant(value), data_type.simpleString().upper(), value.try_cast(data_type)
+    if isinstance(data_type, DecimalType):
+        suitable = _is_number(value)
+    elif isinstance(data_type, ArrayType):
+        suitable = found.isin(wanted, "ARRAY<VOID>") & F.forall(converted, F.isnotnull)
+    else:
+        suitable = found == wanted
+    return F.when(suitable, converted)
+
+
+def _is_number(value: Column) -> Column:
+    return F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+
+
+def _sole_object(text: Column, field_names: Sequence[str], field_type: DataType) -> Column:
+    """The fields of `text` if it is exactly one JSON object and all of them can be read as `field_type`.
+
     Spark's parser stops at the end of the first value and ignores what follows. The text is therefore parsed as the
     first of two list items, and accepted only if the second item is the end mark that was put behind it.
     """
     end_mark = F.xxhash64(text)
     wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"_end_mark":'), end_mark.cast(TEXT), F.lit("}]}"))
-    item = schema_of(**dict.fromkeys(field_names, VariantType()), _end_mark=BIGINT)
+    item = schema_of(**dict.fromkeys(field_names, field_type), _end_mark=BIGINT)
     parsed = F.from_json(wrapped, schema_of(items=ArrayType(item), damaged=TEXT), _STRICT_JSON)
 
-    def sole_object(document: Column) -> Column:
+    def first_item(document: Column) -> Column:
         complete = document["damaged"].isNull() & (F.get(document["items"], 1)["_end_mark"] == end_mark)
         return F.when(complete, F.get(document["items"], 0))
 
     # Binding the document to a lambda argument keeps Spark from parsing it once for each use.
-    return F.transform(F.array(parsed), sole_object)[0]
-
-
-def typed_field(value: Column, data_type: DataType) -> Column:
-    """A field of `json_object` as `data_type`; null if it has another JSON type or does not fit."""
-    found, wanted = F.schema_of_variant(value), data_type.simpleString().upper()
-    if isinstance(data_type, DecimalType):
-        suitable = found.rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    elif isinstance(data_type, ArrayType):
-        suitable = found.isin(wanted, "ARRAY<VOID>")
-    else:
-        suitable = found == wanted
-    return F.when(suitable, value.try_cast(data_type))
+    return F.transform(F.array(parsed), first_item)[0]

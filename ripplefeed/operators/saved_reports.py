@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType
 
 from ripplefeed.functions.key_lists import comma_separated
-from ripplefeed.functions.payloads import json_object, typed_field
+from ripplefeed.functions.payloads import json_integers, json_object, typed_field
 from ripplefeed.operators.combine import all_of, any_of, one_row_each
 from ripplefeed.operators.observation import METRICS
 from ripplefeed.operators.stage_rules import STAGES, stage_rules
@@ -54,14 +54,8 @@ def judge_checks(log: DataFrame) -> DataFrame:
         wanted = (F.col("section_name") == "metrics") & (F.col("stage") == stage)
         return F.max_by("payload", F.when(wanted, F.col("entry_id")))
 
-    numbers: dict[str, Column] = {}
-
     def observed(stage: str, metric: str) -> Column:
-        name = f"{stage}_{metric}"
-        if name not in numbers:
-            # Wide decimals keep the rules' arithmetic from overflowing on absurd counts.
-            numbers[name] = typed_field(F.col(f"{stage}.{metric}"), BIGINT).cast("decimal(20,0)")
-        return F.col(name)
+        return F.col(stage)[metric]
 
     verdicts = {}
     for stage, rules in stage_rules().items():
@@ -71,7 +65,6 @@ def judge_checks(log: DataFrame) -> DataFrame:
     return (
         log.groupBy("check_id")
         .agg(*(last_metrics(stage).alias(stage) for stage in STAGES))
-        .select("check_id", *(json_object(F.col(stage), METRICS).alias(stage) for stage in STAGES))
-        .withColumns(numbers)
+        .select("check_id", *(json_integers(F.col(stage), METRICS).alias(stage) for stage in STAGES))
         .select("check_id", one_row_each("stage", verdicts))
     )

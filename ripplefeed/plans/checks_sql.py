@@ -64,7 +64,7 @@ STAGE_VERDICTS = f"""
         SELECT check_id, stage, {JSON_OBJECT} AS object FROM observation_log WHERE section_name = 'metrics'
         QUALIFY row_number() OVER (PARTITION BY check_id, stage ORDER BY entry_id DESC) = 1
     ), numbers AS (
-        SELECT check_id, stage, {", ".join(f"({json_integer(name)})::HUGEINT AS {name}" for name in METRICS)}
+        SELECT check_id, stage, {", ".join(f"{json_integer(name, 'HUGEINT')} AS {name}" for name in METRICS)}
         FROM chosen
     ), stages AS (
         SELECT check_id, unnest(['baseline', 'deleted', 'a_run', 'b_run', 'noop', 'reset']) AS stage

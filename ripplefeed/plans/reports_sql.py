@@ -6,9 +6,9 @@ from ripplefeed.plans.common_sql import BASELINE, for_both_consumers, latest, li
 JSON_OBJECT = "CASE WHEN json_valid(payload) THEN CASE json_type(payload) WHEN 'OBJECT' THEN payload::JSON END END"
 
 
-def json_integer(field: str) -> str:
+def json_integer(field: str, sql_type: str = "BIGINT") -> str:
     """A field of the JSON column `object`, if it is an integer."""
-    return _json_field(field, "'BIGINT', 'UBIGINT'", "BIGINT")
+    return _json_field(field, "'BIGINT', 'UBIGINT'", sql_type)
 
 
 def _json_field(field: str, json_types: str, sql_type: str) -> str:
@@ -117,7 +117,7 @@ DECODED_PAYLOADS = f"""
         SELECT entry_id, {json_integer("version")} AS commit_version,
                {_json_field("change", "'VARCHAR'", "VARCHAR")} AS change_type, {json_integer("events")} AS events,
                CASE WHEN json_type(object, '$.sample_ids') = 'ARRAY'
-                     AND list_has_all(['BIGINT', 'UBIGINT', 'NULL'], json_type(object, '$.sample_ids[*]'))
+                     AND list_has_all(['BIGINT', 'UBIGINT'], json_type(object, '$.sample_ids[*]'))
                     THEN coalesce(array_to_string(object ->> '$.sample_ids[*]', ','), '') END AS sample_ids
         FROM entries WHERE section_name IN ('ledger_a', 'ledger_b')
     )
