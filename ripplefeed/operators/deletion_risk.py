@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from ripplefeed.functions.events import DELETE, INSERT, has_type
 from ripplefeed.functions.times import SECONDS_PER_DAY, seconds_between
 from ripplefeed.operators.fold import removals
+from ripplefeed.operators.skew import salted_join
 from ripplefeed.schemas import COMMIT_TIME, VERSION
 from ripplefeed.workspace import materialize
 
 HORIZON_SECONDS = 14 * SECONDS_PER_DAY
-# The most common regions get a weight of their own; the others share the intercept.
-MAX_REGIONS = 64
-# The strength of the penalty on the weights, in orders. It keeps rare regions near the overall rate.
+# Each region counts as if it had this many more deletes at the overall rate, which keeps rare regions near that rate.
+PRIOR_DELETES = 2.0
+# The strength of the penalty on the weights, in orders.
 PRIOR_STRENGTH = 2.0
 TYPICAL_AMOUNT = 100
 
@@ -47,9 +48,12 @@ def labelled_births(feed: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class DeletionRiskModel:
-    """A logistic regression on an order's region and amount at birth. It scores with plain column expressions."""
+    """A logistic regression on an order's amount at birth and on the `region_effect` of its region.
 
-    regions: Sequence[str]
+    `regions` has that effect for every `region_name` seen: by how much its log-odds of a delete exceed those of all.
+    """
+
+    regions: DataFrame
     weights: Sequence[float]
     intercept: float
 
@@ -63,21 +67,27 @@ class DeletionRiskModel:
         cells = materialize(labelled_births(history).withColumns(traits).groupBy(*traits, "label").count())
         orders, deleted = cells.selectExpr("zeroifnull(sum(count))", "zeroifnull(sum(count * label))").first()
         if deleted in (0, orders):
-            return cls(regions=(), weights=(), intercept=math.log((deleted + 1) / (orders - deleted + 1)))
+            no_effects = cells.select("region_name", F.lit(0.0).alias("region_effect")).limit(0)
+            return cls(no_effects, weights=(), intercept=math.log((deleted + 1) / (orders - deleted + 1)))
 
-        by_size = cells.groupBy("region_name").agg(F.sum("count").alias("orders"))
-        regions = [row.region_name for row in by_size.orderBy(F.desc("orders"), "region_name").take(MAX_REGIONS)]
+        odds = deleted / (orders - deleted)
+        gone, stayed = F.expr("sum(count * label)"), F.expr("sum(count * (1 - label))")
+        effect = F.log((gone + PRIOR_DELETES) / (stayed * odds + PRIOR_DELETES))
+        regions = materialize(cells.groupBy("region_name").agg(effect.alias("region_effect")))
         learner = LogisticRegression(
             weightCol="count", regParam=PRIOR_STRENGTH / orders, standardization=False, tol=1e-4
         )
-        fitted = learner.fit(cells.withColumn("features", array_to_vector(F.array(*_features(regions)))))
+        examples = cells.join(regions, "region_name").withColumn("features", array_to_vector(F.array(*_features())))
+        fitted = learner.fit(examples)
         return cls(regions, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
     def score(self, new_births: DataFrame) -> DataFrame:
         """Add `risk`, the probability of a delete within the horizon."""
-        terms = (weight * feature for weight, feature in zip(self.weights, _features(self.regions), strict=False))
+        terms = (weight * feature for weight, feature in zip(self.weights, _features(), strict=False))
         risk = 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
-        return new_births.withColumns(_traits()).select(*new_births.columns, risk.alias("risk"))
+        described = materialize(new_births.withColumns(_traits()))
+        with_effects = salted_join(described, self.regions, ["region_name"], "order_id", "left")
+        return with_effects.select(*new_births.columns, risk.alias("risk"))
 
 
 def _traits() -> dict[str, Column]:
@@ -89,9 +99,6 @@ def _traits() -> dict[str, Column]:
     }
 
 
-def _features(regions: Sequence[str]) -> list[Column]:
-    flags = [
-        *(F.col("region_name") == region for region in regions),
-        *(F.col("amount_kind") == kind for kind in ("missing", "not positive")),
-    ]
-    return [*(flag.cast("double") for flag in flags), F.col("log_amount")]
+def _features() -> list[Column]:
+    flags = [(F.col("amount_kind") == kind).cast("double") for kind in ("missing", "not positive")]
+    return [F.zeroifnull("region_effect"), *flags, F.col("log_amount")]

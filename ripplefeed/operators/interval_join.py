@@ -5,7 +5,10 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ripplefeed.operators.skew import salted_join
+
 MAX_BUCKETS = 65_536
+MAX_BROADCAST_ROWS = 50_000
 # Beyond every position in use: timestamps in microseconds stay below 2^58.
 AXIS_BITS = 60
 
@@ -14,8 +17,8 @@ def join_intervals(points: DataFrame, point: Column, intervals: DataFrame) -> Da
     """Pair each row of `points` with the intervals for which `start <= point < end`; a null `end` is open.
 
     Points and ends are integers. The axis is cut into about as many buckets as there are intervals, and an interval
-    is listed in each bucket that it touches, so a point is compared only with its neighbourhood. Spark broadcasts
-    the intervals while they are below its size threshold, and otherwise splits the buckets that are hot.
+    is listed in each bucket that it touches, so a point is compared only with its neighbourhood. A short list is
+    broadcast. With a long one the points of each bucket are spread, since a mass delete puts many at one instant.
     """
     start, end = F.col("start"), F.col("end")
     count, lowest, highest = intervals.agg(F.count("*"), F.min(start), F.max(F.greatest(start, end))).first()
@@ -29,12 +32,13 @@ def join_intervals(points: DataFrame, point: Column, intervals: DataFrame) -> Da
     listed = intervals.where(end.isNull() | (end > start)).withColumn(
         "_bucket", F.explode(F.sequence(bucket(start), bucket(end - 1)))
     )
-    return (
-        points.withColumns({"_point": point, "_bucket": bucket(point)})
-        .join(listed, "_bucket")
-        .where((start <= F.col("_point")) & (end.isNull() | (F.col("_point") < end)))
-        .drop("_bucket", "_point", "start", "end")
-    )
+    placed = points.withColumns({"_point": point, "_bucket": bucket(point)})
+    if listed.count() <= MAX_BROADCAST_ROWS:
+        pairs = placed.join(F.broadcast(listed), "_bucket")
+    else:
+        pairs = salted_join(placed, listed, ["_bucket"], F.struct(*points.columns), "inner")
+    inside = (start <= F.col("_point")) & (end.isNull() | (F.col("_point") < end))
+    return pairs.where(inside).drop("_bucket", "_point", "start", "end")
 
 
 def aggregate_covering(

@@ -136,3 +136,13 @@ def test_risk_is_a_probability_even_with_nothing_to_learn_from(spark, tmp_path,
     data_dir = write_tables(tmp_path, {"order_feed": [event(1, "insert", 1)], "reset_baseline": []})
     assert estimates.predict_order_deletion(spark, data_dir).collect() == [(1, 1, 0.5)]
     assert all(0 <= row.risk <= 1 for row in estimates.predict_order_deletion(spark, odd_dir).collect())
+
+
+def test_risk_is_learned_for_a_region_that_ranks_hundredth_by_size(spark, tmp_path):
+    past = [event(n, "insert", 1, region=f"region {n % 99}") for n in range(99 * 12)]
+    past += [event(n, "insert", 1, region="small") for n in range(2000, 2010)]
+    past += [event(n, "delete", 2) for n in (*range(99), *range(2000, 2010))] + [event(2999, "insert", 15)]
+    newborn = [event(3000 + n, "insert", 16, region=name) for n, name in enumerate(["small", "region 7", "unseen"])]
+    data_dir = write_tables(tmp_path, {"order_feed": past + newborn, "reset_baseline": [(15, 0, commit_time(15))]})
+    risky, *others = estimates.predict_order_deletion(spark, data_dir).orderBy("order_id").collect()
+    assert risky.risk > 0.5 and all(row.risk < 0.15 for row in others)
