@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ripplefeed.delete_check import CheckFailed, DeleteCheck
 from ripplefeed.folder import Folder
 from ripplefeed.functions.key_lists import parse_key_list
+from ripplefeed.functions.times import utc_now
 from ripplefeed.installation import ACTIONS, Installation, namespace
 from ripplefeed.operators.observation import DEFAULT_FOCUS, MAX_REPORT_ROWS, catch_up, state_report
 from ripplefeed.plans.catalog import PLANS, description, keeps_state, purpose
@@ -75,11 +76,13 @@ def counts(options: argparse.Namespace) -> Records:
 
 
 def state(options: argparse.Namespace) -> Records:
-    """Show the counts, the focused orders and the newest ledger entries."""
+    """Show the time and the baseline, the counts, the focused orders and the newest ledger entries."""
     installation = _installation(options)
     focus = parse_key_list(options.focus, max_id=_seed_size(installation))
+    context = {"observed_at": utc_now(), **installation.source.baseline()}
     rows = _records(state_report(installation.state(), focus))
-    return ({**row, "payload": json.loads(row["payload"])} for row in rows)
+    yield {"section_name": "context", "item": None, "payload": context}
+    yield from ({**row, "payload": json.loads(row["payload"])} for row in rows)
 
 
 def pending(options: argparse.Namespace) -> Records:
@@ -170,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--catalog", default="main", help="first part of the installation's name")
     parser.add_argument("--schema", default="orders", help="second part of the installation's name")
     parser.add_argument("--master", help="Spark master, if not set by spark-submit")
+    parser.add_argument("--publish", action="store_true", help="end each run by publishing a plain copy of its target")
     parser.add_argument("--verbose", action="store_true", help="log every write and run")
     subparsers = parser.add_subparsers(required=True, metavar="command")
 
@@ -205,7 +209,7 @@ def _installation(options: argparse.Namespace, must_exist: bool = True) -> Insta
     if not options.root:
         raise ValueError("name the folder of the installations with --root")
     folder = namespace(Folder(build_session(options.master), options.root), options.catalog, options.schema)
-    installation = Installation(folder)
+    installation = Installation(folder, options.publish)
     if must_exist and _seed_size(installation) is None:
         raise FileNotFoundError(f"there is no installation in {folder.path}; run init first")
     return installation

@@ -40,38 +40,42 @@ class Folder:
         """Whether there is a file or folder at the path."""
         return self._file_system.exists(self._hadoop_path)
 
+    def is_file(self) -> bool:
+        """Whether there is a file, and not a folder, at the path."""
+        return self._file_system.isFile(self._hadoop_path)
+
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder does not exist."""
         if not self.exists():
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
 
-    def modified_at(self) -> float | None:
-        """Seconds since 1970 at the last change, or None if the path does not exist."""
-        statuses = self._file_system.globStatus(Folder(self.spark, self.pattern)._hadoop_path)
-        return statuses[0].getModificationTime() / 1000 if statuses else None
+    def listing_digest(self) -> str:
+        """A digest of the names, sizes and times of the data files at or below the path. None of them is opened."""
+        files = self.spark.read.load(self.path, format="binaryFile", recursiveFileLookup=True)
+        return files.selectExpr("hex(zeroifnull(bit_xor(xxhash64(path, length, modificationTime))))").first()[0]
 
     def read_json(self) -> Any:
-        """The value that `write_json` wrote."""
+        """The last value that `write_json` wrote."""
         stream = self._file_system.open(self._hadoop_path)
         try:
-            return json.loads(stream.readAllBytes())
+            return json.loads(stream.readAllBytes().splitlines()[-1])
         finally:
             stream.close()
 
-    def write_json(self, value: Any) -> None:
-        """Write `value` as one line of JSON, timestamps in ISO form."""
-        line = json.dumps(value, default=lambda moment: moment.isoformat()) + "\n"
+    def write_json(self, *values: Any) -> None:
+        """Write each value as one line of JSON, timestamps in ISO form."""
+        lines = "".join(json.dumps(value, default=lambda moment: moment.isoformat()) + "\n" for value in values)
         stream = self._file_system.create(self._hadoop_path)
         try:
-            stream.write(line.encode())
+            stream.write(lines.encode())
         finally:
             stream.close()
 
-    def publish_json(self, name: str, value: Any) -> None:
+    def publish_json(self, name: str, *values: Any) -> None:
         """Add a JSON file that readers see complete or not at all."""
         with self.draft() as draft:
-            draft.write_json(value)
+            draft.write_json(*values)
             draft.publish_as(self / name)
 
     def publish_as(self, destination: Folder) -> None:
@@ -85,12 +89,12 @@ class Folder:
             raise FileExistsError(destination.path)
 
     @contextmanager
-    def draft(self) -> Iterator[Folder]:
+    def draft(self, suffix: str = "") -> Iterator[Folder]:
         """A fresh hidden path inside this folder. Whatever is left there at the end of the block is removed.
 
         This is the only place where the library removes anything.
         """
-        draft = self / f"_draft-{uuid4().hex}"
+        draft = self / f"_draft-{uuid4().hex}{suffix}"
         try:
             yield draft
         finally:

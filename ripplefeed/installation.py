@@ -1,7 +1,7 @@
 """A source with its two consumers, and the actions that an operator takes on them."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -30,22 +30,33 @@ def namespace(root: Folder, catalog: str, schema: str) -> Folder:
 
 
 class Installation:
-    """The source, consumer 'a' with the enriched orders and consumer 'b' with the order lines, in one folder."""
+    """The source, consumer 'a' with the enriched orders and consumer 'b' with the order lines, in one folder.
 
-    def __init__(self, folder: Folder):
+    With `publish`, every run of a consumer ends by publishing its target as a plain table.
+    """
+
+    def __init__(self, folder: Folder, publish: bool = False):
         self.folder = folder
         self.source = OrderSource(folder / "source")
         self.desk = RequestDesk(folder / "delete_requests", self.source)
         self.consumers = {
-            name: Consumer(name, folder / f"consumer_{name}", view) for name, view in CONSUMER_VIEWS.items()
+            name: Consumer(name, folder / f"consumer_{name}", view, publish=publish)
+            for name, view in CONSUMER_VIEWS.items()
         }
 
-    def run(self, action: str, master: DataFrame | None = None, changes: DataFrame | None = None) -> list[RunReport]:
+    def run(
+        self,
+        action: str,
+        master: DataFrame | None = None,
+        changes: DataFrame | None = None,
+        prepare: Callable[[Consumer], object] | None = None,
+    ) -> list[RunReport]:
         """Run consumer 'a', 'b' or 'both', or 'reset': restore the `master` orders and then run both.
 
         A new consumer starts from a snapshot; no action is a full refresh. Consumers that run together do not wait
         for each other, and one's failure leaves the other's work in place. A consumer that is already running is
         refused with `BusyError`. For a source that is kept elsewhere, give its stream of `changes` in every run.
+        `prepare` is a first step for each consumer, such as taking over stored tables, and is just as independent.
         """
         if action not in ACTIONS:
             raise ValueError(f"the action must be one of {', '.join(ACTIONS)}, not {action!r}")
@@ -55,13 +66,17 @@ class Installation:
             raise ValueError("a source that is kept elsewhere cannot be reset")
         chosen = [self.consumers[action]] if action in self.consumers else list(self.consumers.values())
         _require_idle(chosen)
-        if changes is not None:
-            return side_by_side(self.folder.spark, [partial(consumer.run, changes) for consumer in chosen])
         if action == "reset":
             self.source.restore(master)
-        if any(consumer.is_new() for consumer in chosen):
+        if changes is None and any(consumer.is_new() for consumer in chosen):
             self.source.compact()
-        return side_by_side(self.folder.spark, [partial(self._run_consumer, consumer) for consumer in chosen])
+
+        def run_one(consumer: Consumer) -> RunReport:
+            if prepare:
+                prepare(consumer)
+            return self._run_consumer(consumer) if changes is None else consumer.run(changes)
+
+        return side_by_side(self.folder.spark, [partial(run_one, consumer) for consumer in chosen])
 
     def delete(self, id_list: str, max_id: int = MAX_ORDER_ID) -> DataFrame:
         """Delete the orders in a typed list from the source only. It is refused while a consumer is running."""

@@ -10,11 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ripplefeed.functions.events import ends_live, is_delete, is_effective, ranked
-from ripplefeed.operators.bloom import BloomFilter
+from ripplefeed.operators.key_set import KeySet
 from ripplefeed.schemas import CHANGE_TYPE, ORDER_VALUES, VERSION
-
-# The size of the filter on deleting commits: 2 MB. In a feed with more of them it sets fewer other commits aside.
-EXPECTED_DELETING_COMMITS = 1_000_000
+from ripplefeed.workspace import materialize
 
 
 def latest_events(events: DataFrame, values: Sequence[str] = ORDER_VALUES, key: str = "order_id") -> DataFrame:
@@ -47,11 +45,11 @@ def removals(events: DataFrame, values: Sequence[str]) -> DataFrame:
 
     Most commits delete nothing, and their events are set aside before the shuffle.
     """
-    deleting_commits = BloomFilter.of(events.where(is_delete()), [VERSION], EXPECTED_DELETING_COMMITS)
+    deleting_commits = KeySet.measured(materialize(events.where(is_delete()).select(VERSION).distinct()), [VERSION])
     # The deletes of one order in one version are copies of each other, so `max` just picks their common value.
     deleted_values = [F.max(F.when(is_delete(), F.col(name))).alias(name) for name in values]
     return (
-        deleting_commits.candidates(events.where(is_effective()))
+        deleting_commits.narrow(events.where(is_effective()))
         .groupBy("order_id", VERSION)
         .agg(F.bool_and(is_delete()).alias("removes"), *deleted_values)
         .where("removes")

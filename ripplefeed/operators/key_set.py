@@ -4,14 +4,15 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripplefeed.operators.bloom import MAX_BROADCAST_MEMBERS, BloomFilter
+from ripplefeed.operators.combine import all_of
 from ripplefeed.workspace import materialize
 
 # Keys are integers, so this many take at most about 100 MB in an executor's memory.
 MAX_BROADCAST_KEYS = 2_000_000
+MAX_LISTED_KEYS = 256
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
@@ -21,11 +22,6 @@ def all_rows(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def fits_broadcast(key_count: int) -> bool:
-    """Whether that many integer keys may be sent to every executor."""
-    return key_count <= MAX_BROADCAST_KEYS
-
-
 def order_id_table(spark: SparkSession, order_ids: Iterable[int]) -> DataFrame:
     """A short list of ids, such as a typed one, as a table with the column `order_id`."""
     listed = ", ".join(f"{order_id:d}" for order_id in order_ids)
@@ -36,9 +32,8 @@ def order_id_table(spark: SparkSession, order_ids: Iterable[int]) -> DataFrame:
 class KeySet:
     """The values that the integer columns `on` take in `rows`, a table of at most `size` rows.
 
-    The size decides how the set meets a table. A small set is broadcast. For a larger one a Bloom filter is
-    broadcast, which keeps nearly all other rows out of the shuffle. Only beyond that is the whole table joined,
-    which shuffles it unless it is bucketed. `bounds` lets a scan skip whole row groups.
+    A small set is broadcast, and a larger one is joined by a shuffle. A filter on its `bounds`, or on the keys
+    themselves if they are few, is pushed down to the scan, which then skips most of a table that is sorted by key.
     """
 
     rows: DataFrame
@@ -56,22 +51,14 @@ class KeySet:
     @property
     def is_small(self) -> bool:
         """Whether the keys themselves can be broadcast."""
-        return fits_broadcast(self.size)
-
-    @property
-    def can_narrow(self) -> bool:
-        """Whether at least their Bloom filter can, so that `narrow` leaves few other rows."""
-        return self.size <= MAX_BROADCAST_MEMBERS
+        return self.size <= MAX_BROADCAST_KEYS
 
     def narrow(self, table: DataFrame) -> DataFrame:
         """The rows of `table` whose key is in the set, and whichever others only a shuffle could remove."""
         if self.size == 0:
             return table.limit(0)
-        for name in self.bounds.keys() & self.on:
-            table = table.where(F.col(name).between(*self.bounds[name]))
-        if self.is_small:
-            return self._join(table, "left_semi")
-        return BloomFilter.of(self.rows, self.on, self.size).candidates(table) if self.can_narrow else table
+        table = table.where(self._scan_filter)
+        return self._join(table, "left_semi") if self.is_small else table
 
     def filter(self, table: DataFrame) -> DataFrame:
         """Exactly the rows of `table` whose key is in the set. The key columns come first."""
@@ -92,6 +79,14 @@ class KeySet:
     def _join(self, table: DataFrame, how: str) -> DataFrame:
         return table.join(self._keys, list(self.on), how)
 
+    @cached_property
+    def _scan_filter(self) -> Column:
+        if self.size > MAX_LISTED_KEYS:
+            return all_of(F.col(name).between(*self.bounds[name]) for name in self.bounds.keys() & self.on)
+        # Parquet skips the pages between the values of an OR, but not those between the values of a long IN list.
+        keys = {key for (key,) in self.rows.select(self.on[0]).collect() if key is not None}
+        return F.expr(" OR ".join(f"{self.on[0]} = {key:d}" for key in sorted(keys)) or "false")
+
     @cached_property
     def _keys(self) -> DataFrame:
         keys = self.rows.select(*self.on)

@@ -1,5 +1,6 @@
 """The change events that a delete, restore, update or snapshot of the source gives rise to."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -56,8 +57,9 @@ def upsert_events(live: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def difference_events(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The events that turn one table of orders into another."""
-    return _transition_events(_paired(old, new, "full").where("old IS DISTINCT FROM new"))
+    """The events that turn one table with a row per order into another with the same columns."""
+    values = [name for name in old.columns if name != "order_id"]
+    return _transition_events(_paired(old, new, "full", values).where("old IS DISTINCT FROM new"))
 
 
 def rollback_events(history: DataFrame, version: int) -> DataFrame:
@@ -80,8 +82,8 @@ def _one_row_per_order(orders: DataFrame) -> DataFrame:
     return orders.groupBy("order_id").agg(sole.alias("values")).select("order_id", "values.*")
 
 
-def _paired(old: DataFrame, new: DataFrame, how: str) -> DataFrame:
-    values = F.struct(*ORDER_VALUES)
+def _paired(old: DataFrame, new: DataFrame, how: str, columns: Sequence[str] = ORDER_VALUES) -> DataFrame:
+    values = F.struct(*columns)
     before, after = old.select("order_id", values.alias("old")), new.select("order_id", values.alias("new"))
     return before.join(after, "order_id", how)
 

@@ -1,16 +1,19 @@
 """Following a set of orders through the consumers' written tables while a change propagates."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ripplefeed.operators.combine import one_row_each, tagged_union
 from ripplefeed.operators.key_set import KeySet
+from ripplefeed.schemas import VERSION
 from ripplefeed.sources.change_log import ChangeLog
 from ripplefeed.sources.segments import SegmentLog
 from ripplefeed.streaming.consumer import Consumer
+from ripplefeed.streaming.run_log import RunReport
 
 _TRACED = "traced"
 
@@ -58,3 +61,16 @@ class OrderTrace:
         if state not in self._states:
             self._states[state] = read().select("order_id")
         return F.col(state)
+
+
+def orders_by_run(consumer: Consumer, runs: Mapping[str, RunReport], amount: str) -> DataFrame:
+    """Per order: the ledger rows that each of the consumer's named `runs` added, and where the order stands now.
+
+    `runs` are all its runs, oldest first. `target_amount` is the greatest value in the target's column `amount`.
+    """
+    segments, ends = consumer.ledger.segments(), [0, *(report.ledger_segments for report in runs.values())]
+    parts = {name: consumer.ledger.read(segments[start:end]) for name, (start, end) in zip(runs, pairwise(ends))}
+    parts["target"] = consumer.target.rows().select("order_id", F.col(amount).alias("target_amount"))
+    *run_rows, target_rows = (F.count_if(F.col("part") == name).alias(f"{name}_rows") for name in parts)
+    standing = [F.max(VERSION).alias("last_version"), target_rows, F.max("target_amount").alias("target_amount")]
+    return tagged_union("part", parts).groupBy("order_id").agg(*run_rows, *standing)

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripplefeed.functions.events import up_to
+from ripplefeed.installation import Installation
 from ripplefeed.operators.backlog import Backlog
 from ripplefeed.operators.combine import tagged_union
 from ripplefeed.operators.fold import live_rows
-from ripplefeed.plans.working_copies import new_consumer, stored_consumer, with_stored_consumers, with_stored_feed
+from ripplefeed.plans.working_copies import new_consumer, stored_consumer, take_over, with_stored_feed
 from ripplefeed.schemas import BIGINT, COMMIT_TIME
 from ripplefeed.sources.tables import Tables
 from ripplefeed.streaming.consumer import Consumer
+from ripplefeed.workspace import work_folder
 
 
 def run_consumer_a(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -73,9 +75,9 @@ def run_both_consumers(spark: SparkSession, data_dir: str, work_dir: str | None
     Each starts from its own position and neither waits for the other. If one fails, the other's work stands.
     """
     tables = Tables(spark, data_dir)
-    installation = with_stored_consumers(tables, work_dir)
+    installation, changes = Installation(work_folder(spark, work_dir)), tables.stream("order_feed")
     summaries = {}
-    for report in installation.run("both", changes=tables.stream("order_feed")):
+    for report in installation.run("both", changes=changes, prepare=lambda consumer: take_over(consumer, tables)):
         consumer = installation.consumers[report.consumer]
         progress = {
             "from_version": report.from_version,
@@ -104,16 +106,14 @@ def catch_up_in_bounded_runs(
     consumer.take_over(tables.path("ledger_b"))
     backlog = Backlog(tables.feed(), consumer.start_version())
     consumer.catch_up(backlog, budget=math.ceil(backlog.event_count() / parts))
-    runs = consumer.runs_with_target_sizes().where(F.col("events_read") > 0)
-    return runs.select(
-        "run_number", "first_version", F.col("end_version").alias("last_version"), "events_read", "target_rows"
-    )
+    return consumer.bounded_runs()
 
 
 def resync_expired_consumer(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Bring B, which is further behind than the feed is kept, up to date from the source's current rows alone.
 
-    Returns the events that this added to its ledger: the net inserts, updates and deletes that it had missed.
+    Returns the events that this added to its ledger: the net inserts, updates and deletes that it had missed. Damage in
+    the stored target is fixed too, because the usual repair would need the feed.
     """
     tables = Tables(spark, data_dir)
     source, consumer = with_stored_feed(tables, work_dir).source, stored_consumer("b", tables, work_dir)

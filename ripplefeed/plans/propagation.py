@@ -16,12 +16,12 @@ from ripplefeed.sources.tables import Tables
 def upsert_and_propagate(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Upsert the waiting updates under a caught-up consumer A, and run it over just that commit.
 
-    Returns A's target, with the `effect` that the commit had on each row.
+    Returns A's target, with the `effect` that the commit had on each row. A retry commits nothing new.
     """
     tables = Tables(spark, data_dir)
     installation = with_stored_feed(tables, work_dir)
     installation.run("a")
-    commit = installation.source.upsert(latest_updates(tables.read("order_updates")))
+    commit = installation.source.upsert(latest_updates(tables.read("order_updates")), tables.edition("order_updates"))
     installation.run("a")
 
     effect = F.when(has_type(INSERT), "inserted").otherwise("updated")

@@ -83,11 +83,13 @@ def update_source_orders(spark: SparkSession, data_dir: str, work_dir: str | Non
     """Apply each live order's latest waiting update in one commit, and return its pairs of before and after images.
 
     An update is a whole new row, so its nulls replace old values. Updates of orders that are not live are skipped.
-    Every run applies the whole of `order_updates`, so that table should hold only what is still waiting.
+    A retry commits nothing new. Once the files of `order_updates` have changed, the whole table is applied again, so it
+    should hold only what is still waiting.
     """
     tables = Tables(spark, data_dir)
     source = _at_last_commit(tables, work_dir).source
-    return source.update(latest_updates(tables.read("order_updates"))).drop(COMMIT_TIME)
+    updates = latest_updates(tables.read("order_updates"))
+    return source.update(updates, label=tables.edition("order_updates")).drop(COMMIT_TIME)
 
 
 def record_baseline(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

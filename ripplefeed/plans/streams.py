@@ -1,11 +1,15 @@
 """Jobs that keep further tables current from a feed or a ledger. Each handles what is available and stops."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ripplefeed.operators.views import ENRICHED_ORDERS, ORDER_LINES, VARIABLE_LINES
 from ripplefeed.schemas import COMMIT_TIME, SEQUENCING
 from ripplefeed.sources.tables import Tables
-from ripplefeed.streaming.aggregates import CustomerExtremes, DailyChangeVolume, RegionTotals
+from ripplefeed.streaming.aggregates import DailyChangeVolume, RegionTotals
+from ripplefeed.streaming.extremes import CustomerExtremes
+from ripplefeed.streaming.keyed_apply import KeyedApply
 from ripplefeed.streaming.order_history import OrderHistory
 from ripplefeed.streaming.quarantine import FeedScreen
 from ripplefeed.streaming.runner import drain_to_table
@@ -104,3 +108,24 @@ def stream_order_history(spark: SparkSession, data_dir: str, work_dir: str | Non
     history = OrderHistory(work_folder(spark, work_dir) / "order_history")
     history.run(Tables(spark, data_dir).stream("order_feed"))
     return history.intervals()
+
+
+def apply_configured_changes(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    table: str = "order_updates",
+    keys: Sequence[str] = ("customer", "region"),
+    sequence_by: Sequence[str] = ("submitted_at", "update_id"),
+    delete_when: str = "amount <= 0",
+    leave_out: Sequence[str] = ("submitted_at", "update_id"),
+) -> DataFrame:
+    """Keep the last row per key of any change table; by default, each customer's last submitted order per region.
+
+    A key whose last row meets `delete_when` has no row, and an older row that arrives later does not bring it back.
+    """
+    changes = Tables(spark, data_dir).stream(table)
+    folder = work_folder(spark, work_dir) / f"latest_{table}"
+    latest = KeyedApply(folder, changes.schema, keys, sequence_by, delete_when, leave_out)
+    latest.run(changes)
+    return latest.rows()

@@ -61,3 +61,8 @@ DAILY_CHANGE_VOLUME = f"""
            coalesce(sum(if(_change_type IN ('delete', 'update_preimage'), -amount, amount)), 0)::DECIMAL(22, 2)
                AS net_amount
     FROM (SELECT DISTINCT * FROM order_feed WHERE {_KNOWN_TYPE}) GROUP BY ALL"""
+
+LAST_ORDER_PER_CUSTOMER_AND_REGION = """
+    SELECT customer, region, order_id, amount, order_date FROM order_updates
+    QUALIFY row_number() OVER (PARTITION BY customer, region ORDER BY submitted_at DESC NULLS LAST, update_id DESC) = 1
+        AND (amount <= 0) IS NOT TRUE"""

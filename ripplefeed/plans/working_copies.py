@@ -16,7 +16,7 @@ def new_consumer(name: str, tables: Tables, work_dir: str | None) -> Consumer:
 
 def stored_consumer(name: str, tables: Tables, work_dir: str | None) -> Consumer:
     """A consumer that continues its stored ledger and target."""
-    return _take_over(new_consumer(name, tables, work_dir), tables)
+    return take_over(new_consumer(name, tables, work_dir), tables)
 
 
 def with_stored_feed(tables: Tables, work_dir: str | None, version: int | None = None) -> Installation:
@@ -26,22 +26,17 @@ def with_stored_feed(tables: Tables, work_dir: str | None, version: int | None =
     return installation
 
 
-def with_stored_consumers(tables: Tables, work_dir: str | None) -> Installation:
-    """An installation whose consumers continue the stored ledgers and targets. It has no source of its own."""
-    installation = Installation(work_folder(tables.spark, work_dir))
-    side_by_side(tables.spark, [partial(_take_over, consumer, tables) for consumer in installation.consumers.values()])
-    return installation
-
-
 def with_all_stored_tables(tables: Tables, work_dir: str | None) -> Installation:
     """An installation that continues the stored feed, ledgers and targets."""
-    installation = with_stored_consumers(tables, work_dir)
+    installation = Installation(work_folder(tables.spark, work_dir))
+    side_by_side(tables.spark, [partial(take_over, consumer, tables) for consumer in installation.consumers.values()])
     # A ledger can hold commits that the feed has lost, and their versions must not be given out again.
     highest_read = max(consumer.position() or 0 for consumer in installation.consumers.values())
     installation.source.create(tables.path("order_feed"), highest_read)
     return installation
 
 
-def _take_over(consumer: Consumer, tables: Tables) -> Consumer:
+def take_over(consumer: Consumer, tables: Tables) -> Consumer:
+    """Let the consumer continue its stored ledger and target."""
     consumer.take_over(tables.path(f"ledger_{consumer.name}"), tables.path(f"target_{consumer.name}"))
     return consumer

@@ -3,24 +3,24 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from ripplefeed.folder import Folder
 from ripplefeed.functions.events import above, is_delete, up_to
 from ripplefeed.operators.combine import union_all
 from ripplefeed.operators.fold import latest_events
 from ripplefeed.operators.key_set import KeySet, RowFilter
-from ripplefeed.schemas import CHANGE_EVENT, COMMIT_TIME, ORDER_VALUES
-from ripplefeed.sources.buckets import bucket_count
+from ripplefeed.schemas import CHANGE_EVENT, EVENT_KEY, ORDER_VALUES
 from ripplefeed.sources.segments import Segment, SegmentLog
-from ripplefeed.sources.tables import stream_files
+from ripplefeed.sources.tables import stream_table
 
 
 class ChangeLog(SegmentLog):
     """Change events that can be read by version, followed as a stream and compacted."""
 
-    def __init__(self, folder: Folder):
-        super().__init__(folder, CHANGE_EVENT)
-        self._bases = SegmentLog(folder / "bases", CHANGE_EVENT, bucket_keys=["order_id"])
+    def __init__(self, folder: Folder, schema: StructType = CHANGE_EVENT, sort_by: Sequence[str] = ()):
+        super().__init__(folder, schema, sort_by)
+        self._bases = SegmentLog(folder / "bases", schema, sort_by=["order_id"])
 
     def since(self, version: int | None) -> DataFrame:
         """The events above `version`. Segments that end below it are not opened."""
@@ -35,9 +35,8 @@ class ChangeLog(SegmentLog):
 
     def stream(self, start_version: int | None = None, max_files: int | None = None) -> DataFrame:
         """The events above `start_version` as a stream. A reader must give the same version in every run."""
-        spark = self.folder.spark
         adopted = [
-            stream_files(spark, Folder(spark, segment.adopted_path).pattern, self.schema, max_files)
+            stream_table(Folder(self.folder.spark, segment.adopted_path), self.schema, max_files)
             for segment in self._reaching_above(start_version)
             if segment.adopted_path
         ]
@@ -49,9 +48,7 @@ class ChangeLog(SegmentLog):
 
     def look_up(self, order_ids: DataFrame, fold: RowFilter) -> DataFrame:
         """What `fold`, which reduces events to at most a row per order, gives for the orders in `order_ids`."""
-        orders = KeySet.measured(order_ids)
-        base, tail = self.base_and_tail()
-        return orders.look_up(union_all([base if orders.can_narrow else orders.filter(base), tail]), fold)
+        return KeySet.measured(order_ids).look_up(self.condensed(), fold)
 
     def compact(self, version: int | None) -> None:
         """Write a base with each order's latest event up to `version`. The log itself stays as it is.
@@ -61,10 +58,12 @@ class ChangeLog(SegmentLog):
         if version is None or any(base.notes["version"] >= version for base in self._bases.segments()):
             return
         covers = {"version": version, "segment_count": self.next_number()}
-        previous, tail = self._split(version)
-        buckets = bucket_count(sum(base.rows for base in previous) + tail.size)
-        events = self._latest([*ORDER_VALUES, COMMIT_TIME], version)
-        self._bases.append(events, f"through-{version}", buckets=buckets, **covers)
+        events = self._latest([name for name in self.schema.names if name not in EVENT_KEY], version)
+        self._bases.append(events, f"through-{version}", **covers)
+
+    def has_base(self) -> bool:
+        """Whether the log has ever been compacted."""
+        return bool(self._bases.segments())
 
     def base_and_tail(self, as_of: int | None = None) -> tuple[DataFrame, DataFrame]:
         """The newest base and the events that it does not cover, both only up to version `as_of` if that is given.
@@ -80,10 +79,10 @@ class ChangeLog(SegmentLog):
         return union_all(self.base_and_tail(as_of))
 
     def _latest(self, values: Sequence[str], as_of: int | None) -> DataFrame:
-        """Each order's latest event. With a short tail or a bucketed base, unchanged orders are not shuffled."""
+        """Each order's latest event. With a base and a short tail, unchanged orders are not shuffled."""
         bases, tail = self._split(as_of)
         base = self._bases.read(bases)
-        if not any(tail.is_small or segment.buckets for segment in bases):
+        if not (bases and tail.is_small):
             return latest_events(union_all([base, tail.rows]), values)
         changed = latest_events(union_all([tail.filter(base), tail.rows]), values)
         return tail.exclude(base).select(*changed.columns).unionByName(changed)

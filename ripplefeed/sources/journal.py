@@ -27,12 +27,13 @@ class Journal:
         self._known_entries = known + bisect_left(range(known + 1, known + reach), True, key=self._lacks)
         return self._known_entries
 
-    def append(self, entry: Mapping[str, Any]) -> None:
-        """Add an entry with a value for each column."""
-        self.folder.publish_json(_file_name(self.count() + 1), {column: entry[column] for column in self.schema.names})
+    def append(self, *rows: Mapping[str, Any]) -> None:
+        """Add an entry of one or more rows, each with a value for every column."""
+        values = ({column: row[column] for column in self.schema.names} for row in rows)
+        self.folder.publish_json(_file_name(self.count() + 1), *values)
 
     def last(self) -> dict[str, Any] | None:
-        """The newest entry, or None."""
+        """The newest row, or None."""
         return self._last_file().read_json() if self.count() else None
 
     def read(self) -> DataFrame:

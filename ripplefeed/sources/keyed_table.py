@@ -2,15 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from ripplefeed.folder import Folder
-from ripplefeed.operators.combine import any_of, same_values
-from ripplefeed.operators.key_set import KeySet, RowFilter, all_rows, fits_broadcast
-from ripplefeed.schemas import BIGINT, VERSION, schema_of
-from ripplefeed.sources.buckets import bucket_count
+from ripplefeed.operators.combine import same_values
+from ripplefeed.operators.key_set import KeySet, RowFilter, all_rows
+from ripplefeed.schemas import BIGINT, schema_of
 from ripplefeed.sources.segments import Segment, SegmentLog
 
 REMOVED = "_removed"
@@ -18,68 +17,78 @@ LAYER = "_layer"
 
 
 class KeyedTable:
-    """Layers of rows in which, for each key, the newest layer that has the key hides the others.
+    """A base and the batches merged since, as layers: for each key, the newest layer that has it hides the others.
 
     A merge writes one new layer with the changed keys only. It replaces all rows of a key, however many there were
-    or will be, and a row with `_removed` set stands for a key without rows. Null is a key like any other. In a table
-    with commit versions the removals outlive compaction, because they are what holds off late events.
-
-    A read joins the oldest layer, normally by far the largest, to the keys of the newer ones. While those are few
-    they are broadcast. When a large table's are not, it is compacted into buckets, and then only they are shuffled.
+    or will be, and a row with `_removed` set stands for a key without rows. Null is a key like any other. Layers are
+    sorted by their keys, or by `sort_by`, so that looking up a few keys reads a few pages. Only `compact` rewrites
+    rows.
     """
 
-    def __init__(self, folder: Folder, schema: StructType, keys: Sequence[str], max_layers: int = 16):
+    def __init__(self, folder: Folder, schema: StructType, keys: Sequence[str], sort_by: Sequence[str | Column] = ()):
         self.schema = schema
         self.keys = list(keys)
-        self.max_layers = max_layers
-        self.log = SegmentLog(folder, schema_of(*schema, _removed=BooleanType(), _layer=BIGINT), bucket_keys=keys)
+        self.log = SegmentLog(folder, schema_of(*schema, _removed=BooleanType(), _layer=BIGINT), sort_by or keys)
+        self._counted_segments = self._counted_rows = 0
 
     def has(self, label: str) -> bool:
         """Whether the merge with this label has happened."""
         return self.log.find(label) is not None
 
-    def layers(self) -> list[Segment]:
-        """The segments that make up the table, oldest first; those that a compaction has replaced are left out."""
-        layers: list[Segment] = []
-        for segment in self.log.segments():
-            first_replaced = segment.notes.get("replaces_from", segment.number)
-            layers = [layer for layer in layers if layer.number < first_replaced]
-            if segment.rows:
-                layers.append(segment)
-        return layers
+    def layers(self, segment_count: int | None = None) -> list[Segment]:
+        """The segments that make up the table, oldest first: now, or when its log had `segment_count` of them."""
+        segments = self.log.segments()[:segment_count]
+        base = max((segment.number for segment in segments if _is_base(segment)), default=0)
+        return [segment for segment in segments[base:] if segment.rows]
 
     def merge(self, changes: DataFrame, label: str) -> Segment:
         """Write `changes`, which have the table's columns and `_removed`, unless this label was merged before."""
-        layers = self.layers()
-        if _needs_buckets(layers):
-            self.compact()
-        elif len(layers) >= self.max_layers:
-            self._rewrite(_newest_of_similar_size(layers))
         return self.log.append(changes.withColumn(LAYER, F.lit(self.log.next_number())), label)
 
-    def compact(self) -> None:
-        """Rewrite the table as a single layer, so that reading it needs no join."""
-        self._rewrite(self.layers())
+    def compact(self, keep_removals: bool = True) -> None:
+        """Write the table as a new base, so that reading it needs no join. Removals are what holds off late events."""
+        if len(layers := self.layers()) > 1:
+            rows = self._overlay(layers).where(F.lit(keep_removals) | ~F.col(REMOVED))
+            self.log.append(rows.repartitionByRange(*self.keys), f"base-{self.log.next_number()}", is_base=True)
 
     def replaced_files(self) -> list[str]:
-        """Glob patterns for the files that compactions have replaced. Only `growth` and earlier reads use them."""
+        """Glob patterns for the files that compactions have replaced. Only reads of earlier states use them."""
         return self.log.files_outside(self.layers())
 
-    def entries(self) -> DataFrame:
-        """The current rows and the removals."""
-        return self._overlay(self.layers()).drop(LAYER)
-
-    def entries_covering(self, keys: KeySet) -> DataFrame:
-        """The `entries` of `keys`, and maybe a few others. Every layer is cut down before it is ranked or joined."""
-        return self._overlay(self.layers(), by_key=keys.narrow if keys.can_narrow else keys.filter).drop(LAYER)
-
-    def read(self, only: RowFilter = all_rows) -> DataFrame:
-        """The current rows. `only` filters them, and is applied before any join."""
-        return self._overlay(self.layers(), only).where(f"NOT {REMOVED}").drop(REMOVED, LAYER)
+    def entries(self, by_key: RowFilter = all_rows) -> DataFrame:
+        """The current rows and the removals. `by_key` keeps or drops whole keys, and is applied to every scan."""
+        return self._overlay(self.layers(), by_key=by_key).drop(LAYER)
+
+    def read(self, only: RowFilter = all_rows, by_key: RowFilter = all_rows) -> DataFrame:
+        """The current rows. Unlike `by_key`, the filter `only` may look at values. Both come before any join."""
+        return _present(self._overlay(self.layers(), only, by_key))
+
+    def changed_between(self, first: int, last: int) -> tuple[DataFrame, DataFrame]:
+        """The rows after `first` and after `last` segments, less unchanged ones where a lookup can leave them out.
+
+        The table's first key must be an integer that is never null.
+        """
+        merges = [segment for segment in self.log.segments()[first:last] if not _is_base(segment)]
+        touched = KeySet(self._scan(merges), self.keys[:1], sum(segment.rows for segment in merges))
+        by_key = touched.narrow if self.layers(first) else all_rows
+        before, after = (_present(self._overlay(self.layers(count), by_key=by_key)) for count in (first, last))
+        return before, after
+
+    def row_count(self) -> int:
+        """The number of current rows. A later call carries it forward by the keys that were merged in between."""
+        segment_count = self.log.next_number()
+        if segment_count > self._counted_segments:
+            if any(map(_is_base, self.log.segments()[self._counted_segments : segment_count])):
+                self._counted_segments = self._counted_rows = 0
+            before, after = self.changed_between(self._counted_segments, segment_count)
+            signs = after.selectExpr("1 AS sign").union(before.selectExpr("-1 AS sign"))
+            self._counted_rows += signs.selectExpr("zeroifnull(sum(sign))").first()[0]
+            self._counted_segments = segment_count
+        return self._counted_rows
 
     def growth(self) -> DataFrame:
         """By how many rows (`growth`) each merge (`_layer`) changed the table's size, from one pass over the keys."""
-        merges = [segment for segment in self.log.segments() if not _is_compaction(segment)]
+        merges = [segment for segment in self.log.segments() if not _is_base(segment)]
         sizes = self._scan(merges).groupBy(*self.keys, LAYER).agg(F.count_if(~F.col(REMOVED)).alias("rows"))
         change = F.col("rows") - F.lag("rows", default=0).over(Window.partitionBy(*self.keys).orderBy(LAYER))
         return sizes.select(LAYER, change.alias("change")).groupBy(LAYER).agg(F.sum("change").alias("growth"))
@@ -94,8 +103,8 @@ class KeyedTable:
     def _overlay(
         self, layers: Sequence[Segment], only: RowFilter = all_rows, by_key: RowFilter = all_rows
     ) -> DataFrame:
-        """`by_key` keeps or drops whole keys. `only` may look at values, so what it drops still hides older rows."""
-        oldest = only(by_key(self._scan(layers[:1])))
+        """What `only` drops from a layer still hides the older rows of its key."""
+        oldest = only(by_key(self._scan(layers[:1]))).select(*self.log.schema.names)
         if len(layers) < 2:
             return oldest
         newer = by_key(self._scan(layers[1:]))
@@ -103,46 +112,13 @@ class KeyedTable:
         if len(layers) > 2:
             rank = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(LAYER)))
             newer = newer.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
-        # A join uses buckets only with plain equality, which is enough because a bucketed layer has no null key.
-        same_key = self.keys if layers[0].buckets else same_values(oldest, changed_keys, self.keys)
-        untouched = oldest.join(changed_keys, same_key, "left_anti")
-        return untouched.select(*self.log.schema.names).unionByName(only(newer))
+        untouched = oldest.join(changed_keys, same_values(oldest, changed_keys, self.keys), "left_anti")
+        return untouched.unionByName(only(newer))
 
-    def _rewrite(self, layers: Sequence[Segment]) -> None:
-        if len(layers) < 2:
-            return
-        rows, buckets = self._overlay(layers), 0
-        if layers[0] == self.layers()[0]:
-            buckets = self._usable_buckets(layers)
-            if VERSION not in self.schema.names:
-                rows = rows.where(f"NOT {REMOVED}")
-        self.log.append(rows, f"compaction-{self.log.next_number()}", buckets=buckets, replaces_from=layers[0].number)
-
-    def _usable_buckets(self, layers: Sequence[Segment]) -> int:
-        """No buckets if a key is null or would overfill one: Spark can split a hot shuffle, but not a hot bucket."""
-        rows = sum(layer.rows for layer in layers)
-        buckets = bucket_count(rows)
-        if not buckets:
-            return 0
-        unfit = any_of(F.isnull(key) for key in self.keys) | (F.col("_rows") > rows // buckets)
-        key_sizes = self._scan(layers).groupBy(*self.keys).agg(F.count("*").alias("_rows"))
-        return buckets if key_sizes.where(unfit).isEmpty() else 0
-
-
-def _is_compaction(segment: Segment) -> bool:
-    return "replaces_from" in segment.notes
-
-
-def _needs_buckets(layers: Sequence[Segment]) -> bool:
-    """Whether every read has to shuffle a large oldest layer that no compaction has tried to bucket yet."""
-    if fits_broadcast(sum(layer.rows for layer in layers[1:])):
-        return False
-    return bucket_count(layers[0].rows) > 0 and not _is_compaction(layers[0])
-
-
-def _newest_of_similar_size(layers: Sequence[Segment]) -> Sequence[Segment]:
-    """The newest layers, back to one that is over twice their size: a large layer is not rewritten for small ones."""
-    start = len(layers) - 2
-    while start > 0 and layers[start - 1].rows <= 2 * sum(layer.rows for layer in layers[start:]):
-        start -= 1
-    return layers[start:]
+
+def _is_base(segment: Segment) -> bool:
+    return "is_base" in segment.notes
+
+
+def _present(entries: DataFrame) -> DataFrame:
+    return entries.where(f"NOT {REMOVED}").drop(REMOVED, LAYER)

@@ -1,17 +1,12 @@
 """Keeping two runs of one job from overlapping, even if they start in different Spark applications."""
 
-import logging
-import threading
-import time
+import os
+import socket
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from py4j.protocol import Py4JJavaError
-
 from ripplefeed.folder import Folder
 
-logger = logging.getLogger(__name__)
-
 
 class BusyError(RuntimeError):
     """The action was refused because a run is active."""
@@ -20,44 +15,42 @@ class BusyError(RuntimeError):
 class Lease:
     """The right to run, claimed by a ticket in a shared folder.
 
-    A run first leaves its ticket and then looks for others, so two runs that start together may both be refused
-    but are never both admitted. The holder keeps its ticket fresh; that of a killed process simply expires.
+    A run first leaves its ticket and then looks for others, so two runs that start together may both be refused but
+    are never both admitted. A ticket names its machine and process. If that process is killed, a run on the same
+    machine goes ahead; on any other, an operator has to remove the ticket first.
     """
 
-    def __init__(self, folder: Folder, holder: str, lifetime_seconds: float = 300):
+    def __init__(self, folder: Folder, holder: str):
         self.folder = folder
         self.holder = holder
-        self.lifetime_seconds = lifetime_seconds
 
-    def is_held(self, own_ticket: str | None = None) -> bool:
-        """Whether a run, other than that of `own_ticket`, holds the lease."""
-        oldest_valid = time.time() - self.lifetime_seconds
-        others = (self.folder / name for name in self.folder.names() if name != own_ticket)
-        return any((ticket.modified_at() or 0) > oldest_valid for ticket in others)
+    def is_held(self) -> bool:
+        """Whether a run holds the lease."""
+        return bool(self._tickets())
 
     def require_free(self, own_ticket: str | None = None) -> None:
-        """Raise `BusyError` if the lease `is_held`."""
-        if self.is_held(own_ticket):
-            raise BusyError(f"{self.holder} has an active run")
+        """Raise `BusyError` if a run, other than that of `own_ticket`, holds the lease."""
+        if others := [name for name in self._tickets() if name != own_ticket]:
+            raise BusyError(f"{self.holder} has an active run, whose ticket is {(self.folder / others[0]).path}")
 
     @contextmanager
     def held(self) -> Iterator[None]:
         """Hold the lease for the length of the block, or raise `BusyError`."""
-        with self.folder.draft() as ticket:
+        with self.folder.draft(f"@{socket.gethostname()}@{os.getpid()}") as ticket:
             ticket.write_json(self.holder)
             self.require_free(own_ticket=ticket.name)
-            released = threading.Event()
-            renewal = threading.Thread(target=self._renew, args=(ticket, released), daemon=True)
-            renewal.start()
-            try:
-                yield
-            finally:
-                released.set()
-                renewal.join()
-
-    def _renew(self, ticket: Folder, released: threading.Event) -> None:
-        while not released.wait(self.lifetime_seconds / 5):
-            try:
-                ticket.write_json(self.holder)
-            except Py4JJavaError:
-                logger.warning("could not renew the lease of %s; trying again", self.holder, exc_info=True)
+            yield
+
+    def _tickets(self) -> list[str]:
+        return [name for name in self.folder.names() if not _is_abandoned(name)]
+
+
+def _is_abandoned(ticket: str) -> bool:
+    _, is_local, process = ticket.partition(f"@{socket.gethostname()}@")
+    if not is_local or os.name != "posix":
+        return False
+    try:
+        os.getpgid(int(process))
+    except ProcessLookupError:
+        return True
+    return False

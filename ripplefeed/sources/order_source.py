@@ -17,7 +17,6 @@ from ripplefeed.schemas import BASELINE, VERSION
 from ripplefeed.sources.change_log import ChangeLog
 from ripplefeed.sources.journal import Journal
 from ripplefeed.sources.lease import Lease
-from ripplefeed.sources.segments import DerivedCount
 from ripplefeed.sources.tables import RETENTION_DAYS
 
 _PROPERTIES_FILE = "properties.json"
@@ -32,10 +31,9 @@ class OrderSource:
 
     def __init__(self, folder: Folder):
         self.folder = folder
-        self.feed = ChangeLog(folder / "feed")
+        self.feed = ChangeLog(folder / "feed", sort_by=["order_id"])
         self._baselines = Journal(folder / "baseline", BASELINE)
         self._lease = Lease(folder / "lease", "the source")
-        self._row_count = DerivedCount(self.feed, lambda: self.feed.live_rows(values=()))
 
     def exists(self) -> bool:
         """Whether the source has been created."""
@@ -73,7 +71,7 @@ class OrderSource:
 
     def row_count(self) -> int:
         """The number of live orders."""
-        return self._row_count()
+        return self.feed.live_rows(values=()).count()
 
     def changes(self, first_version: int, last_version: int | None = None) -> DataFrame:
         """The change events from `first_version` on, both ends included."""

@@ -1,7 +1,7 @@
 """Append-only Parquet tables whose appends are atomic and can be retried."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -14,14 +14,11 @@ from ripplefeed.functions.events import up_to
 from ripplefeed.operators.combine import no_rows, same_values, union_all
 from ripplefeed.operators.key_set import KeySet
 from ripplefeed.schemas import COMMIT_TIME, EVENT_KEY, VERSION
-from ripplefeed.sources.buckets import read_bucketed, write_bucketed
 from ripplefeed.sources.tables import stream_files
 
 ADOPTED = "adopted"
+ROWS_PER_PAGE = 500
 _SUMMARY_FILE = "_segment.json"
-# The last segment of each group of this many repeats the group's summaries, so a long log opens with few reads.
-SEGMENTS_PER_GROUP = 100
-_GROUP_FILE = "_group.json"
 
 logger = logging.getLogger(__name__)
 
@@ -37,7 +34,6 @@ class Segment:
     last_version: int | None = None
     last_commit_time: str | None = None
     adopted_path: str | None = None
-    buckets: int = 0
     notes: dict[str, Any] = field(default_factory=dict)
 
 
@@ -46,27 +42,23 @@ class SegmentLog:
 
     Every append has a label, and a label is written only once; a retried batch therefore adds nothing. A DataFrame
     read from the log keeps its rows whatever is appended later. There must be one writer at a time.
+
+    With `sort_by`, the files are sorted and have short pages, so that a filter on those columns reads only few rows.
     """
 
-    def __init__(self, folder: Folder, schema: StructType, bucket_keys: Sequence[str] = ()):
+    def __init__(self, folder: Folder, schema: StructType, sort_by: Sequence[str | Column] = ()):
         self.folder = folder
         self.schema = schema
-        self.bucket_keys = bucket_keys
-        self._known: dict[int, Segment] = {}
+        self.sort_by = sort_by
+        self._by_label: dict[str, Segment] = {}
 
     def segments(self) -> list[Segment]:
-        """All segments, oldest first. Numbers have no gaps, so finding new ones takes no listing of the folder."""
-        if not self._known:
-            self._known.update({segment.number: segment for segment in self._complete_groups()})
-        number = len(self._known)
-        while (summary := self._folder_of(number) / _SUMMARY_FILE).exists():
-            self._known[number] = Segment(**summary.read_json())
-            number += 1
-        return list(self._known.values())
+        """All segments, oldest first."""
+        return list(self._current().values())
 
     def find(self, label: str) -> Segment | None:
         """The segment that was appended under `label`, or None."""
-        return next((segment for segment in self.segments() if segment.label == label), None)
+        return self._current().get(label)
 
     def missing_from(self, follower: "SegmentLog") -> list[Segment]:
         """The segments with rows that a log which takes over this one's labels does not have yet."""
@@ -75,7 +67,7 @@ class SegmentLog:
 
     def next_number(self) -> int:
         """The number that the next segment will get."""
-        return len(self.segments())
+        return len(self._current())
 
     def row_count(self) -> int:
         """The number of rows in the log, from the summaries."""
@@ -85,17 +77,14 @@ class SegmentLog:
         """The highest commit version in the log, or None."""
         return max((s.last_version for s in self.segments() if s.last_version is not None), default=None)
 
-    def append(self, rows: DataFrame, label: str, *, buckets: int = 0, **notes: Any) -> Segment:
-        """Add `rows` as one segment, unless one with this label exists. `notes` are stored in its summary.
-
-        A segment with `buckets`, if it is read by itself, is not shuffled in a join on the log's `bucket_keys`.
-        """
+    def append(self, rows: DataFrame, label: str, **notes: Any) -> Segment:
+        """Add `rows` as one segment, unless one with this label exists. `notes` are stored in its summary."""
         if existing := self.find(label):
             return existing
         number = self.next_number()
         with self.folder.draft() as draft:
-            summary = self._write(rows.select(*self.schema.names).to(self.schema), draft.path, buckets)
-            segment = Segment(number, label, **summary, buckets=buckets, notes=notes)
+            summary = self._write(rows.select(*self.schema.names).to(self.schema), draft.path)
+            segment = Segment(number, label, **summary, notes=notes)
             return self._publish(draft, segment) if segment.rows else self._publish_without_files(segment)
 
     def append_unseen(self, events: DataFrame, label: str) -> Segment:
@@ -109,23 +98,22 @@ class SegmentLog:
     def adopt(self, path: str) -> Segment:
         """Start the log as a working copy of an existing table, whose files are read in place and never changed.
 
-        The table must stay as it is from then on. Adopting it again checks that it has kept its size.
+        The table must stay as it is from then on. Adopting it again checks the names, sizes and times of its files.
         """
+        table = Folder(self.folder.spark, path)
         if segments := self.segments():
             if segments[0].adopted_path != path:
                 raise ValueError(f"{self.folder.path} was not started from {path}")
-            if self._scan(path).count() != segments[0].rows:
+            if segments[0].notes["files"] != table.listing_digest():
                 raise ValueError(f"{path} has changed since {self.folder.path} was started from it")
             return segments[0]
         summary = self._scan(path).agg(*self._summary_columns()).first().asDict()
-        return self._publish_without_files(Segment(0, ADOPTED, **summary, adopted_path=path))
+        notes = {"files": table.listing_digest()}
+        return self._publish_without_files(Segment(0, ADOPTED, **summary, adopted_path=path, notes=notes))
 
     def read(self, segments: Sequence[Segment] | None = None) -> DataFrame:
         """The rows of the given segments, by default of all that exist now."""
         filled = [segment for segment in (self.segments() if segments is None else segments) if segment.rows]
-        if len(filled) == 1 and filled[0].buckets:
-            path = self._folder_of(filled[0].number).path
-            return read_bucketed(self.folder.spark, self.schema, path, self.bucket_keys, filled[0].buckets)
         scans = [self._scan(segment.adopted_path).to(self.schema) for segment in filled if segment.adopted_path]
         if own := [self._folder_of(segment.number).path for segment in filled if not segment.adopted_path]:
             scans.append(self._scan(*own))
@@ -157,20 +145,21 @@ class SegmentLog:
         recent = [s for s in candidates if s.last_version is not None and s.last_version >= oldest]
         return late.filter(self.read(recent).where(F.col(VERSION) >= oldest))
 
-    def _complete_groups(self) -> list[Segment]:
-        segments: list[Segment] = []
-        while (group := self._folder_of(len(segments) + SEGMENTS_PER_GROUP - 1) / _GROUP_FILE).exists():
-            segments += (Segment(**summary) for summary in group.read_json())
-        return segments
+    def _current(self) -> dict[str, Segment]:
+        """The segments by label. Numbers have no gaps, so finding new ones takes no listing of the folder."""
+        number = len(self._by_label)
+        while (summary := self._folder_of(number) / _SUMMARY_FILE).exists():
+            segment = Segment(**summary.read_json())
+            self._by_label[segment.label] = segment
+            number += 1
+        return self._by_label
 
-    def _write(self, rows: DataFrame, path: str, buckets: int) -> dict[str, Any]:
+    def _write(self, rows: DataFrame, path: str) -> dict[str, Any]:
         """Write `rows` and return their summary. It is taken in the last stage, where a retried task counts once."""
-        written = Observation()
-        if buckets:
-            arranged = rows.repartition(buckets, *self.bucket_keys)
-            write_bucketed(arranged.observe(written, *self._summary_columns()), path, self.bucket_keys, buckets)
-        else:
-            rows.observe(written, *self._summary_columns()).write.parquet(path)
+        written, options = Observation(), {}
+        if self.sort_by:
+            rows, options = rows.sortWithinPartitions(*self.sort_by), {"parquet.page.row.count.limit": ROWS_PER_PAGE}
+        rows.observe(written, *self._summary_columns()).write.options(**options).parquet(path)
         return written.get
 
     def _summary_columns(self) -> list[Column]:
@@ -189,30 +178,11 @@ class SegmentLog:
 
     def _publish(self, draft: Folder, segment: Segment) -> Segment:
         (draft / _SUMMARY_FILE).write_json(asdict(segment))
-        if (segment.number + 1) % SEGMENTS_PER_GROUP == 0:
-            group = [*self.segments(), segment][-SEGMENTS_PER_GROUP:]
-            (draft / _GROUP_FILE).write_json([asdict(member) for member in group])
         draft.publish_as(self._folder_of(segment.number))
-        self._known[segment.number] = segment
+        self._by_label[segment.label] = segment
         logger.info("added %d rows to %s as %s", segment.rows, self.folder.path, segment.label)
         return segment
 
     def _publish_without_files(self, segment: Segment) -> Segment:
         with self.folder.draft() as draft:
             return self._publish(draft, segment)
-
-
-class DerivedCount:
-    """The row count of a table that is derived from a log. It is counted again only after the log has grown."""
-
-    def __init__(self, log: SegmentLog, table: Callable[[], DataFrame]):
-        self._log = log
-        self._table = table
-        self._log_rows = 0
-        self._count = 0
-
-    def __call__(self) -> int:
-        log_rows = self._log.row_count()
-        if log_rows != self._log_rows:
-            self._count, self._log_rows = self._table().count(), log_rows
-        return self._count

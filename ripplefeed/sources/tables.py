@@ -14,21 +14,29 @@ from ripplefeed.schemas import INPUT_TABLES, VERSION
 CONSUMER_NAMES = ("a", "b")
 RETENTION_DAYS = 30
 MAX_BATCH_BYTES = 2**40
+# Spark silently skips a new file that is older than the newest one by more than this, and a restored file can be.
+MAX_FILE_AGE = "365000d"
 
 
-def stream_files(spark: SparkSession, pattern: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """The Parquet files that match a glob pattern, as a stream.
+def stream_files(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+    """The Parquet files in a folder, or those that match a glob pattern, as a stream. Each is taken exactly once.
 
     A batch takes at most `max_files` files or, by default, a terabyte, so that a failure during a long catch-up
     repeats one batch and not the whole run.
     """
     limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
-    return spark.readStream.schema(schema).options(maxFileAge=f"{RETENTION_DAYS}d", **limit).parquet(pattern)
+    return spark.readStream.schema(schema).options(maxFileAge=MAX_FILE_AGE, **limit).parquet(path).select(schema.names)
+
+
+def stream_table(table: Folder, schema: StructType, max_files: int | None = None) -> DataFrame:
+    """A Parquet table as a stream, be it one file, a flat folder or a partitioned one."""
+    # Spark streams a single file only if a pattern names it, and finds partition values only below a plain path.
+    return stream_files(table.spark, table.pattern if table.is_file() else table.path, schema, max_files)
 
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder with one Parquet file or folder `<name>.parquet` per table. It is only ever read."""
+    """A folder with one Parquet file or (partitioned) folder `<name>.parquet` per table. It is only ever read."""
 
     spark: SparkSession
     data_dir: str
@@ -39,12 +47,15 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """The named table as it is now."""
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name))
+        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name)).select(INPUT_TABLES[name].names)
 
     def stream(self, name: str, max_files: int | None = None) -> DataFrame:
         """The named table as a stream of its files."""
-        # Spark streams a single file only if it is named by a pattern.
-        return stream_files(self.spark, Folder(self.spark, self.path(name)).pattern, INPUT_TABLES[name], max_files)
+        return stream_table(Folder(self.spark, self.path(name)), INPUT_TABLES[name], max_files)
+
+    def edition(self, name: str) -> str:
+        """A label for the named table that stays the same as long as its files do."""
+        return f"{name}-{Folder(self.spark, self.path(name)).listing_digest()}"
 
     def feed(self) -> DataFrame:
         """The source's change events, as they were delivered."""

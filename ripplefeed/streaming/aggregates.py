@@ -7,8 +7,7 @@ from ripplefeed.folder import Folder
 from ripplefeed.functions.events import CHANGE_TYPES, DELETE, INSERT, POSTIMAGE, has_type
 from ripplefeed.functions.money import total
 from ripplefeed.operators.combine import union_all
-from ripplefeed.operators.key_set import KeySet
-from ripplefeed.schemas import BIGINT, COMMIT_TIME, DATE, MONEY, MONEY_TOTAL, ORDER, SEQUENCING, TEXT, schema_of
+from ripplefeed.schemas import BIGINT, COMMIT_TIME, DATE, MONEY, MONEY_TOTAL, SEQUENCING, TEXT, schema_of
 from ripplefeed.sources.keyed_table import REMOVED, KeyedTable
 from ripplefeed.sources.segments import SegmentLog
 from ripplefeed.streaming.runner import StreamJob
@@ -36,57 +35,9 @@ class RegionTotals(StreamJob):
         )
         add_to_totals(self.table, increments, label, is_gone=F.col("live_orders") == 0)
 
-
-class CustomerExtremes(StreamJob):
-    """Each customer's live orders, summed up by their number, regions, largest amount and newest date."""
-
-    SCHEMA = schema_of(
-        customer=TEXT,
-        live_orders=BIGINT,
-        region_count=BIGINT,
-        max_amount=MONEY,
-        top_order_id=BIGINT,
-        last_order_date=DATE,
-    )
-    _TRACKED = schema_of(*ORDER, customer_hash=BIGINT)
-
-    def __init__(self, folder: Folder):
-        super().__init__(folder)
-        self.table = KeyedTable(folder / "summary", self.SCHEMA, ["customer"])
-        self._orders = RowTracker(folder / "orders", self._TRACKED)
-
-    def needed(self, stream: DataFrame) -> DataFrame:
-        return stream.drop(COMMIT_TIME)
-
-    def apply(self, events: DataFrame, label: str) -> None:
-        """A maximum cannot be taken back, so the customers that the batch touched are summed up afresh.
-
-        Their orders are picked by a hash of the name, which has a fixed size however long the name is.
-        """
-        moved = self._orders.advance(events.withColumn("customer_hash", F.xxhash64("customer")), label)
-        touched = moved.signed_images().select("customer", "customer_hash")
-        orders = self._orders.rows_covering(KeySet(touched, ["customer_hash"], 2 * moved.size))
-
-        largest_first = F.when(F.col("amount").isNotNull(), F.struct((-F.col("amount")).alias("negated"), "order_id"))
-        regions = (
-            union_all([orders, touched.withColumn("touched", F.lit(True))])
-            .groupBy("customer", "region")
-            .agg(
-                F.bool_or("touched").alias("touched"),
-                F.count("order_id").alias("orders"),
-                F.min(largest_first).alias("top"),
-                F.max("order_date").alias("order_date"),
-            )
-        )
-        customers = regions.groupBy("customer").agg(
-            F.bool_or("touched").alias("touched"),
-            F.sum("orders").alias("live_orders"),
-            F.count("region").alias("region_count"),
-            (-F.min("top")["negated"]).alias("max_amount"),
-            F.min("top")["order_id"].alias("top_order_id"),
-            F.max("order_date").alias("last_order_date"),
-        )
-        self.table.merge(customers.where("touched").withColumn(REMOVED, F.col("live_orders") == 0), label)
+    def _compact(self) -> None:
+        self._orders.compact()
+        self.table.compact(keep_removals=False)
 
 
 class DailyChangeVolume(StreamJob):
@@ -118,6 +69,9 @@ class DailyChangeVolume(StreamJob):
         )
         add_to_totals(self.table, increments, label, is_gone=F.lit(False))
 
+    def _compact(self) -> None:
+        self.table.compact()
+
 
 def add_to_totals(table: KeyedTable, increments: DataFrame, label: str, is_gone: Column) -> None:
     """Add `increments` to a table of sums. Only their keys are written; those that meet `is_gone` are removed."""

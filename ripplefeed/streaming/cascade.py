@@ -8,6 +8,7 @@ from pyspark.sql.types import BooleanType
 
 from ripplefeed.folder import Folder
 from ripplefeed.operators.key_set import KeySet
+from ripplefeed.operators.skew import salted_join
 from ripplefeed.schemas import BIGINT, INT, SEQUENCING, TEXT, schema_of
 from ripplefeed.session import side_by_side
 from ripplefeed.sources.keyed_table import REMOVED, KeyedTable
@@ -24,10 +25,11 @@ class CascadingJoin(StreamJob):
     """Customers joined to their orders and to the orders' items, one row per order and line number.
 
     A row exists only while its order and its customer are both live. `items` has the columns `order_id` and
-    `line_number`, and does not change.
+    `line_number`, and does not change: the first batch counts it into a table sorted by order, for all later ones.
     """
 
     SCHEMA = schema_of(order_id=BIGINT, line_number=INT, customer_id=BIGINT, customer=TEXT, item_rows=BIGINT)
+    _LINES = schema_of(order_id=BIGINT, line_number=INT, item_rows=BIGINT)
     _AFFECTED = schema_of(order_id=BIGINT, customer_id=BIGINT, customer=TEXT, live=BooleanType())
 
     def __init__(self, folder: Folder, items: DataFrame):
@@ -35,7 +37,8 @@ class CascadingJoin(StreamJob):
         self.items = items
         self.table = KeyedTable(folder / "joined", self.SCHEMA, ["order_id"])
         self._customers = RowTracker(folder / "customers", schema_of(customer_id=BIGINT, customer=TEXT))
-        self._orders = RowTracker(folder / "orders", schema_of(order_id=BIGINT, customer_id=BIGINT))
+        self._orders = RowTracker(folder / "orders", schema_of(order_id=BIGINT, customer_id=BIGINT), "customer_id")
+        self._lines = SegmentLog(folder / "lines", self._LINES, sort_by=["order_id"])
         self._affected = SegmentLog(folder / "affected", self._AFFECTED)
 
     def apply(self, changes: DataFrame, label: str) -> None:
@@ -44,11 +47,12 @@ class CascadingJoin(StreamJob):
             return
         segment = self._affected.find(label) or self._affected.append(self._affected_orders(changes, label), label)
         affected = self._affected.read([segment])
-        is_first_load = not self.table.layers()
-        items = self.items if is_first_load else KeySet.measured(affected.where("live")).narrow(self.items)
-        lines = items.groupBy("order_id", "line_number").agg(F.count("*").alias("item_rows"), F.lit(True).alias("live"))
+        self._lines.append(self.items.groupBy("order_id", "line_number").agg(F.count("*").alias("item_rows")), "all")
+        lines = self._lines.read()
+        if self.table.layers():
+            lines = KeySet.measured(affected.where("live")).narrow(lines)
         # An order that lacks a live parent matches no line, and is left with the one row that removes it.
-        joined = affected.join(lines, ["order_id", "live"], "left")
+        joined = affected.join(lines.withColumn("live", F.lit(True)), ["order_id", "live"], "left")
         self.table.merge(joined.withColumn(REMOVED, F.col("item_rows").isNull()), label)
 
     def _affected_orders(self, changes: DataFrame, label: str) -> DataFrame:
@@ -61,7 +65,12 @@ class CascadingJoin(StreamJob):
         affected = orders.rows.select("order_id", "after.customer_id")
         owner_ids = affected.select("customer_id").union(customers.rows.select("customer_id"))
         if customers.size and self._affected.row_count():
-            through_customer = self._orders.rows(KeySet(customers.rows, ["customer_id"], customers.size).filter)
+            through_customer = self._orders.rows_of(KeySet(customers.rows, ["customer_id"], customers.size))
             affected = affected.unionByName(through_customer).distinct()
         owners = self._customers.rows_covering(KeySet(owner_ids, ["customer_id"], orders.size + customers.size))
-        return affected.join(owners.withColumn("live", F.lit(True)), "customer_id", "left")
+        return salted_join(affected, owners.withColumn("live", F.lit(True)), ["customer_id"], "order_id", "left")
+
+    def _compact(self) -> None:
+        self._customers.compact()
+        self._orders.compact()
+        self.table.compact(keep_removals=False)

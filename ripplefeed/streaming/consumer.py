@@ -7,12 +7,14 @@ from contextlib import contextmanager
 from dataclasses import asdict
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ripplefeed.folder import Folder
-from ripplefeed.functions.events import INSERT, above, up_to
+from ripplefeed.functions.events import DELETE, INSERT, above, up_to
 from ripplefeed.functions.times import utc_now
 from ripplefeed.operators.backlog import Backlog
 from ripplefeed.operators.combine import any_of, union_all
@@ -22,11 +24,12 @@ from ripplefeed.operators.mutations import as_events, difference_events, stamped
 from ripplefeed.operators.repair import find_fixes, fix_schema, missing_events
 from ripplefeed.operators.timeline import Timeline
 from ripplefeed.operators.views import View
-from ripplefeed.schemas import SEQUENCING
+from ripplefeed.schemas import CHANGE_EVENT, CHANGE_TYPE, SEQUENCING, VERSION
 from ripplefeed.sources.change_log import ChangeLog
 from ripplefeed.sources.journal import Journal
 from ripplefeed.sources.keyed_table import LAYER, REMOVED
 from ripplefeed.sources.lease import Lease
+from ripplefeed.sources.publication import Publication
 from ripplefeed.sources.segments import ADOPTED, Segment, SegmentLog
 from ripplefeed.streaming.run_log import RUN_LOG, RunReport
 from ripplefeed.streaming.runner import drain, follow
@@ -34,6 +37,7 @@ from ripplefeed.streaming.target import Target
 
 SNAPSHOT = "snapshot"
 BACKFILL = "backfill"
+THROUGH = "through"
 
 logger = logging.getLogger(__name__)
 
@@ -43,15 +47,20 @@ class Consumer:
 
     All of its state lies in its own folder, so consumers of one feed advance and fail independently. Both writes of
     a batch are atomic and happen once, so a run can be interrupted anywhere and the next one completes it.
+
+    `events` is the schema of the feed. With `publish`, each run ends by renewing `publication`, a plain copy of the
+    target for other readers.
     """
 
-    def __init__(self, name: str, folder: Folder, view: View):
+    def __init__(self, name: str, folder: Folder, view: View, events: StructType = CHANGE_EVENT, publish: bool = False):
         self.name = name
         self.folder = folder
-        self.ledger = ChangeLog(folder / "ledger")
+        self.ledger = ChangeLog(folder / "ledger", events)
         self.target = Target(folder / "target", view)
         self.run_log = Journal(folder / "runs", RUN_LOG)
         self.lease = Lease(folder / "lease", f"consumer {name}")
+        self.publication = Publication(folder / "published")
+        self._publishes = publish
 
     def is_new(self) -> bool:
         """Whether the consumer has never recorded anything, not even an empty snapshot."""
@@ -114,21 +123,37 @@ class Consumer:
         """Jump to `version` without the feed, for when the unread commits have expired.
 
         `orders` are the source's rows at `version`. Only their differences from what the ledger implies are
-        recorded, deletes included, so this is no full refresh.
+        recorded, deletes included, so this is no full refresh. Keys of the target that are wrong even then are fixed
+        from `orders`, and the events up to `version` no longer count as lost.
         """
         with self._logged_run() as report:
             events = difference_events(self.ledger.live_rows(), orders)
-            self._load(stamped(events, version, committed_at), report.from_version, version)
+            self._load(stamped(events, version, committed_at), report.from_version, version, resynced=True)
+            if self.position() == version:
+                snapshot = stamped(as_events(orders, INSERT), version, committed_at)
+                fixes = find_fixes(snapshot, self.target.rows(), self.target.view)
+                self._fix(fixes.fillna({CHANGE_TYPE: DELETE, VERSION: version}))
         return report
 
-    def runs_with_target_sizes(self) -> DataFrame:
-        """The run log with the `target_rows` after each run, found in one pass and not by a count per run."""
+    def bounded_runs(self) -> DataFrame:
+        """What each `run_through` read, and the `target_rows` after it, found in one pass and not by a count per run.
+
+        The runs are numbered by their versions. Attempts that failed and were completed later leave no trace.
+        """
         table = self.target.table
-        runs = self.run_log.read().withColumn(LAYER, F.col("target_segments") - 1)
+        loads = [s for s in self.ledger.segments() if s.rows and s.label.startswith(THROUGH) and table.has(s.label)]
+        columns = {
+            "first_version": [load.first_version for load in loads],
+            "last_version": [load.last_version for load in loads],
+            "events_read": [load.rows for load in loads],
+            LAYER: [table.log.find(load.label).number for load in loads],
+        }
+        arrays = {name: pa.array(values, pa.int64()) for name, values in columns.items()}
+        numbers = pa.array(range(1, len(loads) + 1), pa.int32())
+        runs = self.folder.spark.createDataFrame(pa.table({"run_number": numbers, **arrays}))
         merges = union_all([table.growth(), runs.select(LAYER)]).groupBy(LAYER).agg(F.sum("growth").alias("growth"))
         by_merge = Timeline.spanning(table.log.next_number(), keys=(), position=LAYER)
-        sizes = by_merge.running_total(merges, F.col("growth"), "target_rows")
-        return runs.join(sizes, LAYER).select(*RUN_LOG.names, "target_rows")
+        return runs.join(by_merge.running_total(merges, F.col("growth"), "target_rows"), LAYER).drop(LAYER, "growth")
 
     def trace_orders(self, *values: str) -> DataFrame:
         """Per order: its `ledger_rows`, whether it is `in_target`, and the greatest of each of its `values` there."""
@@ -161,7 +186,7 @@ class Consumer:
                 self.target.apply(events, segment.label, segment.first_version)
 
     def lost_events(self, feed: DataFrame) -> DataFrame:
-        """The events of `feed` that lie between the ledger's snapshot and the position but are not in the ledger."""
+        """The events of `feed` between the last snapshot or resync and the position that the ledger lacks."""
         passed = above(self._snapshot_version()) & up_to(self.position())
         return missing_events(feed.where(passed), self.ledger.read().where(passed))
 
@@ -178,17 +203,22 @@ class Consumer:
 
     def repair(self, feed: DataFrame) -> DataFrame:
         """Fix the `wrong_keys` of the target and return the fixes. The ledger and the position stay as they are."""
-        repairs = SegmentLog(self.folder / "repairs", fix_schema(self.target.view))
         with self.lease.held():
             self.update_target()
-            found = repairs.append(self.wrong_keys(feed), f"repair-{repairs.next_number()}")
-            fixes = repairs.read([found])
-            if found.rows:
-                self.target.table.merge(fixes.withColumn(REMOVED, F.col("fix") == "delete"), found.label)
-        return fixes.drop(*SEQUENCING.names)
+            return self._fix(self.wrong_keys(feed)).drop(*SEQUENCING.names)
+
+    def _fix(self, wrong_keys: DataFrame) -> DataFrame:
+        repairs = SegmentLog(self.folder / "repairs", fix_schema(self.target.view))
+        found = repairs.append(wrong_keys, f"repair-{repairs.next_number()}")
+        fixes = repairs.read([found])
+        if found.rows:
+            self.target.table.merge(fixes.withColumn(REMOVED, F.col("fix") == "delete"), found.label)
+        return fixes
 
     def _snapshot_version(self) -> int | None:
-        """The version of the inserts that the ledger begins with. In a stored ledger that is the lowest one."""
+        """The last version at which the ledger took the source's rows. In a stored ledger that is the lowest one."""
+        if resyncs := [segment for segment in self.ledger.segments() if "resynced" in segment.notes]:
+            return resyncs[-1].notes["up_to"]
         adopted = self.ledger.find(ADOPTED)
         return adopted.first_version if adopted else self.start_version()
 
@@ -196,10 +226,11 @@ class Consumer:
         self.ledger.append(batch, label)
         self.update_target()
 
-    def _load(self, events: DataFrame, start: int | None, stop: int) -> None:
+    def _load(self, events: DataFrame, start: int | None, stop: int, **notes: bool) -> None:
         if start is not None and stop <= start:
             return
-        self.ledger.append(events.where(above(start) & up_to(stop)), f"through-{stop}", above=start, up_to=stop)
+        in_range = events.where(above(start) & up_to(stop))
+        self.ledger.append(in_range, f"{THROUGH}-{stop}", above=start, up_to=stop, **notes)
         self.update_target()
 
     def _loaded_ranges(self) -> list[tuple[int | None, int | None]]:
@@ -230,6 +261,8 @@ class Consumer:
             try:
                 self.update_target()
                 yield report
+                if self._publishes:
+                    self._publish()
                 report.outcome = "success"
             except Exception as error:
                 report.outcome, report.message = "failed", str(error)
@@ -238,6 +271,10 @@ class Consumer:
                 report.duration_ms = int((time.monotonic() - clock) * 1000)
                 self._log(report)
 
+    def _publish(self) -> None:
+        notes = {"source_version": self.position(), "target_segments": self.target.table.log.next_number()}
+        self.publication.replace(self.target.rows(), notes)
+
     def _unlogged_segments(self) -> list[Segment]:
         """What the ledger has gained since the last entry of the run log."""
         last = self.run_log.last()

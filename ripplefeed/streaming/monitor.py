@@ -61,11 +61,9 @@ class LiveMonitor:
 
     def sample(self) -> list[dict[str, object]]:
         """Publish one sample and return its rows."""
-        previous = self.series.last()
-        shared = {"sample_number": previous["sample_number"] + 1 if previous else 1, "observed_at": utc_now()}
+        shared = {"sample_number": self.series.count() + 1, "observed_at": utc_now()}
         rows = [{**shared, **self._observe(consumer)} for consumer in self.consumers]
-        for row in rows:
-            self.series.append(row)
+        self.series.append(*rows)
         return rows
 
     def _observe(self, consumer: Consumer) -> dict[str, object]:

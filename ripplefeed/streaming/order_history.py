@@ -13,19 +13,22 @@ from ripplefeed.operators.timeline import Timeline
 from ripplefeed.schemas import BIGINT, CHANGE_TYPE, COMMIT_TIME, ORDER, ORDER_VALUES, SEQUENCING, VERSION, schema_of
 from ripplefeed.sources.keyed_table import REMOVED, KeyedTable
 from ripplefeed.streaming.runner import StreamJob
+from ripplefeed.workspace import materialize
 
 
 class OrderHistory(StreamJob):
     """The validity intervals of all orders. A late event splits the interval that it falls into.
 
-    One step is stored per order and version, deletes too, because a late event must know what follows it.
+    One step is stored per order and version, deletes too, because a late event must know what follows it. The
+    open steps lie together at the start of each file, and a batch in order reads only them.
     """
 
     _STEP = schema_of(*ORDER, *SEQUENCING, to_version=BIGINT, ended_by_delete=BooleanType())
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self.table = KeyedTable(folder / "steps", self._STEP, ["order_id", VERSION])
+        open_first = [F.col("to_version").isNotNull(), "order_id", VERSION]
+        self.table = KeyedTable(folder / "steps", self._STEP, ["order_id", VERSION], sort_by=open_first)
 
     def needed(self, stream: DataFrame) -> DataFrame:
         return stream.drop(COMMIT_TIME)
@@ -57,4 +60,7 @@ class OrderHistory(StreamJob):
         orders = KeySet.measured(events, also=[VERSION])
         oldest, _ = orders.bounds[VERSION]
         reaches = F.col("to_version").isNull() | (F.col("to_version") >= oldest)
-        return self.table.read(lambda steps: orders.filter(steps.where(reaches)))
+        return materialize(self.table.read(only=lambda steps: steps.where(reaches), by_key=orders.filter))
+
+    def _compact(self) -> None:
+        self.table.compact()

@@ -26,8 +26,8 @@ class RequestRegister:
 
     def __init__(self, folder: Folder):
         keys = schema_of(request_id=BIGINT, requested_at=UTC_TIME, order_id=BIGINT)
-        self.accepted = SegmentLog(folder / "accepted", keys)
-        self.rejected = SegmentLog(folder / "rejected", schema_of(*KEY_REQUEST, verdict=TEXT))
+        self.accepted = SegmentLog(folder / "accepted", keys, sort_by=["request_id"])
+        self.rejected = SegmentLog(folder / "rejected", schema_of(*KEY_REQUEST, verdict=TEXT), sort_by=["request_id"])
 
     def record(self, requests: DataFrame, label: str | None = None) -> None:
         """Check a batch of requests, and add those that are new to the two tables."""
@@ -56,7 +56,9 @@ class RequestDesk(StreamJob):
         self.register = RequestRegister(folder)
 
     def apply(self, requests: DataFrame, label: str) -> None:
-        """Each batch of a stream of requests becomes one commit."""
+        """Each batch becomes one commit. The first also folds the source, so that no other searches its history."""
+        if not self.source.feed.has_base():
+            self.source.compact()
         self.delete(requests, label)
 
     def delete(self, requests: DataFrame, label: str | None = None) -> DataFrame:

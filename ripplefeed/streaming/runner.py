@@ -40,6 +40,14 @@ class StreamJob(ABC):
         with self._lease.held():
             drain(self.needed(stream), self.folder, self.apply)
 
+    def compact(self) -> None:
+        """Fold the batches that the job's tables have gathered, to keep lookups and reads cheap."""
+        with self._lease.held():
+            self._compact()
+
+    def _compact(self) -> None:
+        """A job whose tables are only appended to has nothing to fold."""
+
     @contextmanager
     def following(self, stream: DataFrame, interval: str) -> Iterator[StreamingQuery]:
         """Keep applying the stream, with a batch every `interval`, for the length of the block."""

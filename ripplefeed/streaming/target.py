@@ -10,7 +10,6 @@ from ripplefeed.operators.key_set import RowFilter, all_rows
 from ripplefeed.operators.views import View
 from ripplefeed.schemas import SEQUENCING, VERSION, schema_of
 from ripplefeed.sources.keyed_table import REMOVED, KeyedTable
-from ripplefeed.sources.segments import DerivedCount
 from ripplefeed.streaming.runner import StreamJob
 
 
@@ -25,7 +24,6 @@ class Target(StreamJob):
         super().__init__(folder)
         self.view = view
         self.table = KeyedTable(folder, schema_of(*view.schema, *SEQUENCING), view.keys)
-        self._row_count = DerivedCount(self.table.log, self.rows)
 
     def needed(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_effective()).select(self.view.source_key, *self.view.inputs, *SEQUENCING.names)
@@ -54,7 +52,7 @@ class Target(StreamJob):
 
     def row_count(self) -> int:
         """The number of `rows`."""
-        return self._row_count()
+        return self.table.row_count()
 
     def keyed_state(self) -> DataFrame:
         """Every key seen so far with its `last_version`. A key that `is_deleted` has no values."""
@@ -64,3 +62,6 @@ class Target(StreamJob):
             F.col(VERSION).alias("last_version"),
             F.col(REMOVED).alias("is_deleted"),
         )
+
+    def _compact(self) -> None:
+        self.table.compact()

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from ripplefeed.folder import Folder
 from ripplefeed.functions.events import is_delete, is_effective, keeps_row, ranked
 from ripplefeed.operators.fold import latest_events
-from ripplefeed.operators.key_set import KeySet, RowFilter, all_rows
+from ripplefeed.operators.key_set import KeySet
 from ripplefeed.schemas import SEQUENCING, schema_of
 from ripplefeed.sources.keyed_table import REMOVED, KeyedTable
 
@@ -22,9 +22,9 @@ class Moves:
     size: int
 
     def signed_images(self) -> DataFrame:
-        """The values that the rows had, with `sign` -1, and those that they have now, with `sign` 1."""
+        """The keys with the values that the rows had, with `sign` -1, and those that they have now, with `sign` 1."""
         images = F.array(F.col("before").withField("sign", F.lit(-1)), F.col("after").withField("sign", F.lit(1)))
-        return self.rows.select(F.inline(images)).where(F.col("sign").isNotNull())
+        return self.rows.select(self.rows.columns[0], F.inline(images)).where(F.col("sign").isNotNull())
 
 
 class RowTracker:
@@ -32,12 +32,15 @@ class RowTracker:
 
     An aggregate or a join has to take back what a row contributed before. The feed's own old values cannot be
     trusted for that: preimages get lost, and deletes can be late, repeated or wrong. The tracker's can.
+
+    With a `parent`, an integer column, a second copy of the rows is kept in its order, to find the rows of a parent.
     """
 
-    def __init__(self, folder: Folder, schema: StructType):
+    def __init__(self, folder: Folder, schema: StructType, parent: str | None = None):
         self.key, *self.values = schema.names
         self._value_type = schema[1:]
         self._table = KeyedTable(folder, schema_of(*schema, *SEQUENCING, before=self._value_type), [self.key])
+        self._by_parent = KeyedTable(folder / "by_parent", schema, [parent, self.key]) if parent else None
 
     def relevant(self, events: DataFrame) -> DataFrame:
         """The rows and columns of `events` that the tracker looks at."""
@@ -47,22 +50,38 @@ class RowTracker:
         """Apply a batch and return what it changed. Calling again with the same label returns the same."""
         segment = self._table.log.find(label) or self._table.merge(self._winners(events), label)
         after = f"CASE WHEN NOT {REMOVED} THEN struct({', '.join(self.values)}) END AS after"
-        moved = self._table.log.read([segment]).selectExpr(self.key, "before", after)
-        return Moves(moved.where("before IS DISTINCT FROM after"), segment.rows)
-
-    def rows(self, only: RowFilter = all_rows) -> DataFrame:
-        """The live rows."""
-        return self._table.read(only).select(self.key, *self.values)
+        written = self._table.log.read([segment]).selectExpr(self.key, "before", after)
+        moved = written.where("before IS DISTINCT FROM after")
+        if self._by_parent:
+            self._by_parent.merge(self._parent_changes(moved), label)
+        return Moves(moved, segment.rows)
 
     def rows_covering(self, keys: KeySet) -> DataFrame:
-        """The live rows that match `keys`, and maybe others. A set as large as the table is not worth applying."""
-        return self.rows(keys.narrow if keys.size < self._table.log.row_count() else all_rows)
+        """The live rows with these keys, and maybe others. A set as large as the table is not worth applying."""
+        rows = self._table.read(by_key=keys.narrow) if keys.size < self._table.log.row_count() else self._table.read()
+        return rows.select(self.key, *self.values)
+
+    def rows_of(self, parents: KeySet) -> DataFrame:
+        """The live rows of these parents."""
+        return self._by_parent.read(by_key=parents.filter)
+
+    def compact(self) -> None:
+        """Fold the batches so far."""
+        self._table.compact()
+        if self._by_parent:
+            self._by_parent.compact(keep_removals=False)
+
+    def _parent_changes(self, moved: DataFrame) -> DataFrame:
+        before, after, parent = F.col("before"), F.col("after"), self._by_parent.keys[0]
+        left_behind = F.when(after.isNull() | ~before[parent].eqNullSafe(after[parent]), before)
+        images = F.array(left_behind.withField(REMOVED, F.lit(True)), after.withField(REMOVED, F.lit(False)))
+        return moved.select(self.key, F.inline(images)).where(F.col(REMOVED).isNotNull())
 
     def _winners(self, events: DataFrame) -> DataFrame:
         winners = latest_events(events, self.values, self.key).withColumn(REMOVED, is_delete())
         if not self._table.layers():
             return winners.withColumn("before", F.lit(None).cast(self._value_type))
-        known = self._table.entries_covering(KeySet.measured(events, [self.key])).select(
+        known = self._table.entries(KeySet.measured(events, [self.key]).narrow).select(
             self.key, ranked().alias("known_rank"), F.struct(*self.values).alias("known_values")
         )
         known_rank = F.col("known_rank")

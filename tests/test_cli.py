@@ -19,7 +19,8 @@ def command(spark, tmp_path, capsys, monkeypatch):
 
 def test_walk_through_one_delete(command):
     def counts():
-        metrics = command("state")[0]["payload"]
+        context, metrics = (row["payload"] for row in command("state")[:2])
+        assert context["master_rows"] == 1000 and context["observed_at"]
         return [metrics[name] for name in ("source_rows", "a_rows", "b_rows", "a_total_events", "b_total_events")]
 
     assert [report["events_read"] for report in command("init")] == [1000, 1000]
@@ -49,7 +50,8 @@ def test_rollback_reaches_an_exported_target(command, spark, tmp_path):
     assert command("counts")[0].items() >= {"source_rows": 48, "a_rows": 50, "source_round_events": 2}.items()
     assert "versions 0 to 2" in command("rollback", "3")
     assert command("rollback", "1") == [{"_commit_version": 3, "_change_type": "insert", "count": 2}]
-    assert [report["events_read"] for report in command("run", "b")] == [4]
+    assert [report["events_read"] for report in command("--publish", "run", "b")] == [4]
+    assert spark.read.parquet(str(tmp_path / "main/orders/consumer_b/published/current")).count() == 100
     assert "PARSE_SYNTAX_ERROR" in command("sql", "INSERT OVERWRITE ledger_a SELECT * FROM ledger_b")
     newest = command("sql", "WITH ids AS (SELECT order_id FROM ledger_a) SELECT * FROM ids ORDER BY 1 DESC;")
     assert [row["order_id"] for row in newest] == list(range(50, 0, -1))

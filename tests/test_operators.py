@@ -95,8 +95,8 @@ def test_covering_aggregates_agree_with_nested_loops(spark):
     assert bag(found) == bag((at, len(numbers), max(numbers)) for at, numbers in covering.items() if numbers)
 
 
-def test_removals_are_exact_however_full_the_commit_filter_is(spark, monkeypatch):
-    monkeypatch.setattr("ripplefeed.operators.fold.EXPECTED_DELETING_COMMITS", 1)
+def test_removals_are_exact_however_many_commits_delete(spark, monkeypatch):
+    monkeypatch.setattr(key_set, "MAX_BROADCAST_KEYS", 1)
     deletes = [event(1, "delete", version) for version in range(0, 900, 2)]
     inserts = [event(1, "insert", version) for version in range(0, 900, 3)]
     found = removals(frame(spark, deletes * 2 + inserts), [])
@@ -111,7 +111,9 @@ def test_redacted_ledger_gives_the_same_live_rows(spark, odd_dir):
 
 def test_results_are_the_same_beyond_the_size_limits(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(key_set, "MAX_BROADCAST_KEYS", 1)
+    monkeypatch.setattr(key_set, "MAX_LISTED_KEYS", 1)
     monkeypatch.setattr(timeline, "MAX_WINDOW_ROWS", 4)
+    monkeypatch.setattr("ripplefeed.operators.interval_join.MAX_BROADCAST_ROWS", 0)
     plans = [
         checks.check_feed_sequence,
         history.delete_restore_gaps,
@@ -134,20 +136,20 @@ def test_results_are_the_same_beyond_the_size_limits(spark, odd_dir, monkeypatch
     side_by_side(spark, [lambda p=p: assert_matches_sql(p(spark, odd_dir), EXPECTED[p], odd_dir) for p in plans])
 
 
-@pytest.mark.parametrize(("size", "narrowed"), [(30, range(10, 11)), (3 * 10**6, range(10, 15)), (10**9, [1000])])
+@pytest.mark.parametrize(("size", "narrowed"), [(30, 10), (10**6, 10), (10**9, 1000)])
 def test_key_set_is_exact_at_any_size(spark, size, narrowed):
     table = spark.range(1000)
     keys = KeySet(spark.range(30).selectExpr("int(id % 10 * 7) AS id"), ["id"], size)
     assert column(keys.filter(table), "id") == list(range(0, 70, 7))
     assert keys.exclude(table).count() == 990
-    assert keys.narrow(table).count() in narrowed
+    assert keys.narrow(table).count() == narrowed
 
 
 def test_small_key_set_filters_the_scan_before_the_fold(spark, sample_dir):
     keys = KeySet.measured(order_id_table(spark, [42, 45]))
     plan = physical_plan(keys.look_up(Tables(spark, sample_dir).feed(), live_rows))
     assert plan.index("partial_max") < plan.index("BroadcastHashJoin")
-    assert "GreaterThanOrEqual(order_id,42)" in plan
+    assert "Or(EqualTo(order_id,42),EqualTo(order_id,45))" in plan
 
 
 def test_version_filter_and_column_choice_reach_the_scan(spark, sample_dir):

@@ -1,9 +1,10 @@
-import time
+import socket
+import subprocess
+import sys
 from datetime import datetime
 from glob import glob
 from pathlib import Path
 from types import SimpleNamespace
-from unittest.mock import patch
 
 import pytest
 from pyspark import TaskContext
@@ -35,15 +36,6 @@ def test_repeated_append_adds_nothing(spark, folder):
     assert column(log.read(), "id") == [0, 1, 2]
 
 
-def test_long_log_opens_from_its_group_files(spark, folder, monkeypatch):
-    monkeypatch.setattr("ripplefeed.sources.segments.SEGMENTS_PER_GROUP", 3)
-    log = SegmentLog(folder, schema_of(id=BIGINT))
-    appended = [log.append(spark.range(size, numPartitions=1), f"batch-{size}") for size in range(7)]
-    with patch.object(Folder, "read_json", autospec=True, side_effect=Folder.read_json) as read_json:
-        assert SegmentLog(folder, log.schema).segments() == appended
-    assert read_json.call_count == 3
-
-
 def test_failed_append_leaves_no_trace(spark, folder):
     log = SegmentLog(folder, schema_of(id=BIGINT))
     poisoned = spark.range(4, numPartitions=1).selectExpr("if(id < 3, id, raise_error('made-up fault')) AS id")
@@ -129,8 +121,8 @@ def test_merge_replaces_all_rows_of_a_key(spark, folder):
     assert bag(table.read(only=lambda rows: rows.where("value < 3"))) == bag([("y", 2), ("y", 2)])
 
 
-def test_layers_are_compacted_without_rewriting_a_large_base(spark, folder):
-    table = KeyedTable(folder, PAIRS, ["key"], max_layers=3)
+def test_only_a_compaction_rewrites_the_base(spark, folder):
+    table = KeyedTable(folder, PAIRS, ["key"])
     expected = {str(n): n for n in range(40)}
     base = table.merge(changes(spark, *expected.items()), "base")
     for step, (key, value) in enumerate([("1", None), ("2", 20), ("1", 10), ("3", None), ("new", 1)]):
@@ -138,14 +130,26 @@ def test_layers_are_compacted_without_rewriting_a_large_base(spark, folder):
         expected[key] = value
     rows = bag(pair for pair in expected.items() if pair[1] is not None)
 
-    assert len(table.layers()) <= 3 and table.layers()[0] == base
+    assert len(table.layers()) == 6 and table.layers()[0] == base
     assert bag(table.read()) == rows
-    table.compact()
+    table.compact(keep_removals=False)
     assert [layer.rows for layer in table.layers()] == [len(rows)]
     assert bag(table.read()) == rows
     assert table.growth().agg(F.sum("growth")).first()[0] == len(rows)
 
 
+def test_row_count_is_carried_through_merges_and_a_compaction(spark, folder):
+    table = KeyedTable(folder, schema_of(key=BIGINT, value=BIGINT), ["key"])
+    assert table.row_count() == 0
+    steps = [[(1, 1), (1, 2), (2, 1), (3, 1)], [(1, 5), (9, None)], [], [(2, None), (4, 1), (4, 1)], [(3, None)]]
+    for number, (pairs, count) in enumerate(zip(steps, [4, 3, 3, 4, 3], strict=True)):
+        rows = [(*pair, pair[1] is None) for pair in pairs]
+        table.merge(frame(spark, rows, "key long, value long, _removed boolean"), str(number))
+        if number == 3:
+            table.compact()
+        assert table.row_count() == count
+
+
 def test_table_works_without_the_files_that_a_compaction_replaced(spark, folder):
     table = KeyedTable(folder, PAIRS, ["key"])
     table.merge(changes(spark, ("x", 1), ("y", 2)), "first")
@@ -182,30 +186,22 @@ def test_journal_keeps_entries_across_openings(folder):
 
 
 def test_lease_admits_one_holder_for_as_long_as_it_runs(folder):
-    lease = Lease(folder, "job", lifetime_seconds=1.5)
-    with lease.held():
-        time.sleep(2)
-        with pytest.raises(BusyError), lease.held():
-            pass
-    with lease.held():
+    lease = Lease(folder, "job")
+    with lease.held(), pytest.raises(BusyError), lease.held():
         pass
-
-
-def test_lease_outlasts_a_failed_renewal(folder):
-    lease = Lease(folder, "job", lifetime_seconds=1.5)
     with lease.held():
-        with patch.object(Folder, "write_json", side_effect=lambda value: (folder / "absent").read_json()) as renewal:
-            time.sleep(0.7)
-        time.sleep(1.3)
-        assert renewal.called and lease.is_held()
+        assert lease.is_held()
+    assert not lease.is_held()
 
 
-def test_ticket_of_a_dead_run_expires(folder):
-    (folder / "left-behind").write_json("job")
-    with pytest.raises(BusyError):
+def test_ticket_of_a_dead_process_is_passed_over_only_on_its_own_machine(folder):
+    with subprocess.Popen([sys.executable, "-c", ""]) as ended:
+        ended.wait()
+    (folder / f"ticket@{socket.gethostname()}@{ended.pid}").write_json("job")
+    Lease(folder, "job").require_free()
+    (folder / f"ticket@elsewhere@{ended.pid}").write_json("job")
+    with pytest.raises(BusyError, match="ticket@elsewhere"):
         Lease(folder, "job").require_free()
-    time.sleep(0.2)
-    Lease(folder, "job", lifetime_seconds=0.1).require_free()
 
 
 def test_cluster_must_name_a_shared_folder():

@@ -1,6 +1,7 @@
 """Streaming jobs end in the same state however the input is cut, ordered, repeated and interrupted."""
 
 import random
+from datetime import date
 from functools import partial
 from pathlib import Path
 
@@ -13,8 +14,9 @@ from ripplefeed.schemas import BIGINT, TEXT, schema_of
 from ripplefeed.session import side_by_side
 from ripplefeed.sources.change_log import ChangeLog
 from ripplefeed.sources.lease import BusyError
-from ripplefeed.streaming.aggregates import CustomerExtremes, RegionTotals
+from ripplefeed.streaming.aggregates import RegionTotals
 from ripplefeed.streaming.cascade import PARENT_CHANGE, CascadingJoin
+from ripplefeed.streaming.extremes import CustomerExtremes
 from ripplefeed.streaming.order_history import OrderHistory
 from ripplefeed.streaming.quarantine import FeedScreen
 from ripplefeed.streaming.target import Target
@@ -35,6 +37,7 @@ STREAMED_TABLES = {
         streams.stream_variable_lines,
     ],
     "ledger_b": [streams.line_change_stream],
+    "order_updates": [streams.apply_configured_changes],
     "key_requests": [source.stream_delete_requests],
 }
 
@@ -111,6 +114,22 @@ def test_extremes_fall_back_and_only_touched_customers_are_written(spark, folder
     assert extremes.table.log.find("deletes").rows == 2
 
 
+def test_extremes_follow_many_small_batches_and_a_compaction(spark, folder, tmp_path):
+    rng, extremes = random.Random(2), CustomerExtremes(folder / "job")
+    for version in range(1, 7):
+        batch = [
+            event(n, rng.choice(["insert", "update_postimage", "delete"]), version, rng.choice([None, "1", "2", "3"]))
+            ._replace(customer=rng.choice([None, "Ada", "Bo"]), region=rng.choice([None, "North"]))
+            ._replace(order_date=rng.choice([None, date(2025, 1, 1), date(2025, 1, version)]))
+            for n in rng.sample(range(16), 8)
+        ]
+        extremes.apply(frame(spark, batch), f"batch-{version}")
+        if version == 3:
+            extremes.compact()
+        data_dir = write_tables(tmp_path / "input", {"order_feed": batch})
+        assert_matches_sql(extremes.table.read(), EXPECTED[streams.stream_customer_extremes], data_dir)
+
+
 def test_late_event_splits_one_interval_and_a_repeat_writes_nothing(spark, folder):
     history = OrderHistory(folder)
     on_time = [event(1, "insert", 1, "1"), event(1, "update_postimage", 2, "2"), event(1, "delete", 6)]
