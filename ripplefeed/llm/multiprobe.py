@@ -14,13 +14,11 @@ import numpy as np
 
 from ripplefeed.llm.arrays import equal_ranges, positions_in
 
-TABLES = 24
 HASHES = 12
 PERTURBATIONS = 256
-# The slot width, as a multiple of the distance to the farthest wanted neighbour.
-WIDTH_PER_RADIUS = 2.2
-CALIBRATION_QUERIES = 128
-SEED = 7
+# The first slot width to try, as a multiple of the distance within which most neighbours lie.
+WIDTH_PER_RADIUS = 2.0
+WIDENING = 1.15
 
 
 @dataclass(frozen=True)
@@ -37,28 +35,27 @@ class HashFamily:
     probes: int
 
     @classmethod
-    def fit(cls, sample: np.ndarray, k: int, target_recall: float) -> HashFamily:
-        """The family with the fewest probes that find `target_recall` of the `k` nearest within `sample`."""
-        sample = np.unique(sample, axis=0)
-        random = np.random.default_rng(SEED)
-        asking = random.permutation(len(sample))[:CALIBRATION_QUERIES]
-        distances = np.sqrt(np.maximum(2 - 2 * sample[asking] @ sample.T, 0))
-        nearest = np.argsort(distances, axis=1)[:, : k + 1]
-        radius = max(np.quantile(np.take_along_axis(distances, nearest, axis=1)[:, -1], 0.9), 1e-6)
+    def fit(cls, queries: np.ndarray, neighbours: np.ndarray, tables: int, target_recall: float) -> HashFamily:
+        """The narrowest slots and fewest probes that lead `target_recall` of the queries to their neighbour.
+
+        Both arrays have one unit vector per wanted pair.
+        """
+        random = np.random.default_rng(tables)
+        radius = max(np.quantile(np.linalg.norm(queries - neighbours, axis=1), 0.9), 1e-3)
         family = cls(
-            projections=random.standard_normal((TABLES, HASHES, sample.shape[1])) / (WIDTH_PER_RADIUS * radius),
-            offsets=random.random((TABLES, HASHES)),
-            multipliers=random.integers(2**63, size=(TABLES, HASHES)) | 1,
+            projections=random.standard_normal((tables, HASHES, queries.shape[1])) / (WIDTH_PER_RADIUS * radius),
+            offsets=random.random((tables, HASHES)),
+            multipliers=random.integers(2**63, size=(tables, HASHES)) | 1,
             perturbations=likeliest_perturbations(HASHES, PERTURBATIONS),
-            probes=TABLES * PERTURBATIONS,
+            probes=tables * PERTURBATIONS,
         )
         while True:
-            keys = family.keys(sample)
-            needed = [family.probes_to_reach(sample[row], keys[near[1:]]) for row, near in zip(asking, nearest)]
-            probes = np.quantile(np.concatenate([[0], *needed]), target_recall, method="higher")
+            sequences = map(family.probe_sequence, queries)
+            met = (np.isin(sequence, keys, kind="sort") for sequence, keys in zip(sequences, family.keys(neighbours)))
+            probes = np.quantile([np.r_[hits, True].argmax() + 1 for hits in met], target_recall, method="higher")
             if probes <= family.probes:
-                return replace(family, probes=max(int(probes), TABLES))
-            family = replace(family, projections=family.projections / 1.2)
+                return replace(family, probes=max(int(probes), tables))
+            family = replace(family, projections=family.projections / WIDENING)
 
     def keys(self, units: np.ndarray) -> np.ndarray:
         """[vector, table]: the key of the vector's bucket."""
@@ -78,11 +75,6 @@ class HashFamily:
         keys = home[:, None] + steps @ self.perturbations.T
         return keys.ravel()[np.argsort(scores, axis=None)[: self.probes]]
 
-    def probes_to_reach(self, unit: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """After how many probes the query meets each vector with these `keys`; one more than it makes, if never."""
-        sequence = self.probe_sequence(unit)
-        return np.array([np.r_[np.isin(sequence, own), True].argmax() + 1 for own in keys])
-
 
 class HashTables:
     """All tables over some unit vectors, as one sorted array of bucket keys."""

@@ -1,89 +1,157 @@
 """Approximate nearest neighbours by cosine, with multiprobe p-stable hashing.
 
-The vectors are dealt by id into shards, each with all hash tables of its own vectors, so a crowded bucket is spread
-over all shards and never capped. A task takes one shard and one block of queries. For each query it visits the
-perturbed buckets in their estimated order of success, merges the candidates of all tables, and ranks them by their
-exact cosine. Only the best few of each shard are shuffled.
+Hashing is used at two levels. One coarse table deals the vectors into cells, and a query goes only to the cells of the
+buckets that it probes there. Inside a cell it probes many fine tables, visiting the perturbed buckets in their
+estimated order of success, merges the candidates of all tables, and ranks them by their exact cosine. Only the best few
+of each task are shuffled. A crowded cell is cut by id into shards, and its queries into blocks; nothing is capped.
 
 A vector takes no part if it or its id is null, if it is zero, holds a null or non-finite component, or differs in
 length from most others. Ties go to the smaller id. Rows that share an id are one neighbour, or one query, with their
 best score. No rows give no rows, and columns other than `vec_id` and `embedding` play no part.
 """
 
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ripplefeed.llm.distributed import block_count
+from ripplefeed.llm.distributed import block_count, look_up
 from ripplefeed.llm.multiprobe import HashFamily, HashTables, cosines, directions, scaled
 from ripplefeed.workspace import materialize
 
 TARGET_RECALL = 0.98
-SAMPLE_ROWS = 4096
+SAMPLE_ROWS = 200
+FINE_TABLES = 24
 VALUES_PER_BLOCK = 2**20
 MATCHES = "query_id long, vec_id long, score double"
-
-
-def nearest_neighbours(
-    vectors: DataFrame,
-    queries: DataFrame,
-    k: int = 5,
-    target_recall: float = TARGET_RECALL,
-    sample_rows: int = SAMPLE_ROWS,
-    values_per_block: int = VALUES_PER_BLOCK,
-) -> DataFrame:
-    """For each of `queries`, the `k` nearest of `vectors` with another id: `query_id`, `rank`, `vec_id` and `score`.
-
-    The bucket width and the number of probes are fitted to reach `target_recall` on `sample_rows` vectors. Neighbours
-    in the whole table are nearer than in a sample, and so no harder to find. All vectors are indexed. A query whose
-    probes find fewer than `k` is compared with every vector. A shard or a block has about `values_per_block` numbers.
-    """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    vectors, queries = usable(vectors), usable(queries)
-    dimension = vectors.agg(F.mode(F.size("embedding"), True)).first()[0]
-    if dimension is None:
-        return _best(vectors.sparkSession.createDataFrame([], MATCHES), k)
-    vectors, queries = (
-        materialize(rows.where(F.size("embedding") == dimension).distinct()) for rows in (vectors, queries)
-    )
-    sample = vectors.orderBy(F.xxhash64("vec_id", "embedding")).limit(sample_rows).toArrow()
-    family = HashFamily.fit(directions(_matrix(sample)), k, target_recall)
-    block_rows = max(values_per_block // dimension, 1)
-
-    found = materialize(_best(_search(vectors, queries, k, block_rows, family), k))
-    answered = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
-    unanswered = materialize(queries.join(answered, "vec_id", "left_anti"))
-    if unanswered.isEmpty():
-        return found
-    return _best(found.drop("rank").unionByName(_search(vectors, unanswered, k, block_rows, family=None)), k)
-
-
-def usable(vectors: DataFrame) -> DataFrame:
-    """`vec_id` and `embedding` of the rows that have an id and a direction."""
+TILE = ["cell", "shard", "block"]
+
+
+@dataclass(frozen=True)
+class VectorIndex:
+    """The usable `vectors`, each with its `cell`, and the hash functions that were fitted to find their `k` nearest."""
+
+    vectors: DataFrame
+    dimension: int
+    k: int
+    block_rows: int
+    cells: int = 1
+    coarse: HashFamily | None = None
+    fine: HashFamily | None = None
+
+    @classmethod
+    def build(
+        cls,
+        vectors: DataFrame,
+        k: int = 5,
+        target_recall: float = TARGET_RECALL,
+        sample_rows: int = SAMPLE_ROWS,
+        values_per_block: int = VALUES_PER_BLOCK,
+    ) -> "VectorIndex":
+        """Index all `vectors`. A task gets about `values_per_block` numbers of them, and as many of the queries.
+
+        Each level takes the narrowest buckets and the fewest probes with which `sample_rows` vectors, chosen by hash,
+        find `target_recall` of their true neighbours in the whole table. A denser table thus gets finer buckets.
+        """
+        if k < 1:
+            raise ValueError("k must be at least 1")
+        dimension = _usable(vectors).agg(F.mode(F.size("embedding"), True)).first()[0] or 1
+        vectors = _of_dimension(vectors, dimension)
+        unhashed = cls(vectors, dimension, k, block_rows=max(values_per_block // dimension, 1))
+        sample = materialize(vectors.orderBy(F.xxhash64("vec_id", "embedding")).limit(sample_rows))
+        pairs = (
+            unhashed.search_exactly(sample)
+            .join(sample.toDF("query_id", "query"), "query_id")
+            .join(vectors, "vec_id")
+            .orderBy("query_id", "rank", "query", "embedding")
+            .limit(k * sample_rows)
+            .toArrow()
+        )
+        if not len(pairs):
+            return unhashed
+        ends = [directions(_matrix(pairs[name].combine_chunks())) for name in ("query", "embedding")]
+        coarse, fine = (HashFamily.fit(*ends, tables, target_recall) for tables in (1, FINE_TABLES))
+        cells = block_count(vectors.count(), unhashed.block_rows)
+        placed = _in_cells(vectors, cells, coarse.keys)
+        return cls(placed, dimension, k, unhashed.block_rows, cells, coarse, fine)
+
+    def search(self, queries: DataFrame) -> DataFrame:
+        """For each query, the `k` nearest found that have another id: `query_id`, `rank`, `vec_id` and `score`.
+
+        A query whose probes find fewer than `k` is compared with every vector.
+        """
+        if not (coarse := self.coarse):
+            return self.search_exactly(queries)
+        queries = _of_dimension(queries, self.dimension)
+        visits = _in_cells(queries, self.cells, lambda units: map(coarse.probe_sequence, units))
+        found = materialize(self._best(self._matches(self.vectors, visits, self.fine)))
+        answered = found.where(F.col("rank") == self.k).select(F.col("query_id").alias("vec_id"))
+        unanswered = queries.join(answered, "vec_id", "left_anti")
+        return found if unanswered.isEmpty() else self._best(found.union(self.search_exactly(unanswered)))
+
+    def search_exactly(self, queries: DataFrame) -> DataFrame:
+        """Like `search`, but with every vector as a candidate: for measuring the recall on some queries."""
+        everywhere = F.lit(0).cast("long")
+        visits = _of_dimension(queries, self.dimension).withColumn("cell", everywhere)
+        return self._best(self._matches(self.vectors.withColumn("cell", everywhere), visits, family=None))
+
+    def _matches(self, vectors: DataFrame, visits: DataFrame, family: HashFamily | None) -> DataFrame:
+        """The best candidates of each query in each shard of the cells that it visits."""
+        k = self.k
+
+        def parts(rows: DataFrame, name: str) -> DataFrame:
+            return rows.groupBy("cell").agg(F.ceil(F.count("*") / self.block_rows).alias(f"{name}s"))
+
+        def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+            part = F.pmod(F.xxhash64("vec_id", "embedding"), f"{own}s")
+            placed = look_up(rows, tiles, ["cell"], "vec_id").withColumn(own, part)
+            return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+
+        def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
+            matches = pa.struct({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+            found = _search_shard(shard.sort_by("vec_id"), block, k, family) if len(shard) and len(block) else []
+            return pa.Table.from_struct_array(pa.array(found, matches))
+
+        tiles = materialize(parts(vectors, "shard").join(parts(visits, "block"), "cell"))
+        shards, blocks = dealt(vectors, "shard", "block"), dealt(visits, "block", "shard")
+        return shards.groupBy(TILE).cogroup(blocks.groupBy(TILE)).applyInArrow(search_tile, MATCHES)
+
+    def _best(self, matches: DataFrame) -> DataFrame:
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        scores = matches.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        ranked = scores.select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
+        return ranked.where(F.col("rank") <= self.k)
+
+
+def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     has_direction = finite & F.exists("embedding", lambda value: value != 0)
     return vectors.select(F.col("vec_id").cast("long"), "embedding").where(F.col("vec_id").isNotNull() & has_direction)
 
 
-def _search(vectors: DataFrame, queries: DataFrame, k: int, block_rows: int, family: HashFamily | None) -> DataFrame:
-    """The `k` best candidates of each query in each shard. Without a `family`, all vectors are candidates."""
+def _of_dimension(vectors: DataFrame, dimension: int) -> DataFrame:
+    return materialize(_usable(vectors).where(F.size("embedding") == dimension).distinct())
+
+
+def _in_cells(vectors: DataFrame, cells: int, bucket_keys: Callable[[np.ndarray], Iterable[np.ndarray]]) -> DataFrame:
+    """Each vector once for every `cell` in which one of its buckets lies."""
 
-    def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-        matches = pa.struct({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-        found = _search_shard(shard.sort_by("vec_id"), block, k, family) if len(shard) and len(block) else []
-        return pa.Table.from_struct_array(pa.array(found, matches))
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = [np.unique(keys % cells) for keys in bucket_keys(directions(_matrix(batch["embedding"])))]
+            yield batch.append_column("cell", pa.array(lists, pa.list_(pa.int64())))
 
-    shards, blocks = block_count(vectors.count(), block_rows), block_count(queries.count(), block_rows)
-    indexed = _dealt(vectors, "shard", shards, "block", blocks).groupBy("shard", "block")
-    asking = _dealt(queries, "block", blocks, "shard", shards).groupBy("shard", "block")
-    return indexed.cogroup(asking).applyInArrow(search_shard, MATCHES)
+    listed = vectors.mapInArrow(place, StructType([*vectors.schema, *StructType.fromDDL("cell array<long>")]))
+    return materialize(listed).withColumn("cell", F.explode("cell"))
 
 
 def _search_shard(shard: pa.Table, block: pa.Table, k: int, family: HashFamily | None) -> list[tuple[int, int, float]]:
-    ids, vectors, queries = shard["vec_id"].to_numpy(), _matrix(shard), _matrix(block)
-    norms = np.linalg.norm(vectors, axis=1)
+    vectors, queries = (_matrix(rows["embedding"].combine_chunks()) for rows in (shard, block))
+    ids, norms = shard["vec_id"].to_numpy(), np.linalg.norm(vectors, axis=1)
     tables = HashTables(family, directions(vectors)) if family else None
     matches = []
     for query_id, query, direction in zip(block["vec_id"].to_pylist(), queries, directions(queries)):
@@ -97,18 +165,5 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, family: HashFamily |
     return matches
 
 
-def _dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-    rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int"))
-    return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-
-
-def _best(matches: DataFrame, k: int) -> DataFrame:
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    scores = matches.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    ranked = scores.select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
-
-
-def _matrix(rows: pa.Table) -> np.ndarray:
-    values = rows["embedding"].combine_chunks().flatten().cast(pa.float64())
-    return scaled(values.to_numpy().reshape(len(rows), -1))
+def _matrix(embeddings: pa.Array) -> np.ndarray:
+    return scaled(embeddings.flatten().cast(pa.float64()).to_numpy().reshape(len(embeddings), -1))

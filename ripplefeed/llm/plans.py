@@ -38,7 +38,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest embeddings by cosine for every fiftieth `vec_id`."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    return neighbours.nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % QUERY_ID_STEP == 0), k=5)
+    return neighbours.VectorIndex.build(embeddings, k=5).search(embeddings.where(F.col("vec_id") % QUERY_ID_STEP == 0))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 
 from ripplefeed.llm import plans
-from ripplefeed.llm.multiprobe import TABLES, HashFamily, HashTables, directions
-from ripplefeed.llm.neighbours import nearest_neighbours
+from ripplefeed.llm.multiprobe import HashFamily, HashTables, directions
+from ripplefeed.llm.neighbours import FINE_TABLES, VectorIndex
 from tests.llm.corpus import read_rows
 from tests.support import bag, frame
 
@@ -50,31 +50,36 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, odd_corpu
 def test_no_vectors_no_queries_or_a_single_vector_give_no_rows(spark, empty_corpus):
     alone = frame(spark, [(0, [1e200, 1.0])], VECTORS)
     assert plans.embedding_neighbours(spark, empty_corpus).collect() == []
-    assert nearest_neighbours(alone, alone).collect() == nearest_neighbours(alone, alone.limit(0)).collect() == []
+    index = VectorIndex.build(alone)
+    assert index.search(alone).collect() == index.search(alone.limit(0)).collect() == []
+    assert index.search(frame(spark, [(1, [2.0, 0.0])], VECTORS)).collect() == [(1, 1, 0, 1.0)]
 
 
 def test_many_shards_with_a_crowded_bucket_and_a_far_query(spark):
     crowded = clusters(50, spread=0.01)
     vectors = np.vstack([-np.ones(32), crowded, np.tile(crowded[0], (500, 1))])
     table = frame(spark, list(enumerate(vectors.tolist())), VECTORS)
-    found = nearest_neighbours(table, table.where("vec_id % 5 = 0"), values_per_block=32 * 200).collect()
+    found = VectorIndex.build(table, values_per_block=32 * 200).search(table.where("vec_id % 5 = 0")).collect()
     assert recall(found, vectors, range(0, len(vectors), 5)) >= 0.9
     assert [row.vec_id for row in sorted(found) if row.query_id == 1200] == [1, 1001, 1002, 1003, 1004]
 
 
-def test_probing_starts_at_home_and_meets_few_of_clustered_vectors():
-    units = directions(clusters(200))
-    family = HashFamily.fit(units, k=5, target_recall=0.98)
-    tables = HashTables(family, units)
-    assert set(family.probe_sequence(units[0])[:TABLES]) == set(family.keys(units[:1])[0])
-    assert np.mean([len(tables.candidates(unit)) for unit in units[::40]]) < 0.02 * len(units)
+def test_query_among_clusters_visits_few_cells_and_meets_few_vectors(spark):
+    vectors = clusters(500)
+    table = frame(spark, list(enumerate(vectors.tolist())), VECTORS)
+    index = VectorIndex.build(table, sample_rows=60, values_per_block=32 * 20)
+    assert recall(index.search(table.where("vec_id % 500 = 0")).collect(), vectors, range(0, 10_000, 500)) >= 0.9
+    tables, units = HashTables(index.fine, directions(vectors)), directions(vectors[::100])
+    assert np.mean([len(set(index.coarse.probe_sequence(unit) % index.cells)) for unit in units]) < 0.45 * index.cells
+    assert np.mean([len(tables.candidates(unit)) for unit in units]) < 0.01 * len(vectors)
 
 
-def test_earlier_probes_succeed_more_often():
+def test_probing_starts_at_home_and_earlier_probes_succeed_more_often():
     rng = np.random.default_rng(0)
     units = directions(rng.standard_normal((400, 32)))
-    family = HashFamily.fit(units, k=5, target_recall=0.98)
-    neighbours = family.keys(directions(units + 0.1 * rng.standard_normal(units.shape)))
-    successes = sum(np.isin(family.probe_sequence(unit), keys) for unit, keys in zip(units, neighbours))
+    neighbours = directions(units + 0.1 * rng.standard_normal(units.shape))
+    family = HashFamily.fit(units, neighbours, FINE_TABLES, target_recall=0.98)
+    assert set(family.probe_sequence(units[0])[:FINE_TABLES]) == set(family.keys(units[:1])[0])
+    successes = sum(np.isin(family.probe_sequence(unit), keys) for unit, keys in zip(units, family.keys(neighbours)))
     quarters = [quarter.mean() for quarter in np.array_split(successes, 4)]
-    assert family.probes > 4 * TABLES and quarters == sorted(quarters, reverse=True)
+    assert family.probes > 4 * FINE_TABLES and quarters == sorted(quarters, reverse=True)
