@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ripplefeed.llm.documents import map_texts, unwrap, wrap
 from ripplefeed.llm.pii_examples import made_up_examples
-from ripplefeed.llm.pii_features import WORTH_SCANNING, lattices
+from ripplefeed.llm.pii_features import WORTH_SCANNING, Line
 from ripplefeed.llm.pii_patterns import PATTERNS, Span, pattern_spans
 from ripplefeed.llm.semi_crf import SemiCrf
 
@@ -41,8 +41,8 @@ def train(examples: Iterable[tuple[str, Sequence[Span]]]) -> SemiCrf:
     for text, spans in examples:
         labels, offset = {(span.start, span.end): KINDS.index(span.kind) + 1 for span in spans}, 0
         for line in text.split("\n"):
-            for tokens, lattice in lattices(line):
-                places = {segment: _place(tokens, segment, offset) for segment in lattice.candidates}
+            for tokens, lattice in Line(line).lattices():
+                places = {segment: _place(tokens, segment, offset) for segment in lattice.candidates()}
                 runs.append((lattice, {segment: labels[place] for segment, place in places.items() if place in labels}))
             offset += len(line) + 1
     return SemiCrf.fit(runs, len(KINDS) + 1)
@@ -101,7 +101,7 @@ def _scan_line(line: str, offset: int, model: SemiCrf) -> tuple[list[Span], list
     for kind, start, end in pattern_spans(line):
         base.append(Span(kind, offset + start, offset + end))
         covered[start:end] = True
-    for tokens, lattice in lattices(line):
+    for tokens, lattice in Line(line).lattices():
         for segment, label in model.decode(lattice).items():
             if not covered[slice(*_place(tokens, segment, 0))].all():
                 added.append(Span(KINDS[label - 1], *_place(tokens, segment, offset)))

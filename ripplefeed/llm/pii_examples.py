@@ -35,6 +35,7 @@ LOOK_ALIKES = (
     *("password is required", "the secret of", "a token for", "password reset", "secret Garden", "token 1", "##### ##"),
     *("name of", "name is not", "Dear all", "dear me", "5 ms later", "name. The", "# miles down the road", "ASIAN"),
     *("```#", "``####", "````##", "`#`#`#", "^" * 12, "9##.###.#.#", "##.#.7##.###", "#.##.#####.#", "#" * 13),
+    *(" ".join(["#" * digits] * 12) for digits in (2, 3, 4, 4, 5, 5)),
 )
 COMMON_WORDS = "the of and to in is for with at from on call see der die und le la et el que de".split()
 

@@ -1,19 +1,23 @@
 """The candidate segments of a line of text, and the whole-span features by which the random field scores them.
 
-A candidate has at most `MAX_ENTITY_TOKENS` tokens. It starts at a token with a digit, an @ or the form of an access
-key, or shortly after a cue word. All other tokens can only be outside an entity, so a line falls into short runs that
-are decoded independently, and a line without any such start needs no work at all.
+A candidate has at most `MAX_ENTITY_TOKENS` tokens, with no punctuation between them. It starts at a token with a digit,
+an @ or the form of an access key, or shortly after a cue word. All other tokens can only be outside an entity, so a
+line falls into runs that are decoded independently, and a line without any such start needs no work at all.
 """
 
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from functools import partial
+from itertools import takewhile
 
-from ripplefeed.llm.pii_patterns import digits_of, pattern_kinds
+from ripplefeed.llm.pii_patterns import pattern_kinds
 from ripplefeed.llm.semi_crf import Lattice
 
 MAX_ENTITY_TOKENS = 7
+INNER_GAPS = {" ", ") "}
+DIGITS_AS_NINES = str.maketrans("012345678", "9" * 9)
 
 # Words that announce a credential, and those that announce a person.
 SECRET_CUES = "password passwd passphrase pwd passwort secret token apikey api_key api-key access_key bearer".split()
@@ -33,51 +37,68 @@ IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
 TOKEN = re.compile(IPV6.pattern + r"""|(?:[+(](?=[0-9]))?\w(?:[^\s=:,;&?"'<>\[\]{}]*\w)?""")
 
 
-def lattices(line: str) -> Iterator[tuple[list[re.Match], Lattice]]:
-    """Each run of tokens that candidates cover, with the token after it, and the lattice of the run."""
-    tokens = list(TOKEN.finditer(line))
-    starts = {number for number, token in enumerate(tokens) if STARTER.search(token[0])}
-    starts |= {number + gap for number, token in enumerate(tokens) if CUE.search(token[0]) for gap in (1, 2)}
-    runs: list[list[int]] = []
-    for start in sorted(starts & set(range(len(tokens)))):
-        if not runs or start > runs[-1][-1] + MAX_ENTITY_TOKENS:
-            runs.append([])
-        runs[-1].append(start)
-    for run in runs:
-        covered = tokens[run[0] : run[-1] + MAX_ENTITY_TOKENS + 1]
-        candidates = {
-            (start - run[0], end - start): span_features(line, tokens, start, end)
-            for start in run
-            for end in range(start + 1, min(start + MAX_ENTITY_TOKENS, len(tokens)) + 1)
-        }
-        yield covered, Lattice(len(covered), candidates)
-
-
-def span_features(line: str, tokens: Sequence[re.Match], start: int, end: int) -> list[str]:
-    """What the tokens from `start` up to `end` look like as a whole, and what stands around them."""
-    value = line[tokens[start].start() : tokens[end - 1].end()]
-    before, earlier = (_word_class(tokens[start - gap][0]) if start >= gap else "" for gap in (1, 2))
-    opening = line[tokens[start - 1].end() if start else 0 : tokens[start].start()].replace(" ", "")[:1]
-    closing = line[tokens[end - 1].end() : tokens[end].end() if end < len(tokens) else len(line)]
-    validity, length = _validity(value), end - start
-    outline = validity if validity and length == 1 else _outline(value)
-    mix = "".join(sorted(set(re.sub("[^Aa9 ]", "#", outline))))
-    cue = before if before.startswith("<") else f"{earlier} {before}" if earlier.startswith("<") else ""
-    form = f"{validity} {_entropy_band(value)} {mix}" if length == 1 else validity
-    return [
-        "entity",
-        f"tokens {length}",
-        f"outline {outline[:24]}",
-        f"layout {re.sub('[0-9]', '9', value[:32])}",
-        f"valid {validity}",
-        f"form {form}",
-        f"before {before}",
-        f"cue {cue}{opening} {min(length, 4)}",
-        f"cue and mix {cue}{opening} {mix}",
-        f"cue and outline {cue} {outline[:12]}",
-        f"last {_word_class(tokens[end - 1][0])} {outline[:12]}",
-        f"edge {_outline(tokens[end - 1][0])[:4]}|{_outline(closing)[:3]}",
-    ]
+class Line:
+    """The tokens of a line of text."""
+
+    def __init__(self, text: str):
+        self.text = text
+        self.tokens = list(TOKEN.finditer(text))
+        self._classes = [_word_class(token[0]) for token in self.tokens]
+        self._outlines = [_outline(token[0]) for token in self.tokens]
+        # What stands before each token, and after the last.
+        self._gaps = TOKEN.split(text)
+
+    def lattices(self) -> Iterator[tuple[list[re.Match], Lattice]]:
+        """Each run of tokens that candidates cover, with the token after it, and the lattice of the run."""
+        announced = {n + gap for n, token in enumerate(self.tokens) if CUE.search(token[0]) for gap in (1, 2)}
+        longest = [
+            self._reach(number) if number in announced or STARTER.search(token[0]) else 0
+            for number, token in enumerate(self.tokens)
+        ]
+        runs: list[range] = []
+        for start, length in enumerate(longest):
+            if length:
+                earlier = runs.pop() if runs and start in runs[-1] else range(start, start)
+                runs.append(range(earlier.start, max(earlier.stop, start + length + 1)))
+        for run in runs:
+            features = partial(self._features, run.start)
+            yield self.tokens[run.start : run.stop], Lattice(longest[run.start : run.stop], features)
+
+    def _reach(self, start: int) -> int:
+        gaps = self._gaps[start + 1 : min(start + MAX_ENTITY_TOKENS, len(self.tokens))]
+        return 1 + len(list(takewhile(INNER_GAPS.__contains__, gaps)))
+
+    def _features(self, origin: int, first: int, length: int) -> list[str]:
+        """What a candidate of the run at `origin` looks like as a whole, and what stands around it."""
+        start, end = origin + first, origin + first + length
+        value = self.text[self.tokens[start].start() : self.tokens[end - 1].end()]
+        earlier, before = ["", "", *self._classes[max(start - 2, 0) : start]][-2:]
+        cue = before if before.startswith("<") else f"{earlier} {before}" if earlier.startswith("<") else ""
+        opening = self._gaps[start].strip(" ")[:1]
+        closing = self._gaps[end] + "".join(self._outlines[end : end + 1])
+        among_numbers = sum(self._outlines[n : n + 1] == ["9"] for n in (start - 1, end))
+
+        validity = _validity(value)
+        outline = self._outlines[start] + "".join(self._gaps[n] + self._outlines[n] for n in range(start + 1, end))
+        if validity and length == 1:
+            outline = validity
+        mix = "".join(sorted({symbol if symbol in "Aa9 " else "#" for symbol in set(outline)}))
+        form = f"{validity} {_entropy_band(value)} {mix}" if length == 1 else validity
+        return [
+            "entity",
+            f"tokens {length}",
+            f"outline {outline[:24]}",
+            f"layout {value[:32].translate(DIGITS_AS_NINES)}",
+            f"valid {validity}",
+            f"form {form}",
+            f"among numbers {among_numbers} {length > 1}",
+            f"before {before}",
+            f"cue {cue}{opening} {min(length, 4)}",
+            f"cue and mix {cue}{opening} {mix}",
+            f"cue and outline {cue} {outline[:12]}",
+            f"last {self._classes[end - 1]} {outline[:12]}",
+            f"edge {self._outlines[end - 1][:4]}|{closing[:3]}",
+        ]
 
 
 def _word_class(word: str) -> str:

@@ -7,10 +7,10 @@ transition score. Dynamic programming over the segment ends chooses boundaries a
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,10 +23,17 @@ MIN_FEATURE_COUNT = 3
 
 
 class Lattice(NamedTuple):
-    """A run of `size` tokens, and the features of each candidate segment, by its first token and its length."""
+    """A run of tokens. Candidates start at token n with each length up to `longest[n]`, which may be 0.
 
-    size: int
-    candidates: dict[tuple[int, int], list[str]]
+    `features(first token, length)` names the features of a candidate.
+    """
+
+    longest: Sequence[int]
+    features: Callable[[int, int], Sequence[str]]
+
+    def candidates(self) -> list[tuple[int, int]]:
+        """The first token and the length of each candidate."""
+        return [(start, length) for start, longest in enumerate(self.longest) for length in range(1, longest + 1)]
 
 
 # The label of each entity of a run, by its first token and its length.
@@ -44,13 +51,14 @@ class SemiCrf:
     @classmethod
     def fit(cls, examples: Sequence[tuple[Lattice, Entities]], labels: int, steps: int = 40) -> SemiCrf:
         """Maximise the penalised conditional likelihood of the examples, whose entities must be candidates."""
-        seen = Counter(name for lattice, _ in examples for names in lattice.candidates.values() for name in names)
-        names = sorted(name for name, count in seen.items() if count >= MIN_FEATURE_COUNT)
-        features = {name: number for number, name in enumerate(names)}
-        batches = [
-            _Batch([example for example in examples if example[0].size == size], features, labels)
-            for size in sorted({lattice.size for lattice, _ in examples})
-        ]
+        by_size = defaultdict(list)
+        for lattice, entities in examples:
+            candidates = {segment: lattice.features(*segment) for segment in lattice.candidates()}
+            by_size[len(lattice.longest)].append((candidates, entities))
+        described = (names for group in by_size.values() for candidates, _ in group for names in candidates.values())
+        frequent = sorted(name for name, count in Counter(chain(*described)).items() if count >= MIN_FEATURE_COUNT)
+        features = {name: number for number, name in enumerate(frequent)}
+        batches = [_Batch(size, group, features, labels) for size, group in by_size.items()]
 
         def model(parameters: np.ndarray) -> SemiCrf:
             return cls(features, *np.split(parameters.reshape(-1, labels), [len(features)]))
@@ -60,28 +68,22 @@ class SemiCrf:
 
         return model(minimise(gradient, (len(features) + labels) * labels, steps, rate=0.5))
 
-    def segment_scores(self, names: Sequence[str]) -> np.ndarray:
-        """The score under each label of a candidate with these features."""
-        scores = self.weights[[self.features[name] for name in names if name in self.features]].sum(axis=0)
-        scores[0] = IMPOSSIBLE
-        return scores
-
     def decode(self, lattice: Lattice) -> Entities:
         """The entities of the best labelling. Of equally good ones, that with the lower labels wins."""
-        best = np.full((lattice.size + 1, len(self.transitions)), -np.inf)
+        size = len(lattice.longest)
+        best = np.full((size + 1, len(self.transitions)), -np.inf)
         best[0, 0] = 0
-        last_length = np.ones(best.shape, np.int64)
-        longest = max((length for _, length in lattice.candidates), default=0)
-        for start in range(lattice.size):
+        last_length = np.ones(best.shape, np.int8)
+        for start, longest in enumerate(lattice.longest):
             entering = (best[start, :, None] + self.transitions).max(axis=0)
             best[start + 1, 0] = entering[0]
-            for length in range(1, longest + 1):
-                if (start, length) in lattice.candidates:
-                    scores = entering + self.segment_scores(lattice.candidates[start, length])
-                    better = np.flatnonzero(scores[1:] > best[start + length, 1:]) + 1
-                    best[start + length, better], last_length[start + length, better] = scores[better], length
+            if longest:
+                ends, lengths = np.s_[start + 1 : start + longest + 1, 1:], range(1, longest + 1)
+                scores = (entering + [self._scores(lattice.features(start, length)) for length in lengths])[:, 1:]
+                last_length[ends] = np.where(scores > best[ends], np.array(lengths)[:, None], last_length[ends])
+                best[ends] = np.maximum(scores, best[ends])
 
-        entities, end, label = {}, lattice.size, int(best[-1].argmax())
+        entities, end, label = {}, size, int(best[-1].argmax())
         while end:
             length = int(last_length[end, label])
             end -= length
@@ -90,18 +92,20 @@ class SemiCrf:
             label = int((best[end] + self.transitions[:, label]).argmax())
         return entities
 
+    def _scores(self, names: Sequence[str]) -> np.ndarray:
+        return self.weights.take([self.features[name] for name in names if name in self.features], axis=0).sum(axis=0)
+
 
 class _Batch:
-    """Training examples of one size. Their segments are indexed [first token, length - 1, example]."""
+    """Runs of one size, each with the features of its candidates. Segments are [first token, length - 1, example]."""
 
-    def __init__(self, examples: Sequence[tuple[Lattice, Entities]], features: dict[str, int], labels: int):
-        size = examples[0][0].size
-        longest = max((length for lattice, _ in examples for _, length in lattice.candidates), default=1)
+    def __init__(self, size: int, examples: Sequence[tuple[dict, Entities]], features: dict[str, int], labels: int):
+        longest = max((length for candidates, _ in examples for _, length in candidates), default=1)
         self._true_segments = np.zeros((size, longest, len(examples), labels))
         self._true_transitions = np.zeros((labels, labels))
         places, firing = [], []
-        for number, (lattice, entities) in enumerate(examples):
-            for (start, length), names in lattice.candidates.items():
+        for number, (candidates, entities) in enumerate(examples):
+            for (start, length), names in candidates.items():
                 firing += [(len(places), features[name]) for name in names if name in features]
                 places.append((start, length - 1, number))
             path = [[0]] * size
