@@ -80,6 +80,8 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
         """To the extent possible under law, the author has {waived all copyright} and related or neighboring rights to
         this work.""",
     ),
+    ("Apache-2.0", "{Apache License Version 2.0}, {January 2004}"),
+    ("CC0-1.0", "Creative Commons Legal Code {CC0 1.0} Universal"),
     *((key, GNU_HEADER.format(name=name, version=version)) for key, (name, version) in GNU_LICENSES.items()),
     *(
         (key, f"{verb} under {wording}")

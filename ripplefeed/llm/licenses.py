@@ -9,6 +9,7 @@ row, whether its `doc_id` is null, repeated or unique; no rows give none. Other
 """
 
 import re
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -62,6 +63,7 @@ class Template(Passage):
             raise ValueError(f"a template of {license_id} has fewer than {GRAM + WINDOW - 1} letters and digits")
         self.fingerprints = list(zip(hashes.tolist(), self.words_at(positions)))
         self.required = [range(*np.searchsorted(self.places[:, 0], m.span())) for m in re.finditer("{[^}]*}", text)]
+        self.required_words = {self.words[number] for phrase in self.required for number in phrase}
 
     def accepts(self, pairs: Sequence[tuple[int, int]], min_coverage: float) -> bool:
         """Whether an alignment has enough words, and each required phrase in one piece."""
@@ -94,9 +96,11 @@ class LicenseIndex:
         passage = Passage(text.decode(errors="replace"))
         alignments = []
         for number, low, high in self._candidates(hashes[hits].tolist(), passage.words_at(positions[hits])):
-            score, pairs = align(self._templates[number].words, passage.words, low, high)
-            if self._templates[number].accepts(pairs, self._min_coverage):
-                alignments.append((-score, number, pairs))
+            template = self._templates[number]
+            if template.required_words.issubset(passage.words[max(low, 0) : high + len(template.words)]):
+                score, pairs = align(template.words, passage.words, low, high)
+                if template.accepts(pairs, self._min_coverage):
+                    alignments.append((-score, number, pairs))
 
         matches, taken = [], np.zeros(len(passage.words), bool)
         for _, number, pairs in sorted(alignments):
@@ -113,12 +117,14 @@ class LicenseIndex:
             for number, template_word in self._postings[fingerprint]:
                 diagonals[number].append(word - template_word)
         for number, found in diagonals.items():
-            template, found = self._templates[number], np.sort(found)
-            # Two occurrences in a row are a template's length apart, and must not share a band.
-            margin = min(BAND_WORDS, len(template.words) // 2)
-            for cluster in np.split(found, np.flatnonzero(np.diff(found) > len(template.words) // 2) + 1):
-                if len(cluster) >= MIN_FINGERPRINT_SHARE * len(template.fingerprints):
-                    yield number, int(cluster[0]) - margin, int(cluster[-1]) + margin
+            # Two occurrences in a row are a template's length apart, and must not share a cluster.
+            template, found, first = self._templates[number], sorted(found), 0
+            width = len(template.words) // 2
+            while first < len(found):
+                after = bisect_right(found, found[first] + width)
+                if after - first >= MIN_FINGERPRINT_SHARE * len(template.fingerprints):
+                    yield number, found[first] - min(width, BAND_WORDS), found[after - 1] + min(width, BAND_WORDS)
+                first = after
 
 
 def scan_licenses(
