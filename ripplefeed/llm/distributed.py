@@ -7,24 +7,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ripplefeed.operators.skew import salted_join
 from ripplefeed.workspace import materialize
 
 MAX_BROADCAST_ROWS = 250_000
-SALTS = 1024
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
     """Join `rows` with `table`, which has one row of a few numbers per key.
 
     The table is counted, and broadcast if it is small. Otherwise the rows of each key are spread by the hash of their
-    column `spread_by`, and a table row is copied only to the salts that its key really has. `rows` is then read twice.
+    column `spread_by`, for which `rows` is read twice.
     """
     table = materialize(table)
     if table.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return salted_join(rows, table, list(keys), spread_by, how)
 
 
 def sum_counters(rows: DataFrame, size: int, count: Callable[[pa.RecordBatch, np.ndarray], None]) -> np.ndarray:

@@ -10,25 +10,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ripplefeed.operators.combine import named
+
 SLICE_BYTES = 2**21
 
 TextFunction = Callable[[pa.Array], Iterable[Sequence]]
 
 
-def named(name: str) -> Column:
-    """The column of exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def wrap(docs: DataFrame) -> DataFrame:
     """`doc_id`, `text`, and all columns but the text inside the struct `row`, where their names cannot clash."""
-    others = [named(name) for name in docs.columns if name != "text"]
+    others = [named(name) for name in docs.columns if name.lower() != "text"]
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.struct(*others).alias("row"))
 
 
 def unwrap(wrapped: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The original `columns` of wrapped documents, with the text as it is now."""
-    return wrapped.select([F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in columns])
+    values = (F.col("text") if name.lower() == "text" else F.col("row")[name] for name in columns)
+    return wrapped.select(*values).toDF(*columns)
 
 
 def row_key() -> Column:
@@ -42,12 +40,12 @@ def map_texts(
     """The `keep` columns of each row, followed by the columns of `schema` as computed from its `text`.
 
     Each task calls `start` once and gives the function that it returns about two megabytes of whole texts at a time,
-    with null as the empty text. That function returns one tuple per text. Unlike a scalar UDF, it runs only once per
-    row when a filter follows.
+    with null as the empty text and U+FFFD for bytes that are not UTF-8. That function returns one tuple per text.
+    Unlike a scalar UDF, it runs only once per row when a filter follows.
     """
     added = StructType.fromDDL(schema)
     result_type = pa.struct(list(to_arrow_schema(added)))
-    inputs = docs.select(*(named(name) for name in keep if name != "text"), F.col("text").cast("string"))
+    inputs = docs.select(*(named(name) for name in keep if name != "text"), F.make_valid_utf8("text").alias("text"))
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = start()

@@ -79,8 +79,9 @@ class LineIndex:
         changes = self._changes()
         shards = changes[-1]["shards"] if changes else MIN_SHARDS
         suspects = probe_filters(materialize(self._lines(docs)), self._filters(changes), shards)
-        repeated = self._counts(changes).where(F.col("n_docs") >= self.min_docs).select(*DIGEST, "keeper")
-        dropped = (
+        counts = self._counts(changes, suspects.select(DIGEST).distinct() if len(changes) > 1 else None)
+        repeated = counts.where(F.col("n_docs") >= self.min_docs).select(*DIGEST, "keeper")
+        dropped = materialize(
             look_up(suspects, repeated, DIGEST, "row_key")
             .where("row_key.doc_id != keeper")
             .groupBy("row_key")
@@ -156,7 +157,7 @@ class LineIndex:
     def _counts(self, changes: Sequence[dict], digests: DataFrame | None = None) -> DataFrame:
         counts = self._read("counts", changes)
         if digests is not None:
-            counts = counts.join(digests, DIGEST, "left_semi")
+            counts = counts.join(materialize(digests), DIGEST, "left_semi")
         return (_latest(counts, DIGEST) if len(changes) > 1 else counts).select(*DIGEST, "n_docs", "keeper")
 
     def _filters(self, changes: Sequence[dict]) -> DataFrame:

@@ -27,7 +27,7 @@ BITS = 64
 HISTOGRAM_BITS = 16
 # Shuffling one probe costs about as much as verifying this many candidates.
 PROBE_COST = 32
-TILE_ROWS = 512
+TILE_ROWS = 2048
 ROWS_PER_CELL = 100_000
 PAIRS_PER_STEP = 2**20
 

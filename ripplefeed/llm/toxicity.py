@@ -134,7 +134,8 @@ def _examples(docs: DataFrame, labels: DataFrame, sample_rows: int) -> DataFrame
     verdicts = known.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     present = verdicts.join(wrap(docs).select("doc_id").distinct(), "doc_id", "left_semi")
     sample = present.orderBy(F.xxhash64("doc_id")).limit(sample_rows)
-    return wrap(docs).join(F.broadcast(sample), "doc_id").groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    text = F.make_valid_utf8(F.max("text")).alias("text")
+    return wrap(docs).join(F.broadcast(sample), "doc_id").groupBy("doc_id", "toxic").agg(text)
 
 
 def _count_ngrams(batch: pa.RecordBatch, counters: np.ndarray) -> None:
