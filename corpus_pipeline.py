@@ -6,11 +6,14 @@ columns that they were given. Null and empty texts go in the first stage, and re
 operator's module says what it does with them when a stage is used alone.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripplefeed.llm import line_dedup, pii, quality, simhash
 from ripplefeed.llm.plans import pack_documents, read_table
+from ripplefeed.session import build_session
 from ripplefeed.workspace import materialize, work_folder
 
 
@@ -63,3 +66,17 @@ def _with_current_length(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="folder in which each stage writes a new subfolder")
+    parser.add_argument("--master", help="Spark master, if not set by spark-submit")
+    options = parser.parse_args()
+    run(build_session(options.master), options.data, options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ripplefeed.llm.byte_bpe import ID_TYPE
 from ripplefeed.llm.distributed import block_count
 from ripplefeed.workspace import materialize
 
@@ -112,6 +113,25 @@ def pack(
     return grouped.applyInArrow(pack_group, schema).select(*PLACEMENT, *chunks.columns)
 
 
+def fill_sequences(plan: DataFrame, encoded: DataFrame) -> DataFrame:
+    """Carry out a plan: per `sequence_id`, its packed token `ids` and the `doc_ids` and `lengths` of its chunks.
+
+    `encoded` has one row per document with its `doc_id` and the `ids` that `byte_bpe.encode` gave it.
+    """
+    places = F.collect_list(F.struct("sequence_id", "position", "doc_offset", "n_tokens")).alias("places")
+    by_document = plan.where("n_tokens > 0").groupBy("doc_id", "copy").agg(places)
+    chunks = by_document.join(encoded.select("doc_id", "ids"), "doc_id").select("doc_id", "ids", F.inline("places"))
+    ids = F.substring("ids", F.col("doc_offset") * ID_TYPE.itemsize + 1, F.col("n_tokens") * ID_TYPE.itemsize)
+    items = chunks.select("sequence_id", F.struct("position", "doc_id", "n_tokens", ids.alias("ids")).alias("item"))
+    sequences = items.groupBy("sequence_id").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    return sequences.select(
+        "sequence_id",
+        F.aggregate("items.ids", F.lit(b""), lambda done, more: F.concat(done, more)).alias("ids"),
+        F.col("items.doc_id").alias("doc_ids"),
+        F.col("items.n_tokens").alias("lengths"),
+    )
+
+
 def _repeated(rows: DataFrame, times: Column, stride: int = 4096) -> DataFrame:
     """Each row `times` times, with `number` from 0. Two steps keep the arrays short when `times` is huge."""
     strides = rows.withColumn("first", F.explode(F.sequence(F.lit(0), times - 1, F.lit(stride))))

@@ -1,3 +1,4 @@
+import struct
 from collections import Counter, defaultdict
 from itertools import accumulate
 
@@ -6,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from ripplefeed.llm import plans
-from ripplefeed.llm.packing import SEQUENCE_TOKENS, best_fit, pack
+from ripplefeed.llm.packing import SEQUENCE_TOKENS, best_fit, fill_sequences, pack
 from tests.support import bag, frame
 
 LENGTHS = "doc_id long, n_tokens long, source string, cluster long"
@@ -79,6 +80,18 @@ def test_hot_source_and_repeated_row_are_spread_and_sequences_stay_full(spark):
     assert bag(pack(table.repartition(5), capacity=100, per_source=2, chunks_per_group=1000)) == bag(rows)
 
 
+def test_filled_sequences_hold_the_ids_of_their_chunks_in_order(spark):
+    def packed(*ids):
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    encoded = frame(spark, [(1, packed(*range(10, 15))), (2, packed(20, 21)), (3, b"")], "doc_id long, ids binary")
+    plan = pack(frame(spark, [(1, 5, "a", 1), (2, 2, "b", 2), (3, 0, "c", 3)], LENGTHS), capacity=4)
+    assert sorted(fill_sequences(plan, encoded).collect()) == [
+        (0, packed(10, 11, 12, 13), [1], [4]),
+        (1, packed(20, 21, 14), [2, 1], [2, 1]),
+    ]
+
+
 def test_sequences_need_room(spark):
     with pytest.raises(ValueError, match="at least 1"):
         pack(frame(spark, [], LENGTHS), capacity=0)
