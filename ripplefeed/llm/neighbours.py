@@ -23,7 +23,7 @@ from ripplefeed.llm.distributed import block_count, look_up
 from ripplefeed.llm.multiprobe import HashFamily, HashTables, cosines, directions, scaled
 from ripplefeed.workspace import materialize
 
-TARGET_RECALL = 0.98
+TARGET_RECALL = 0.99
 SAMPLE_ROWS = 200
 FINE_TABLES = 24
 VALUES_PER_BLOCK = 2**20
