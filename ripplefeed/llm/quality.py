@@ -10,14 +10,14 @@ other than `doc_id` and `text` play no part, whatever their names.
 
 from __future__ import annotations
 
-import operator
 import string
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,13 +25,17 @@ from ripplefeed.folder import Folder
 from ripplefeed.llm.documents import code_points, each_utf8, map_texts, unwrap, wrap
 from ripplefeed.workspace import materialize
 
-WINDOW_WORDS = 5
+WINDOW_SHIFTS = (1, 2, 1)
 SYMBOLS = b"#*$%&|<>"
 DIGITS_AND_PUNCTUATION = (string.digits + string.punctuation).encode()
 
 
 class Measurements(NamedTuple):
-    """What the rules know about a text."""
+    """What the rules know about a text.
+
+    `n_repeat_words` lie in a five-word window that occurs twice or more, `n_dup_lines` equal an earlier line, and
+    `n_stutter_words` equal the word before them. Characters are counted as code points.
+    """
 
     n_words: int
     word_chars: int
@@ -160,6 +164,7 @@ def keep_good_documents(docs: DataFrame, policy: Policy = STANDARD) -> DataFrame
 def measure(text: bytes) -> Measurements:
     """Measure one text. Only lines with a word count, and all characters beyond ASCII are taken for letters."""
     words = text.split()
+    word_ids = np.fromiter(map({}.setdefault, words, count()), np.int64, len(words))
     characters = b"".join(words)
     lines = [line for line in text.split(b"\n") if line.strip()]
     word_chars = code_points(characters)
@@ -168,12 +173,12 @@ def measure(text: bytes) -> Measurements:
         word_chars=word_chars,
         n_symbols=_count_of(SYMBOLS, characters),
         n_dup_lines=len(lines) - len(set(lines)),
-        n_repeat_words=_words_in_repeated_windows(words),
+        n_repeat_words=_words_in_repeated_windows(word_ids),
         n_lines=len(lines),
         n_letters=word_chars - _count_of(DIGITS_AND_PUNCTUATION, characters),
         n_upper_words=sum(map(bytes.isupper, words)),
-        n_stutter_words=sum(map(operator.eq, words, words[1:])),
-        top_word_count=max(Counter(words).values(), default=0),
+        n_stutter_words=np.count_nonzero(word_ids[1:] == word_ids[:-1]),
+        top_word_count=np.bincount(word_ids).max(initial=0),
     )
 
 
@@ -188,17 +193,14 @@ def _count_of(wanted: bytes, characters: bytes) -> int:
     return len(characters) - len(characters.translate(None, wanted))
 
 
-def _words_in_repeated_windows(words: list[bytes]) -> int:
-    shifted = [words[offset:] for offset in range(WINDOW_WORDS)]
-    occurrences = Counter(zip(*shifted))
-    if len(occurrences) == len(shifted[-1]):
+def _words_in_repeated_windows(word_ids: np.ndarray) -> int:
+    # Numbering the distinct pairs of two overlapping windows gives exact ids to windows of 2, then 4, then 5 words.
+    windows = word_ids
+    for shift in WINDOW_SHIFTS:
+        windows = np.unique(windows[:-shift] * len(word_ids) + windows[shift:], return_inverse=True)[1]
+    if not len(windows):
         return 0
-    covered = covered_until = 0
-    for start, window in enumerate(zip(*shifted)):
-        if occurrences[window] > 1:
-            covered += start + WINDOW_WORDS - max(start, covered_until)
-            covered_until = start + WINDOW_WORDS
-    return covered
+    return np.count_nonzero(np.convolve(np.bincount(windows)[windows] > 1, np.ones(1 + sum(WINDOW_SHIFTS))))
 
 
 def _sum_if(condition: Column, column: str) -> Column:
