@@ -18,7 +18,7 @@ def connected_components(links: DataFrame, links_per_block: int = LINKS_PER_BLOC
 
     Each pass cuts the sorted links into even blocks, which splits a node with very many links, and replaces every
     block by stars. A node that has different centres in different blocks links those centres, and the next pass works
-    on that graph of centres. Distances at least halve from pass to pass, and each pass is a written table.
+    on that graph of centres. Paths shrink by a factor from pass to pass, and each pass is a written table.
     """
     passes = []
     links = materialize(links)
@@ -42,7 +42,7 @@ def connected_components(links: DataFrame, links_per_block: int = LINKS_PER_BLOC
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Join the sets of the paired positions. `roots` holds the smallest position of each one's set, before and after."""
+    """Join the sets of the paired positions. `roots` has the smallest position of each one's set, before and after."""
     while True:
         left, right = roots[left], roots[right]
         apart = left != right

@@ -39,7 +39,7 @@ class CuckooFilter:
         return ((self._buckets[first] == tags[:, None]) | (self._buckets[second] == tags[:, None])).any(axis=1)
 
     def insert(self, keys: np.ndarray) -> bool:
-        """Add keys that are not members yet. False if the filter ran full; it is then incomplete and must be rebuilt."""
+        """Add keys that are not members yet. False if the filter ran full; it then lacks some and must be rebuilt."""
         evictions = random.Random(0)
         for tag, first, second in zip(*(values.tolist() for values in self._places(keys))):
             bucket = first if 0 in self._buckets[first].tolist() else second

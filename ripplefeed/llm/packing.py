@@ -116,11 +116,16 @@ def pack(
 def fill_sequences(plan: DataFrame, encoded: DataFrame) -> DataFrame:
     """Carry out a plan: per `sequence_id`, its packed token `ids` and the `doc_ids` and `lengths` of its chunks.
 
-    `encoded` has one row per document with its `doc_id` and the `ids` that `byte_bpe.encode` gave it.
+    `encoded` has each `doc_id` with the `ids` that `byte_bpe.encode` gave it. Tokens are found by id alone, so a
+    planned document whose id is null, missing there or shared by different texts raises an error.
     """
+    fault = F.raise_error(F.format_string("document %s has no single text", "doc_id"))
+    is_single = F.min(F.xxhash64("ids")) == F.max(F.xxhash64("ids"))
+    texts = encoded.groupBy("doc_id").agg(F.when(is_single, F.max("ids")).alias("ids"))
     places = F.collect_list(F.struct("sequence_id", "position", "doc_offset", "n_tokens")).alias("places")
     by_document = plan.where("n_tokens > 0").groupBy("doc_id", "copy").agg(places)
-    chunks = by_document.join(encoded.select("doc_id", "ids"), "doc_id").select("doc_id", "ids", F.inline("places"))
+    joined = by_document.join(texts, "doc_id", "left")
+    chunks = joined.select("doc_id", F.coalesce("ids", fault).alias("ids"), F.inline("places"))
     ids = F.substring("ids", F.col("doc_offset") * ID_TYPE.itemsize + 1, F.col("n_tokens") * ID_TYPE.itemsize)
     items = chunks.select("sequence_id", F.struct("position", "doc_id", "n_tokens", ids.alias("ids")).alias("item"))
     sequences = items.groupBy("sequence_id").agg(F.sort_array(F.collect_list("item")).alias("items"))

@@ -31,7 +31,7 @@ NAME_PHRASES = (
 LOOK_ALIKES = (
     *("#", "##", "###", "19##", "20##", "#####", "#.#", "#.##.#", "version #", "Version #.0", "##:##", "##:##:##"),
     *("20##-0#-1#", "1#/0#/20##", "$#,###.##", "order ########", "ISBN 978-#-###-#####-#", "3##.4##.#.##", "####-####"),
-    *("commit " + "%" * 40, "checksum " + "%" * 32, "%" * 8, "~" * 10, "###-###", "@home", "## Red Apples", "#th Place"),
+    *("commit " + "%" * 40, "checksum " + "%" * 32, "%" * 8, "~" * 10, "###-###", "@home", "## Red Pears", "#th Place"),
     *("password is required", "the secret of", "a token for", "password reset", "secret Garden", "token 1", "##### ##"),
     *("name of", "name is not", "Dear all", "dear me", "5 ms later", "name. The", "# miles down the road", "ASIAN"),
     *("```#", "``####", "````##", "`#`#`#", "^" * 12, "9##.###.#.#", "##.#.7##.###", "#.##.#####.#", "#" * 13),

@@ -8,7 +8,7 @@ from ripplefeed.llm import distributed, line_filters, plans, plans_sql
 from ripplefeed.llm.cuckoo import CuckooFilter
 from ripplefeed.llm.line_dedup import LineIndex, index_lines
 from tests.llm.corpus import FOOTER, ascii_lower, documents
-from tests.support import assert_matches_sql, bag, made_up_fault
+from tests.support import assert_matches_sql, made_up_fault
 
 
 def cleaned(texts):

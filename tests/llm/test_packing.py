@@ -86,10 +86,12 @@ def test_filled_sequences_hold_the_ids_of_their_chunks_in_order(spark):
 
     encoded = frame(spark, [(1, packed(*range(10, 15))), (2, packed(20, 21)), (3, b"")], "doc_id long, ids binary")
     plan = pack(frame(spark, [(1, 5, "a", 1), (2, 2, "b", 2), (3, 0, "c", 3)], LENGTHS), capacity=4)
-    assert sorted(fill_sequences(plan, encoded).collect()) == [
+    assert sorted(fill_sequences(plan, encoded.union(encoded)).collect()) == [
         (0, packed(10, 11, 12, 13), [1], [4]),
         (1, packed(20, 21, 14), [2, 1], [2, 1]),
     ]
+    with pytest.raises(Exception, match="document 2 has no single text"):
+        fill_sequences(plan, encoded.where("doc_id != 2")).collect()
 
 
 def test_sequences_need_room(spark):

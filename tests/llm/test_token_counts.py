@@ -4,7 +4,6 @@ import struct
 from functools import cache
 
 import pyarrow as pa
-import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
