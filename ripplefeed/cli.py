@@ -1,6 +1,7 @@
 """Operate an installation of seed orders, or run a plan over a folder of tables. Results are printed as JSON lines."""
 
 import argparse
+import inspect
 import json
 import logging
 import sys
@@ -164,7 +165,10 @@ def plan(options: argparse.Namespace) -> Records:
     if options.work and not keeps_state(job):
         raise ValueError(f"{options.name} keeps no state, so it takes no work folder")
     folders = [options.data, options.work] if options.work else [options.data]
-    return _print_or_write(spark, lambda: job(spark, *folders), options.output)
+    last_steps = {step: True for step in ("publish", "compact") if getattr(options, step)}
+    if unknown := last_steps.keys() - inspect.signature(job).parameters.keys():
+        raise ValueError(f"{options.name} has nothing to {' or '.join(sorted(unknown))}")
+    return _print_or_write(spark, lambda: job(spark, *folders, **last_steps), options.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -201,6 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     planning.add_argument("name", choices=PLANS, metavar="name")
     planning.add_argument("--data", required=True, help="folder of input tables")
     planning.add_argument("--work", help="folder in which the plan keeps its state between runs")
+    planning.add_argument("--compact", action="store_true", help="end by folding the batches of the plan's state")
     planning.add_argument("--output", help="new folder for the result")
     return parser
 

@@ -97,12 +97,7 @@ class Installation:
         Nothing is removed. Returns glob patterns for the target files that can be, once running reads have ended.
         """
         self.source.compact()
-        replaced = []
-        for consumer in self.consumers.values():
-            with consumer.lease.held():
-                consumer.target.table.compact()
-                replaced += consumer.target.table.replaced_files()
-        return replaced
+        return [pattern for consumer in self.consumers.values() for pattern in consumer.compact()]
 
     def state(self) -> SystemState:
         """All tables as they are now. Later commits and runs do not change what is returned."""

@@ -18,7 +18,6 @@ BLOCK = schema_of(block=BIGINT, **dict.fromkeys(WORDS, BIGINT))
 
 # About 100 MB in an executor's memory.
 MAX_BROADCAST_BLOCKS = 1_000_000
-MAX_BROADCAST_MEMBERS = MAX_BROADCAST_BLOCKS * KEYS_PER_BLOCK
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,8 @@
-"""Jobs that start consumers and bring them up to date."""
+"""Jobs that start consumers and bring them up to date.
+
+Where a job offers them, `publish` ends the run by writing the target as a plain table for other readers, and `compact`
+by folding the target's batches into one base.
+"""
 
 import math
 
@@ -17,24 +21,28 @@ from ripplefeed.streaming.consumer import Consumer
 from ripplefeed.workspace import work_folder
 
 
-def run_consumer_a(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def run_consumer_a(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, publish: bool = False, compact: bool = False
+) -> DataFrame:
     """Stream the feed into consumer A's ledger, and return its target: one taxed row per live order.
 
     This is the job to schedule. The ledger gets every event, as evidence of what was read, and the target is brought
     up to date from the ledger. A later run continues from the checkpoint and adds nothing if nothing is new.
     """
     tables = Tables(spark, data_dir)
-    return _run(new_consumer("a", tables, work_dir), tables)
+    return _run(new_consumer("a", tables, work_dir, publish), tables, compact)
 
 
-def run_consumer_b(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def run_consumer_b(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, publish: bool = False, compact: bool = False
+) -> DataFrame:
     """Stream the feed into consumer B's ledger, and return its target: two lines per live order.
 
     Deletes are expanded into lines like all other events, so one delete removes both lines. Each line carries half
     the amount, rounded to cents. B shares no checkpoint, ledger or target with A.
     """
     tables = Tables(spark, data_dir)
-    return _run(new_consumer("b", tables, work_dir), tables)
+    return _run(new_consumer("b", tables, work_dir, publish), tables, compact)
 
 
 def start_consumer_from_snapshot(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -50,23 +58,27 @@ def start_consumer_from_snapshot(spark: SparkSession, data_dir: str, work_dir: s
     return consumer.ledger.read()
 
 
-def resume_consumer_a(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def resume_consumer_a(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, publish: bool = False, compact: bool = False
+) -> DataFrame:
     """Merge the events above A's stored ledger into its stored target, and return the merged table.
 
     It takes over a consumer that ran elsewhere, without a full refresh. An order with a new event gets one row or
     none; every other stored row stays as it is, even if it is wrong or repeated. `repair_target_a` deals with those.
     """
     tables = Tables(spark, data_dir)
-    return _run(stored_consumer("a", tables, work_dir), tables)
+    return _run(stored_consumer("a", tables, work_dir, publish), tables, compact)
 
 
-def resume_consumer_b(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def resume_consumer_b(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, publish: bool = False, compact: bool = False
+) -> DataFrame:
     """Merge the events above B's stored ledger into lines 1 and 2 of its stored target, and return the merged table.
 
     Like `resume_consumer_a`, but by order and line number, so stray line numbers stay as they are.
     """
     tables = Tables(spark, data_dir)
-    return _run(stored_consumer("b", tables, work_dir), tables)
+    return _run(stored_consumer("b", tables, work_dir, publish), tables, compact)
 
 
 def run_both_consumers(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -122,6 +134,8 @@ def resync_expired_consumer(spark: SparkSession, data_dir: str, work_dir: str |
     return consumer.ledger.since(consumer.start_version()).drop(COMMIT_TIME)
 
 
-def _run(consumer: Consumer, tables: Tables) -> DataFrame:
+def _run(consumer: Consumer, tables: Tables, compact: bool) -> DataFrame:
     consumer.run(tables.stream("order_feed"))
+    if compact:
+        consumer.compact()
     return consumer.target.rows()

@@ -1,4 +1,7 @@
-"""Jobs that keep further tables current from a feed or a ledger. Each handles what is available and stops."""
+"""Jobs that keep further tables current from a feed or a ledger. Each handles what is available and stops.
+
+Those with keyed tables take `compact`, which ends the run by folding the batches gathered so far.
+"""
 
 from collections.abc import Sequence
 
@@ -49,34 +52,40 @@ def quarantine_bad_events(spark: SparkSession, data_dir: str, work_dir: str | No
     return screen.tally()
 
 
-def stream_region_totals(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_region_totals(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, compact: bool = False
+) -> DataFrame:
     """Keep the number and amount of live orders per region, taking back deleted, changed and moved orders.
 
     What is taken back comes from the job's own record of each order, so lost preimages and wrong old values in the
     feed cannot make the totals drift.
     """
     totals = RegionTotals(work_folder(spark, work_dir) / "region_totals")
-    totals.run(Tables(spark, data_dir).stream("order_feed"))
+    totals.run(Tables(spark, data_dir).stream("order_feed"), compact)
     return totals.table.read()
 
 
-def stream_customer_extremes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_customer_extremes(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, compact: bool = False
+) -> DataFrame:
     """Keep each customer's largest and newest live order, falling back to the next when that one goes.
 
     Deleted and replaced values leave no trace, and a customer without live orders has no row.
     """
     extremes = CustomerExtremes(work_folder(spark, work_dir) / "customer_extremes")
-    extremes.run(Tables(spark, data_dir).stream("order_feed"))
+    extremes.run(Tables(spark, data_dir).stream("order_feed"), compact)
     return extremes.table.read()
 
 
-def stream_variable_lines(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_variable_lines(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, compact: bool = False
+) -> DataFrame:
     """Keep a table with one line per 100 of an order's amount, withdrawing the lines that a change leaves behind.
 
     An order has 1 to 12 lines. They are replaced as a set, so the job needs neither preimages nor the old amount.
     """
     lines = Target(work_folder(spark, work_dir) / "variable_lines", VARIABLE_LINES)
-    lines.run(Tables(spark, data_dir).stream("order_feed"))
+    lines.run(Tables(spark, data_dir).stream("order_feed"), compact)
     return lines.rows()
 
 
@@ -90,23 +99,27 @@ def stream_update_diffs(spark: SparkSession, data_dir: str, work_dir: str | None
     return audit.table.read()
 
 
-def stream_daily_change_volume(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_daily_change_volume(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, compact: bool = False
+) -> DataFrame:
     """Keep daily counts of inserts, updates and deletes per region, with the net amount that they moved.
 
     A repeated event counts once, and a late one counts on the day of its commit.
     """
     volume = DailyChangeVolume(work_folder(spark, work_dir) / "daily_volume")
-    volume.run(Tables(spark, data_dir).stream("order_feed"))
+    volume.run(Tables(spark, data_dir).stream("order_feed"), compact)
     return volume.table.read()
 
 
-def stream_order_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_order_history(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, compact: bool = False
+) -> DataFrame:
     """Keep a history table of every order's values current, for consumers that must not lose overwritten values.
 
     It has the rows of `order_history_intervals`, but a run writes only the intervals that its events open or close.
     """
     history = OrderHistory(work_folder(spark, work_dir) / "order_history")
-    history.run(Tables(spark, data_dir).stream("order_feed"))
+    history.run(Tables(spark, data_dir).stream("order_feed"), compact)
     return history.intervals()
 
 
@@ -119,6 +132,7 @@ def apply_configured_changes(
     sequence_by: Sequence[str] = ("submitted_at", "update_id"),
     delete_when: str = "amount <= 0",
     leave_out: Sequence[str] = ("submitted_at", "update_id"),
+    compact: bool = False,
 ) -> DataFrame:
     """Keep the last row per key of any change table; by default, each customer's last submitted order per region.
 
@@ -127,5 +141,5 @@ def apply_configured_changes(
     changes = Tables(spark, data_dir).stream(table)
     folder = work_folder(spark, work_dir) / f"latest_{table}"
     latest = KeyedApply(folder, changes.schema, keys, sequence_by, delete_when, leave_out)
-    latest.run(changes)
+    latest.run(changes, compact)
     return latest.rows()

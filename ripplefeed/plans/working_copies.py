@@ -9,14 +9,14 @@ from ripplefeed.streaming.consumer import Consumer
 from ripplefeed.workspace import work_folder
 
 
-def new_consumer(name: str, tables: Tables, work_dir: str | None) -> Consumer:
+def new_consumer(name: str, tables: Tables, work_dir: str | None, publish: bool = False) -> Consumer:
     """A consumer that owes nothing to the stored ledgers and targets."""
-    return Installation(work_folder(tables.spark, work_dir)).consumers[name]
+    return Installation(work_folder(tables.spark, work_dir), publish).consumers[name]
 
 
-def stored_consumer(name: str, tables: Tables, work_dir: str | None) -> Consumer:
+def stored_consumer(name: str, tables: Tables, work_dir: str | None, publish: bool = False) -> Consumer:
     """A consumer that continues its stored ledger and target."""
-    return take_over(new_consumer(name, tables, work_dir), tables)
+    return take_over(new_consumer(name, tables, work_dir, publish), tables)
 
 
 def with_stored_feed(tables: Tables, work_dir: str | None, version: int | None = None) -> Installation:

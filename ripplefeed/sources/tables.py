@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ripplefeed.folder import Folder
-from ripplefeed.operators.combine import highest, tagged_union
+from ripplefeed.operators.combine import highest, named, tagged_union
 from ripplefeed.schemas import INPUT_TABLES, VERSION
 
 CONSUMER_NAMES = ("a", "b")
@@ -25,7 +25,8 @@ def stream_files(spark: SparkSession, path: str, schema: StructType, max_files:
     repeats one batch and not the whole run.
     """
     limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
-    return spark.readStream.schema(schema).options(maxFileAge=MAX_FILE_AGE, **limit).parquet(path).select(schema.names)
+    files = spark.readStream.schema(schema).options(maxFileAge=MAX_FILE_AGE, **limit).parquet(path)
+    return files.select(*map(named, schema.names))
 
 
 def stream_table(table: Folder, schema: StructType, max_files: int | None = None) -> DataFrame:
@@ -45,13 +46,18 @@ class Tables:
         """Where the named table lies."""
         return f"{self.data_dir.rstrip('/')}/{name}.parquet"
 
+    def schema(self, name: str) -> StructType:
+        """The declared schema of the named table or, if it has none, that of its files."""
+        return INPUT_TABLES.get(name) or self.spark.read.parquet(self.path(name)).schema
+
     def read(self, name: str) -> DataFrame:
         """The named table as it is now."""
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name)).select(INPUT_TABLES[name].names)
+        schema = self.schema(name)
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*map(named, schema.names))
 
     def stream(self, name: str, max_files: int | None = None) -> DataFrame:
         """The named table as a stream of its files."""
-        return stream_table(Folder(self.spark, self.path(name)), INPUT_TABLES[name], max_files)
+        return stream_table(Folder(self.spark, self.path(name)), self.schema(name), max_files)
 
     def edition(self, name: str) -> str:
         """A label for the named table that stays the same as long as its files do."""

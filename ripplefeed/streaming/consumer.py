@@ -135,6 +135,12 @@ class Consumer:
                 self._fix(fixes.fillna({CHANGE_TYPE: DELETE, VERSION: version}))
         return report
 
+    def compact(self) -> list[str]:
+        """Fold the target's batches into one base. Returns glob patterns for the files that it no longer needs."""
+        with self.lease.held():
+            self.target.table.compact()
+            return self.target.table.replaced_files()
+
     def bounded_runs(self) -> DataFrame:
         """What each `run_through` read, and the `target_rows` after it, found in one pass and not by a count per run.
 

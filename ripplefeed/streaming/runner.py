@@ -35,10 +35,12 @@ class StreamJob(ABC):
         """The rows and columns that `apply` looks at. Only a choice made here reaches the scan."""
         return stream
 
-    def run(self, stream: DataFrame) -> None:
-        """Apply what the stream has available beyond the checkpoint, and stop."""
+    def run(self, stream: DataFrame, compact: bool = False) -> None:
+        """Apply what the stream has available beyond the checkpoint, `compact` if asked to, and stop."""
         with self._lease.held():
             drain(self.needed(stream), self.folder, self.apply)
+            if compact:
+                self._compact()
 
     def compact(self) -> None:
         """Fold the batches that the job's tables have gathered, to keep lookups and reads cheap."""

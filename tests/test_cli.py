@@ -3,6 +3,8 @@ import json
 import pytest
 
 from ripplefeed.cli import main
+from ripplefeed.folder import Folder
+from ripplefeed.installation import Installation
 
 
 @pytest.fixture
@@ -75,3 +77,12 @@ def test_plan_prints_or_writes_its_result_and_never_overwrites(command, spark, o
     assert command("plan", "compact_ledger", *folders) == []
     assert spark.read.parquet(str(tmp_path / "result")).count() > 0
     assert "exists already" in command("plan", "compact_ledger", *folders)
+
+
+def test_plan_can_end_by_publishing_and_compacting(command, spark, odd_dir, tmp_path):
+    folders = ["--data", odd_dir, "--work", str(tmp_path / "work")]
+    assert "nothing to compact" in command("plan", "validate_key_lists", *folders, "--compact")
+    rows = command("--publish", "plan", "resume_consumer_a", *folders, "--compact")
+    consumer = Installation(Folder(spark, str(tmp_path / "work"))).consumers["a"]
+    assert len(consumer.target.table.layers()) == 1
+    assert spark.read.parquet(consumer.publication.current.path).count() == len(rows) > 0

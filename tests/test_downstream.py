@@ -7,6 +7,7 @@ import pytest
 
 from ripplefeed.folder import Folder
 from ripplefeed.operators.views import ENRICHED_ORDERS, ORDER_COPY, ORDER_LINES
+from ripplefeed.plans.streams import apply_configured_changes
 from ripplefeed.schemas import ORDER
 from ripplefeed.sources.change_log import ChangeLog
 from ripplefeed.sources.publication import Publication
@@ -76,6 +77,14 @@ def test_keys_and_sequence_may_have_any_name_and_type(spark, folder):
         KeyedApply(folder, changes.schema, ["key"], ["place"])
 
 
+def test_plan_applies_a_table_that_the_library_does_not_know(spark, tmp_path):
+    rows = [("on", 1, "set"), ("off", 1, "set"), ("off", 2, "drop")]
+    frame(spark, rows, "flag string, step int, action string").write.parquet(str(tmp_path / "flags.parquet"))
+    rules = {"keys": ["flag"], "sequence_by": ["step"], "delete_when": "action = 'drop'"}
+    flags = apply_configured_changes(spark, str(tmp_path), table="flags", leave_out=["step", "action"], **rules)
+    assert flags.collect() == [("on",)]
+
+
 @pytest.mark.parametrize(
     "rules",
     [

@@ -10,7 +10,6 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from ripplefeed.folder import Folder
 from ripplefeed.operators.fold import live_order_ids
 from ripplefeed.schemas import BIGINT, TEXT, UTC_TIME, schema_of
 from ripplefeed.sources.change_log import ChangeLog
