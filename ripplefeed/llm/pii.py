@@ -26,7 +26,7 @@ from ripplefeed.llm.semi_crf import SemiCrf
 
 KINDS = (*PATTERNS, "secret", "national_id", "iban", "address", "name")
 SPANS = "array<struct<kind string, start long, end long>>"
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 2500
 
 
 def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> SemiCrf:

@@ -35,6 +35,8 @@ LOOK_ALIKES = (
     *("password is required", "the secret of", "a token for", "password reset", "secret Garden", "token 1", "##### ##"),
     *("name of", "name is not", "Dear all", "dear me", "5 ms later", "name. The", "# miles down the road", "ASIAN"),
     *("```#", "``####", "````##", "`#`#`#", "^" * 12, "9##.###.#.#", "##.#.7##.###", "#.##.#####.#", "#" * 13),
+    *("{word}#", "{word}##", "x#", "v#", "u####", "x%%", "#e-##", "{word}_#", "{word}={word}#", "# of the {Word}"),
+    *('name" | {Word}', "name). {Word}", "name. {Word}", 'the token "{Word}"', "# {word} {word} {Word}"),
     *(" ".join(["#" * digits] * 12) for digits in (2, 3, 4, 4, 5, 5)),
 )
 COMMON_WORDS = "the of and to in is for with at from on call see der die und le la et el que de".split()
@@ -53,8 +55,8 @@ class _Writer(random.Random):
         kinds = (self.email, self.ip, self.card, self.phone, self.national_id, self.iban, self.address, self.name)
         text, spans = self.filler(), []
         for _ in range(self.randint(1, 2)):
-            if self.random() < 0.4:
-                text += self.fill(self.choice(LOOK_ALIKES))
+            if self.random() < 0.5:
+                text += self.look_alike()
             else:
                 make = self.choice([*kinds, self.name, self.secret, self.secret, self.secret])
                 value, phrase = make()
@@ -67,6 +69,10 @@ class _Writer(random.Random):
                 text += self.choice([" ", " ", ", ", ". "]) + self.word() + " " + self.filler()
         return (text[: spans[-1].end] if spans and self.random() < 0.15 else text), spans
 
+    def look_alike(self) -> str:
+        value = self.fill(self.choice(LOOK_ALIKES)).format(word=self.word(), Word=self.proper(1))
+        return self.choice(["{}", "{}", "{}", '"{}"', "({})", "*{}*"]).format(value)
+
     def email(self) -> tuple[str, str]:
         name = self.choice([self.word(), f"{self.word()}.{self.word()}", self.word() + self.fill("_##")])
         return f"{name}@{self.word()}.{self.choice(['example', 'example.org', 'test'])}", "[]"

@@ -93,6 +93,7 @@ class Line:
             f"form {form}",
             f"among numbers {among_numbers} {length > 1}",
             f"before {before}",
+            f"unannounced {not cue} {validity} {length > 1}",
             f"cue {cue}{opening} {min(length, 4)}",
             f"cue and mix {cue}{opening} {mix}",
             f"cue and outline {cue} {outline[:12]}",
