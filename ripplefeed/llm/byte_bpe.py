@@ -11,7 +11,6 @@ input row gives one result row, whether its `doc_id` is null, repeated or unique
 import base64
 import re
 from collections.abc import Iterator, Sequence
-from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -38,6 +37,7 @@ class ByteBpe:
         fields = rank_file.split()
         self._ranks = dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
         self._splitting = self._encoding(SPLIT_PATTERN)
+        self._merging: tiktoken.Encoding | None = None
         self._chunk_chars = chunk_chars
 
     def encode(self, text: str) -> bytes:
@@ -56,12 +56,9 @@ class ByteBpe:
                 yield self._splitting.encode_ordinary(chunk)
             else:
                 # A very long match overflows the stack of tiktoken's own regular expressions.
+                self._merging = self._merging or self._encoding(r"(?s).+")
                 yield from (self._merging.encode_ordinary(match[0]) for match in regex.finditer(SPLIT_PATTERN, chunk))
 
-    @cached_property
-    def _merging(self) -> tiktoken.Encoding:
-        return self._encoding(r"(?s).+")
-
     def _encoding(self, pattern: str) -> tiktoken.Encoding:
         return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
 
