@@ -31,7 +31,8 @@ def unwrap(wrapped: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def row_key() -> Column:
     """A join key that tells apart rows with the same or no `doc_id` unless their texts are equal too."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    # The cast gives the key the type that it has after Parquet, or a join would cast it and shuffle the rows again.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id long, text_hash long>")
 
 
 def map_texts(
