@@ -156,7 +156,7 @@ class LineIndex:
 
     def _counts(self, changes: Sequence[dict], digests: DataFrame | None = None) -> DataFrame:
         counts = self._read("counts", changes)
-        if digests is not None:
+        if changes and digests is not None:
             counts = counts.join(materialize(digests), DIGEST, "left_semi")
         return (_latest(counts, DIGEST) if len(changes) > 1 else counts).select(*DIGEST, "n_docs", "keeper")
 
