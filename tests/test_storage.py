@@ -11,12 +11,13 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from ripplefeed.operators.fold import live_order_ids
+from ripplefeed.operators.key_set import KeySet, order_id_table
 from ripplefeed.schemas import BIGINT, TEXT, UTC_TIME, schema_of
 from ripplefeed.sources.change_log import ChangeLog
 from ripplefeed.sources.journal import Journal
 from ripplefeed.sources.keyed_table import KeyedTable
 from ripplefeed.sources.lease import BusyError, Lease
-from ripplefeed.sources.segments import SegmentLog
+from ripplefeed.sources.segments import ROWS_PER_PAGE, SegmentLog
 from ripplefeed.workspace import shared_folder
 from tests.support import bag, column, event, frame, live_orders, write_tables
 
@@ -149,6 +150,15 @@ def test_row_count_is_carried_through_merges_and_a_compaction(spark, folder):
         assert table.row_count() == count
 
 
+def test_looking_up_two_scattered_keys_reads_two_pages(spark, folder):
+    table = KeyedTable(folder, schema_of(order_id=BIGINT), ["order_id"])
+    table.merge(spark.range(50_000, 0, -1, 1).selectExpr("id AS order_id", "false AS _removed"), "load")
+    found = table.read(by_key=KeySet.measured(order_id_table(spark, [7, 49_000])).narrow)
+    assert sorted(found.collect()) == [(7,), (49_000,)]
+    scan = found._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 2 * ROWS_PER_PAGE
+
+
 def test_table_works_without_the_files_that_a_compaction_replaced(spark, folder):
     table = KeyedTable(folder, PAIRS, ["key"])
     table.merge(changes(spark, ("x", 1), ("y", 2)), "first")
