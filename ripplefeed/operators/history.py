@@ -16,7 +16,7 @@ from ripplefeed.functions.events import (
     up_to,
 )
 from ripplefeed.functions.money import total
-from ripplefeed.functions.times import MICROS_PER_SECOND, epoch_micros, whole_seconds_between
+from ripplefeed.functions.times import epoch_micros, whole_seconds_between
 from ripplefeed.operators.combine import tagged_union, union_all
 from ripplefeed.operators.fold import counted_events, deleted_order_ids, removals
 from ripplefeed.operators.key_set import KeySet
@@ -138,12 +138,14 @@ def states_at(feed: DataFrame, lookups: DataFrame, moment: str) -> DataFrame:
             asked.select("order_id", "instant", F.lit(True).alias("asked")),
         ]
     )
-    instants = marks.groupBy("order_id", "instant").agg(
-        latest("customer", "amount").alias("event"), F.bool_or("asked").alias("asked")
+    instants = materialize(
+        marks.groupBy("order_id", "instant").agg(
+            latest("customer", "amount").alias("event"), F.bool_or("asked").alias("asked")
+        )
     )
-    by_minute = Timeline(["order_id"], "instant", stretch=60 * MICROS_PER_SECOND)
     answers = (
-        by_minute.max_before(instants, F.col("event"), "earlier")
+        Timeline.per_order(instants, "instant")
+        .max_before(instants, F.col("event"), "earlier")
         .where("asked")
         .select("order_id", "instant", F.greatest("earlier", "event").alias("event"))
     )

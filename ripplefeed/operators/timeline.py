@@ -18,9 +18,9 @@ MAX_WINDOW_ROWS = 50_000
 class Timeline:
     """Rows that are unique by their non-null `keys`, an integer `position` and, if that can repeat, their `ties`.
 
-    With a `stretch`, the axis is cut into stretches of that many positions. One window runs inside each stretch, a
-    second over one summary per stretch, and the two results are combined. No window then holds more rows than a
-    stretch has positions, or than there are stretches. If the `long_keys` are known, only their rows are cut.
+    With a `stretch`, the axis is cut into stretches of that many positions, and a window runs inside each. What earlier
+    stretches carry over comes from a timeline of one summary per stretch, which is cut in turn if it is long. No window
+    then holds more rows than a stretch has positions. If the `long_keys` are known, only their rows are cut.
     """
 
     keys: Sequence[str]
@@ -30,9 +30,9 @@ class Timeline:
     long_keys: KeySet | None = None
 
     @classmethod
-    def per_order(cls, events: DataFrame) -> "Timeline":
-        """A timeline for the versions of each order in `events`."""
-        return cls.measured(events, ["order_id"], VERSION).cut_only_where_long(events)
+    def per_order(cls, events: DataFrame, position: str = VERSION) -> "Timeline":
+        """A timeline for each order in `events`, by default along its versions."""
+        return cls.measured(events, ["order_id"], position).cut_only_where_long(events)
 
     @classmethod
     def measured(cls, rows: DataFrame, keys: Sequence[str], position: str, ties: Sequence[str] = ()) -> "Timeline":
@@ -81,15 +81,17 @@ class Timeline:
             return histories.withColumn(name, aggregate(value).over(preceding(self.keys, self.position, *self.ties)))
 
         def in_stretches(histories: DataFrame) -> DataFrame:
-            part = [*self.keys, "_stretch"]
+            number, summary, carried = f"_{self.position}_stretch", f"_{name}_summary", f"_{name}_carried"
+            part = [*self.keys, number]
             stretch = F.call_function("div", F.col(self.position), F.lit(self.stretch))
-            cut = materialize(histories).withColumn("_stretch", stretch)
-            summaries = cut.groupBy(*part).agg(aggregate(value).alias("_summary"))
-            carried = aggregate(F.col("_summary")).over(preceding(self.keys, "_stretch"))
+            cut = materialize(histories).withColumn(number, stretch)
+            summaries = cut.groupBy(*part).agg(aggregate(value).alias(summary))
+            by_stretch = Timeline.measured(cut, self.keys, number)
+            earlier = by_stretch._scan(summaries, F.col(summary), carried, aggregate, combine, direction)
             within = aggregate(value).over(preceding(part, self.position, *self.ties))
             return (
-                cut.join(summaries.select(*part, carried.alias("_carried")), part)
-                .withColumn(name, combine(F.col("_carried"), within))
+                cut.join(earlier.drop(summary), part)
+                .withColumn(name, combine(F.col(carried), within))
                 .select(*rows.columns, name)
             )
 
