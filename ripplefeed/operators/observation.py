@@ -1,6 +1,6 @@
 """Reports on the state of a source and its two consumers."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +11,7 @@ from ripplefeed.functions.payloads import json_payload
 from ripplefeed.operators.combine import all_of, one_row_each, tagged_union, union_all
 from ripplefeed.operators.key_set import KeySet, RowFilter, order_id_table
 from ripplefeed.schemas import BIGINT, CHANGE_TYPE, TEXT, VERSION
+from ripplefeed.workspace import materialize
 
 SAMPLE_ORDER_IDS = range(1, 16)
 DEFAULT_FOCUS = "42"
@@ -29,6 +30,7 @@ METRICS = (
     "source_round_events",
 )
 SHOWN_VALUES = ("customer", "region", "amount")
+ENTRY = ("consumer", VERSION, CHANGE_TYPE)
 
 
 @dataclass(frozen=True)
@@ -49,9 +51,7 @@ class SystemState:
 
 def metrics(state: SystemState) -> DataFrame:
     """One row with the size of every table and the events since the baseline."""
-    sized = {"source": state.live_orders, **state.targets}
-    sizes = [rows.selectExpr(f"count(*) AS {name}_rows") for name, rows in sized.items()]
-    return _into_one_row([*sizes, *_event_counts(state.feed, state.ledgers, state.baseline)]).select(*METRICS)
+    return _metrics(state, _entry_counts(state.ledgers))
 
 
 def catch_up(feed: DataFrame, ledgers: Mapping[str, DataFrame], baseline: int | None) -> DataFrame:
@@ -73,7 +73,8 @@ def catch_up(feed: DataFrame, ledgers: Mapping[str, DataFrame], baseline: int |
         }
         for name in ledgers
     }
-    return _into_one_row(_event_counts(feed, ledgers, baseline)).select(one_row_each("consumer", per_consumer))
+    counts = _event_counts(feed, _entry_counts(ledgers), ledgers, baseline)
+    return _into_one_row(counts).select(one_row_each("consumer", per_consumer))
 
 
 def presence(
@@ -94,37 +95,19 @@ def ledger_entries(ledgers: Mapping[str, DataFrame]) -> DataFrame:
     The ids are cut to the sample size in each task before they are shuffled and collected, so a snapshot, which puts
     every order into one group, is no hot spot.
     """
-    entry = ["consumer", "commit_version", "change_type"]
-    events = tagged_union("consumer", ledgers).select(
-        "consumer", F.col(VERSION).alias("commit_version"), F.col(CHANGE_TYPE).alias("change_type"), "order_id"
-    )
-    place = F.row_number().over(Window.partitionBy("commit_version", "change_type", "consumer").orderBy("order_id"))
-    samples = events.withColumn("place", place).where(F.col("place") <= SAMPLE_IDS_PER_ENTRY)
-    return (
-        union_all([events.groupBy(*entry).count(), samples])
-        .groupBy(*entry)
-        .agg(F.sum("count").alias("events"), F.sort_array(F.collect_list("order_id")).alias("sample_ids"))
-    )
+    return _with_sample_ids(_entry_counts(ledgers), ledgers)
 
 
 def recent_ledger_entries(ledgers: Mapping[str, DataFrame], count: int = RECENT_ENTRIES) -> DataFrame:
-    """Each consumer's newest `ledger_entries`, numbered by `entry_rank`. Only their versions are summarised."""
-
-    def newest_commits(ledger: DataFrame) -> DataFrame:
-        versions = ledger.select(VERSION).distinct().orderBy(F.desc(VERSION)).limit(count)
-        return ledger.where(F.col(VERSION) >= versions.agg(F.min(VERSION)).scalar())
-
-    newest_first = Window.partitionBy("consumer").orderBy(F.desc("commit_version"), F.asc_nulls_first("change_type"))
-    return (
-        ledger_entries({name: newest_commits(ledger) for name, ledger in ledgers.items()})
-        .withColumn("entry_rank", F.row_number().over(newest_first))
-        .where(F.col("entry_rank") <= count)
-        .select("consumer", "entry_rank", "commit_version", "change_type", "events", "sample_ids")
-    )
+    """Each consumer's newest `ledger_entries`, numbered by `entry_rank`. Ids are read only from their versions."""
+    return _newest_entries(materialize(_entry_counts(ledgers)), ledgers, count)
 
 
 def state_report(state: SystemState, focus: Sequence[int], max_rows: int = MAX_REPORT_ROWS) -> DataFrame:
-    """Metrics, presence and recent ledger entries as rows of `section_name`, `item` and a JSON `payload`."""
+    """Metrics, presence and recent ledger entries as rows of `section_name`, `item` and a JSON `payload`.
+
+    Each ledger is counted once, by version and type. That gives its totals, its newest entries and their sizes.
+    """
 
     def section(rows: DataFrame, part: int, name: Column, place: Column, item: Column, payload: Column) -> DataFrame:
         columns = {"part": F.lit(part), "section_name": name, "place": place.cast(BIGINT), "item": item.cast(TEXT)}
@@ -133,11 +116,12 @@ def state_report(state: SystemState, focus: Sequence[int], max_rows: int = MAX_R
     wanted = _wanted_orders(order_id_table(state.feed.sparkSession, focus))
     is_listed = F.col("order_id").isin(*focus, *SAMPLE_ORDER_IDS)
     records = _look_up(state.history, state.targets, wanted, lambda rows: rows.where(is_listed)).drop("focused")
-    entries = recent_ledger_entries(state.ledgers).withColumnsRenamed(
+    entry_counts = materialize(_entry_counts(state.ledgers))
+    entries = _newest_entries(entry_counts, state.ledgers, RECENT_ENTRIES).withColumnsRenamed(
         {"commit_version": "version", "change_type": "change"}
     )
     sections = [
-        section(metrics(state), 1, F.lit("metrics"), F.lit(0), F.lit("all"), json_payload(*METRICS)),
+        section(_metrics(state, entry_counts), 1, F.lit("metrics"), F.lit(0), F.lit("all"), json_payload(*METRICS)),
         section(records, 2, F.lit("records"), F.col("order_id"), F.col("order_id"), json_payload(*records.columns)),
         section(
             entries,
@@ -197,14 +181,51 @@ def _look_up(history: DataFrame, targets: Mapping[str, DataFrame], wanted: DataF
     )
 
 
-def _event_counts(feed: DataFrame, ledgers: Mapping[str, DataFrame], baseline: int | None) -> list[DataFrame]:
+def _metrics(state: SystemState, entry_counts: DataFrame) -> DataFrame:
+    sized = {"source": state.live_orders, **state.targets}
+    sizes = [rows.selectExpr(f"count(*) AS {name}_rows") for name, rows in sized.items()]
+    events = _event_counts(state.feed, entry_counts, state.ledgers, state.baseline)
+    return _into_one_row([*sizes, *events]).select(*METRICS)
+
+
+def _entry_counts(ledgers: Mapping[str, DataFrame]) -> DataFrame:
+    return tagged_union("consumer", ledgers).groupBy(*ENTRY).agg(F.count("*").alias("events"))
+
+
+def _event_counts(
+    feed: DataFrame, entry_counts: DataFrame, consumers: Iterable[str], baseline: int | None
+) -> list[DataFrame]:
     is_new = above(baseline)
-    counts = [feed.where(is_new).agg(F.count("*").alias("source_round_events"))]
-    for name, ledger in ledgers.items():
-        counts.append(
-            ledger.agg(F.count("*").alias(f"{name}_total_events"), F.count_if(is_new).alias(f"{name}_round_events"))
-        )
-    return counts
+    sums = [
+        F.zeroifnull(F.sum(F.when((F.col("consumer") == name) & counted, F.col("events")))).alias(f"{name}_{metric}")
+        for name in consumers
+        for metric, counted in {"total_events": F.lit(True), "round_events": is_new}.items()
+    ]
+    return [feed.where(is_new).agg(F.count("*").alias("source_round_events")), entry_counts.agg(*sums)]
+
+
+def _newest_entries(entry_counts: DataFrame, ledgers: Mapping[str, DataFrame], count: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("consumer").orderBy(F.desc(VERSION), F.asc_nulls_first(CHANGE_TYPE)))
+    newest = entry_counts.withColumn("entry_rank", rank).where(F.col("entry_rank") <= count)
+    first_versions = dict(newest.groupBy("consumer").agg(F.min(VERSION)).collect())
+    tails = {name: ledger.where(F.col(VERSION) >= F.lit(first_versions.get(name))) for name, ledger in ledgers.items()}
+    return (
+        _with_sample_ids(newest, tails)
+        .where(F.col("entry_rank").isNotNull())
+        .select("consumer", "entry_rank", "commit_version", "change_type", "events", "sample_ids")
+    )
+
+
+def _with_sample_ids(entries: DataFrame, ledgers: Mapping[str, DataFrame]) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(VERSION, CHANGE_TYPE, "consumer").orderBy("order_id"))
+    events = tagged_union("consumer", ledgers).select(*ENTRY, "order_id", place.alias("place"))
+    figures = [F.max(name).alias(name) for name in entries.columns if name not in ENTRY]
+    return (
+        union_all([entries, events.where(F.col("place") <= SAMPLE_IDS_PER_ENTRY)])
+        .groupBy(*ENTRY)
+        .agg(*figures, F.sort_array(F.collect_list("order_id")).alias("sample_ids"))
+        .withColumnsRenamed({VERSION: "commit_version", CHANGE_TYPE: "change_type"})
+    )
 
 
 def _into_one_row(single_rows: Sequence[DataFrame]) -> DataFrame:

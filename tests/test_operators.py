@@ -1,6 +1,8 @@
 """The general operators against brute force, on both sides of their size checks."""
 
 import random
+import re
+from itertools import accumulate
 
 import pytest
 from hypothesis import given, settings
@@ -74,6 +76,15 @@ def test_only_long_histories_are_cut(spark, monkeypatch):
     assert bag(found) == bag((n, *step) for n in versions for step in enumerate(versions[n], start=1))
 
 
+def test_summaries_of_many_stretches_are_cut_too(spark, monkeypatch):
+    monkeypatch.setattr(timeline, "MAX_WINDOW_ROWS", 10)
+    positions = range(-100, 100)
+    rows = frame(spark, [(1, at, at % 7) for at in positions], "key long, at long, value long")
+    found = Timeline(["key"], "at", stretch=2).running_total(rows, F.col("value"), "total")
+    assert physical_plan(found).count("Window [") == 3
+    assert bag(found.select("at", "total")) == bag(zip(positions, accumulate(at % 7 for at in positions)))
+
+
 def test_interval_join_agrees_with_nested_loops(spark):
     rng = random.Random(2)
     starts = [rng.randint(-50, 50) for _ in range(40)]
@@ -165,6 +176,13 @@ def test_sample_ids_are_cut_before_the_shuffle(spark, sample_dir):
     assert "row_number(), 10, Partial" in physical_plan(reports.ledger_commit_history(spark, sample_dir))
 
 
+def test_state_report_returns_to_each_ledger_only_for_its_newest_versions(spark, sample_dir):
+    plan = physical_plan(reports.observe_full_state(spark, sample_dir))
+    scans = re.findall(r"FileScan.*ledger_[ab]\.parquet.*", plan)
+    assert len(scans) == 2
+    assert all("GreaterThanOrEqual(_commit_version," in scan for scan in scans)
+
+
 def test_short_result_is_sorted_and_long_one_fails(spark):
     countdown = spark.range(3, 0, -1)
     assert [row.id for row in sorted_or_fail(countdown, 3).collect()] == [1, 2, 3]
