@@ -76,9 +76,13 @@ def resume_consumer_b(
     """Merge the events above B's stored ledger into lines 1 and 2 of its stored target, and return the merged table.
 
     Like `resume_consumer_a`, but by order and line number, so stray line numbers stay as they are.
+    A long backlog changes much of the table, so the first merge is written out as a new base and later reads need no
+    join with the stored rows.
     """
     tables = Tables(spark, data_dir)
-    return _run(stored_consumer("b", tables, work_dir, publish), tables, compact)
+    consumer = stored_consumer("b", tables, work_dir, publish)
+    reads_stored_rows = any(layer.adopted_path for layer in consumer.target.table.layers())
+    return _run(consumer, tables, compact or reads_stored_rows)
 
 
 def run_both_consumers(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from ripplefeed.plans import consumers, propagation, source
 from ripplefeed.sources.journal import Journal
 from ripplefeed.sources.segments import SegmentLog
 from ripplefeed.sources.tables import Tables
-from tests.support import bag, column, commit_time, event, made_up_fault, order, write_tables
+from tests.support import bag, column, commit_time, event, made_up_fault, order, physical_plan, write_tables
 
 LOAD = [event(1, "insert", 1)]
 TAXED = (*order(1), Decimal("11.00"))
@@ -74,3 +74,12 @@ def test_retried_update_commits_once_and_new_updates_commit_again(spark, tmp_pat
     assert Installation(work).source.version() == 2
     plan(spark, write_tables(data_dir, {"order_updates": updates[1:]}), work.path)
     assert bag(Installation(work).source.rows()) == bag([order(1, "30.00")])
+
+
+def test_resumed_b_writes_its_merged_base_once(spark, sample_dir, folder):
+    first = bag(consumers.resume_consumer_b(spark, sample_dir, folder.path))
+    [base] = Installation(folder).consumers["b"].target.table.layers()
+    again = consumers.resume_consumer_b(spark, sample_dir, folder.path)
+    assert Installation(folder).consumers["b"].target.table.layers() == [base]
+    assert bag(again) == first
+    assert "Join" not in physical_plan(again)
