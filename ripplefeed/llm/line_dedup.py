@@ -31,6 +31,8 @@ SCHEMAS = {
     "filters": f"{FILTERS}, change int",
 }
 MIN_SHARDS = 16
+PREFIX = "change-"
+SUMMARY = "summary.json"
 
 
 @dataclass(frozen=True)
@@ -63,6 +65,25 @@ class LineIndex:
         if changes := self._changes():
             self._commit(changes, self._references(changes, docs.select("doc_id").distinct()), delta=-1)
 
+    def compact(self) -> list[str]:
+        """Fold all changes into one new subfolder, in which deleted documents leave no trace.
+
+        Nothing is removed. Returns the paths of the subfolders that can be, once running reads have ended.
+        """
+        if len(changes := self._changes()) > 1:
+            number = changes[-1]["change"] + 1
+            tables = {
+                "references": _held(self._read("references", changes)).withColumn("delta", F.lit(1)),
+                "counts": _latest(self._read("counts", changes), DIGEST).where("n_docs > 0"),
+                "filters": self._filters(changes).withColumn("change", F.lit(number)),
+            }
+            with self.folder.draft() as draft:
+                for name, rows in tables.items():
+                    materialize(rows, draft / name)
+                self._publish(draft, {**changes[-1], "change": number, "base": number})
+        base = min((change["change"] for change in self._changes()), default=0)
+        return [folder.path for folder in map(self._subfolder, range(base)) if folder.exists()]
+
     def counts(self) -> DataFrame:
         """Per digest (`high`, `low`) that a document holds: `n_docs` and `keeper`."""
         return self._counts(self._changes()).where("n_docs > 0")
@@ -100,7 +121,8 @@ class LineIndex:
         )
 
     def _commit(self, changes: Sequence[dict], references: DataFrame, delta: int) -> None:
-        number, last = len(changes), changes[-1] if changes else {"repeated": 0, "shards": 0}
+        last = changes[-1] if changes else {"change": -1, "repeated": 0, "shards": 0, "rule": self._rule}
+        number = last["change"] + 1
         is_repeated, was_repeated = F.col("n_docs") >= self.min_docs, F.col("n_docs_before") >= self.min_docs
         with self.folder.draft() as draft:
             references = materialize(references.withColumn("delta", F.lit(delta)), draft / "references")
@@ -119,10 +141,11 @@ class LineIndex:
                 shards = max(2 * needed, MIN_SHARDS)
                 filters = build_filters(members, shards)
             materialize(filters.withColumn("change", F.lit(number)), draft / "filters")
+            self._publish(draft, {**last, "change": number, "shards": shards, "repeated": repeated})
 
-            summary = {"change": number, "shards": shards, "repeated": repeated, "rule": self._rule}
-            (draft / "summary.json").write_json(summary)
-            draft.publish_as(self.folder / f"change-{number:06d}")
+    def _publish(self, draft: Folder, summary: dict) -> None:
+        (draft / SUMMARY).write_json(summary)
+        draft.publish_as(self._subfolder(summary["change"]))
 
     def _counts_after(self, changes: Sequence[dict], references: DataFrame, delta: int) -> DataFrame:
         touched = references.groupBy(DIGEST).agg(F.sum("delta").alias("net"), F.max("doc_id").alias("largest"))
@@ -151,8 +174,7 @@ class LineIndex:
     def _references(self, changes: Sequence[dict], wanted: DataFrame) -> DataFrame:
         """The pairs of digest and document that are held now, among those that match a row of `wanted`."""
         spread_by = "low" if "doc_id" in wanted.columns else "doc_id"
-        entries = look_up(self._read("references", changes), wanted, wanted.columns, spread_by)
-        return entries.groupBy(*DIGEST, "doc_id").agg(F.sum("delta").alias("net")).where("net > 0").drop("net")
+        return _held(look_up(self._read("references", changes), wanted, wanted.columns, spread_by))
 
     def _counts(self, changes: Sequence[dict], digests: DataFrame | None = None) -> DataFrame:
         counts = self._read("counts", changes)
@@ -166,16 +188,25 @@ class LineIndex:
         return (_latest(filters, ["shard"]) if len(same_shards) > 1 else filters).drop("change")
 
     def _read(self, table: str, changes: Sequence[dict]) -> DataFrame:
-        paths = [(self.folder / f"change-{change['change']:06d}" / table).path for change in changes]
+        paths = [(self._subfolder(change["change"]) / table).path for change in changes]
         rows = self.folder.spark.read.schema(SCHEMAS[table]).parquet(*paths)
         return rows if paths else rows.limit(0)
 
     def _changes(self) -> list[dict]:
-        names = [name for name in self.folder.names() if name.startswith("change-")]
-        changes = [(self.folder / name / "summary.json").read_json() for name in names]
-        if changes and changes[0]["rule"] != self._rule:
-            raise ValueError(f"the index in {self.folder.path} was built with {changes[0]['rule']}")
-        return changes
+        """The summaries of the last compaction and of the changes since, oldest first."""
+        numbers = [int(name.removeprefix(PREFIX)) for name in self.folder.names() if name.startswith(PREFIX)]
+        if not numbers:
+            return []
+        last = self._summary(max(numbers))
+        if last["rule"] != self._rule:
+            raise ValueError(f"the index in {self.folder.path} was built with {last['rule']}")
+        return [*map(self._summary, range(last.get("base", 0), last["change"])), last]
+
+    def _summary(self, number: int) -> dict:
+        return (self._subfolder(number) / SUMMARY).read_json()
+
+    def _subfolder(self, number: int) -> Folder:
+        return self.folder / f"{PREFIX}{number:06d}"
 
     @property
     def _rule(self) -> dict[str, int]:
@@ -199,6 +230,10 @@ def line_digests(text: bytes, min_chars: int) -> list[tuple[int, int, int]]:
     return digests
 
 
+def _held(references: DataFrame) -> DataFrame:
+    return references.groupBy(*DIGEST, "doc_id").agg(F.sum("delta").alias("net")).where("net > 0").drop("net")
+
+
 def _latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = F.struct(*(name for name in rows.columns if name not in keys))
     return rows.groupBy(*keys).agg(F.max_by(values, "change").alias("latest")).select(*keys, "latest.*")

@@ -1,5 +1,7 @@
 import random
+import shutil
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -75,6 +77,25 @@ def test_any_series_of_changes_equals_a_fresh_index(spark, folder, keys_per_shar
         assert clean(index, present) == cleaned(present)
 
 
+def test_compacted_index_needs_no_earlier_change_and_stays_reversible(spark, folder, tmp_path):
+    texts = dict.fromkeys(range(4), FOOTER)
+    assert LineIndex(folder / "index").compact() == []
+    index = index_lines(documents(spark, [*texts.items(), (9, f"{FOOTER}\n{FOOTER} again")]), folder / "index")
+    index.delete(documents(spark, [(9, None)]))
+    assert [Path(path).name for path in index.compact()] == ["change-000000", "change-000001"]
+    assert len(index.compact()) == 2
+
+    shutil.copytree(tmp_path / "index" / "change-000002", tmp_path / "copy" / "change-000002")
+    index = LineIndex(folder / "copy")
+    assert index.counts().select("n_docs", "keeper").collect() == [(4, 3)]
+    assert clean(index, texts) == cleaned(texts)
+    index.delete(documents(spark, [(2, None), (3, None)]))
+    assert clean(index, {0: FOOTER, 1: FOOTER}) == {0: FOOTER, 1: FOOTER}
+    index.insert(documents(spark, [(1, FOOTER), (9, FOOTER)]))
+    assert index.counts().select("n_docs", "keeper").collect() == [(3, 9)]
+    assert clean(index, {1: FOOTER, 9: FOOTER}) == {1: "", 9: FOOTER}
+
+
 def test_failed_change_leaves_the_index_as_it_was(spark, folder, monkeypatch):
     texts = dict.fromkeys(range(3), FOOTER)
     assert clean(LineIndex(folder), texts) == texts
