@@ -53,12 +53,7 @@ class LineIndex:
 
     def insert(self, docs: DataFrame) -> None:
         """Count the lines of `docs`. Inserting a document again changes nothing; to replace one, delete it first."""
-        changes = self._changes()
-        gained = self._lines(docs).select(*DIGEST, "row_key.doc_id").distinct()
-        if changes:
-            held = self._references(changes, wrap(docs).select("doc_id").distinct())
-            gained = gained.join(held, [*DIGEST, "doc_id"], "left_anti")
-        self._commit(changes, gained, delta=1)
+        self._insert(docs, self._lines(docs))
 
     def delete(self, docs: DataFrame) -> None:
         """Forget the documents with the `doc_id`s of `docs`. Their texts are not needed, and unknown ids do nothing."""
@@ -88,18 +83,32 @@ class LineIndex:
         """Per digest (`high`, `low`) that a document holds: `n_docs` and `keeper`."""
         return self._counts(self._changes()).where("n_docs > 0")
 
-    def clean(self, docs: DataFrame) -> DataFrame:
-        """Per row: `doc_id`, `text` without its repeated lines, `n_lines` before dropping and `n_dropped`."""
-        return self._cleaned(docs).select("doc_id", "text", "n_lines", "n_dropped")
+    def clean(self, docs: DataFrame, insert: bool = False) -> DataFrame:
+        """Per row: `doc_id`, `text` without its repeated lines, `n_lines` before dropping and `n_dropped`.
+
+        With `insert`, the documents are inserted first, and one pass over their texts finds the lines for both steps.
+        """
+        return self._cleaned(docs, insert).select("doc_id", "text", "n_lines", "n_dropped")
 
-    def rewrite(self, docs: DataFrame) -> DataFrame:
-        """The rows with all their columns, and `text` without its repeated lines."""
-        return unwrap(self._cleaned(docs), docs.columns)
+    def rewrite(self, docs: DataFrame, insert: bool = False) -> DataFrame:
+        """Like `clean`, but the rows with all their own columns."""
+        return unwrap(self._cleaned(docs, insert), docs.columns)
+
+    def _insert(self, docs: DataFrame, digests: DataFrame) -> None:
+        changes = self._changes()
+        gained = digests.select(*DIGEST, "row_key.doc_id").distinct()
+        if changes:
+            held = self._references(changes, wrap(docs).select("doc_id").distinct())
+            gained = gained.join(held, [*DIGEST, "doc_id"], "left_anti")
+        self._commit(changes, gained, delta=1)
 
-    def _cleaned(self, docs: DataFrame) -> DataFrame:
+    def _cleaned(self, docs: DataFrame, insert: bool) -> DataFrame:
+        digests = materialize(self._lines(docs))
+        if insert:
+            self._insert(docs, digests)
         changes = self._changes()
         shards = changes[-1]["shards"] if changes else MIN_SHARDS
-        suspects = probe_filters(materialize(self._lines(docs)), self._filters(changes), shards)
+        suspects = probe_filters(digests, self._filters(changes), shards)
         counts = self._counts(changes, suspects.select(DIGEST).distinct() if len(changes) > 1 else None)
         repeated = counts.where(F.col("n_docs") >= self.min_docs).select(*DIGEST, "keeper")
         dropped = materialize(

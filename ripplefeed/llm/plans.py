@@ -22,6 +22,7 @@ from ripplefeed.llm import (
 from ripplefeed.llm.pii_patterns import PATTERNS
 from ripplefeed.llm.vocabularies import vocabulary_path
 from ripplefeed.sources.tables import Tables
+from ripplefeed.workspace import work_folder
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 PIECE_FILE = "piece_bpe_32k.model"
@@ -78,9 +79,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of lines, how many go as repeated, and a digest of what stays."""
-    docs = read_table(spark, data_dir, "documents")
+    cleaned = line_dedup.LineIndex(work_folder(spark)).clean(read_table(spark, data_dir, "documents"), insert=True)
     kept = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
-    return line_dedup.index_lines(docs).clean(docs).select("doc_id", "n_lines", "n_dropped", kept)
+    return cleaned.select("doc_id", "n_lines", "n_dropped", kept)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,6 +53,13 @@ def test_limits_count_code_points_and_documents(spark):
     assert clean(index_lines(documents(spark, texts.items())), texts) == expected
 
 
+def test_new_batch_is_inserted_and_cleaned_in_one_call(spark):
+    index = index_lines(documents(spark, [(7, FOOTER)]))
+    batch = documents(spark, [(1, f"first\n{FOOTER}"), (2, FOOTER), (7, FOOTER)])
+    assert dict(index.rewrite(batch, insert=True).select("doc_id", "text").collect()) == {1: "first", 2: "", 7: FOOTER}
+    assert index.counts().select("n_docs", "keeper").collect() == [(3, 7)]
+
+
 def test_deleting_documents_brings_lines_back(spark, folder):
     texts = dict.fromkeys(range(4), FOOTER)
     index = index_lines(documents(spark, texts.items()), folder)
