@@ -24,7 +24,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that three or more documents share from all of them but one."""
-    return _with_current_length(line_dedup.index_lines(docs).rewrite(docs))
+    return _with_current_length(line_dedup.LineIndex(work_folder(spark)).rewrite(docs, insert=True))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
