@@ -11,10 +11,12 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ripplefeed.folder import Folder
 from ripplefeed.llm import line_dedup, pii, quality, simhash
 from ripplefeed.llm.plans import pack_documents, read_table
 from ripplefeed.session import build_session
-from ripplefeed.workspace import materialize, work_folder
+from ripplefeed.sources.tables import Tables
+from ripplefeed.workspace import work_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,14 +56,30 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to `documents.parquet` in the folder `sf_dir`, and return the result of the last.
 
-    Each stage writes a new subfolder of its name in `output_dir`. The sequences refer to the texts in `pii`.
+    Each stage gets a subfolder of its name in `output_dir`, which appears only when the stage is complete. A run that
+    was stopped continues after its last complete stage when given the same `output_dir`; if the input's files have
+    changed since, that raises `ValueError`. The sequences refer to the texts in `pii`.
     """
     docs, output = read_table(spark, sf_dir, "documents"), work_folder(spark, output_dir)
+    if output_dir:
+        _tie_to_input(output, Tables(spark, sf_dir).edition("documents"))
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), output / name)
+        if not (output / name).exists():
+            with output.draft() as draft:
+                stage(spark, docs, sf_dir).write.parquet(draft.path)
+                draft.publish_as(output / name)
+        docs = spark.read.parquet((output / name).path)
     return docs
 
 
+def _tie_to_input(output: Folder, edition: str) -> None:
+    note = output / "input.json"
+    if not note.exists() and not any((output / name).exists() for name, _ in STAGES):
+        output.publish_json(note.name, edition)
+    elif not note.exists() or note.read_json() != edition:
+        raise ValueError(f"{output.path} belongs to a run on other documents")
+
+
 def _with_current_length(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
@@ -72,7 +90,7 @@ def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="folder that holds documents.parquet")
-    parser.add_argument("output", help="folder in which each stage writes a new subfolder")
+    parser.add_argument("output", help="folder for the stages' results; give it again to continue a stopped run")
     parser.add_argument("--master", help="Spark master, if not set by spark-submit")
     options = parser.parse_args()
     run(build_session(options.master), options.data, options.output)
