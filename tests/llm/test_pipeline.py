@@ -1,9 +1,11 @@
 import re
 
+import pytest
+
 import corpus_pipeline
 from ripplefeed.llm import plans
 from tests.llm.corpus import FOOTER, document_rows, prose, write_corpus
-from tests.support import bag, column, physical_plan
+from tests.support import bag, column, made_up_fault, physical_plan
 
 STAGE_NAMES = [name for name, _ in corpus_pipeline.STAGES]
 
@@ -40,5 +42,30 @@ def test_every_stage_takes_odd_rows_and_keeps_extra_columns(spark, odd_corpus):
     assert bag(corpus_pipeline.run(spark, odd_corpus).where("doc_id = 40").select("copy")) == bag([(0,)])
 
 
+def test_stopped_run_continues_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    def fail_while_writing(spark, docs, data_dir):
+        return docs.selectExpr("CAST(raise_error('made-up fault') AS string) AS text")
+
+    data_dir = write_corpus(tmp_path, documents=document_rows([(1, prose(1)), (2, "too short")]))
+    output = str(tmp_path / "output")
+    first, *_, last = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, (last[0], fail_while_writing)])
+    with pytest.raises(Exception, match="made-up fault"):
+        corpus_pipeline.run(spark, data_dir, output)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first[0], made_up_fault), last])
+    assert column(corpus_pipeline.run(spark, data_dir, output), "doc_id") == [1]
+
+    write_corpus(tmp_path, documents=document_rows([(3, prose(3, 200))]))
+    with pytest.raises(ValueError, match="other documents"):
+        corpus_pipeline.run(spark, data_dir, output)
+
+
+def test_stage_folder_of_unknown_origin_is_refused(spark, empty_corpus, tmp_path):
+    (tmp_path / "pii").mkdir()
+    with pytest.raises(ValueError, match="other documents"):
+        corpus_pipeline.run(spark, empty_corpus, str(tmp_path))
+
+
 def test_empty_corpus_gives_no_sequences(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
