@@ -25,6 +25,8 @@ from ripplefeed.llm.documents import map_texts
 UNKNOWN_PENALTY = 10.0
 CODE_POINT_BITS = 21
 NODES_PER_STEP = 2**14
+# Array operations on a whole level of the trie pay off only from about this many nodes per level.
+WIDE_LEVEL = 32
 # SentencePiece writes a space as ▁. No piece reaches over a line break or from a word into the next space.
 PRE_TOKEN = re.compile("▁*+[^▁\n]+|▁+|\n")
 
@@ -103,11 +105,16 @@ class UnigramModel:
     def forward(self, trie: Trie) -> tuple[np.ndarray, np.ndarray]:
         """Per node, the score and the number of tokens of the best segmentation of its prefix."""
         size = len(trie.parent)
-        forward_scores, token_counts = np.zeros(size), np.zeros(size, np.int64)
+        forward_scores, token_counts = np.r_[0, np.full(size - 1, -np.inf)], np.zeros(size, np.int64)
         for first in range(1, size, NODES_PER_STEP):
             nodes = np.arange(first, min(first + NODES_PER_STEP, size))
             origins, scores, tokens = self._last_pieces(trie, nodes)
             level_starts = np.flatnonzero(np.diff(trie.depth[nodes], prepend=0)).tolist()
+            if len(nodes) < WIDE_LEVEL * len(level_starts):
+                ends, lengths = np.nonzero(np.isfinite(scores.T))
+                pieces = (nodes[ends], *(values[lengths, ends] for values in (origins, scores, tokens)))
+                _extend_by_piece(memoryview(forward_scores), memoryview(token_counts), zip(*map(memoryview, pieces)))
+                continue
             for start, end in pairwise([*level_starts, len(nodes)]):
                 totals = forward_scores[origins[:, start:end]] + scores[:, start:end]
                 best = totals.argmax(axis=0), np.arange(start, end)
@@ -140,3 +147,10 @@ def count_tokens(docs: DataFrame, model_path: str | Path, keep: Sequence[str] =
     model_file = Path(model_path).read_bytes()
     schema = "n_pre_tokens long, n_tokens long, log_probability double"
     return map_texts(docs, lambda: UnigramModel(model_file).count, schema, keep)
+
+
+def _extend_by_piece(scores: memoryview, counts: memoryview, pieces: Iterable[tuple[int, int, float, int]]) -> None:
+    """The forward step for the long, thin branches that text without spaces gives. `pieces` are in order of node."""
+    for node, origin, score, tokens in pieces:
+        if (total := scores[origin] + score) > scores[node]:
+            scores[node], counts[node] = total, counts[origin] + tokens

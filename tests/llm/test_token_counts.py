@@ -4,6 +4,7 @@ import struct
 from functools import cache
 
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
@@ -41,6 +42,11 @@ def unigram_model_file(scores):
     return b"".join([*special, *(piece(text, score, 1) for text, score in scores.items()), trainer, normalizer])
 
 
+@pytest.fixture(params=[0, 2**20], ids=["by_level", "by_piece"])
+def either_forward_step(request, monkeypatch):
+    monkeypatch.setattr(token_counts, "WIDE_LEVEL", request.param)
+
+
 def test_counts_equal_a_search_per_pre_token(spark, any_corpus):
     model = UnigramModel(vocabulary_path(plans.PIECE_FILE).read_bytes())
     segment = cache(lambda word: best_segmentation(model, word))
@@ -51,7 +57,7 @@ def test_counts_equal_a_search_per_pre_token(spark, any_corpus):
     assert bag(plans.unigram_token_counts(spark, any_corpus).drop("log_probability")) == bag(expected)
 
 
-def test_counts_equal_those_of_sentencepiece_for_a_unigram_model(monkeypatch):
+def test_counts_equal_those_of_sentencepiece_for_a_unigram_model(monkeypatch, either_forward_step):
     monkeypatch.setattr(token_counts, "NODES_PER_STEP", 50)
     rng = random.Random(0)
     pieces = {rng.choice(["", "▁"]) + "".join(rng.choices("abcé", k=rng.randint(1, 5))) for _ in range(150)}
@@ -61,7 +67,16 @@ def test_counts_equal_those_of_sentencepiece_for_a_unigram_model(monkeypatch):
     assert found == list(map(len, SentencePieceProcessor(model_proto=model_file).encode(texts)))
 
 
-def test_tie_goes_to_the_longer_last_piece():
+@pytest.mark.parametrize("letters", ["a", "etaoinshr", "的一是不了𠀀"])
+def test_long_text_without_spaces_beside_many_words(letters):
+    model, rng = UnigramModel(vocabulary_path(plans.PIECE_FILE).read_bytes()), random.Random(0)
+    unspaced = "".join(rng.choices(letters, k=3 * token_counts.NODES_PER_STEP))
+    texts = [unspaced, f"{unspaced[:-9]}x", *("".join(rng.choices("etaoinshr", k=9)) for _ in range(4000))]
+    expected = [(1, *reversed(best_segmentation(model, f"▁{text}"))) for text in texts]
+    assert model.count(pa.array(texts)) == expected
+
+
+def test_tie_goes_to_the_longer_last_piece(either_forward_step):
     model = UnigramModel(unigram_model_file({"▁": -0.5, "a": -1.5, "b": -1.5, "ab": -3.0}))
     assert model.count(pa.array(["ab", ""])) == [(1, 2, -3.5), (0, 0, 0)]
     assert model.count(pa.array([""])) == [(0, 0, 0)]
