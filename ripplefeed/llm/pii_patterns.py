@@ -3,6 +3,10 @@
 import re
 from typing import NamedTuple
 
+NOT_DIGITS = re.compile("[^0-9]+")
+# The digit sum of twice each digit.
+DOUBLED = str.maketrans("0123456789", "0246813579")
+
 
 class Span(NamedTuple):
     """The code points of a text from `start` up to, and not including, `end`."""
@@ -14,13 +18,12 @@ class Span(NamedTuple):
 
 def digits_of(value: str) -> str:
     """The ASCII digits of the value."""
-    return re.sub("[^0-9]", "", value)
+    return NOT_DIGITS.sub("", value)
 
 
 def passes_luhn(digits: str) -> bool:
     """Whether the check digit of a card number is right."""
-    doubled = (sum(divmod(2 * int(digit), 10)) for digit in digits[-2::-2])
-    return (sum(map(int, digits[::-2])) + sum(doubled)) % 10 == 0
+    return sum(map(int, digits[::-2] + digits[-2::-2].translate(DOUBLED))) % 10 == 0
 
 
 def _is_ip(value: str) -> bool:

@@ -17,7 +17,7 @@ import numpy as np
 
 from ripplefeed.llm.descent import minimise
 
-IMPOSSIBLE = -1e4
+IMPOSSIBLE = -np.inf
 PENALTY = 0.1
 MIN_FEATURE_COUNT = 3
 
@@ -120,46 +120,45 @@ class _Batch:
     def gradient(self, model: SemiCrf) -> np.ndarray:
         """Expected minus observed counts of the features and, below them, of the transitions."""
         scores = np.full(self._true_segments.shape, IMPOSSIBLE)
-        scores[self._places] = _sum_rows(model.weights[self._features], self._candidates, len(self._places[0]))
+        scores[self._places] = _sum_rows(model.weights, self._features, self._candidates, len(self._places[0]))
         scores[..., 0] = IMPOSSIBLE
         scores[:, 0, :, 0] = 0
         segments, transitions = marginals(scores, model.transitions)
-        surplus = (segments - self._true_segments)[self._places]
+        surplus = segments[self._places] - self._true_segments[self._places]
         surplus[:, 0] = 0
-        weights = _sum_rows(surplus[self._candidates], self._features, len(model.weights))
+        weights = _sum_rows(surplus, self._candidates, self._features, len(model.weights))
         return np.vstack([weights, transitions - self._true_transitions])
 
 
 def marginals(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward over `scores[first token, length - 1, example, label]`.
 
-    Returns the probability of each labelled segment, and the expected number of each transition in all examples.
+    Returns the probability of each labelled segment, and the expected number of each transition in all examples. The
+    sums are scaled to one after each token, so they cannot overflow in a long run.
     """
     size, longest, examples, labels = scores.shape
-    factors = np.exp(transitions)
-    forward, backward = np.full((2, size + longest + 1, examples, labels), IMPOSSIBLE)
-    entering, leaving = np.empty((2, size, examples, labels))
-    forward[0, :, 0] = backward[size] = 0
+    potentials, factors = np.exp(scores), np.exp(transitions)
+    forward, backward = np.zeros((2, size + longest + 1, examples, labels))
+    scales = np.empty((size, examples, 1))
+    forward[0, :, 0] = backward[size] = 1
     for start in range(size):
         ends = slice(start + 1, start + longest + 1)
-        entering[start] = _log_product(forward[start], factors)
-        forward[ends] = np.logaddexp(forward[ends], entering[start] + scores[start])
-    partition = np.logaddexp.reduce(forward[size], axis=1, keepdims=True)
+        forward[ends] += (forward[start] @ factors) * potentials[start]
+        scales[start] = forward[start + 1].sum(axis=1, keepdims=True)
+        forward[ends] /= scales[start]
 
-    segments = np.empty(scores.shape)
+    segments, steps = np.empty(scores.shape), np.zeros(factors.shape)
     for start in reversed(range(size)):
-        onward = scores[start] + backward[start + 1 : start + longest + 1]
-        segments[start] = np.exp(entering[start] + onward - partition)
-        leaving[start] = np.logaddexp.reduce(onward)
-        backward[start] = _log_product(leaving[start], factors.T)
-    steps = (forward[:size] - partition)[..., None] + transitions + leaving[..., None, :]
-    return segments, np.exp(steps).sum(axis=(0, 1))
-
-
-def _log_product(logs: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    top = logs.max(axis=1, keepdims=True)
-    return top + np.log(np.exp(logs - top) @ factors)
-
-
-def _sum_rows(values: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
-    return np.column_stack([np.bincount(groups, column, count) for column in values.T])
+        ends = slice(start + 1, start + longest + 1)
+        backward[ends] /= scales[start]
+        onward = potentials[start] * backward[ends]
+        segments[start] = (forward[start] @ factors) * onward
+        leaving = onward.sum(axis=0)
+        steps += forward[start].T @ leaving
+        backward[start] = leaving @ factors.T
+    return segments, steps * factors
+
+
+def _sum_rows(table: np.ndarray, rows: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
+    """For each of `count` groups, the sum of those `rows` of the table that `groups` puts into it."""
+    return np.array([np.bincount(groups, column.take(rows), count) for column in table.T]).T
