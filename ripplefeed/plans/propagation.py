@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from ripplefeed.delete_check import DeleteCheck
 from ripplefeed.functions.events import INSERT, has_type, is_effective
+from ripplefeed.operators.combine import union_all
 from ripplefeed.operators.key_set import KeySet
 from ripplefeed.operators.mutations import latest_updates
 from ripplefeed.operators.standing import order_standing
 from ripplefeed.order_trace import OrderTrace
 from ripplefeed.plans.working_copies import with_all_stored_tables, with_stored_feed
+from ripplefeed.schemas import CHANGE_TYPE, VERSION
 from ripplefeed.sources.tables import Tables
 
 
@@ -66,12 +68,13 @@ def reset_and_catch_up(spark: SparkSession, data_dir: str, work_dir: str | None
     tables = Tables(spark, data_dir)
     installation = with_all_stored_tables(tables, work_dir)
     version_before = installation.source.version()
+    snapshot = installation.source.live_ids().withColumns({CHANGE_TYPE: F.lit(INSERT), VERSION: F.lit(version_before)})
     installation.run("reset", master=tables.read("master_orders"))
 
-    state = installation.state()
+    targets = {name: consumer.target.rows() for name, consumer in installation.consumers.items()}
     restored = installation.source.changes(first_version=version_before + 1)
     return (
-        order_standing(state.history, {**state.targets, "restored": restored})
+        order_standing(union_all([snapshot, restored]), {**targets, "restored": restored})
         .where("live OR a_rows > 0 OR b_rows > 0")
         .select(
             "order_id",

@@ -18,6 +18,7 @@ from ripplefeed.sources.change_log import ChangeLog
 from ripplefeed.sources.journal import Journal
 from ripplefeed.sources.lease import Lease
 from ripplefeed.sources.tables import RETENTION_DAYS
+from ripplefeed.workspace import materialize
 
 _PROPERTIES_FILE = "properties.json"
 
@@ -34,6 +35,7 @@ class OrderSource:
         self.feed = ChangeLog(folder / "feed", sort_by=["order_id"])
         self._baselines = Journal(folder / "baseline", BASELINE)
         self._lease = Lease(folder / "lease", "the source")
+        self._live_ids_by_commits: dict[int, DataFrame] = {}
 
     def exists(self) -> bool:
         """Whether the source has been created."""
@@ -69,6 +71,13 @@ class OrderSource:
         """The live orders now, or at version `as_of`."""
         return self.feed.live_rows(as_of=as_of)
 
+    def live_ids(self) -> DataFrame:
+        """The ids of the live orders as a written table. Until the next commit, `insert_missing` reads it too."""
+        commits = self.feed.next_number()
+        if commits not in self._live_ids_by_commits:
+            self._live_ids_by_commits = {commits: materialize(live_order_ids(self.feed.condensed()))}
+        return self._live_ids_by_commits[commits]
+
     def row_count(self) -> int:
         """The number of live orders."""
         return self.feed.live_rows(values=()).count()
@@ -80,7 +89,12 @@ class OrderSource:
 
     def insert_missing(self, orders: DataFrame, label: str | None = None) -> DataFrame:
         """Insert those of `orders` that are not live, and leave the others as they are."""
-        return self._commit(lambda: mutations.restore_events(self.feed.look_up(orders, live_order_ids), orders), label)
+
+        def new_events() -> DataFrame:
+            live = self._live_ids_by_commits.get(self.feed.next_number())
+            return mutations.restore_events(self.feed.look_up(orders, live_order_ids) if live is None else live, orders)
+
+        return self._commit(new_events, label)
 
     def restore(self, master: DataFrame) -> DataFrame:
         """Insert the master orders that are missing, and move the baseline past that commit."""

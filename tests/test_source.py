@@ -4,8 +4,10 @@ from decimal import Decimal
 import pytest
 
 from ripplefeed.operators.views import ENRICHED_ORDERS, ORDER_LINES
+from ripplefeed.plans import propagation
 from ripplefeed.plans import source as source_plans
 from ripplefeed.schemas import KEY_REQUEST, ORDER, VERSION
+from ripplefeed.sources.change_log import ChangeLog
 from ripplefeed.sources.order_source import OrderSource
 from ripplefeed.sources.seed import seed_orders
 from ripplefeed.streaming.request_desk import RequestDesk
@@ -105,6 +107,22 @@ def test_upsert_takes_copies_but_nothing_that_consumers_could_not_apply(spark, s
     assert column(source.upsert(frame(spark, copies, ORDER)), VERSION) == [2, 2]
 
 
+def test_written_live_ids_do_not_outlast_a_commit_of_another_writer(spark, source):
+    assert bag(source.live_ids()) == bag([(1,), (2,)])
+    OrderSource(source.folder).delete_where("order_id = 2")
+    restored = source.insert_missing(frame(spark, [order(1), order(2), order(3)], ORDER))
+    assert bag(restored.select("order_id")) == bag([(2,), (3,)])
+    assert bag(source.live_ids()) == bag([(1,), (2,), (3,)])
+
+
+def test_reset_folds_the_history_once(spark, odd_dir, monkeypatch):
+    folds, condensed = [], ChangeLog.condensed
+    monkeypatch.setattr(ChangeLog, "condensed", lambda log: folds.append(log) or condensed(log))
+    report = propagation.reset_and_catch_up(spark, odd_dir)
+    assert len(folds) == 1
+    assert not any("order_feed" in path for path in report.inputFiles())
+
+
 def test_labelled_mutation_happens_once(spark, source):
     for _ in range(2):
         assert source.update(frame(spark, [order(1, "5.00")], ORDER), label="price change").count() == 2
