@@ -9,7 +9,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 from itertools import takewhile
 
 from ripplefeed.llm.pii_patterns import pattern_kinds
@@ -44,9 +44,10 @@ class Line:
         self.text = text
         self.tokens = list(TOKEN.finditer(text))
         self._classes = [_word_class(token[0]) for token in self.tokens]
-        self._outlines = [_outline(token[0]) for token in self.tokens]
-        # What stands before each token, and after the last.
+        # Both lists have one more entry than there are tokens: an empty outline, and what stands after the last token.
+        self._outlines = _outline("".join(f"{token[0]}\n" for token in self.tokens)).split("\n")
         self._gaps = TOKEN.split(text)
+        self._continuations = [gap + outline for gap, outline in zip(self._gaps, self._outlines, strict=True)]
 
     def lattices(self) -> Iterator[tuple[list[re.Match], Lattice]]:
         """Each run of tokens that candidates cover, with the token after it, and the lattice of the run."""
@@ -75,33 +76,42 @@ class Line:
         earlier, before = ["", "", *self._classes[max(start - 2, 0) : start]][-2:]
         cue = before if before.startswith("<") else f"{earlier} {before}" if earlier.startswith("<") else ""
         opening = self._gaps[start].strip(" ")[:1]
-        closing = self._gaps[end] + "".join(self._outlines[end : end + 1])
-        among_numbers = sum(self._outlines[n : n + 1] == ["9"] for n in (start - 1, end))
+        among_numbers = (self._outlines[start - 1] == "9") + (self._outlines[end] == "9")
 
         validity = _validity(value)
-        outline = self._outlines[start] + "".join(self._gaps[n] + self._outlines[n] for n in range(start + 1, end))
-        if validity and length == 1:
-            outline = validity
-        mix = "".join(sorted({symbol if symbol in "Aa9 " else "#" for symbol in set(outline)}))
-        form = f"{validity} {_entropy_band(value)} {mix}" if length == 1 else validity
+        if length == 1:
+            outline, band = validity or self._outlines[start], _entropy_band(value)
+        else:
+            outline, band = self._outlines[start] + "".join(self._continuations[start + 1 : end]), None
         return [
-            "entity",
-            f"tokens {length}",
-            f"outline {outline[:24]}",
+            *_shape_features(length, outline[:24], frozenset(outline), validity, band, cue, opening, among_numbers),
             f"layout {value[:32].translate(DIGITS_AS_NINES)}",
-            f"valid {validity}",
-            f"form {form}",
-            f"among numbers {among_numbers} {length > 1}",
             f"before {before}",
-            f"unannounced {not cue} {validity} {length > 1}",
-            f"cue {cue}{opening} {min(length, 4)}",
-            f"cue and mix {cue}{opening} {mix}",
-            f"cue and outline {cue} {outline[:12]}",
             f"last {self._classes[end - 1]} {outline[:12]}",
-            f"edge {self._outlines[end - 1][:4]}|{closing[:3]}",
+            f"edge {self._outlines[end - 1][:4]}|{self._continuations[end][:3]}",
         ]
 
 
+@lru_cache(maxsize=4096)
+def _shape_features(
+    length: int, outline: str, symbols: frozenset, validity: str, band: int | None, cue: str, opening: str, numbers: int
+) -> tuple[str, ...]:
+    """The features that do not depend on a candidate's own letters and digits, and that many candidates share."""
+    mix = "".join(sorted({symbol if symbol in "Aa9 " else "#" for symbol in symbols}))
+    return (
+        "entity",
+        f"tokens {length}",
+        f"outline {outline}",
+        f"valid {validity}",
+        f"form {validity} {band} {mix}" if length == 1 else f"form {validity}",
+        f"among numbers {numbers} {length > 1}",
+        f"unannounced {not cue} {validity} {length > 1}",
+        f"cue {cue}{opening} {min(length, 4)}",
+        f"cue and mix {cue}{opening} {mix}",
+        f"cue and outline {cue} {outline[:12]}",
+    )
+
+
 def _word_class(word: str) -> str:
     word = word.lower()
     if word.endswith(tuple(SECRET_CUES)):

@@ -10,7 +10,8 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from functools import cached_property
+from itertools import chain, pairwise, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +26,7 @@ MIN_FEATURE_COUNT = 3
 class Lattice(NamedTuple):
     """A run of tokens. Candidates start at token n with each length up to `longest[n]`, which may be 0.
 
-    `features(first token, length)` names the features of a candidate.
+    `features(first token, length)` names the features of a candidate, equally many for each.
     """
 
     longest: Sequence[int]
@@ -79,7 +80,7 @@ class SemiCrf:
             best[start + 1, 0] = entering[0]
             if longest:
                 ends, lengths = np.s_[start + 1 : start + longest + 1, 1:], range(1, longest + 1)
-                scores = (entering + [self._scores(lattice.features(start, length)) for length in lengths])[:, 1:]
+                scores = (entering + self._scores([lattice.features(start, length) for length in lengths]))[:, 1:]
                 last_length[ends] = np.where(scores > best[ends], np.array(lengths)[:, None], last_length[ends])
                 best[ends] = np.maximum(scores, best[ends])
 
@@ -92,8 +93,14 @@ class SemiCrf:
             label = int((best[end] + self.transitions[:, label]).argmax())
         return entities
 
-    def _scores(self, names: Sequence[str]) -> np.ndarray:
-        return self.weights.take([self.features[name] for name in names if name in self.features], axis=0).sum(axis=0)
+    def _scores(self, candidates: Sequence[Sequence[str]]) -> np.ndarray:
+        """[candidate, label], from the names of each candidate's features. An unknown feature adds nothing."""
+        rows = np.fromiter(map(self.features.get, chain(*candidates), repeat(len(self.weights))), np.int64)
+        return self._weights_and_zeros.take(rows.reshape(len(candidates), -1).T, axis=0).sum(axis=0)
+
+    @cached_property
+    def _weights_and_zeros(self) -> np.ndarray:
+        return np.ascontiguousarray(np.vstack([self.weights, np.zeros(len(self.transitions))]))
 
 
 class _Batch:
