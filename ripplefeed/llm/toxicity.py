@@ -3,6 +3,11 @@
 The idea is that of Wang and Manning, "Baselines and Bigrams", 2012. A feature is the presence of a hashed n-gram of one
 word, with the word's boundaries, times the log of how much more often toxic texts have it than others.
 
+A text is covered by windows of `WINDOW_WORDS` words that overlap by half, and is judged by the one with most evidence.
+No weight is negative, so harmless words never make up for an insult. Of many windows one is high by chance, so what the
+clean examples reach once in as many words is taken off. That allowance never exceeds the evidence for even odds: a
+window with twice as much gives a text of any length a score of a half at least.
+
 Only the text is an input of a score, and it is read whole. A null or empty text gets the score of the bias alone. Every
 row is scored, also if its `doc_id` is null or repeated; no rows give none, and other columns play no part. For fitting,
 null labels are ignored, a document with several labels is toxic if one says so, and one with several texts counts with
@@ -11,7 +16,7 @@ the greatest. Without examples of both kinds, all texts get the smoothed share o
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +31,8 @@ from ripplefeed.workspace import materialize
 
 NGRAM_LENGTHS = (4, 5, 6, 8, 10)
 HASH_BITS = 20
+WINDOW_WORDS = 256
+# So many characters are hashed at a time, which changes no result.
 WINDOW_CHARS = 2**18
 # In ASCII, all but letters and digits parts words. The last entry stands for every other character.
 IN_WORD = np.array([chr(code).isalnum() for code in range(128)] + [True])
@@ -37,15 +44,19 @@ MIN_EVIDENCE = 5.0
 RATIO_BANDS = (1.0, 2.0, 3.0)
 PENALTY = 1.0
 PRIOR_SHARE = 0.1
+# The text lengths, in windows laid end to end, for which the allowance is kept, and the levels that it can have.
+ALLOWANCE_LENGTHS = 2.0 ** np.arange(24)
+ALLOWANCE_LEVELS = 256
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The n-gram `slots` that count, the product of weight and ratio for each, and the bias."""
+    """The n-gram `slots` that count, the product of weight and ratio for each, the bias, and the allowances."""
 
     slots: np.ndarray
     weights: np.ndarray
     bias: float
+    allowances: np.ndarray
 
     @classmethod
     def fit(
@@ -54,13 +65,13 @@ class ToxicityModel:
         """Learn from `labels` (`doc_id`, `toxic`).
 
         The ratios are counted on at most `sample_rows` labelled documents, chosen by a hash of their ids. The weights
-        are fitted on as many of these as have `sample_values` non-zero features together.
+        are fitted on as many of these as have `sample_values` non-zero features together in their strongest windows.
         """
         examples = materialize(_examples(docs, labels, sample_rows))
         total, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
         prior = float(np.log((toxic + PRIOR_SHARE) / (total - toxic + 1 - PRIOR_SHARE)))
         if toxic in (0, total):
-            return cls(np.zeros(0, np.int64), np.zeros(0), prior)
+            return cls(np.zeros(0, np.int64), np.zeros(0), prior, np.zeros(len(ALLOWANCE_LENGTHS)))
 
         counts = sum_counters(examples, 2 << HASH_BITS, _count_ngrams).reshape(2, -1)
         toxic_share = (counts[1].sum() + 1) / (counts.sum() + 2)
@@ -69,45 +80,98 @@ class ToxicityModel:
         *without_own, ratios = _ratio_variants(*counts[:, slots], toxic_share)
 
         # An example is scaled by the ratios that the others give, or the weights would trust rare n-grams too much.
-        targets, scales, rows, features = _feature_matrix(examples, slots, sample_values)
+        targets, scales, rows, features = _feature_matrix(examples, slots, ratios, sample_values)
         values = np.array(without_own)[targets[rows], features]
         bias, band_weights, weights = _regress(targets, scales, rows, features, values, len(slots), prior)
-        return cls(slots, ratios * (weights + band_weights[np.searchsorted(RATIO_BANDS, ratios)]), bias)
+
+        def weighted(ratios: np.ndarray) -> np.ndarray:
+            return ratios * np.maximum(weights + band_weights[np.searchsorted(RATIO_BANDS, ratios)], 0)
+
+        allowances = _allowances(examples.where("toxic = 0"), slots, weighted(without_own[0]), max(-bias, 0))
+        return cls(slots, weighted(ratios), bias, allowances)
 
     def score(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """Per row: its `keep` columns and `score`, the probability that its text is toxic."""
-        known_slots, known_weights, bias = self.slots, self.weights, self.bias
+        slots, weights, bias, allowances = self.slots, self.weights, self.bias, self.allowances
 
         def start():
-            weights = np.zeros(1 << HASH_BITS)
-            weights[known_slots] = known_weights
+            positions = _positions(slots)
 
             def score_text(text: str) -> tuple[float]:
-                slots = ngram_slots(text)
-                return (_sigmoid(bias + weights[slots].sum() * _length_scale(len(slots))),)
+                windows = Windows(text, positions)
+                allowance = np.interp(windows.words / WINDOW_WORDS, ALLOWANCE_LENGTHS, allowances)
+                return (_sigmoid(bias + max(windows.evidence(weights).max() - allowance, 0)),)
 
             return each_text(score_text)
 
         return map_texts(docs, start, "score double", keep)
 
 
+class Windows:
+    """The windows of a text. `numbers` and `features` are the sorted, distinct pairs of a window and a feature in it.
+
+    `positions` has the feature of each slot, or -1. Window n consists of the half windows n and n + 1.
+    """
+
+    def __init__(self, text: str, positions: np.ndarray):
+        half, parts = WINDOW_WORDS // 2, []
+        for slots, words, words_so_far in _ngrams(text):
+            features = positions.take(slots)
+            known = np.flatnonzero(features >= 0)
+            parts.append((words[known].astype(np.int64) // half) << HASH_BITS | features[known])
+            self.words = words_so_far
+        self.count = max((self.words - 1) // half, 1)
+        halves, features = np.divmod(np.concatenate(parts), 1 << HASH_BITS)
+        owners = np.maximum(halves - 1, 0), np.minimum(halves, self.count - 1)
+        pairs = _distinct(*(numbers << HASH_BITS | features for numbers in owners))
+        self.numbers, self.features = np.divmod(pairs, 1 << HASH_BITS)
+        # An n-gram weighs more in a text that is shorter than a window, where fewer occur by chance.
+        self.scale = (125 / (min(self.words, WINDOW_WORDS) + 25)) ** 0.5
+
+    def evidence(self, weights: np.ndarray) -> np.ndarray:
+        """For each window, the scaled sum of the weights of its features."""
+        return self.scale * np.bincount(self.numbers, weights[self.features], self.count)
+
+
 def ngram_slots(text: str) -> np.ndarray:
     """The sorted, distinct hashes of the n-grams of the lower-cased words, each word between two spaces."""
-    padded, slots = f" {text.lower()} ", np.zeros(0, np.uint32)
-    for start in range(0, len(padded), WINDOW_CHARS):
-        window = padded[start : start + WINDOW_CHARS + NGRAM_LENGTHS[-1] - 1]
-        codes = np.frombuffer(window.encode("utf-32-le"), "<u4")
+    slots = np.zeros(0, np.uint32)
+    for found, _, _ in _ngrams(text):
+        slots = _distinct(slots, found)
+    return slots
+
+
+def _ngrams(text: str) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """For each stretch of the text: the hash of each n-gram, the number of its word, and the count of words so far."""
+    padded, last_word = f" {text.lower()} ", -1
+    for start in range(0, len(padded) - 1, WINDOW_CHARS):
+        stretch = padded[start : start + WINDOW_CHARS + NGRAM_LENGTHS[-1] - 1]
+        codes = np.frombuffer(stretch.encode("utf-32-le"), "<u4")
         in_word = IN_WORD.take(codes, mode="clip")
+        # A word begins at the space before it.
+        numbers = last_word + np.cumsum(in_word[1:] & ~in_word[:-1], dtype=np.int32)
+        last_word = numbers[:WINDOW_CHARS][-1]
         hashes = codes = np.where(in_word, codes, ord(" "))
-        found, unbroken = [slots], np.ones(len(codes) - 1, bool)
+        slots, words, unbroken = [], [], np.ones(len(codes) - 1, bool)
         for length in range(2, NGRAM_LENGTHS[-1] + 1):
             hashes = hashes[:-1] * np.uint32(0x01000193) + codes[length - 1 :]
             if length in NGRAM_LENGTHS:
-                found.append(hashes[unbroken] * np.uint32(0x9E3779B1) >> (32 - HASH_BITS))
+                places = np.flatnonzero(unbroken)
+                slots.append(hashes.take(places) * np.uint32(0x9E3779B1) >> (32 - HASH_BITS))
+                words.append(numbers.take(places))
             unbroken = unbroken[:-1] & in_word[length - 1 : -1]
-        slots = np.sort(np.concatenate(found))
-        slots = np.concatenate([slots[:1], slots[1:][slots[1:] != slots[:-1]]])
-    return slots
+        yield np.concatenate(slots), np.concatenate(words), int(last_word) + 1
+
+
+def _distinct(*parts: np.ndarray) -> np.ndarray:
+    values = np.sort(np.concatenate(parts))
+    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
+
+
+def _positions(slots: np.ndarray) -> np.ndarray:
+    positions = np.full(1 << HASH_BITS, -1, np.int32)
+    positions[slots] = np.arange(len(slots))
+    return positions
 
 
 def log_count_ratios(clean: np.ndarray, toxic: np.ndarray, toxic_share: float) -> np.ndarray:
@@ -143,16 +207,21 @@ def _count_ngrams(batch: pa.RecordBatch, counters: np.ndarray) -> None:
         counters.reshape(2, -1)[toxic, ngram_slots(text.as_py() or "")] += 1
 
 
-def _feature_matrix(examples: DataFrame, slots: np.ndarray, sample_values: int) -> tuple[np.ndarray, ...]:
-    """The label and length scale of each example, and the example and position in `slots` of each feature present."""
+def _feature_matrix(
+    examples: DataFrame, slots: np.ndarray, ratios: np.ndarray, sample_values: int
+) -> tuple[np.ndarray, ...]:
+    """The label and length scale of each example, and the example and position in `slots` of each feature present.
+
+    As in scoring, an example's strongest window counts. There are no weights yet, so each ratio stands in for its own.
+    """
 
     def start():
-        positions = np.full(1 << HASH_BITS, -1, np.int32)
-        positions[slots] = np.arange(len(slots))
+        positions, weights = _positions(slots), ratios**2
 
         def features(text: str) -> tuple[float, np.ndarray]:
-            found = positions[ngram_slots(text)]
-            return _length_scale(len(found)), found[found >= 0]
+            windows = Windows(text, positions)
+            strongest = windows.evidence(weights).argmax()
+            return windows.scale, windows.features[windows.numbers == strongest].astype(np.int32)
 
         return each_text(features)
 
@@ -178,15 +247,17 @@ def _regress(
     """The bias, a weight for each band of ratios, and what each feature adds to the weight of its band.
 
     The penalty pulls the features of a band together, so one with few examples keeps the judgement of naive Bayes.
+    A feature whose weight would be negative counts as absent.
     """
     bands, band_count = np.searchsorted(RATIO_BANDS, ratios), len(RATIO_BANDS) + 1
     values = ratios * scales[rows]
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
         shift, band_weights, weights = np.split(parameters, [1, 1 + band_count])
-        logits = prior + shift + np.bincount(rows, values * (band_weights[bands] + weights[features]), len(targets))
+        combined = band_weights[bands] + weights[features]
+        logits = prior + shift + np.bincount(rows, values * np.maximum(combined, 0), len(targets))
         errors = _sigmoid(logits) - targets
-        blame = errors[rows] * values
+        blame = errors[rows] * values * (combined >= 0)
         slopes = np.r_[errors.sum(), np.bincount(bands, blame, band_count), np.bincount(features, blame, feature_count)]
         return slopes + PENALTY * parameters
 
@@ -195,9 +266,18 @@ def _regress(
     return prior + float(shift[0]), band_weights, weights
 
 
-def _length_scale(ngrams: int) -> float:
-    """About 1 for a text of a page, and less for longer ones, in which more n-grams occur by chance."""
-    return (1000 / (ngrams + 200)) ** 0.5
+def _allowances(clean: DataFrame, slots: np.ndarray, weights: np.ndarray, most: float) -> np.ndarray:
+    """For each of `ALLOWANCE_LENGTHS`, the evidence that one in so many clean windows reaches, up to `most`."""
+    levels = np.linspace(0, most, ALLOWANCE_LEVELS)
+
+    def count_levels(batch: pa.RecordBatch, counters: np.ndarray) -> None:
+        positions = _positions(slots)
+        for text in batch["text"]:
+            evidence = Windows(text.as_py() or "", positions).evidence(weights)
+            np.add.at(counters, np.searchsorted(levels, evidence, side="right") - 1, 1)
+
+    up_to_level = np.cumsum(sum_counters(clean, len(levels), count_levels))
+    return levels[np.searchsorted(up_to_level, up_to_level[-1] * (1 - 1 / ALLOWANCE_LENGTHS))]
 
 
 def _sigmoid(logits):

@@ -1,5 +1,6 @@
 import math
 import random
+from itertools import cycle, islice
 from zlib import crc32
 
 import numpy as np
@@ -22,6 +23,12 @@ def made_up_texts(count):
     return [(n, f"{prose(n)} {INSULT * (n % 5 == 0)} {prose(-n - 1000)}") for n in range(count)]
 
 
+@pytest.fixture(scope="module")
+def sample_model(spark, data_root):
+    docs, labels = (plans.read_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
+    return ToxicityModel.fit(docs, labels.where("crc32(CAST(doc_id AS string)) % 4 != 2"))
+
+
 def test_every_row_gets_a_probability_and_its_verdict(spark, any_corpus):
     rows = plans.toxicity_scores(spark, any_corpus).collect()
     ids = read_rows(any_corpus, "documents", "doc_id")
@@ -78,3 +85,38 @@ def test_ngrams_stay_inside_words_and_windows_lose_none(monkeypatch):
     by_word = sorted({slot for word in text.split() for slot in ngram_slots(word)})
     monkeypatch.setattr(toxicity, "WINDOW_CHARS", 7)
     assert ngram_slots(text).tolist() == by_word
+
+
+def test_length_neither_hides_insults_nor_makes_a_clean_text_toxic(spark, data_root, sample_model):
+    toxic = dict(read_rows(data_root / "sf0.1", "labels", "doc_id", "toxic"))
+    rows = read_rows(data_root / "sf0.1", "documents", "doc_id", "text")
+    unseen = " ".join(text for doc_id, text in rows if is_held_out(doc_id) and toxic.get(doc_id) == 0)
+    clean = list(islice(cycle(unseen.split()), 300_000))
+    # The abuse is made up for the test: an insult takes the place of every sixtieth word.
+    insults = cycle(["idiot", "pathetic", "loser"])
+    abusive = [word if number % 60 else next(insults) for number, word in enumerate(clean)]
+    passages = [clean[:at] + abusive[:150] + clean[at:] for at in (0, 150_000, 300_000)]
+    docs = documents(spark, enumerate(map(" ".join, [clean, abusive, *passages])))
+    scores = [row.score for row in sorted(sample_model.score(docs).collect())]
+    assert scores[0] < plans.TOXIC_FROM < min(scores[1:])
+
+
+def test_no_weight_is_negative(sample_model):
+    assert sample_model.weights.min() >= 0
+
+
+@pytest.mark.parametrize("chars", [7, 2**18])
+@pytest.mark.parametrize("size", [0, 1, 256, 257, 700])
+def test_windows_overlap_by_half_and_cover_every_word(monkeypatch, size, chars):
+    words = prose(0, size).split()
+    windows = (" ".join(words[first : first + 256]) for first in range(0, max(size - 128, 1), 128))
+    expected = [(number, slot) for number, window in enumerate(windows) for slot in ngram_slots(window)]
+    monkeypatch.setattr(toxicity, "WINDOW_CHARS", chars)
+    found = toxicity.Windows(", ".join(words), np.arange(1 << toxicity.HASH_BITS))
+    assert (found.words, list(zip(found.numbers, found.features))) == (size, expected)
+
+
+def test_insults_labelled_clean_cannot_raise_the_allowance_beyond_even_odds(spark):
+    labels = frame(spark, [(n, int(n % 5 == 0 and n > 0)) for n in range(200)], "doc_id long, toxic int")
+    model = ToxicityModel.fit(documents(spark, made_up_texts(200)), labels)
+    assert model.allowances.max() == pytest.approx(-model.bias)
