@@ -11,6 +11,7 @@ from ripplefeed.llm import (
     byte_bpe,
     licenses,
     line_dedup,
+    minhash,
     neighbours,
     packing,
     pii,
@@ -19,10 +20,11 @@ from ripplefeed.llm import (
     token_counts,
     toxicity,
 )
+from ripplefeed.llm.distributed import look_up
 from ripplefeed.llm.pii_patterns import PATTERNS
 from ripplefeed.llm.vocabularies import vocabulary_path
 from ripplefeed.sources.tables import Tables
-from ripplefeed.workspace import work_folder
+from ripplefeed.workspace import materialize, work_folder
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 PIECE_FILE = "piece_bpe_32k.model"
@@ -90,9 +92,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """Pack `docs` by their BPE tokens, keeping apart the documents of one `source` and the copies of one text."""
-    clustered = docs.select("doc_id", "source", "text", F.xxhash64("text").alias("cluster"))
-    return packing.pack(byte_bpe.lengths(clustered, vocabulary_path(RANK_FILE), keep=["doc_id", "source", "cluster"]))
+    """Pack `docs` by their BPE tokens, keeping apart the documents of one `source` and all copies and near copies."""
+    hashed = docs.select("doc_id", "source", "text", F.xxhash64("text").alias("text_hash"))
+    lengths = materialize(byte_bpe.lengths(hashed, vocabulary_path(RANK_FILE), keep=["doc_id", "source", "text_hash"]))
+    clustered = look_up(lengths, minhash.clusters(docs), ["text_hash"], "doc_id", "left")
+    return packing.pack(clustered.withColumn("cluster", F.coalesce("cluster", "text_hash")))
 
 
 def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:

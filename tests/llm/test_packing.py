@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from ripplefeed.llm import plans
 from ripplefeed.llm.packing import SEQUENCE_TOKENS, best_fit, fill_sequences, pack
+from tests.llm.corpus import prose, write_corpus
 from tests.support import bag, frame
 
 LENGTHS = "doc_id long, n_tokens long, source string, cluster long"
@@ -62,6 +63,17 @@ def test_every_token_is_placed_once_and_without_conflict(spark, any_corpus):
     assert bag((row.doc_id, row.doc_offset, row.n_tokens) for row in rows) == bag(chunks_of(lengths, SEQUENCE_TOKENS))
 
 
+def test_near_copies_from_different_sources_share_no_sequence(spark, tmp_path):
+    texts = [(1, prose(1, 200)), (2, prose(1, 165)), (None, prose(2, 30)), (None, f"{prose(2, 30)}\n"), (3, prose(3))]
+    docs = [(doc_id, text, None, f"source {number}", len(text)) for number, (doc_id, text) in enumerate(texts)]
+    rows = plans.packed_sequences(spark, write_corpus(tmp_path, documents=docs)).collect()
+    assert len(checked_sequences(rows, SEQUENCE_TOKENS)) == 2
+    for ids in ([1, 2], [None]):
+        first, second = (row for row in rows if row.doc_id in ids)
+        assert first.n_tokens + second.n_tokens <= SEQUENCE_TOKENS
+        assert first.sequence_id != second.sequence_id
+
+
 def test_search_passes_over_bins_in_conflict(spark):
     lengths = [(1, 8, "a", 1), (2, 7, "b", 2), (3, 6, "c", 3), (4, 2, "a", 2), (5, None, "a", 5), (6, -3, None, None)]
     placed = pack(frame(spark, lengths, LENGTHS), capacity=10).select("doc_id", "sequence_id", "sequence_offset")
