@@ -1,14 +1,36 @@
 """The wording of common licenses and of the notices that refer to them, by SPDX identifier.
 
 Words in braces set a template apart from its relatives. A match must have all of them, with nothing in between.
+The complete texts are the files in `license_texts`. Web addresses differ between copies and are part of no template.
 """
 
-BSD_CONDITIONS = """
-    Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
-    following conditions are met: Redistributions of source code must retain the above copyright notice, this list of
-    conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice,
-    this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
-    distribution."""
+import re
+from importlib.resources import files
+
+WEB_ADDRESS = re.compile(r"<?https?://\S+|\w+\.org/\S+")
+
+LICENSE_TEXTS = {
+    file.name.removesuffix(".txt"): " ".join(WEB_ADDRESS.sub("", file.read_text(encoding="utf-8")).split())
+    for file in sorted((files(__package__) / "license_texts").iterdir(), key=lambda file: file.name)
+    if file.name.endswith(".txt")
+}
+
+# For a complete text, the opening that is enough to tell the license.
+OPENINGS = {
+    **{
+        LICENSE_TEXTS[key]: LICENSE_TEXTS[key][: LICENSE_TEXTS[key].index(following)]
+        for key, following in (
+            ("MIT", "THE SOFTWARE IS PROVIDED"),
+            ("ISC", "THE SOFTWARE IS PROVIDED"),
+            ("BSD-2-Clause", "THIS SOFTWARE IS PROVIDED"),
+            ("BSD-3-Clause", "THIS SOFTWARE IS PROVIDED"),
+            ("Unlicense", "In jurisdictions"),
+            ("Zlib", "subject to the following"),
+        )
+    },
+    LICENSE_TEXTS["Apache-2.0"]: "{Apache License Version 2.0}, {January 2004}",
+    LICENSE_TEXTS["CC0-1.0"]: "Creative Commons Legal Code {CC0 1.0} Universal",
+}
 
 GNU_HEADER = """
     This program is free software: you can redistribute it and/or modify it under the terms of the {{{name}}} as
@@ -33,26 +55,8 @@ CREATIVE_COMMONS_TERMS = {
 }
 
 TEMPLATES: tuple[tuple[str, str], ...] = (
-    (
-        "MIT",
-        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-        documentation files (the "Software"), to deal in the Software without restriction, including without limitation
-        the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and
-        to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above
-        copyright notice and this permission notice shall be included in all copies or substantial portions of the
-        Software.""",
-    ),
-    (
-        "ISC",
-        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
-        hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
-    ),
-    ("BSD-2-Clause", BSD_CONDITIONS),
-    (
-        "BSD-3-Clause",
-        f"""{BSD_CONDITIONS} Neither the name of the copyright holder nor the names of its contributors may be used to
-        {{endorse or promote}} products derived from this software without specific prior written permission.""",
-    ),
+    ("MIT", LICENSE_TEXTS["MIT"]),
+    *((key, text) for key, text in LICENSE_TEXTS.items() if key != "MIT"),
     (
         "Apache-2.0",
         """Licensed under the {Apache License, Version 2.0} (the "License"); you may not use this file except in
@@ -63,25 +67,11 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
         """This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}. If a copy of the MPL
         was not distributed with this file, You can obtain one at""",
     ),
-    (
-        "Unlicense",
-        """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
-        publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary,
-        for any purpose, commercial or non-commercial, and by any means.""",
-    ),
-    (
-        "Zlib",
-        """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be
-        held liable for any damages arising from the use of this software. Permission is granted to anyone to use this
-        software for any purpose, including commercial applications, and to alter it and redistribute it freely""",
-    ),
     (
         "CC0-1.0",
         """To the extent possible under law, the author has {waived all copyright} and related or neighboring rights to
         this work.""",
     ),
-    ("Apache-2.0", "{Apache License Version 2.0}, {January 2004}"),
-    ("CC0-1.0", "Creative Commons Legal Code {CC0 1.0} Universal"),
     *((key, GNU_HEADER.format(name=name, version=version)) for key, (name, version) in GNU_LICENSES.items()),
     *(
         (key, f"{verb} under {wording}")

@@ -3,6 +3,7 @@
 An inverted index of the templates' winnowed fingerprints tells which templates may occur in a text, and about where.
 Each such candidate is aligned word by word within a band around that place. Case, punctuation, line breaks and comment
 marks make no difference. Of overlapping matches the best aligned one stands, on a tie that of the earlier template.
+A license is also found by its opening alone, but coverage and spans always refer to its complete text.
 
 Texts are scanned whole, and nothing is shuffled. A null or empty text has no matches. Every input row gives one result
 row, whether its `doc_id` is null, repeated or unique; no rows give none. Other columns play no part.
@@ -18,7 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from ripplefeed.llm.documents import each_utf8, map_texts, wrap
-from ripplefeed.llm.license_templates import TEMPLATES
+from ripplefeed.llm.license_templates import OPENINGS, TEMPLATES
 from ripplefeed.llm.winnowing import GRAM, WINDOW, WORD, align, winnow
 
 MIN_COVERAGE = 0.75
@@ -79,6 +80,11 @@ class LicenseIndex:
         if not 0 < min_coverage <= 1:
             raise ValueError("min_coverage must be above 0 and at most 1")
         self._templates = [Template(*template) for template in templates]
+        self._completions: dict[int, int] = {}
+        for number, (license_id, text) in enumerate(templates):
+            if text in OPENINGS:
+                self._completions[len(self._templates)] = number
+                self._templates.append(Template(license_id, OPENINGS[text]))
         self._min_coverage = min_coverage
         self._postings: dict[int, list[tuple[int, int]]] = {}
         self._screen = np.zeros(1 << SCREEN_BITS, bool)
@@ -86,12 +92,23 @@ class LicenseIndex:
             for fingerprint, word in template.fingerprints:
                 self._postings.setdefault(fingerprint, []).append((number, word))
                 self._screen[fingerprint % len(self._screen)] = True
+        self._known = np.array(sorted(self._postings), np.uint32)
+        self._counts = np.zeros((len(self._known), len(self._templates)), np.int32)
+        for number, template in enumerate(self._templates):
+            np.add.at(self._counts[:, number], np.searchsorted(self._known, np.array(template.fingerprints)[:, 0]), 1)
+        self._needed = MIN_FINGERPRINT_SHARE * self._counts.sum(axis=0)
 
     def scan(self, text: bytes) -> list[Match]:
         """The matches in one text, in its order."""
         hashes, positions = winnow(text)
-        hits = [at for at in np.flatnonzero(self._screen[hashes % len(self._screen)]) if hashes[at] in self._postings]
-        if not hits:
+        hits = np.flatnonzero(self._screen[hashes % len(self._screen)])
+        entries = np.searchsorted(self._known, hashes[hits])
+        known = self._known.take(entries, mode="clip") == hashes[hits]
+        if not known.any():
+            return []
+        # Most English shares a few fingerprints with a long license, so they are counted before any word is looked at.
+        hits, (entries, times) = hits[known], np.unique(entries[known], return_counts=True)
+        if not (times @ self._counts[entries] >= self._needed).any():
             return []
         passage = Passage(text.decode(errors="replace"))
         alignments = []
@@ -100,7 +117,13 @@ class LicenseIndex:
             if template.required_words.issubset(passage.words[max(low, 0) : high + len(template.words)]):
                 score, pairs = align(template.words, passage.words, low, high)
                 if template.accepts(pairs, self._min_coverage):
-                    alignments.append((-score, number, pairs))
+                    whole = self._completions.get(number, number)
+                    alignments.append((-score, whole, pairs))
+                    if whole != number:
+                        wording = self._templates[whole].words
+                        score, longer = align(wording, passage.words, low - BAND_WORDS, high + BAND_WORDS)
+                        if not set(pairs).isdisjoint(longer):
+                            alignments.append((-score, whole, longer))
 
         matches, taken = [], np.zeros(len(passage.words), bool)
         for _, number, pairs in sorted(alignments):

@@ -37,23 +37,27 @@ def align(template: Sequence[str], words: Sequence[str], low: int, high: int) ->
 
     Returns its score and the pairs (i, j) of equal words. Of equally good alignments, the one that ends first wins.
     """
-    nothing = (0, None)
-    best, above = nothing, {}
+    numbers, width = {word: number for number, word in enumerate(template)}, high - low + 1
+    faced = range(low, high + len(template))
+    found = np.array([numbers.get(words[j], -1) if 0 <= j < len(words) else -1 for j in faced])
+    # The score of an alignment that ends with the pair (i, j) is at [i + 1, j - i - low].
+    table = np.zeros((len(template) + 1, width + 1), np.min_scalar_type(-MATCH * len(template) - 1))
+    gaps = GAP * np.arange(width)
     for i, wanted in enumerate(template):
-        row = {}
-        for j in range(max(i + low, 0), min(i + high + 1, len(words))):
-            score, chain = above.get(j - 1, nothing)
-            cell = (score + MATCH, (i, j, chain)) if words[j] == wanted else (score + MISMATCH, chain)
-            for score, chain in (above.get(j, nothing), row.get(j - 1, nothing)):
-                if score + GAP > cell[0]:
-                    cell = (score + GAP, chain)
-            if cell[0] > 0:
-                row[j] = cell
-                if cell[0] > best[0]:
-                    best = cell
-        above = row
-    pairs, chain = [], best[1]
-    while chain:
-        i, j, chain = chain
-        pairs.append((i, j))
-    return best[0], pairs[::-1]
+        diagonal = table[i, :-1] + np.where(found[i : i + width] == numbers[wanted], MATCH, MISMATCH)
+        row = np.maximum(np.maximum(diagonal, table[i, 1:] + GAP), 0)
+        table[i + 1, :-1] = np.maximum.accumulate(row - gaps) + gaps
+
+    pairs, (done, column) = [], divmod(int(table.argmax()), width + 1)
+    best = int(table[done, column])
+    while score := int(table[done, column]):
+        i = done - 1
+        equal = found[i + column] == numbers[template[i]]
+        if score == table[i, column] + (MATCH if equal else MISMATCH):
+            pairs += [(i, i + low + column)] if equal else []
+            done = i
+        elif score == table[i, column + 1] + GAP:
+            done, column = i, column + 1
+        else:
+            column -= 1
+    return best, pairs[::-1]

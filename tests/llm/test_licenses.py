@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from ripplefeed.llm import plans
-from ripplefeed.llm.license_templates import TEMPLATES
+from ripplefeed.llm.license_templates import LICENSE_TEXTS, OPENINGS, TEMPLATES
 from ripplefeed.llm.licenses import LicenseIndex
 from ripplefeed.llm.winnowing import GAP, GRAM, MATCH, MISMATCH, WINDOW, align, winnow
 from tests.llm.corpus import prose, read_rows
@@ -60,6 +60,29 @@ def test_candidates_and_band_lose_nothing_against_a_full_alignment(seed):
     assert match.coverage == len(align(words, edited, -1000, 1000)[1]) / len(words)
 
 
+@pytest.mark.parametrize("license_id", LICENSE_TEXTS)
+def test_spans_reach_the_end_of_a_whole_license(license_id):
+    wording = re.sub("[{}]", "", LICENSE_TEXTS[license_id]).rstrip(".>!")
+    assert scan(f"{wording}. {prose(0)}") == [(license_id, 1.0, 0, len(wording), [(0, len(wording))])]
+
+
+def test_part_of_a_license_is_found_and_measured_against_all_of_it():
+    for license_id, wording in LICENSE_TEXTS.items():
+        words = re.findall("[A-Za-z0-9]+", wording)
+        for more in (0, 20) if wording in OPENINGS else ():
+            size = len(re.findall("[A-Za-z0-9]+", OPENINGS[wording])) + more
+            assert [match[:2] for match in scan(" ".join(words[:size]))] == [(license_id, size / len(words))]
+
+
+@pytest.mark.parametrize(
+    ("license_id", "name", "other"),
+    [("GPL-3.0", "GNU General", "GNU Affero General"), ("CC-BY-SA-4.0", "Attribution-", "Attribution-NonCommercial-")],
+)
+def test_whole_license_under_the_name_of_a_relative_is_not_taken_for_it(license_id, name, other):
+    # The renamed license is made up for the test.
+    assert license_id not in [match.license for match in scan(LICENSE_TEXTS[license_id].replace(name, other))]
+
+
 def test_notices_in_a_row_are_separate_matches():
     assert [match.start for match in scan("All rights reserved. " * 500)] == list(range(0, 21 * 500, 21))
 
