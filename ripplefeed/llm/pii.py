@@ -9,7 +9,9 @@ same start are in the order of `KINDS`. Every input row gives one result row, wh
 unique; no rows give none. Other columns play no part, whatever their names.
 """
 
+import warnings
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ripplefeed.llm.documents import map_texts, unwrap, wrap
 from ripplefeed.llm.pii_examples import made_up_examples
-from ripplefeed.llm.pii_features import WORTH_SCANNING, Line
+from ripplefeed.llm.pii_features import MAX_ENTITY_TOKENS, WORTH_SCANNING, Line
 from ripplefeed.llm.pii_patterns import PATTERNS, Span, pattern_spans
 from ripplefeed.llm.semi_crf import SemiCrf
 
@@ -29,38 +31,63 @@ SPANS = "array<struct<kind string, start long, end long>>"
 SAMPLE_ROWS = 2500
 
 
-def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> SemiCrf:
+@dataclass(frozen=True)
+class PiiModel(SemiCrf):
+    """A random field, with the outlines of the tokens at which its labelled spans start without a digit, @ or cue."""
+
+    start_outlines: frozenset[str] = frozenset()
+
+
+def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> PiiModel:
     """Train on at most `sample_rows` rows of `labelled`, chosen by hash. Each has a short `text` and its `spans`."""
     sample = labelled.select("text", "spans").dropna().orderBy(F.xxhash64("text")).limit(sample_rows)
     return train((text, [Span(*span) for span in spans]) for text, spans in sample.collect())
 
 
-def train(examples: Iterable[tuple[str, Sequence[Span]]]) -> SemiCrf:
-    """The random field for texts with their spans. A span that is no candidate segment teaches nothing."""
-    runs = []
-    for text, spans in examples:
+def train(examples: Iterable[tuple[str, Sequence[Span]]]) -> PiiModel:
+    """The random field for texts with their spans. Candidates start at every token that looks like a labelled start.
+
+    A span that is still no candidate segment teaches nothing, and is reported by a warning.
+    """
+    lines, start_outlines, unlearned = [], set(), set()
+    for number, (text, spans) in enumerate(examples):
         labels, offset = {(span.start, span.end): KINDS.index(span.kind) + 1 for span in spans}, 0
-        for line in text.split("\n"):
-            for tokens, lattice in Line(line).lattices():
-                places = {segment: _place(tokens, segment, offset) for segment in lattice.candidates()}
-                runs.append((lattice, {segment: labels[place] for segment, place in places.items() if place in labels}))
-            offset += len(line) + 1
-    return SemiCrf.fit(runs, len(KINDS) + 1)
+        starts = {start for start, _ in labels}
+        unlearned.update((number, *place) for place in labels)
+        for line in map(Line, text.split("\n")):
+            start_outlines.update(outline for place, outline in line.plain_tokens().items() if offset + place in starts)
+            lines.append((number, line, offset, labels))
+            offset += len(line.text) + 1
+
+    runs = []
+    for number, line, offset, labels in lines:
+        for tokens, lattice in line.lattices(start_outlines):
+            places = {segment: _place(tokens, segment, offset) for segment in lattice.candidates()}
+            runs.append((lattice, {segment: labels[place] for segment, place in places.items() if place in labels}))
+            unlearned.difference_update((number, *place) for place in places.values())
+    if unlearned:
+        warnings.warn(
+            f"{len(unlearned)} labelled spans cannot be learned: a span must be 1 to {MAX_ENTITY_TOKENS} whole tokens "
+            f"of one line without punctuation between them. The first (example, start, end): {sorted(unlearned)[:5]}",
+            stacklevel=2,
+        )
+    field = SemiCrf.fit(runs, len(KINDS) + 1)
+    return PiiModel(field.features, field.weights, field.transitions, frozenset(start_outlines))
 
 
 @cache
-def default_model() -> SemiCrf:
+def default_model() -> PiiModel:
     """The random field for generated examples, trained once per process."""
     return train(made_up_examples(SAMPLE_ROWS))
 
 
-def find_personal_data(docs: DataFrame, model: SemiCrf | None = None) -> DataFrame:
+def find_personal_data(docs: DataFrame, model: PiiModel | None = None) -> DataFrame:
     """Per row: `doc_id`, `base_spans` and `spans`, which includes them. A span is (`kind`, `start`, `end`)."""
     model = model or default_model()
     return map_texts(wrap(docs), lambda: lambda texts: scan(texts, model), f"base_spans {SPANS}, spans {SPANS}")
 
 
-def redact(docs: DataFrame, model: SemiCrf | None = None) -> DataFrame:
+def redact(docs: DataFrame, model: PiiModel | None = None) -> DataFrame:
     """The rows with all their columns, and each span of `text` replaced by its kind, as in [EMAIL]."""
     model = model or default_model()
 
@@ -72,14 +99,16 @@ def redact(docs: DataFrame, model: SemiCrf | None = None) -> DataFrame:
     return unwrap(masked.withColumn("text", F.coalesce("masked", "text")), docs.columns)
 
 
-def scan(texts: pa.Array, model: SemiCrf) -> list[tuple[list[Span], list[Span]]]:
+def scan(texts: pa.Array, model: PiiModel) -> list[tuple[list[Span], list[Span]]]:
     """The base spans and all spans of each text."""
     by_text = pc.split_pattern(texts, "\n")
     lines, first_lines = by_text.flatten(), by_text.offsets.to_numpy()
     line_starts = np.r_[0, np.cumsum(pc.utf8_length(lines).to_numpy() + 1)]
     owners = by_text.value_parent_indices().to_numpy()
     found = [([], []) for _ in range(len(texts))]
-    for number in pc.indices_nonzero(pc.match_substring_regex(lines, WORTH_SCANNING)).to_pylist():
+    # A learned start can be in any line.
+    worth_scanning = "." if model.start_outlines else WORTH_SCANNING
+    for number in pc.indices_nonzero(pc.match_substring_regex(lines, worth_scanning)).to_pylist():
         offset = int(line_starts[number] - line_starts[first_lines[owners[number]]])
         for collected, spans in zip(found[owners[number]], _scan_line(lines[number].as_py(), offset, model)):
             collected += spans
@@ -96,12 +125,12 @@ def mask(text: str, spans: Sequence[Span]) -> str:
     return "".join([*parts, text[done:]])
 
 
-def _scan_line(line: str, offset: int, model: SemiCrf) -> tuple[list[Span], list[Span]]:
+def _scan_line(line: str, offset: int, model: PiiModel) -> tuple[list[Span], list[Span]]:
     base, added, covered = [], [], np.zeros(len(line), bool)
     for kind, start, end in pattern_spans(line):
         base.append(Span(kind, offset + start, offset + end))
         covered[start:end] = True
-    for tokens, lattice in Line(line).lattices():
+    for tokens, lattice in Line(line).lattices(model.start_outlines):
         for segment, label in model.decode(lattice).items():
             if not covered[slice(*_place(tokens, segment, 0))].all():
                 added.append(Span(KINDS[label - 1], *_place(tokens, segment, offset)))

@@ -1,14 +1,15 @@
 """The candidate segments of a line of text, and the whole-span features by which the random field scores them.
 
 A candidate has at most `MAX_ENTITY_TOKENS` tokens, with no punctuation between them. It starts at a token with a digit,
-an @ or the form of an access key, or shortly after a cue word. All other tokens can only be outside an entity, so a
-line falls into runs that are decoded independently, and a line without any such start needs no work at all.
+an @ or the form of an access key, shortly after a cue word, or at a token with an outline that the model has learned
+from its labels. All other tokens can only be outside an entity, so a line falls into runs that are decoded
+independently, and a line without any such start needs no work at all.
 """
 
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from functools import lru_cache, partial
 from itertools import takewhile
 
@@ -29,7 +30,7 @@ STREET_WORDS = "street st avenue ave road rd lane drive boulevard blvd court".sp
 _CUE = rf"(?i:(?:{'|'.join(SECRET_CUES)}|\b(?:{'|'.join(NAME_CUES)}))\b)"
 CUE = re.compile(f"{_CUE}$", re.ASCII)
 STARTER = re.compile(rf"[0-9@]|\b(?:{ACCESS_KEY.pattern})", re.ASCII)
-# Matches in every line that has a candidate or a match of the fixed patterns. Arrow can evaluate it too.
+# Matches in every line that has a fixed start or a match of the fixed patterns. Arrow can evaluate it too.
 WORTH_SCANNING = f"{STARTER.pattern}|{_CUE}"
 
 IPV6 = re.compile(r"(?:[0-9a-fA-F]{1,4}::?){3,7}[0-9a-fA-F]{1,4}\b")
@@ -49,13 +50,19 @@ class Line:
         self._gaps = TOKEN.split(text)
         self._continuations = [gap + outline for gap, outline in zip(self._gaps, self._outlines, strict=True)]
 
-    def lattices(self) -> Iterator[tuple[list[re.Match], Lattice]]:
-        """Each run of tokens that candidates cover, with the token after it, and the lattice of the run."""
+    def plain_tokens(self) -> dict[int, str]:
+        """The outline of each token that neither its form nor a cue makes a start, by its place in the line."""
         announced = {n + gap for n, token in enumerate(self.tokens) if CUE.search(token[0]) for gap in (1, 2)}
-        longest = [
-            self._reach(number) if number in announced or STARTER.search(token[0]) else 0
+        return {
+            token.start(): self._outlines[number]
             for number, token in enumerate(self.tokens)
-        ]
+            if number not in announced and not STARTER.search(token[0])
+        }
+
+    def lattices(self, start_outlines: Container[str] = ()) -> Iterator[tuple[list[re.Match], Lattice]]:
+        """Each run of tokens that candidates cover, with the token after it, and the lattice of the run."""
+        passed = {place for place, outline in self.plain_tokens().items() if outline not in start_outlines}
+        longest = [0 if token.start() in passed else self._reach(number) for number, token in enumerate(self.tokens)]
         runs: list[range] = []
         for start, length in enumerate(longest):
             if length:
